@@ -29,8 +29,9 @@ def segment_customers(lake: Lakehouse, orders: DataFrame, segments: int = 5, see
             F.avg("line_count").alias("avg_lines"),
         )
     )
-    points, customer_count = _with_coordinates(customers)
-    if customer_count:
+    points, customer_count, differ = _with_coordinates(customers)
+    # Spark's k-means needs at least two different points.
+    if differ:
         k_means = KMeans(k=segments, seed=seed, maxIter=60, tol=0.005, featuresCol="point", predictionCol="segment")
         assigned = k_means.fit(training_layout(points, customer_count, "customer_id")).transform(points)
     else:
@@ -40,8 +41,8 @@ def segment_customers(lake: Lakehouse, orders: DataFrame, segments: int = 5, see
     return lake.replace(CUSTOMER_SEGMENTS, assigned.select(*customers.columns, "segment"))
 
 
-def _with_coordinates(customers: DataFrame) -> tuple[DataFrame, int]:
-    """The customers with their coordinates and ``point`` vector, and how many they are."""
+def _with_coordinates(customers: DataFrame) -> tuple[DataFrame, int, bool]:
+    """The customers with their coordinates and ``point``, their number, and whether any points differ."""
     logs = {coordinate: F.log1p(F.greatest(habit, F.lit(0))) for habit, coordinate in _COORDINATES.items()}
     spreads = (F.struct(F.avg(value), F.stddev_pop(value), F.min(value) < F.max(value)) for value in logs.values())
     customer_count, *moments = customers.agg(F.count("*"), *spreads).first()
@@ -50,4 +51,4 @@ def _with_coordinates(customers: DataFrame) -> tuple[DataFrame, int]:
         for (name, value), (mean, deviation, varies) in zip(logs.items(), moments)
     }
     assembler = VectorAssembler(inputCols=list(scaled), outputCol="point")
-    return assembler.transform(customers.withColumns(scaled)), customer_count
+    return assembler.transform(customers.withColumns(scaled)), customer_count, any(varies for *_, varies in moments)
