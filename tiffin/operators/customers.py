@@ -1,6 +1,6 @@
-"""Loyalty, retention, ordering rhythm and favourites, all from the current orders."""
+"""Loyalty, activation, retention, ordering rhythm and favourites, all from the current orders."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,6 +47,29 @@ def loyalty_scores(orders: DataFrame, as_of: datetime, levels: int = 5) -> DataF
     return customers.withColumns({measure: highest_reached(measure) for measure in merits})
 
 
+def activation(orders: DataFrame, customers: DataFrame, since: date) -> DataFrame:
+    """For each week of sign-ups from ``since``, how many went on to order and how soon.
+
+    ``since`` should be when the recorded orders begin, as earlier first orders are unknown. An
+    order before the join date points to a wrong date; such customers are counted apart.
+    """
+    members = customers.where(present("customer_id")).groupBy("customer_id").agg(F.min("join_date").alias("joined"))
+    first_orders = orders.groupBy("customer_id").agg(utc_date(F.min("order_timestamp")).alias("first_order"))
+    wait = F.date_diff("first_order", "joined")
+    return (
+        members.where(F.col("joined") >= since)
+        .join(first_orders, "customer_id", "left")
+        .groupBy(F.trunc("joined", "week").alias("join_week"))
+        .agg(
+            F.count("*").alias("customers"),
+            F.count_if(wait < 0).alias("ordered_before_joining"),
+            F.count_if(wait >= 0).alias("activated"),
+            F.count_if(wait.between(0, 6)).alias("activated_in_first_week"),
+            F.avg(F.when(wait >= 0, wait)).alias("avg_days_to_first_order"),
+        )
+    )
+
+
 def weekly_retention(orders: DataFrame) -> DataFrame:
     """For each weekly cohort of new customers, how many order in each week since."""
     # A customer's set of weeks is bounded by the calendar, however many orders they place.

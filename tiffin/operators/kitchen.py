@@ -1,6 +1,8 @@
 """When kitchens are busy and how fast they move orders along."""
 
+import math
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from tiffin.functions.times import (
     micros_between,
     period_number,
     shifted,
+    utc_date,
     weekday,
 )
 from tiffin.operators.keys import lookup
@@ -76,6 +79,34 @@ def peak_load(orders: DataFrame) -> DataFrame:
     )
 
 
+def unusual_days(orders: DataFrame, before: date, weeks: int = 4, min_deviation: float = 3.0) -> DataFrame:
+    """UTC dates on which a restaurant had far more or far fewer orders than usual, or none at all.
+
+    Usual is the mean of the same weekday in the ``weeks`` before, all of which must have had
+    orders. ``deviation`` is in standard deviations of a Poisson count (Anscombe, 1948), so one
+    threshold suits small and large restaurants. Dates from ``before`` on are not over yet.
+    """
+    days = (
+        orders.where(present("restaurant_id", "order_timestamp"))
+        .groupBy("restaurant_id", utc_date("order_timestamp").alias("day"))
+        .count()
+    )
+    # Handing each count on to the following weeks also brings up the dates without any order.
+    age = F.col("age")
+    compared = (
+        days.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(weeks))))
+        .groupBy("restaurant_id", F.date_add("day", 7 * age).alias("order_date"))
+        .agg(
+            F.sum(F.when(age == 0, F.col("count")).otherwise(0)).alias("total_orders"),
+            F.when(F.count_if(age > 0) == weeks, F.avg(F.when(age > 0, F.col("count")))).alias("usual_orders"),
+        )
+    )
+    root_difference = F.sqrt(F.col("total_orders") + 3 / 8) - F.sqrt(F.col("usual_orders") + 3 / 8)
+    return compared.withColumn("deviation", 2 * root_difference / math.sqrt(1 + 1 / weeks)).where(
+        (F.col("order_date") < before) & (F.abs("deviation") >= min_deviation)
+    )
+
+
 def status_transitions(events: DataFrame) -> DataFrame:
     """How often and how fast each restaurant's orders move from one status to the next.
 

@@ -1,13 +1,13 @@
-"""Which dishes sell and which do not."""
+"""Which dishes sell, which do not, and which sell at the wrong price."""
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.money import to_cents
 from tiffin.functions.nulls import present
-from tiffin.operators.keys import top_per_key
+from tiffin.operators.keys import lookup, top_per_key
 
 MENU_KEY = ["restaurant_id", "item_id"]
 
@@ -43,3 +43,34 @@ def unsold_items(lines: DataFrame, menu_items: DataFrame, as_of: datetime, days:
     )
     idle = F.isnull("last_ordered") | (F.col("last_ordered") < as_of - timedelta(days=days))
     return entries.join(sales, MENU_KEY, "left").where(idle)
+
+
+def price_audit(orders: DataFrame, menu_items: DataFrame) -> DataFrame:
+    """For each menu entry sold, how often and by how much current orders were over- or undercharged.
+
+    Where the menu lists an entry at several prices, anything between them counts as right. Items
+    without a price or a positive quantity are left to the validation of lines.
+    """
+    listed = (
+        menu_items.where(present("price"))
+        .groupBy(*MENU_KEY)
+        .agg(to_cents(F.min("price")).alias("lowest_price"), to_cents(F.max("price")).alias("highest_price"))
+    )
+    items = orders.select("restaurant_id", F.inline("items")).where(present("unit_price") & (F.col("quantity") > 0))
+    charged = to_cents(F.col("unit_price"))
+    excess, shortfall = charged - F.col("highest_price"), F.col("lowest_price") - charged
+
+    def amount(error: Column) -> Column:
+        return F.sum(F.greatest(error, F.lit(0)) * F.col("quantity")).cast("double")
+
+    return (
+        lookup(items, listed, MENU_KEY, "inner")
+        .groupBy(*MENU_KEY, *(F.col(name).cast("double").alias(name) for name in ("lowest_price", "highest_price")))
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_if(excess > 0).alias("overcharged_lines"),
+            amount(excess).alias("overcharged_amount"),
+            F.count_if(shortfall > 0).alias("undercharged_lines"),
+            amount(shortfall).alias("undercharged_amount"),
+        )
+    )

@@ -1,18 +1,17 @@
-"""Checks of lines, totals and dimension keys, and of the layers against each other."""
+"""Checks of lines, totals and columns, and of the layers against each other."""
 
 import operator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, NumericType, StringType, StructField, TimestampType
 
 from tiffin.functions.money import to_cents
 from tiffin.functions.nulls import present
-from tiffin.operators.enrichment import Dimension, Dimensions
-from tiffin.operators.keys import lookup, stack
+from tiffin.operators.keys import stack
 
 HALF_A_CENT = 0.005
-_KEY = ("dimension", "key_id", "item_id")
 
 
 def line_validation(lines: DataFrame) -> DataFrame:
@@ -44,27 +43,31 @@ def total_mismatches(orders: DataFrame) -> DataFrame:
     )
 
 
-def dimension_key_report(lines: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Null and repeated dimension keys, with the number of lines that each would multiply."""
-    problems = stack(_key_problems(dimension, rows) for dimension, rows in dimensions.described())
-    usage = _keys_of_lines(lines, dimensions).groupBy(*_KEY).agg(F.count("*").alias("lines"))
-    affected = F.zeroifnull(F.when(F.col("problem") != "null_key", F.col("lines")))
-    return lookup(problems, usage, _KEY, match_nulls=True).withColumn("affected_lines", affected).drop("lines")
+def column_profile(rows: DataFrame) -> DataFrame:
+    """One row per column of any table, from one pass: its nulls and the range of its values.
 
+    Texts are described by their greatest length and by how many are empty or have outer spaces.
+    """
 
-def unmatched_dimension_keys(lines: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Keys that lines name but a dimension lacks, with the lines, orders and money concerned."""
-    known = stack(
-        rows.where(present(*dimension.keys)).select(*_key_columns(dimension))
-        for dimension, rows in dimensions.described()
-    )
-    named = _keys_of_lines(lines, dimensions, "order_id", "subtotal")
-    unmatched = lookup(named, known.distinct(), _KEY, "left_anti", match_nulls=True)
-    return unmatched.groupBy(*_KEY).agg(
-        F.count("*").alias("line_count"),
-        F.count_distinct("order_id").alias("total_orders"),
-        F.sum("subtotal").alias("total_subtotal"),
-    )
+    def profile(field: StructField) -> Column:
+        def values_if(kind: type[DataType], cast_to: str) -> Column:
+            return (rows[field.name] if isinstance(field.dataType, kind) else F.lit(None)).cast(cast_to)
+
+        text, number = values_if(StringType, "string"), values_if(NumericType, "double")
+        time = values_if(TimestampType, "timestamp")
+        return F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.count("*").alias("row_count"),
+            F.count_if(rows[field.name].isNull()).alias("null_count"),
+            F.count_if((text == "") | text.startswith(" ") | text.endswith(" ")).alias("untidy_count"),
+            F.max(F.length(text)).alias("max_length"),
+            F.min(number).alias("min_number"),
+            F.max(number).alias("max_number"),
+            F.min(time).alias("min_time"),
+            F.max(time).alias("max_time"),
+        )
+
+    return rows.agg(F.array(*map(profile, rows.schema)).alias("columns")).select(F.inline("columns"))
 
 
 def reconcile(
@@ -103,25 +106,3 @@ def reconcile(
             "orders_agree": F.col("hourly_orders") == F.col("silver_orders"),
         }
     )
-
-
-def _key_columns(dimension: Dimension) -> list[Column]:
-    """A dimension's key in the three columns that all dimensions share in a report."""
-    item = F.col("item_id") if "item_id" in dimension.keys else F.lit(None).cast("string")
-    return [part.alias(name) for name, part in zip(_KEY, (F.lit(dimension.name), F.col(dimension.keys[0]), item))]
-
-
-def _keys_of_lines(lines: DataFrame, dimensions: Dimensions, *carried: str) -> DataFrame:
-    keys = (F.struct(*_key_columns(dimension)) for dimension, _ in dimensions.described())
-    return lines.select(F.inline(F.array(*keys)), *carried)
-
-
-def _key_problems(dimension: Dimension, rows: DataFrame) -> DataFrame:
-    variants = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    keys = variants.groupBy(*dimension.keys).agg(F.count("*").alias("variants"), F.sum("copies").alias("row_count"))
-    problem = (
-        F.when(~present(*dimension.keys), "null_key")
-        .when(F.col("variants") > 1, "conflict")
-        .when(F.col("row_count") > 1, "copies")
-    )
-    return keys.select(*_key_columns(dimension), problem.alias("problem"), "row_count").where(present("problem"))

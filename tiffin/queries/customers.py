@@ -1,6 +1,6 @@
 """Customers: loyalty, habits, segments and what to offer them."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +22,12 @@ def customer_loyalty_scores(
     return customers.loyalty_scores(Dataset(spark, folder).orders("customer_id", "order_timestamp", "amount"), as_of)
 
 
+def customer_activation(spark: SparkSession, folder: str, since: date = date(2024, 1, 15)) -> DataFrame:
+    """For each week of sign-ups, how many of the new customers order and how soon."""
+    data = Dataset(spark, folder)
+    return customers.activation(data.orders("customer_id", "order_timestamp"), data.customers(), since)
+
+
 def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly cohorts of new customers and how many of them order in each later week."""
     return customers.weekly_retention(Dataset(spark, folder).orders("customer_id", "order_timestamp"))

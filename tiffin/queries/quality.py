@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiffin.operators import quality, topic_health
+from tiffin.operators import dimension_keys, quality, topic_health
 from tiffin.operators.enrichment import DIMENSION_KEYS
 from tiffin.plans import inspection, jobs, stages
 from tiffin.sources.dataset import Dataset
@@ -43,6 +43,11 @@ def line_validation(spark: SparkSession, folder: str) -> DataFrame:
     return quality.line_validation(Dataset(spark, folder).lines(*columns))
 
 
+def silver_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Nulls, untidy texts and value ranges of every column of the cleaned lines."""
+    return quality.column_profile(Dataset(spark, folder).lines())
+
+
 def order_total_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """Orders whose stated total is not the sum of their items."""
     return quality.total_mismatches(Dataset(spark, folder).orders("restaurant_id", "total_amount", "amount"))
@@ -51,13 +56,26 @@ def order_total_mismatches(spark: SparkSession, folder: str) -> DataFrame:
 def dimension_key_report(spark: SparkSession, folder: str) -> DataFrame:
     """Null and repeated dimension keys, and the lines they touch."""
     data = Dataset(spark, folder)
-    return quality.dimension_key_report(data.lines(*DIMENSION_KEYS), data.dimensions())
+    return dimension_keys.key_report(data.lines(*DIMENSION_KEYS), data.dimensions())
 
 
 def unmatched_dimension_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Customers, restaurants and menu entries that orders name but the dimensions lack."""
     data = Dataset(spark, folder)
-    return quality.unmatched_dimension_keys(data.lines(*DIMENSION_KEYS, "order_id", "subtotal"), data.dimensions())
+    return dimension_keys.unmatched_keys(data.lines(*DIMENSION_KEYS, "order_id", "subtotal"), data.dimensions())
+
+
+def dimension_key_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids that miss their dimension row only by case or padding, each with the key that was meant."""
+    data = Dataset(spark, folder)
+    return dimension_keys.key_repairs(data.lines(*DIMENSION_KEYS, "order_id", "subtotal"), data.dimensions())
+
+
+def missing_menu_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows to add to the menu dimension for dishes that are ordered but not listed."""
+    data = Dataset(spark, folder)
+    lines = data.lines("restaurant_id", "item_id", "order_timestamp", "item_name", "item_category", "unit_price")
+    return dimension_keys.missing_menu_entries(lines, data.menu_items())
 
 
 def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

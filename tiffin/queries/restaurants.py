@@ -1,6 +1,6 @@
 """Revenue, kitchen load and dishes."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,6 +48,11 @@ def restaurant_peak_load(spark: SparkSession, folder: str) -> DataFrame:
     return kitchen.peak_load(Dataset(spark, folder).orders("restaurant_id", "order_timestamp", "amount"))
 
 
+def unusual_order_days(spark: SparkSession, folder: str, before: date = date(2024, 4, 8)) -> DataFrame:
+    """Days on which a restaurant's orders spiked or collapsed against the same weekday before."""
+    return kitchen.unusual_days(Dataset(spark, folder).orders("restaurant_id", "order_timestamp"), before)
+
+
 def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """How long each restaurant's orders take from one status to the next."""
     events = order_events(Dataset(spark, folder).messages(), "restaurant_id", "order_status", *VERSION)
@@ -60,12 +65,21 @@ def top_items_per_restaurant(spark: SparkSession, folder: str, count: int = 3) -
     return menu.top_items(Dataset(spark, folder).orders("restaurant_id", *items), count)
 
 
-def unsold_menu_items(spark: SparkSession, folder: str, as_of: datetime = datetime(2024, 4, 8, tzinfo=UTC)) -> DataFrame:
+def unsold_menu_items(
+    spark: SparkSession, folder: str, as_of: datetime = datetime(2024, 4, 8, tzinfo=UTC)
+) -> DataFrame:
     """Menu entries that nobody ordered in the four weeks before ``as_of``."""
     data = Dataset(spark, folder)
     return menu.unsold_items(data.lines("restaurant_id", "item_id", "order_timestamp"), data.menu_items(), as_of)
 
 
+def menu_price_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The prices charged for each menu entry checked against the menu, with the money concerned."""
+    data = Dataset(spark, folder)
+    orders = data.orders("restaurant_id", "items.item_id", "items.quantity", "items.unit_price")
+    return menu.price_audit(orders, data.menu_items())
+
+
 def item_pair_affinity(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of dishes that are ordered together, with confidence and lift."""
     return baskets.pair_affinity(Dataset(spark, folder).orders("restaurant_id", "items.item_id"))
