@@ -11,7 +11,7 @@ def tidy_label(label: Column | str) -> Column:
 
 def tokens(text: Column | str) -> Column:
     """The maximal runs of a-z in the lower-cased text, in order."""
-    return F.regexp_extract_all(F.lower(text), F.lit("[a-z]+"), 0)
+    return F.array_remove(F.split(F.lower(text), "[^a-z]+"), "")
 
 
 def digest(content: Column | str) -> Column:

@@ -26,10 +26,19 @@ def backfill(lake: Lakehouse, messages: DataFrame, first: date, last: date) -> D
     A message can arrive any time after its order, so none can be skipped by its broker time. Only
     the order time is parsed to pick those in the range; the rest is parsed for the picked ones.
     """
-    before = materialize(lake.read(ORDERS_BY_DATE).groupBy("order_date").agg(F.count("*").alias("lines_before")))
+    if last < first:
+        raise ValueError(f"The range ends on {last}, before it begins on {first}.")
+    if not lake.folder(ORDERS_BY_DATE).exists():
+        load_by_date(lake, messages.limit(0))
+    before = materialize(lake.read(ORDERS_BY_DATE).groupBy("order_date").count())
+
     timed = message_fields(messages, "order_timestamp", "value", "offset")
-    stored = load_by_date(lake, timed.where(utc_date("order_timestamp").between(first, last)).drop("order_timestamp"))
-    after = stored.groupBy("order_date").agg(F.count("*").alias("lines_after"), F.sum("subtotal").alias("total_subtotal"))
+    in_range = timed.where(utc_date("order_timestamp").between(first, last)).drop("order_timestamp")
+    after = (
+        load_by_date(lake, in_range)
+        .groupBy("order_date")
+        .agg(F.count("*").alias("lines_after"), F.sum("subtotal").alias("total_subtotal"))
+    )
     return lookup(after, before, ["order_date"], match_nulls=True).select(
-        "order_date", F.zeroifnull("lines_before").alias("lines_before"), "lines_after", "total_subtotal"
+        "order_date", F.zeroifnull("count").alias("lines_before"), "lines_after", "total_subtotal"
     )

@@ -46,7 +46,7 @@ def refresh_enriched(lake: Lakehouse, lines: DataFrame, dimensions: Dimensions)
     return _replace(lake, tables.ORDERS_ENRICHED, enrich(lines, dimensions))
 
 
-def refresh_gold(lake: Lakehouse, only: Collection[tables.Table] = GOLD_TABLES, time_zone: str = "UTC") -> RowCounts:
+def refresh_gold(lake: Lakehouse, time_zone: str = "UTC", only: Collection[tables.Table] = GOLD_TABLES) -> RowCounts:
     """Rebuild the gold tables, all from the same version of the enriched table."""
     enriched = lake.read(tables.ORDERS_ENRICHED)
     builders = {

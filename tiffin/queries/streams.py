@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiffin.operators.messages import order_lines
 from tiffin.sources.dataset import Dataset
 from tiffin.storage.lakehouse import Lakehouse
 from tiffin.streaming import alerts, best_sellers, current, lines, sessions, totals
@@ -32,9 +31,7 @@ def stream_enrich(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_hourly_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Live orders and revenue per restaurant and clock hour."""
-    columns = ("restaurant_id", "order_id", "order_timestamp", "subtotal")
-    arriving = Dataset(spark, folder).message_feed().transform(order_lines, *columns)
-    return totals.merge_hourly_sales(Lakehouse.temporary(spark), arriving)
+    return totals.merge_hourly_sales(Lakehouse.temporary(spark), Dataset(spark, folder).message_feed())
 
 
 def stream_order_surges(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,5 +57,4 @@ def stream_stalled_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_best_sellers(spark: SparkSession, folder: str) -> DataFrame:
     """The most often ordered menu entries across all restaurants, from a state of fixed size."""
-    arriving = Dataset(spark, folder).message_feed().transform(order_lines, "restaurant_id", "item_id")
-    return best_sellers.track_best_sellers(Lakehouse.temporary(spark), arriving)
+    return best_sellers.track_best_sellers(Lakehouse.temporary(spark), Dataset(spark, folder).message_feed())

@@ -1,20 +1,31 @@
-"""A Spark session with the settings that suit these jobs.
+"""Spark settings that suit these jobs. They affect speed and memory, never a result."""
 
-The library gives the same results in any session; these settings only affect speed.
-"""
-
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# For the tables and stream state that the library writes, in whichever session it runs.
+STORAGE_SETTINGS = {
+    # Unlike the INT96 default, this type is quick to encode and has statistics for skipping by time.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Messages count however late they come, so state never expires and must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# For sessions that the library starts itself.
+SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A megabyte of compressed JSON takes long to parse, so small inputs are worth splitting too.
     "spark.sql.files.openCostInBytes": "256k",
-    # Unlike the INT96 default, this type has min/max statistics for skipping by time.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One run compiles more stages than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -22,10 +33,36 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_lock = Lock()
+_users: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Leave ``master`` out under spark-submit, which names it."""
-    builder = SparkSession.builder.appName("tiffin").config(map={**SETTINGS, **(settings or {})})
+    """The active session as it is, or else a new one. Leave ``master`` out under spark-submit."""
+    builder = SparkSession.builder.appName("tiffin").config(map={**SESSION_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    return SparkSession.getActiveSession() or builder.getOrCreate()
+
+
+@contextmanager
+def storage_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply those ``STORAGE_SETTINGS`` that the session leaves open, and take them back afterwards.
+
+    Spark accepts them only per session, not per write. Writes may overlap, so the last one to
+    finish takes them back.
+    """
+    with _lock:
+        applied = [key for key in STORAGE_SETTINGS if _users[spark, key] or spark.conf.get(key, None) is None]
+        for key in applied:
+            _users[spark, key] += 1
+            spark.conf.set(key, STORAGE_SETTINGS[key])
+    try:
+        yield
+    finally:
+        with _lock:
+            for key in applied:
+                _users[spark, key] -= 1
+                if not _users[spark, key]:
+                    del _users[spark, key]
+                    spark.conf.unset(key)

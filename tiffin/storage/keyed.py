@@ -17,7 +17,7 @@ from tiffin.storage.lakehouse import Lakehouse
 from tiffin.storage.tables import Table
 from tiffin.storage.versions import Versions
 
-BATCHES_PER_FULL_COPY = 32
+_LAYOUT = "merged"
 
 
 @dataclass(frozen=True)
@@ -49,15 +49,20 @@ class KeyedTable:
         self.lake = lake
         self.rule = rule
         self.columns = StructType.fromDDL(rule.schema).names
-        self._folder = lake.claim(rule.table, "merged")
+        self._folder = lake.claim(rule.table, _LAYOUT)
         self._copies = Versions(self._folder, "full")
         self._changes = Versions(self._folder, "changes")
 
+    @staticmethod
+    def exists(lake: Lakehouse, rule: MergeRule) -> bool:
+        """Whether the lakehouse keeps the rule's table by merging."""
+        return (lake.folder(rule.table) / _LAYOUT).exists()
+
     def merge(self, changes: DataFrame, batch_id: int) -> None:
         """Apply one batch's changes, of which there is at most one per key."""
         self._changes.write(self._stamped(changes, batch_id), batch_id)
         parts = self._parts()
-        if len(parts) > BATCHES_PER_FULL_COPY:
+        if len(parts) > self.lake.config.batches_per_full_copy:
             merged = self._query(parts, self.columns)
             parts = [self._copies.write(self._stamped(merged, batch_id), batch_id)]
         self._publish(parts)
@@ -66,12 +71,15 @@ class KeyedTable:
         """The id for the next merge of a writer that is not a stream."""
         return max(self._changes.newest()[0], self._copies.newest()[0]) + 1
 
+    def attach(self) -> None:
+        """Restore the table's view from the files if the catalog lacks it."""
+        if not self.lake.spark.catalog.tableExists(self.lake.name(self.rule.table)) and (parts := self._parts()):
+            self._publish(parts)
+
     def read(self) -> DataFrame:
         """The table as readers see it."""
-        parts = self._parts()
-        if parts and not self.lake.spark.catalog.tableExists(self.lake.name(self.rule.table)):
-            self._publish(parts)
-        return self._query(parts, self.rule.shown)
+        self.attach()
+        return self._query(self._parts(), self.rule.shown)
 
     def read_before(self, batch_id: int) -> DataFrame:
         """The stored columns as they were before the batch, even if it was merged once already."""
@@ -81,6 +89,11 @@ class KeyedTable:
         """The stored changes as they are, for readers to whom a repeated key does not matter."""
         return self._scan(self._parts()).drop("batch_id")
 
+    def superseded(self) -> list[Location]:
+        """The folders that neither a reader nor a repeat of the last batch can still need."""
+        number, _ = self._copies.newest(before=self.next_batch_id() - 1)
+        return self._copies.below(number) + self._changes.below(number + 1)
+
     def _stamped(self, rows: DataFrame, batch_id: int) -> DataFrame:
         return rows.select(*self.columns, F.lit(batch_id).cast("bigint").alias("batch_id"))
 

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tiffin.session import storage_settings
 from tiffin.storage.files import Location
 from tiffin.storage.scratch import scratch_folder
 from tiffin.storage.tables import LAYERS, Table
@@ -16,7 +17,17 @@ TRANSACTIONAL_FORMATS = {"delta"}
 
 @dataclass(frozen=True)
 class LakehouseConfig:
-    """Names and places of one lakehouse."""
+    """Names and places of one lakehouse.
+
+    Attributes:
+        root: The folder for tables and models. All executors must be able to reach it.
+        bronze, silver, gold: The databases of the raw, the cleaned and the aggregated layer.
+        catalog: The catalog that holds these databases, if not the session's own.
+        progress_root: The folder for the checkpoints of streams, if not ``<root>/progress``.
+        table_format: ``parquet``, ``orc``, or ``delta`` where its package is installed.
+        batches_per_full_copy: How many batches of changes a merged table gathers before it is
+            written anew. Raise it for a large table that gets small batches.
+    """
 
     root: str
     bronze: str = "bronze"
@@ -25,6 +36,7 @@ class LakehouseConfig:
     catalog: str | None = None
     progress_root: str | None = None
     table_format: str = "parquet"
+    batches_per_full_copy: int = 32
 
 
 class Lakehouse:
@@ -65,20 +77,30 @@ class Lakehouse:
         return f"{self.database(table.layer)}.`{table.name}`"
 
     def folder(self, table: Table) -> Location:
+        """The folder that holds all files of the table."""
         return self.root / table.layer / table.name
 
+    def stored_tables(self) -> list[Table]:
+        """The tables that have a folder under the root, whether or not the catalog knows them."""
+        return [Table(layer, name) for layer in LAYERS for name in (self.root / layer).children()]
+
+    def superseded(self, table: Table) -> list[Location]:
+        """The folders of a replaced table that are older than its current and its previous content."""
+        versions = Versions(self.folder(table) / "versions", "v")
+        return versions.below(versions.newest(before=versions.newest()[0])[0])
+
     def progress(self, source: str, target: str) -> Location:
         """The checkpoint of one stream. Each pair of source and target has its own."""
         return self.progress_root / target / source
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is stored now."""
-        self._attach(table)
+        self.attach(table)
         return self.spark.table(self.name(table))
 
     def read_stream(self, table: Table, **options: str) -> DataFrame:
         """The rows appended to the table, as a stream."""
-        self._attach(table)
+        self.attach(table)
         return self.spark.readStream.options(**options).table(self.name(table))
 
     def register(self, table: Table, path: str) -> None:
@@ -108,7 +130,8 @@ class Lakehouse:
         """Replace the partitions that occur in ``rows``, leave the others, and return the table."""
         folder = self.claim(table, "partitions")
         writer = rows.write.option("partitionOverwriteMode", "dynamic").partitionBy(column)
-        writer.save(folder.uri, format=self.config.table_format, mode="overwrite")
+        with storage_settings(self.spark):
+            writer.save(folder.uri, format=self.config.table_format, mode="overwrite")
         self._enter_partitions(table, folder, rows.schema, column)
         return self.spark.table(self.name(table))
 
@@ -119,7 +142,7 @@ class Lakehouse:
             raise ValueError(f"{self.name(table)} is kept as {others.pop()!r} by another kind of job.")
         return self.folder(table) / layout
 
-    def _attach(self, table: Table) -> None:
+    def attach(self, table: Table) -> None:
         """Bring the catalog's entry up to date, or restore it from the files if it is missing."""
         if self.spark.catalog.tableExists(self.name(table)):
             self.spark.catalog.refreshTable(self.name(table))

@@ -5,6 +5,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tiffin.session import storage_settings
 from tiffin.storage.files import Location
 
 
@@ -23,7 +24,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = (scratch_folder(spark) / "rows").uri
-    rows.write.parquet(path)
+    with storage_settings(spark):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

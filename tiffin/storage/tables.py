@@ -18,6 +18,7 @@ REVIEWS = Table(BRONZE, "reviews")
 DIM_CUSTOMERS = Table(SILVER, "dim_customers")
 DIM_RESTAURANTS = Table(SILVER, "dim_restaurants")
 DIM_MENU_ITEMS = Table(SILVER, "dim_menu_items")
+LEXICON = Table(SILVER, "lexicon")
 ORDERS_SILVER = Table(SILVER, "orders_silver")
 ORDERS_BY_DATE = Table(SILVER, "orders_silver_by_date")
 ORDERS_QUARANTINE = Table(SILVER, "orders_quarantine")
@@ -28,3 +29,6 @@ ORDERS_BY_HOUR = Table(GOLD, "orders_by_hour")
 CUSTOMER_ORDER_PATTERNS = Table(GOLD, "customer_order_patterns")
 REVIEWS_WITH_SENTIMENT = Table(GOLD, "reviews_with_sentiment")
 SENTIMENT_BY_RESTAURANT = Table(GOLD, "sentiment_by_restaurant")
+
+# The tables that other systems fill and the jobs only read.
+INPUT_TABLES = (DIM_CUSTOMERS, DIM_RESTAURANTS, DIM_MENU_ITEMS, REVIEWS, LEXICON)

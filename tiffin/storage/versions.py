@@ -5,6 +5,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
+from tiffin.session import storage_settings
 from tiffin.storage.files import Location
 
 
@@ -20,9 +21,11 @@ class Versions:
         self.prefix = prefix
 
     def write(self, rows: DataFrame, number: int, file_format: str = "parquet") -> Location:
+        """Write the rows as a new attempt at ``number`` and return its folder."""
         target = self.folder / f"{self.prefix}-{number:010d}-{uuid4().hex[:8]}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(target.uri, format=file_format)
+        with storage_settings(rows.sparkSession):
+            writer.save(target.uri, format=file_format)
         return target
 
     def attempts(self) -> list[tuple[int, Location]]:
@@ -41,3 +44,7 @@ class Versions:
     def newest(self, before: int | None = None) -> tuple[int, Location | None]:
         """The finished folder with the highest number, or ``(-1, None)``."""
         return next(self.finished(before=before), (-1, None))
+
+    def below(self, number: int) -> list[Location]:
+        """All folders, finished or not, with a lower number."""
+        return [location for own_number, location in self.attempts() if own_number < number]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.nulls import present
 from tiffin.operators.menu import MENU_KEY
+from tiffin.operators.messages import order_lines
 from tiffin.sources.feeds import Feed
 from tiffin.storage.lakehouse import Lakehouse
 from tiffin.storage.tables import GOLD, Table
@@ -15,7 +16,7 @@ from tiffin.streaming.runner import for_each_batch
 BEST_SELLERS = Table(GOLD, "best_sellers")
 
 
-def track_best_sellers(lake: Lakehouse, lines: Feed, share: float = 0.002) -> DataFrame:
+def track_best_sellers(lake: Lakehouse, messages: Feed, share: float = 0.002) -> DataFrame:
     """List every menu entry with ``share`` of all lines or more, and none with under half of that.
 
     The state is one frequent-items sketch (Anderson and others, 2017), whose size depends on
@@ -23,7 +24,8 @@ def track_best_sellers(lake: Lakehouse, lines: Feed, share: float = 0.002) -> Da
     chosen to keep that below a quarter of ``share``, and entries are listed from three quarters.
     """
     listed, counters = math.ceil(2 / share), math.ceil(12 / share)
-    entries = lines.rows.where(present(*MENU_KEY)).select(F.to_json(F.array(*MENU_KEY)).alias("entry"))
+    lines = order_lines(messages.rows, *MENU_KEY).where(present(*MENU_KEY))
+    entries = lines.select(F.to_json(F.array(*MENU_KEY)).alias("entry"))
     summary = entries.agg(
         F.expr(f"approx_top_k(entry, {listed}, {counters})").alias("leaders"), F.count("*").alias("total_lines")
     )
@@ -38,7 +40,7 @@ def track_best_sellers(lake: Lakehouse, lines: Feed, share: float = 0.002) -> Da
         )
         lake.replace(BEST_SELLERS, best)
 
-    for_each_batch(lake, Feed(lines.source, summary), BEST_SELLERS, publish)
+    for_each_batch(lake, Feed(messages.source, summary), BEST_SELLERS, publish)
     if not lake.folder(BEST_SELLERS).exists():
         publish(lake.spark.createDataFrame([], summary.schema))
     return lake.read(BEST_SELLERS)

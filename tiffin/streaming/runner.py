@@ -2,26 +2,16 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tiffin.session import storage_settings
 from tiffin.sources.feeds import Feed
 from tiffin.storage.keyed import KeyedTable
 from tiffin.storage.lakehouse import Lakehouse
 from tiffin.storage.tables import Table
 
-# Messages count however late they come, so state never expires and must not live on the heap.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-_STARTING = Lock()
-
 
 def append(lake: Lakehouse, feed: Feed, table: Table) -> DataFrame:
     """Append the feed's new rows to the table exactly once and return the table.
@@ -31,7 +21,7 @@ def append(lake: Lakehouse, feed: Feed, table: Table) -> DataFrame:
     """
     path = lake.claim(table, "rows").uri
     writer = _writer(lake, feed, table).format(lake.config.table_format).option("path", path)
-    with _state_settings(lake.spark):
+    with storage_settings(lake.spark):
         query = writer.toTable(lake.name(table))
     _await(query)
     return lake.read(table)
@@ -43,7 +33,7 @@ def for_each_batch(lake: Lakehouse, feed: Feed, table: Table, apply: Callable[[D
     After a failure the last batch comes again under the same id, which ``apply`` must tolerate.
     """
     writer = _writer(lake, feed, table).outputMode("update").foreachBatch(apply)
-    with _state_settings(lake.spark):
+    with storage_settings(lake.spark):
         query = writer.start()
     _await(query)
 
@@ -78,17 +68,3 @@ def _await(query: StreamingQuery) -> None:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply those of ``STATE_SETTINGS`` that the session leaves open, while a stream starts."""
-    with _STARTING:
-        unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, STATE_SETTINGS[key])
-        try:
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tiffin.functions.nulls import present
 from tiffin.functions.times import HOUR, period_start
 from tiffin.operators.gold import CUSTOMER_GROUP, RESTAURANT_GROUP, with_order_hour
+from tiffin.operators.messages import order_lines
 from tiffin.sources.feeds import Feed
 from tiffin.storage import tables
 from tiffin.storage.keyed import KeyedTable, MergeRule
@@ -40,6 +41,7 @@ LIVE_ORDERS_BY_HOUR = _totals(tables.ORDERS_BY_HOUR, {"order_hour": "INT"}, "tot
 LIVE_CUSTOMER_ORDER_PATTERNS = _totals(
     tables.CUSTOMER_ORDER_PATTERNS, dict.fromkeys(CUSTOMER_GROUP, "STRING"), "total_orders", "revenue AS total_spend"
 )
+LIVE_GOLD = (LIVE_REVENUE_BY_RESTAURANT, LIVE_ORDERS_BY_HOUR, LIVE_CUSTOMER_ORDER_PATTERNS)
 HOURLY_SALES = _totals(
     tables.Table(tables.GOLD, "hourly_sales"),
     {"restaurant_id": "STRING", "window_start": "TIMESTAMP"},
@@ -52,19 +54,18 @@ HOURLY_SALES = _totals(
 
 def merge_gold(lake: Lakehouse, enriched: Feed, time_zone: str = "UTC") -> dict[tables.Table, DataFrame]:
     """Merge arriving enriched lines into the three gold tables, and return these."""
-    rules = (LIVE_REVENUE_BY_RESTAURANT, LIVE_ORDERS_BY_HOUR, LIVE_CUSTOMER_ORDER_PATTERNS)
-    return _merge_totals(lake, enriched.transform(with_order_hour, time_zone), rules)
+    return _merge_totals(lake, enriched.transform(with_order_hour, time_zone), LIVE_GOLD)
 
 
-def merge_hourly_sales(lake: Lakehouse, lines: Feed) -> DataFrame:
+def merge_hourly_sales(lake: Lakehouse, messages: Feed) -> DataFrame:
     """Merge arriving lines into the sales per restaurant and UTC clock hour, and return these.
 
     No watermark closes an hour: one message from a wrong clock would move it years ahead, and all
     messages after that would be dropped as late.
     """
-    timed = lines.rows.where(present("order_timestamp"))
-    hourly = Feed(lines.source, timed.withColumn("window_start", period_start("order_timestamp", HOUR)))
-    return _merge_totals(lake, hourly, [HOURLY_SALES])[HOURLY_SALES.table]
+    lines = order_lines(messages.rows, "restaurant_id", "order_id", "order_timestamp", "subtotal")
+    hourly = lines.where(present("order_timestamp")).withColumn("window_start", period_start("order_timestamp", HOUR))
+    return _merge_totals(lake, Feed(messages.source, hourly), [HOURLY_SALES])[HOURLY_SALES.table]
 
 
 def _merge_totals(lake: Lakehouse, lines: Feed, rules: Sequence[MergeRule]) -> dict[tables.Table, DataFrame]:
