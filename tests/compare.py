@@ -7,59 +7,52 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tests.builders import INPUT_SCHEMAS
 from tiffin.queries.statements import STATEMENTS, load_statements
 
 SQL = load_statements(STATEMENTS)
 
-INPUT_TABLES = (
-    "order_messages",
-    "dim_customers",
-    "dim_restaurants",
-    "dim_menu_items",
-    "reviews",
-    "review_labels",
-    "lexicon",
-)
 
-
-def run_sql(folder: Path | str, statement: str) -> pa.Table:
-    """The statement's result over the input tables that the folder holds."""
+def run_sql(folder: str, statement: str) -> pa.Table:
+    """The statement's result over the input tables in the folder."""
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")
-        for name in INPUT_TABLES:
+        for name in INPUT_SCHEMAS:
             path = Path(folder) / f"{name}.parquet"
-            files = [str(file) for file in path.glob("*.parquet")] if path.is_dir() else [str(path)]
-            if path.exists() and files:
-                connection.read_parquet(files).create_view(name)
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         return connection.sql(statement).to_arrow_table()
 
 
-def select_from(folder: Path | str, name: str, query: str) -> list[dict]:
+def select_from(folder: str, name: str, query: str) -> list[dict]:
     """The rows of ``query``, in which the statement ``name`` is available as a table."""
     return run_sql(folder, f"WITH {name} AS ({SQL[name]}) {query}").to_pylist()
 
 
+def assert_as_stated(actual: DataFrame, folder: str, name: str) -> None:
+    """The rows are those that the statement ``name`` gives for the folder."""
+    assert_same(actual, run_sql(folder, SQL[name]))
+
+
 def assert_same(actual: DataFrame, expected: pa.Table) -> None:
     """Same columns, types and rows, in any row order; doubles may differ in their last digits."""
-    found = actual.toArrow()
-    assert _column_types(found) == _column_types(expected)
+    found, expected = _without_zones(actual.toArrow()), _without_zones(expected)
+    assert list(zip(found.schema.names, found.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
     assert found.num_rows == expected.num_rows
     for found_row, expected_row in zip(_sorted_rows(found), _sorted_rows(expected)):
         assert all(map(_close, found_row, expected_row)), f"{found_row} != {expected_row}"
 
 
-def _column_types(table: pa.Table) -> list[tuple[str, pa.DataType]]:
-    return [(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
+def _without_zones(table: pa.Table) -> pa.Table:
+    columns = [part.cast(pa.timestamp("us")) if pa.types.is_timestamp(part.type) else part for part in table.columns]
+    return pa.table(columns, names=table.schema.names)
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
-    columns = [column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column for column in table.columns]
-
     def exact_values_first(row: tuple) -> tuple:
         exact = [0.0 if isinstance(value, float) else value for value in row]
         return repr(exact), [value for value in row if isinstance(value, float)]
 
-    return sorted(zip(*(column.to_pylist() for column in columns)), key=exact_values_first)
+    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=exact_values_first)
 
 
 def _close(found: object, expected: object) -> bool:
