@@ -1,16 +1,20 @@
-"""A sentiment model learned from hand-labelled reviews."""
+"""A sentiment model learned from hand-labelled reviews.
+
+It is naive Bayes over the terms that a review holds, which does well on short texts and with few
+labels (Wang and Manning, 2012), and is learned by counting, without iterations.
+"""
 
 import logging
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexerModel
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import CountVectorizer, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.nulls import present
-from tiffin.learning.training import save_model, training_layout
+from tiffin.learning.training import save_model
 from tiffin.storage.lakehouse import Lakehouse
 from tiffin.storage.scratch import materialize
 from tiffin.storage.tables import GOLD, Table
@@ -21,48 +25,51 @@ CLASSIFIED_REVIEWS = Table(GOLD, "classified_reviews")
 CLASSIFIER_CONFUSION = Table(GOLD, "classifier_confusion")
 
 # A term is a symbol such as an emoji, or a word together with the negation before it, if any.
-_TERM = r"(?:(?:not|no|never|nothing|\p{L}+n['’]t) )?[\p{L}\p{M}]+|\p{So}"
+_TERM = r"(?:(?:not|no|never|nothing|[a-z]++['’]t) )?[\p{L}\p{M}]++|\p{So}"
+# Every text begins with this term, so that there is a vocabulary even if no review has a word.
+_START = "■"
 
 
-def classify_reviews(lake: Lakehouse, reviews: DataFrame, hand_labels: DataFrame, features: int = 2**15) -> DataFrame:
+def classify_reviews(lake: Lakehouse, reviews: DataFrame, hand_labels: DataFrame, vocabulary: int = 2**18) -> DataFrame:
     """Learn from the labelled reviews that are not held out, save the model and label all with it.
 
-    The model sees the text alone. Its predictions for the held-out reviews are counted per hand
-    label in a table of their own, and the accuracy is logged.
+    The model sees the text alone and knows its ``vocabulary`` most common terms. Its predictions
+    for the held-out reviews are counted per hand label in a table, and the accuracy is logged.
     """
-    text = F.regexp_replace(F.lower(F.upper("review_text")), r"\s+", " ")
-    examples = materialize(reviews.select("review_id", text.alias("text")).join(hand_labels, "review_id", "left"))
-    model = _train(examples.where(present("text") & ~F.col("is_holdout")), features)
-    if model is None:
-        scored = examples.withColumns({"predicted": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")})
+    examples = materialize(reviews.select("review_id", "review_text").join(hand_labels, "review_id", "left"))
+    training = examples.where(present("review_text") & ~F.col("is_holdout"))
+    if training.isEmpty():
+        unknown = F.lit(None)
+        scored = examples.withColumns({"predicted": unknown.cast("string"), "confidence": unknown.cast("double")})
     else:
-        scored = _predict(PipelineModel.load(save_model(lake, "sentiment_classifier", model)), examples)
-    classified = lake.replace(
-        CLASSIFIED_REVIEWS, scored.select("review_id", "hand_label", "is_holdout", "predicted", "confidence")
-    )
+        scored = predict(save_model(lake, "sentiment_classifier", _train(training, vocabulary)), examples)
+    classified = lake.replace(CLASSIFIED_REVIEWS, scored.drop("review_text"))
     _report(lake, classified)
     return classified
 
 
-def _train(examples: DataFrame, features: int) -> PipelineModel | None:
-    class_sizes = dict(examples.groupBy("hand_label").count().collect())
-    if not class_sizes:
-        return None
-    classes = sorted(class_sizes)
-    indexed = StringIndexerModel.from_labels(classes, inputCol="hand_label", outputCol="label").transform(examples)
-    stages = [
-        RegexTokenizer(inputCol="text", outputCol="terms", pattern=_TERM, gaps=False),
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=features),
-        LogisticRegression(regParam=1 / sum(class_sizes.values()), standardization=False, maxIter=40, tol=1e-4),
-        IndexToString(inputCol="prediction", outputCol="predicted", labels=classes),
-    ]
-    return Pipeline(stages=stages).fit(training_layout(indexed, sum(class_sizes.values()), "review_id"))
+def predict(model_path: str, reviews: DataFrame) -> DataFrame:
+    """Add a saved model's ``predicted`` label and its ``confidence``; both are null for null text."""
+    scored = PipelineModel.load(model_path).transform(reviews.withColumn("text", _model_text()))
+    answers = {"predicted": F.col("predicted"), "confidence": F.array_max(vector_to_array("probability"))}
+    if_known = (F.when(present("review_text"), answer).alias(name) for name, answer in answers.items())
+    return scored.select(*reviews.columns, *if_known)
 
 
-def _predict(model: PipelineModel, examples: DataFrame) -> DataFrame:
-    scored = model.transform(examples.withColumn("has_text", present("text")).fillna({"text": ""}))
-    answers = {"predicted": F.col("predicted"), "confidence": F.array_max(vector_to_array("probability"))}
-    return scored.withColumns({name: F.when(F.col("has_text"), answer) for name, answer in answers.items()})
+def _model_text() -> Column:
+    # Going through upper case makes letters such as ß equal to their capitals' lower case.
+    return F.concat_ws(" ", F.lit(_START), F.lower(F.upper("review_text")))
+
+
+def _train(examples: DataFrame, vocabulary: int) -> PipelineModel:
+    classes = StringIndexer(inputCol="hand_label", outputCol="label", stringOrderType="alphabetAsc").fit(examples)
+    stages = [
+        RegexTokenizer(inputCol="text", outputCol="terms", pattern=_TERM, gaps=False, toLowercase=False),
+        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=vocabulary, binary=True),
+        NaiveBayes(),
+        IndexToString(inputCol="prediction", outputCol="predicted", labels=classes.labels),
+    ]
+    return Pipeline(stages=stages).fit(classes.transform(examples).withColumn("text", _model_text()))
 
 
 def _report(lake: Lakehouse, classified: DataFrame) -> None:
