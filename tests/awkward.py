@@ -27,7 +27,7 @@ WRONG_CLOCKS = ["1969-12-31 23:50", "2000-01-01", "2031-06-01"]
 UNREADABLE_TIMES = ["", "soon", "05/02/2024", "2024-02-30T10:00:00", "2024-02-05 25:00:00", 1707134400, None, ABSENT]
 BROKEN_BODIES = [None, b"", b"  ", b"not json", b"\xff\xfe\x00", b"[]", b'[{"order_id": "O1"}]', b"{}", b"null", b"7"]
 
-WORDS = ["good", "GREAT", "bad", "Awful", "cold", "slow", "rude", "stale", "okay", "soup", "café", "don't", "bad2", "🍛"]
+WORDS = ["good", "GREAT", "bad", "Awful", "cold", "slow", "rude", "stale", "okay", "café", "don't", "bad2", "🍛"]
 WEIGHTS = {"good": 1, "great": 3, "bad": -2, "awful": -3, "cold": -1, "slow": -1, "rude": -2, "stale": -2, "okay": 0}
 
 
@@ -40,10 +40,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     return {
         "order_messages": _messages(random, orders, placed),
         "reviews": reviews + random.sample(reviews, 20),
-        "review_labels": [
-            {"review_id": f"V{number}", "hand_label": random.choice(["positive", "negative"]), "is_holdout": number < 40}
-            for number in range(150)
-        ],
+        "review_labels": [_hand_label(random, number) for number in range(150)],
         "lexicon": lexicon(**WEIGHTS),
         **_dimensions(random),
     }
@@ -101,7 +98,7 @@ def _messages(random: Random, orders: list[dict], placed: dict[str, datetime]) -
         amended = body if random.random() < 0.7 else _order(random, body["order_id"], later)
         sent.append(({**amended, "order_status": random.choice(STATUSES), "created_at": later.isoformat()}, later))
     sent = [({**body, "order_status": random.choice(STATUSES)}, instant) for body, instant in sent]
-    sent += [({**body, "order_id": random.choice([None, 17, ""])}, instant) for body, instant in random.sample(sent, 12)]
+    sent += [({**body, "order_id": random.choice([None, 17, ""])}, when) for body, when in random.sample(sent, 12)]
     sent += [(json.dumps(body).encode()[: random.randrange(-200, 0)], when) for body, when in random.sample(sent, 40)]
     sent += [(body, _instant(random)) for body in BROKEN_BODIES]
     sent += random.sample(sent, 40)
@@ -132,12 +129,16 @@ def _review(random: Random, about: dict, placed: datetime) -> dict:
     return {name: None if random.random() < 0.04 else value for name, value in row.items()}
 
 
+def _hand_label(random: Random, number: int) -> dict:
+    return {"review_id": f"V{number}", "hand_label": random.choice(["positive", "negative"]), "is_holdout": number < 40}
+
+
 def _dimensions(random: Random) -> dict[str, list[dict]]:
     def keys(pool: list) -> list:
         distinct = list(dict.fromkeys(pool))
         return distinct[:2] + random.choices(distinct, k=len(distinct))
 
-    names, cities = ["Ana", "Åsa", "ana", None], ["Alder", "ALDER", "Birch", None]
+    names, cities, countries = ["Ana", "Åsa", "ana", None], ["Alder", "ALDER", "Birch", None], ["X", "Y", None]
     zones = ["America/New_York", "Europe/Berlin", "Asia/Kathmandu", "+05:30", "IST", "Mars/Base", None]
     join_dates = [at(day).date() for day in ["2022-05-01", *MIDNIGHTS[:3]]] + [None]
     tables = {
@@ -146,7 +147,7 @@ def _dimensions(random: Random) -> dict[str, list[dict]]:
             for key in keys(CUSTOMERS)
         ],
         "dim_restaurants": [
-            {"restaurant_id": key, **_chosen(random, name=names, city=cities, country=["X", "Y", None], time_zone=zones)}
+            {"restaurant_id": key, **_chosen(random, name=names, city=cities, country=countries, time_zone=zones)}
             for key in keys([*RESTAURANTS, "R8"])
         ],
         "dim_menu_items": [

@@ -30,20 +30,19 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def configure(spark):
-    """Change session settings for one test."""
+    """Change session settings for one test; ``None`` unsets one."""
     previous = {}
 
-    def apply(settings: dict[str, str]) -> None:
+    def apply(settings: dict[str, str | None]) -> None:
         for key, value in settings.items():
             previous.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
     yield apply
-    for key, value in previous.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    apply(previous)
 
 
 @pytest.fixture(scope="session")

@@ -86,7 +86,7 @@ def test_a_table_is_not_fed_from_a_second_source(inbox, lake):
 
 def test_a_backfill_replaces_only_the_dates_in_its_range(inbox, lake):
     days = ["2024-01-31T23:59:59Z", "2024-02-01", "2024-03-01", None]
-    backfill.load_by_date(lake, inbox.send(*(order(timestamp=day) for day in days)).data.messages())
+    backfill.load_by_date(lake, inbox.send(*(order(timestamp=day) for day in days)).data.lines())
     files_before = set(lake.read(tables.ORDERS_BY_DATE).select("_metadata.file_path").collect())
 
     messages = inbox.send(*(order(timestamp=day) for day in [*days, "2024-02-29"])).data.messages()

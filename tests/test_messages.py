@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from tests.builders import ABSENT, at, item, message, order, records, tuples
 from tiffin.operators.messages import current_orders, parsed_messages, rejected_messages
+from tiffin.operators.topic_health import schema_drift
 
 
 def test_an_order_becomes_one_line_per_item(inbox):
@@ -54,6 +55,8 @@ def test_a_message_that_is_cut_off_anywhere_gives_no_field(inbox):
     fields = parsed_messages(inbox.data.messages()).drop("offset", "kafka_timestamp")
     assert tuples(fields.distinct()) == [(None,) * 10]
     assert inbox.data.lines("order_id").count() == 0
+    assert schema_drift(inbox.data.messages()).count() == 0
+    assert tuples(rejected_messages(inbox.data.messages()), "reason") == [("malformed",)] * (len(whole) - 1)
     assert inbox.data.orders("restaurant_id").count() == 0
 
 

@@ -21,8 +21,8 @@ def current_orders(folder: str, *required: str) -> pd.DataFrame:
 
 def test_segments_are_five_tight_clusters(spark, lake, medium):
     found = segments.segment_customers(lake, Dataset(spark, medium).orders()).toPandas().set_index("customer_id")
-    habits = current_orders(medium, "customer_id").groupby("customer_id")
-    expected = habits.agg(total_orders=("amount", "size"), avg_amount=("amount", "mean"), avg_lines=("line_count", "mean"))
+    habits = {"total_orders": ("amount", "size"), "avg_amount": ("amount", "mean"), "avg_lines": ("line_count", "mean")}
+    expected = current_orders(medium, "customer_id").groupby("customer_id").agg(**habits)
     pd.testing.assert_frame_equal(found.drop(columns="segment").sort_index(), expected)
 
     logs = np.log1p(found.drop(columns="segment").clip(lower=0))
@@ -44,7 +44,7 @@ def checked_hits(suggestions: list[tuple], folder: str, as_of) -> tuple[int, int
     """Check the form of the suggestions; count test customers, hits, and hits of the most popular."""
     orders = current_orders(folder, "customer_id", "restaurant_id", "order_timestamp")
     is_past = orders["order_timestamp"] < as_of
-    tried, later = (part.groupby("customer_id")["restaurant_id"].agg(set) for part in (orders[is_past], orders[~is_past]))
+    tried, later = (orders[part].groupby("customer_id")["restaurant_id"].agg(set) for part in (is_past, ~is_past))
     patrons = Counter(restaurant for restaurants in tried for restaurant in restaurants)
     by_popularity = sorted(patrons, key=lambda restaurant: (-patrons[restaurant], restaurant))
 

@@ -82,6 +82,12 @@ def test_only_the_fields_asked_for_are_read_and_parsed(inbox, plan_of):
     assert not re.search("customer_id|unit_price|created_at", plan)
 
 
+@pytest.mark.parametrize("name", ["item_pair_affinity", "frequent_item_sets"])
+def test_pruning_baskets_does_not_change_the_results(spark, awkward, monkeypatch, name):
+    monkeypatch.setattr("tiffin.operators.baskets.SMALL_BASKET", 2)
+    assert_as_stated(QUERIES[name](spark, awkward), awkward, name)
+
+
 def test_a_catering_order_counts_in_full_without_pairing_its_rare_items(spark, inbox):
     banquet = order("banquet", items=[item(f"I{number:05d}") for number in range(20_000)])
     lunches = [order(f"O{number}", items=[item("I00007"), item("I19999")]) for number in range(4)]

@@ -1,7 +1,5 @@
 """Labelling reviews with a lexicon or with a supplied model. The review texts are made up."""
 
-import pytest
-
 from tests.builders import lexicon, review, tuples
 from tests.compare import assert_as_stated
 from tiffin.learning.language_model import model_labeller

@@ -57,7 +57,8 @@ def test_a_table_is_either_replaced_or_merged(spark, lake):
 def test_merging_inserts_updates_adds_and_deletes_and_tolerates_repeats(spark, lake):
     stock = KeyedTable(lake, STOCK)
     stock.merge(spark.createDataFrame([("rice", "A", 5), ("salt", "A", 1), (None, "A", 1)], STOCK.schema), 0)
-    second = spark.createDataFrame([("rice", None, 2), ("salt", "A", -1), (None, "B", 1), ("tea", "C", 4)], STOCK.schema)
+    changes = [("rice", None, 2), ("salt", "A", -1), (None, "B", 1), ("tea", "C", 4)]
+    second = spark.createDataFrame(changes, STOCK.schema)
     stock.merge(second, 1)
     stock.merge(second, 1)
 
@@ -88,9 +89,9 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
 
 def test_storage_settings_yield_to_the_session_and_leave_no_trace(spark, configure):
     chosen, *left_open = STORAGE_SETTINGS
-    configure({chosen: "INT96"})
+    configure({chosen: "1m", **dict.fromkeys(left_open)})
     with storage_settings(spark):
         with storage_settings(spark):
-            assert spark.conf.get(chosen) == "INT96"
+            assert spark.conf.get(chosen) == "1m"
         assert [spark.conf.get(key) for key in left_open] == [STORAGE_SETTINGS[key] for key in left_open]
-    assert [spark.conf.get(key, None) for key in STORAGE_SETTINGS] == ["INT96"] + [None] * len(left_open)
+    assert [spark.conf.get(key, None) for key in STORAGE_SETTINGS] == ["1m"] + [None] * len(left_open)

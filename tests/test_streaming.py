@@ -79,11 +79,13 @@ def test_stored_reviews_are_not_labelled_again(inbox, lake):
     assert tuples(labelled, "review_id", "sentiment") == [("V1", "neutral"), ("V2", "positive")]
 
 
-def test_a_late_order_joins_two_sessions(inbox, lake):
+@pytest.mark.parametrize("wrong_clocks", [0, 80])
+def test_a_late_order_joins_two_sessions(inbox, lake, wrong_clocks):
     inbox.send(order("O1", "2024-02-05 12:00:00"), order("O2", "2024-02-05 13:00:00", restaurant_id="R2"))
     assert JOBS["stream_customer_sessions"](lake, inbox.data).count() == 2
-    inbox.send(order("O1", "2024-02-05 12:30:00"))
-    joined = JOBS["stream_customer_sessions"](lake, inbox.data)
+    scattered = (order("O3", f"{1900 + year}-01-01", customer_id="C2") for year in range(wrong_clocks))
+    inbox.send(order("O1", "2024-02-05 12:30:00"), *scattered)
+    joined = JOBS["stream_customer_sessions"](lake, inbox.data).where("customer_id = 'C1'")
     assert tuples(joined) == [("C1", at("2024-02-05 12:00"), at("2024-02-05 13:00"), 2, 2)]
 
 

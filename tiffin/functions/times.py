@@ -37,6 +37,11 @@ def parse_instant(text: Column) -> Column:
     )
 
 
+def instant_at(micros: int | None) -> Column:
+    """The instant that lies ``micros`` microseconds after 1970 began, as a literal."""
+    return F.timestamp_micros(F.lit(micros))
+
+
 def period_number(instant: Column | str, length: int) -> Column:
     """The number of whole periods of ``length`` microseconds between 1970 and the instant."""
     return F.floor(F.unix_seconds(instant) / (length // SECOND))

@@ -51,7 +51,9 @@ def forecast_demand(
             (blended / history_weeks).alias("forecast_orders"),
         ),
     )
-    errors = forecast.agg(_error("forecast_orders").alias("forecast_rmse"), _error("last_week_orders").alias("last_week_rmse"))
+    errors = forecast.agg(
+        _error("forecast_orders").alias("forecast_rmse"), _error("last_week_orders").alias("last_week_rmse")
+    )
     log.info("Demand forecast: %s", lake.replace(FORECAST_QUALITY, errors).first().asDict())
     return forecast
 

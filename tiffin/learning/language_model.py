@@ -52,7 +52,8 @@ def model_labeller(lake: Lakehouse, name: str, load_model: ModelLoader, texts_pe
         # Texts are small beside the work they cause, so adaptive execution would use too few tasks.
         new = texts.join(stored(), "text_digest", "left_anti").repartition(_tasks(lake), "text_digest")
         answered = new.mapInPandas(ask, "text_digest BINARY, answer STRING")
-        answers.merge(answered.withColumns({"model": F.lit(name), "sentiment": tidy_label("answer")}), answers.next_batch_id())
+        labels = answered.withColumns({"model": F.lit(name), "sentiment": tidy_label("answer")})
+        answers.merge(labels, answers.next_batch_id())
         return lookup(reviews, stored(), ["text_digest"]).drop("text_digest")
 
     return label

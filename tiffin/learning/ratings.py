@@ -9,7 +9,7 @@ would crawl as soon as one account or restaurant holds many of the reviews.
 Effects stay in tables throughout; each step hands back only a few sums.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tiffin.functions.nulls import present
@@ -29,7 +29,8 @@ def adjusted_ratings(reviews: DataFrame, penalty: float = 5.0, tolerance: float
     )
     mean = pairs.agg(F.try_divide(F.sum("stars"), F.sum("reviews"))).first()[0] or 0.0
     solved = _solve(_equations(pairs, mean, penalty), pairs, penalty, tolerance)
-    return solved.select("restaurant_id", "review_count", "avg_rating", (mean + F.col("effect")).alias("adjusted_rating"))
+    adjusted = (mean + F.col("effect")).alias("adjusted_rating")
+    return solved.select("restaurant_id", "review_count", "avg_rating", adjusted)
 
 
 def _equations(pairs: DataFrame, mean: float, penalty: float) -> DataFrame:
@@ -67,8 +68,9 @@ def _solve(equations: DataFrame, pairs: DataFrame, penalty: float, tolerance: fl
         if error_bound is None or error_bound <= tolerance:
             return state
         state = state.withColumn("direction", descent + size / previous_size * direction)
-        state = materialize(_with_product(state, pairs, penalty))
-        step = size / state.agg(F.sum(direction * product)).first()[0]
+        observed, curvature = Observation(), F.sum(direction * product).alias("curvature")
+        state = materialize(_with_product(state, pairs, penalty).observe(observed, curvature))
+        step = size / observed.get["curvature"]
         state = state.withColumns({"effect": F.col("effect") + step * direction, "residual": residual - step * product})
         previous_size = size
     raise RuntimeError(f"The ratings did not converge within {MAX_STEPS} steps.")

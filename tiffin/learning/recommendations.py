@@ -43,26 +43,33 @@ def recommend_restaurants(lake: Lakehouse, orders: DataFrame, as_of: datetime, c
         .groupBy(*_VISIT)
         .agg(F.count_if(is_past).alias("orders"))
     )
-    tried = visits.where(F.col("orders") > 0)
-    restaurants = tried.groupBy("restaurant_id").agg(F.count("*").alias("patrons"))
-    history = lookup(tried, restaurants, ["restaurant_id"], "inner")
-    attachment = F.struct(F.col("orders") / F.sqrt("patrons"), "restaurant_id")
-    customers = materialize(
-        history.groupBy("customer_id").agg(F.max_by("restaurant_id", attachment).alias("circle"), F.count("*").alias("tried"))
-    )
+    tried, tried_later = visits.where(F.col("orders") > 0), visits.where(F.col("orders") == 0)
+    restaurants = materialize(tried.groupBy("restaurant_id").agg(F.count("*").alias("patrons")))
+    history = lookup(tried, restaurants, ["restaurant_id"])
+    customers = materialize(_circles(history))
 
-    members = lookup(history, customers, ["customer_id"], "inner")
+    members = lookup(history, customers, ["customer_id"])
     in_circles = members.groupBy("circle", "restaurant_id", "patrons").agg(F.count("*").alias("peers"))
     rankings = _ranked(stack([in_circles, restaurants.withColumn("peers", F.lit(0))]))
     untried = _shortlists(customers, rankings, count).join(visits, _VISIT, "left").where(F.zeroifnull("orders") == 0)
     candidates = materialize(untried.withColumn("ordered_later", present("orders")))
 
-    best = top_per_key(candidates, ["customer_id"], [F.desc("score"), F.asc("restaurant_id")], count)
-    popular = top_per_key(candidates, ["customer_id"], [F.desc("patrons"), F.asc("restaurant_id")], count)
-    _report(lake, best, popular, visits, customers, restaurants)
+    def leading(merit: str) -> DataFrame:
+        return top_per_key(candidates, ["customer_id"], [F.desc(merit), F.asc("restaurant_id")], count)
+
+    best = materialize(leading("score"))
+    discoveries = lookup(tried_later, restaurants, ["restaurant_id"], "left_semi")
+    _report(lake, lookup(discoveries, customers, ["customer_id"], "left_semi"), best, leading("patrons"))
     return lake.replace(RECOMMENDATIONS, best.select("customer_id", "position", "restaurant_id", "score"))
 
 
+def _circles(history: DataFrame) -> DataFrame:
+    """Each customer's ``circle``, named after their home restaurant, and how many they have ``tried``."""
+    attachment = F.struct(F.col("orders") / F.sqrt("patrons"), "restaurant_id")
+    home = F.max_by("restaurant_id", attachment)
+    return history.groupBy("customer_id").agg(home.alias("circle"), F.count("*").alias("tried"))
+
+
 def _ranked(entries: DataFrame) -> DataFrame:
     """Score the restaurants of each circle, and of the null circle of everybody, and number them."""
     score = F.col("peers") + F.col("patrons") / (F.col("patrons") + 1)
@@ -93,17 +100,17 @@ def _shortlists(customers: DataFrame, rankings: DataFrame, count: int) -> DataFr
     return fetched.groupBy(*_VISIT).agg(F.max("score").alias("score"), F.max("patrons").alias("patrons"))
 
 
-def _report(
-    lake: Lakehouse, best: DataFrame, popular: DataFrame, visits: DataFrame, customers: DataFrame, restaurants: DataFrame
-) -> None:
+def _report(lake: Lakehouse, discoveries: DataFrame, best: DataFrame, popular: DataFrame) -> None:
     """Among known customers who went on to try a known restaurant, the share for whom one was listed."""
-    discoveries = lookup(visits.where(F.col("orders") == 0), restaurants, ["restaurant_id"], "left_semi")
     groups = {
-        "test_customers": lookup(discoveries, customers, ["customer_id"], "left_semi"),
+        "test_customers": discoveries,
         "hits": best.where("ordered_later"),
         "popular_hits": popular.where("ordered_later"),
     }
     members = stack(rows.select("customer_id", F.lit(name).alias("group")) for name, rows in groups.items()).distinct()
-    counts = members.agg(*(F.count_if(F.col("group") == name).alias(name) for name in groups))
-    rates = {"hit_rate": F.try_divide("hits", "test_customers"), "popular_hit_rate": F.try_divide("popular_hits", "test_customers")}
-    log.info("Recommendations: %s", lake.replace(RECOMMENDATION_QUALITY, counts.withColumns(rates)).first().asDict())
+    quality = (
+        members.agg(*(F.count_if(F.col("group") == name).alias(name) for name in groups))
+        .withColumn("hit_rate", F.try_divide("hits", "test_customers"))
+        .withColumn("popular_hit_rate", F.try_divide("popular_hits", "test_customers"))
+    )
+    log.info("Recommendations: %s", lake.replace(RECOMMENDATION_QUALITY, quality).first().asDict())

@@ -53,7 +53,8 @@ def discover_topics(clauses: DataFrame, lexicon: DataFrame, count: int, min_revi
 
 def sentiment_by_topic(clauses: DataFrame, topics: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per restaurant and topic, the reviews that mention it, by the tone of those mentions."""
-    words = clauses.where(present("restaurant_id")).withColumn("topic", F.explode(F.array_distinct(tokens("review_text"))))
+    distinct_words = F.explode(F.array_distinct(tokens("review_text")))
+    words = clauses.where(present("restaurant_id")).withColumn("topic", distinct_words)
     mentions = lexicon_labeller(lexicon)(lookup(words, topics, ["topic"], "left_semi"))
     tone = F.count_if(F.col("sentiment") == POSITIVE) - F.count_if(F.col("sentiment") == NEGATIVE)
     opinions = mentions.groupBy("restaurant_id", "topic", "review_id", "rating").agg(F.signum(tone).alias("tone"))

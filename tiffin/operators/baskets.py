@@ -1,9 +1,12 @@
 """Dishes that are ordered together.
 
 A basket is the set of item ids in one order, so its size is bounded by the size of a message.
-Items are only ever combined inside a basket, and only while every smaller combination on the way
-was frequent (Agrawal and Srikant, 1994). A large catering order therefore counts in full but adds
+Items are only ever combined inside a basket, and only while the smaller combinations on the way
+were frequent (Agrawal and Srikant, 1994). A large catering order therefore counts in full but adds
 work only for what other orders share with it.
+
+During the search a basket consists of the items ``chosen`` so far and the ``remaining`` ones,
+which sort after them. ``orders`` says how many orders the row stands for.
 """
 
 from fractions import Fraction
@@ -15,22 +18,29 @@ from tiffin.functions.nulls import present
 from tiffin.operators.keys import lookup, stack
 from tiffin.storage.scratch import materialize
 
-_RESTAURANT = ("restaurant_id", "baskets")
+# Up to this size, combining a basket's items costs less than first removing the rare ones.
+SMALL_BASKET = 8
 
 
 def pair_affinity(orders: DataFrame, min_orders: int = 5) -> DataFrame:
     """Item pairs that share at least ``min_orders`` of a restaurant's baskets, with confidence and lift."""
-    baskets = _baskets_of_frequent_items(orders, min_orders, Fraction(0))
-    pairs = _frequent_extensions(_advance(baskets), min_orders, Fraction(0))
-    first, second, together = F.col("chosen")[0], F.col("item"), F.col("set_orders")
-    return pairs.select(
+    is_frequent = F.col("set_orders") >= min_orders
+    baskets = _baskets(orders)
+    items = materialize(_count_extensions(baskets).where(is_frequent))
+    pairs = _count_extensions(_advance(_without_rare_items(baskets, items))).where(is_frequent)
+    pairs = pairs.withColumns({"item_a": F.col("chosen")[0], "item_b": F.col("item_id")})
+    for side in ("a", "b"):
+        item, count = F.col("item_id").alias(f"item_{side}"), F.col("set_orders").alias(f"orders_{side}")
+        pairs = lookup(pairs, items.select("restaurant_id", item, count), ["restaurant_id", f"item_{side}"])
+    together = F.col("set_orders")
+    return lookup(pairs, _basket_counts(baskets), ["restaurant_id"]).select(
         "restaurant_id",
-        first["item_id"].alias("item_a"),
-        second["item_id"].alias("item_b"),
+        "item_a",
+        "item_b",
         together.alias("pair_orders"),
-        (together / first["item_orders"]).alias("confidence_a"),
-        (together / second["item_orders"]).alias("confidence_b"),
-        (together / first["item_orders"] * F.col("baskets") / second["item_orders"]).alias("lift"),
+        (together / F.col("orders_a")).alias("confidence_a"),
+        (together / F.col("orders_b")).alias("confidence_b"),
+        (together / F.col("orders_a") * F.col("baskets") / F.col("orders_b")).alias("lift"),
     )
 
 
@@ -42,13 +52,21 @@ def frequent_item_sets(
     Spark's FPGrowth does not fit: its threshold is global, not per restaurant, and it has no limit
     on the set size, so five equal catering orders would make it list all their subsets.
     """
-    baskets = materialize(_baskets_of_frequent_items(orders, min_orders, min_support))
+    baskets = _baskets(orders)
+    basket_counts = materialize(_basket_counts(baskets))
+    is_supported = F.col("set_orders") * min_support.denominator >= F.col("baskets") * min_support.numerator
+
+    def frequent_extensions(searched: DataFrame) -> DataFrame:
+        counted = _count_extensions(searched).where(F.col("set_orders") >= min_orders)
+        return materialize(lookup(counted, basket_counts, ["restaurant_id"]).where(is_supported))
+
+    baskets = _without_rare_items(baskets, frequent_extensions(baskets))
     levels = []
     for _ in range(2, max_size + 1):
         baskets = _advance(baskets)
-        levels.append(_frequent_extensions(baskets, min_orders, min_support))
+        levels.append(frequent_extensions(baskets))
         baskets = _keep_extensions(baskets, levels[-1])
-    item_ids = F.array_append("chosen.item_id", F.col("item.item_id"))
+    item_ids = F.array_append("chosen", F.col("item_id"))
     return stack(levels).select(
         "restaurant_id",
         F.array_join(item_ids, ",").alias("item_ids"),
@@ -58,59 +76,57 @@ def frequent_item_sets(
     )
 
 
-def _baskets_of_frequent_items(orders: DataFrame, min_orders: int, min_support: Fraction) -> DataFrame:
-    """Distinct baskets without their rare items, and the number of ``orders`` with each.
+def _baskets(orders: DataFrame) -> DataFrame:
+    """The orders' non-empty baskets, with nothing chosen yet."""
+    item_ids = F.sort_array(F.array_distinct(F.array_compact("items.item_id")))
+    stored = materialize(orders.select("restaurant_id", "order_id", item_ids.alias("remaining")))
+    start = {"chosen": F.array().cast("ARRAY<STRING>"), "orders": F.lit(1).cast("bigint")}
+    return stored.where(present("restaurant_id") & (F.size("remaining") > 0)).withColumns(start)
 
-    Nothing is ``chosen`` yet; all items, sorted by id, are ``remaining``.
-    """
-    baskets = materialize(
-        orders.select("restaurant_id", "order_id", F.array_distinct(F.array_compact("items.item_id")).alias("item_ids"))
-        .where(present("restaurant_id") & (F.size("item_ids") > 0))
-    )
-    members = baskets.select("restaurant_id", "order_id", F.explode("item_ids").alias("item_id"))
-    items = members.groupBy("restaurant_id", "item_id").agg(F.count("*").alias("item_orders"))
-    restaurants = baskets.groupBy("restaurant_id").agg(F.count("*").alias("baskets"))
-    frequent = _frequent(lookup(items, restaurants, ["restaurant_id"]), "item_orders", min_orders, min_support)
-    return (
-        lookup(members, frequent, ["restaurant_id", "item_id"], "inner")
-        .groupBy(*_RESTAURANT, "order_id")
-        .agg(F.sort_array(F.collect_list(F.struct("item_id", "item_orders"))).alias("remaining"))
-        .where(F.size("remaining") > 1)
-        .groupBy(*_RESTAURANT, "remaining")
+
+def _basket_counts(baskets: DataFrame) -> DataFrame:
+    return baskets.groupBy("restaurant_id").agg(F.count("*").alias("baskets"))
+
+
+def _without_rare_items(baskets: DataFrame, frequent_items: DataFrame) -> DataFrame:
+    """Cut the large baskets down to their frequent items, and merge those that are then equal."""
+    is_small = F.size("remaining") <= SMALL_BASKET
+    members = baskets.where(~is_small).withColumn("item_id", F.explode("remaining"))
+    large = (
+        lookup(members, frequent_items, ["restaurant_id", "item_id"], "left_semi")
+        .groupBy("restaurant_id", "chosen", "order_id")
+        .agg(F.sort_array(F.collect_list("item_id")).alias("remaining"))
+        .groupBy("restaurant_id", "chosen", "remaining")
         .agg(F.count("*").alias("orders"))
-        .withColumn("chosen", F.slice("remaining", 1, 0))
     )
+    return baskets.where(is_small).drop("order_id").unionByName(large)
 
 
 def _advance(baskets: DataFrame) -> DataFrame:
-    """Choose each remaining item in turn; the items after it remain."""
-    choices = baskets.select("*", F.posexplode("remaining").alias("index", "item"))
+    """Choose each remaining item but the last in turn; the items after it remain."""
+    choices = baskets.where(F.size("remaining") > 1).select("*", F.posexplode("remaining").alias("index", "item_id"))
     return choices.where(F.col("index") < F.size("remaining") - 1).select(
-        *_RESTAURANT,
+        "restaurant_id",
         "orders",
-        F.array_append("chosen", F.col("item")).alias("chosen"),
+        F.array_append("chosen", F.col("item_id")).alias("chosen"),
         F.slice("remaining", F.col("index") + 2, F.size("remaining")).alias("remaining"),
     )
 
 
-def _frequent_extensions(baskets: DataFrame, min_orders: int, min_support: Fraction) -> DataFrame:
-    """The frequent sets that consist of the chosen items and one more ``item``."""
-    extended = baskets.select(*_RESTAURANT, "chosen", "orders", F.explode("remaining").alias("item"))
-    counts = extended.groupBy(*_RESTAURANT, "chosen", "item").agg(F.sum("orders").alias("set_orders"))
-    return _frequent(counts, "set_orders", min_orders, min_support)
+def _count_extensions(baskets: DataFrame) -> DataFrame:
+    """The ``set_orders`` of each set that consists of the chosen items and one more ``item_id``."""
+    extended = baskets.select("restaurant_id", "chosen", "orders", F.explode("remaining").alias("item_id"))
+    return extended.groupBy("restaurant_id", "chosen", "item_id").agg(F.sum("orders").alias("set_orders"))
 
 
 def _keep_extensions(baskets: DataFrame, extensions: DataFrame) -> DataFrame:
     """Let only those items remain that are frequent together with the chosen ones.
 
-    There are at most (mean basket size / support threshold) of them for any choice.
+    There are at most (mean basket size / support threshold) of them for any choice. The join is an
+    outer one so that Spark, which cannot foresee how the baskets multiply, never broadcasts them.
     """
     choice = ["restaurant_id", "chosen"]
-    allowed = extensions.groupBy(*choice).agg(F.collect_list("item").alias("allowed")).where(F.size("allowed") > 1)
-    narrowed = F.sort_array(F.array_intersect("remaining", "allowed"))
-    return lookup(baskets, allowed, choice, "inner").withColumn("remaining", narrowed).drop("allowed")
-
-
-def _frequent(counts: DataFrame, column: str, min_orders: int, min_support: Fraction) -> DataFrame:
-    supported = F.col(column) * min_support.denominator >= F.col("baskets") * min_support.numerator
-    return counts.where((F.col(column) >= min_orders) & supported)
+    allowed = extensions.groupBy(*choice).agg(F.collect_list("item_id").alias("allowed")).where(F.size("allowed") > 1)
+    narrowed = F.sort_array(F.array_intersect("remaining", F.coalesce("allowed", F.array())))
+    extensible = baskets.where(F.size("remaining") > 1)
+    return lookup(extensible, allowed, choice).withColumn("remaining", narrowed).drop("allowed")

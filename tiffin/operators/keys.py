@@ -33,8 +33,8 @@ def newest_per_key(
 
     As an aggregate, it shuffles at most one row per key and task, however many copies there are.
     """
-    payload = [name for name in columns if name not in keys]
-    newest = F.max_by(F.struct(*payload), F.struct(*version))
+    others = [name for name in columns if name not in (*keys, *version)]
+    newest = F.max(F.struct(*version, *others))
     return rows.groupBy(*keys).agg(newest.alias("_newest")).select(*keys, "_newest.*").select(*columns)
 
 

@@ -14,7 +14,8 @@ MENU_KEY = ["restaurant_id", "item_id"]
 
 def top_items(orders: DataFrame, count: int = 3) -> DataFrame:
     """Each restaurant's ``count`` items with the most revenue in its current orders."""
-    items = orders.select("restaurant_id", F.col("items.item_id").alias("listed"), F.posexplode("items").alias("index", "item"))
+    listed = F.col("items.item_id").alias("listed")
+    items = orders.select("restaurant_id", listed, F.posexplode("items").alias("index", "item"))
     # Counting only an item's first listing in each order spares the shuffle of a distinct count.
     first_listing = F.array_position("listed", F.col("item.item_id")) == F.col("index") + 1
     sales = (

@@ -157,7 +157,11 @@ def reorder_after_review(labelled: DataFrame, orders: DataFrame, days: int = 28)
 
 
 def _reviews_with_next_order(timeline: DataFrame, sliced: bool) -> DataFrame:
-    """Each review with the time of the first later order other than the one it names."""
+    """Each review with the time of the first later order other than the one it names.
+
+    First every order learns when the one after it was placed (``then``). Next every review learns
+    its ``next`` order, and takes that order's ``then`` if it is the very order under review.
+    """
     shard = F.pmod(F.xxhash64("order_id", "sentiment"), _SHARDS_PER_INSTANT)
     timeline = timeline.withColumns({"backwards": -F.col("time"), "shard": shard})
     # At one instant reviews come first, so that an order at that very instant is not a later one.
@@ -168,7 +172,9 @@ def _reviews_with_next_order(timeline: DataFrame, sliced: bool) -> DataFrame:
         return with_preceding(rows, name, LEAST, F.when(F.col("is_order"), value), _PATRON, order, slices)
 
     linked = with_earliest_later(timeline, "then", F.col("time")).withColumn("then", F.coalesce("then", F.lit(_NEVER)))
-    linked = with_earliest_later(materialize(linked) if sliced else linked, "next", F.struct("time", "then", "order_id"))
+    if sliced:
+        linked = materialize(linked)
+    linked = with_earliest_later(linked, "next", F.struct("time", "then", "order_id"))
     next_time = F.when(F.col("next.order_id") == F.col("order_id"), F.col("next.then")).otherwise(F.col("next.time"))
     return linked.where(~F.col("is_order")).select("restaurant_id", "sentiment", "time", next_time.alias("next_time"))
 

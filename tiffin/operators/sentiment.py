@@ -70,7 +70,8 @@ def _inline_score(text: Column, entries: list[Row]) -> Column:
 
 def _with_joined_score(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     reviews = reviews.withColumn("_text", digest("review_text"))
-    words = reviews.select("_text", "review_text").distinct().select("_text", F.explode(tokens("review_text")).alias("term"))
+    texts = reviews.select("_text", "review_text").distinct()
+    words = texts.select("_text", F.explode(tokens("review_text")).alias("term"))
     scores = lookup(words, lexicon, ["term"], "inner").groupBy("_text").agg(F.sum("weight").alias("_score"))
     scored = lookup(reviews, scores, ["_text"])
     return scored.withColumn("_score", F.when(present("_text"), F.zeroifnull("_score"))).drop("_text")

@@ -92,7 +92,9 @@ def ingest_lag(messages: DataFrame, late_after_seconds: int = 600) -> DataFrame:
         "early_count": F.count_if(F.col("lag") < 0),
         "late_count": F.count_if(F.col("lag") > late_after_seconds * SECOND),
     }
-    load = arrivals.groupBy(*day).agg(*(count.alias(name) for name, count in counts.items()), F.max("lag").alias("longest"))
+    load = arrivals.groupBy(*day).agg(
+        *(count.alias(name) for name, count in counts.items()), F.max("lag").alias("longest")
+    )
     return load.join(exact_median(arrivals, day, "lag"), day, "left").select(
         *day, *counts, (F.col("median") / SECOND).alias("median_lag"), (F.col("longest") / SECOND).alias("max_lag")
     )

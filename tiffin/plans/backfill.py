@@ -13,9 +13,9 @@ from tiffin.storage.scratch import materialize
 from tiffin.storage.tables import ORDERS_BY_DATE
 
 
-def load_by_date(lake: Lakehouse, messages: DataFrame) -> DataFrame:
-    """Store the lines of the messages, replacing the UTC order dates that occur among them."""
-    lines = order_lines(messages).withColumn("order_date", utc_date("order_timestamp"))
+def load_by_date(lake: Lakehouse, lines: DataFrame) -> DataFrame:
+    """Store the lines, replacing the UTC order dates that occur among them."""
+    lines = lines.withColumn("order_date", utc_date("order_timestamp"))
     # Rebalancing gathers a date into few files and still splits a very large date over many tasks.
     return lake.replace_partitions(ORDERS_BY_DATE, lines.hint("rebalance", "order_date"), "order_date")
 
@@ -29,13 +29,13 @@ def backfill(lake: Lakehouse, messages: DataFrame, first: date, last: date) -> D
     if last < first:
         raise ValueError(f"The range ends on {last}, before it begins on {first}.")
     if not lake.folder(ORDERS_BY_DATE).exists():
-        load_by_date(lake, messages.limit(0))
+        load_by_date(lake, order_lines(messages).limit(0))
     before = materialize(lake.read(ORDERS_BY_DATE).groupBy("order_date").count())
 
     timed = message_fields(messages, "order_timestamp", "value", "offset")
     in_range = timed.where(utc_date("order_timestamp").between(first, last)).drop("order_timestamp")
     after = (
-        load_by_date(lake, in_range)
+        load_by_date(lake, order_lines(in_range))
         .groupBy("order_date")
         .agg(F.count("*").alias("lines_after"), F.sum("subtotal").alias("total_subtotal"))
     )

@@ -62,15 +62,25 @@ def daily_totals(lake: Lakehouse) -> DataFrame:
 
 def gold_overview(lake: Lakehouse) -> DataFrame:
     """The stored rows of the three gold tables under common column names."""
-    restaurants = lake.read(tables.REVENUE_BY_RESTAURANT).withColumnsRenamed(
-        {"restaurant_id": "group_id", "restaurant_name": "name", "restaurant_city": "city", "total_revenue": "total_value"}
+    own_names = {
+        tables.REVENUE_BY_RESTAURANT: {
+            "restaurant_id": "group_id",
+            "restaurant_name": "name",
+            "restaurant_city": "city",
+            "total_revenue": "total_value",
+        },
+        tables.ORDERS_BY_HOUR: {"order_hour": "group_id"},
+        tables.CUSTOMER_ORDER_PATTERNS: {
+            "customer_id": "group_id",
+            "customer_name": "name",
+            "customer_city": "city",
+            "total_spend": "total_value",
+        },
+    }
+    parts = (
+        lake.read(table).select(_name_of(table), "*").withColumnsRenamed(names) for table, names in own_names.items()
     )
-    hours = lake.read(tables.ORDERS_BY_HOUR).select(F.col("order_hour").cast("string").alias("group_id"), "total_orders")
-    customers = lake.read(tables.CUSTOMER_ORDER_PATTERNS).withColumnsRenamed(
-        {"customer_id": "group_id", "customer_name": "name", "customer_city": "city", "total_spend": "total_value"}
-    )
-    parts = {tables.REVENUE_BY_RESTAURANT: restaurants, tables.ORDERS_BY_HOUR: hours, tables.CUSTOMER_ORDER_PATTERNS: customers}
-    return stack(rows.select(_name_of(table), "*") for table, rows in parts.items())
+    return stack(part.withColumn("group_id", F.col("group_id").cast("string")) for part in parts)
 
 
 def reconcile_layers(lake: Lakehouse) -> DataFrame:

@@ -40,7 +40,9 @@ def topic_to_gold(lake: Lakehouse, topic: Feed, dimensions: Dimensions, time_zon
     return topic_to_enriched(lake, topic, dimensions) | stages.refresh_gold(lake, time_zone=time_zone)
 
 
-def update_gold(lake: Lakehouse, messages: Feed, dimensions: Dimensions, time_zone: str = "UTC") -> dict[Table, DataFrame]:
+def update_gold(
+    lake: Lakehouse, messages: Feed, dimensions: Dimensions, time_zone: str = "UTC"
+) -> dict[Table, DataFrame]:
     """Bring the enriched and the gold tables up to date from new messages alone; return the gold ones.
 
     The joins run in a stream of their own, because Spark splits hot keys only in streams without
@@ -52,9 +54,12 @@ def update_gold(lake: Lakehouse, messages: Feed, dimensions: Dimensions, time_zo
 
 def ingest_with_receipt(lake: Lakehouse, topic: Feed) -> DataFrame:
     """Ingest the topic and report, per partition, the rows this run added and all that are stored."""
-    before = _partition_extents(lake.read(ORDERS_RAW)) if lake.folder(ORDERS_RAW).exists() else None
+    is_first_run = not lake.folder(ORDERS_RAW).exists()
+    before = None if is_first_run else _partition_extents(lake.read(ORDERS_RAW))
     after = _partition_extents(append(lake, topic, ORDERS_RAW))
-    earlier = (after.limit(0) if before is None else before).select("partition", F.col("rows_total").alias("rows_before"))
+    if is_first_run:
+        before = after.limit(0)
+    earlier = before.select("partition", F.col("rows_total").alias("rows_before"))
     added = F.col("rows_total") - F.zeroifnull("rows_before")
     return after.join(earlier, "partition", "left").select(
         "partition", added.alias("rows_added"), "rows_total", "min_offset", "max_offset"
@@ -63,7 +68,7 @@ def ingest_with_receipt(lake: Lakehouse, topic: Feed) -> DataFrame:
 
 def clean_and_quarantine(lake: Lakehouse, messages: Feed) -> RowCounts:
     """Send every new message either to the cleaned table or to the quarantine."""
-    return stages.together(lake, partial(stages.clean, messages=messages), partial(stages.quarantine, messages=messages))
+    return stages.together(lake, *(partial(stage, messages=messages) for stage in (stages.clean, stages.quarantine)))
 
 
 def run_reviews(lake: Lakehouse, reviews: DataFrame, label: Labeller) -> RowCounts:

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiffin.operators import dimension_keys, quality, topic_health
-from tiffin.operators.enrichment import DIMENSION_KEYS
-from tiffin.plans import inspection, jobs, stages
+from tiffin.operators import dimension_keys, gold, messages, quality, topic_health
+from tiffin.operators.enrichment import DIMENSION_KEYS, enrich
+from tiffin.plans import jobs
 from tiffin.sources.dataset import Dataset
 from tiffin.storage import tables
 from tiffin.storage.lakehouse import Lakehouse
+from tiffin.storage.scratch import materialize
 
 
 def rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,10 +80,17 @@ def missing_menu_entries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Build every layer from the raw messages and check that counts and money add up across them."""
-    data, lake = Dataset(spark, folder), Lakehouse.temporary(spark)
-    lake.register(tables.ORDERS_RAW, data.path("order_messages"))
-    jobs.clean_and_quarantine(lake, data.message_feed())
-    stages.refresh_enriched(lake, lake.read(tables.ORDERS_SILVER), data.dimensions())
-    stages.refresh_gold(lake)
-    return inspection.reconcile_layers(lake)
+    """Derive every layer from the raw messages and check that counts and money add up across them."""
+    data = Dataset(spark, folder)
+    lines = materialize(data.lines(*DIMENSION_KEYS, "order_id", "order_timestamp", "subtotal"))
+    needed = (*gold.RESTAURANT_GROUP, *gold.CUSTOMER_GROUP, "order_id", "order_timestamp", "subtotal")
+    enriched = materialize(enrich(lines, data.dimensions()).select(*needed))
+    return quality.reconcile(
+        messages=data.messages(),
+        rejected=messages.rejected_messages(data.messages()),
+        lines=lines,
+        enriched=enriched,
+        restaurants=gold.revenue_by_restaurant(enriched),
+        customers=gold.customer_order_patterns(enriched),
+        hours=gold.orders_by_hour(enriched),
+    )

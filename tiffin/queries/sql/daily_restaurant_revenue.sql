@@ -1,6 +1,8 @@
 -- uses: current_orders
 WITH days AS (
-    SELECT restaurant_id, (order_timestamp AT TIME ZONE 'UTC')::DATE AS order_date, count(*) AS orders, sum(amount) AS sold
+    SELECT
+        restaurant_id, (order_timestamp AT TIME ZONE 'UTC')::DATE AS order_date,
+        count(*) AS orders, sum(amount) AS sold
     FROM current_orders
     WHERE order_timestamp IS NOT NULL
     GROUP BY ALL

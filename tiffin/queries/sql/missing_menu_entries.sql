@@ -4,7 +4,8 @@ SELECT
     first(item_name ORDER BY order_timestamp DESC NULLS LAST, item_name DESC) FILTER (item_name IS NOT NULL) AS name,
     first(item_category ORDER BY order_timestamp DESC NULLS LAST, item_category DESC)
         FILTER (item_category IS NOT NULL) AS category,
-    first(unit_price ORDER BY order_timestamp DESC NULLS LAST, unit_price DESC) FILTER (unit_price IS NOT NULL) AS price,
+    first(unit_price ORDER BY order_timestamp DESC NULLS LAST, unit_price DESC)
+        FILTER (unit_price IS NOT NULL) AS price,
     count(*) AS line_count, min(order_timestamp) AS first_ordered
 FROM silver_flatten l
 ANTI JOIN dim_menu_items m

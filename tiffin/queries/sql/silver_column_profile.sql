@@ -1,7 +1,8 @@
 -- uses: silver_flatten
 WITH cells AS (
     SELECT column_name, text FROM silver_flatten UNPIVOT INCLUDE NULLS (text FOR column_name IN (
-        order_id, restaurant_id, customer_id, order_type, item_id, item_name, item_category, payment_method, order_status
+        order_id, restaurant_id, customer_id, order_type, item_id, item_name, item_category,
+        payment_method, order_status
     ))
     UNION ALL BY NAME
     SELECT column_name, number FROM silver_flatten

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 # For the tables and stream state that the library writes, in whichever session it runs.
 STORAGE_SETTINGS = {
+    # A megabyte of compressed JSON takes long to parse, so small inputs are worth splitting too.
+    "spark.sql.files.openCostInBytes": "256k",
     # Unlike the INT96 default, this type is quick to encode and has statistics for skipping by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Messages count however late they come, so state never expires and must not live on the heap.
@@ -21,11 +23,10 @@ STORAGE_SETTINGS = {
 
 # For sessions that the library starts itself.
 SESSION_SETTINGS = {
+    **STORAGE_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A megabyte of compressed JSON takes long to parse, so small inputs are worth splitting too.
-    "spark.sql.files.openCostInBytes": "256k",
     # One run compiles more stages than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -58,14 +58,15 @@ class KeyedTable:
         """Whether the lakehouse keeps the rule's table by merging."""
         return (lake.folder(rule.table) / _LAYOUT).exists()
 
-    def merge(self, changes: DataFrame, batch_id: int) -> None:
-        """Apply one batch's changes, of which there is at most one per key."""
-        self._changes.write(self._stamped(changes, batch_id), batch_id)
+    def merge(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        """Apply one batch's changes, of which there is at most one per key, and return them as stored."""
+        written = self._changes.write(self._stamped(changes, batch_id), batch_id)
         parts = self._parts()
         if len(parts) > self.lake.config.batches_per_full_copy:
             merged = self._query(parts, self.columns)
             parts = [self._copies.write(self._stamped(merged, batch_id), batch_id)]
         self._publish(parts)
+        return self._scan([written]).drop("batch_id")
 
     def next_batch_id(self) -> int:
         """The id for the next merge of a writer that is not a stream."""
@@ -85,9 +86,9 @@ class KeyedTable:
         """The stored columns as they were before the batch, even if it was merged once already."""
         return self._query(self._parts(before=batch_id), self.columns)
 
-    def read_unmerged(self) -> DataFrame:
+    def read_unmerged(self, before: int | None = None) -> DataFrame:
         """The stored changes as they are, for readers to whom a repeated key does not matter."""
-        return self._scan(self._parts()).drop("batch_id")
+        return self._scan(self._parts(before)).drop("batch_id")
 
     def superseded(self) -> list[Location]:
         """The folders that neither a reader nor a repeat of the last batch can still need."""
@@ -104,7 +105,9 @@ class KeyedTable:
 
     def _scan(self, parts: list[Location]) -> DataFrame:
         reader = self.lake.spark.read.schema(f"{self.rule.schema}, batch_id BIGINT")
-        return reader.parquet(*(part.uri for part in parts))
+        stored = reader.parquet(*(part.uri for part in parts))
+        # The limit tells the optimiser that the table is empty, so that joins with it fall away.
+        return stored if parts else stored.limit(0)
 
     def _query(self, parts: list[Location], columns: Sequence[str]) -> DataFrame:
         return self.lake.spark.sql(self._sql("{stored}", len(parts), columns), stored=self._scan(parts))

@@ -4,12 +4,14 @@ None of these uses a watermark. Messages can be days late and sender clocks year
 alert must not depend on the order in which its messages happened to arrive.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.nulls import present
 from tiffin.functions.text import tidy_label
-from tiffin.functions.times import DAY, HOUR, micros_between, period_number, shifted
+from tiffin.functions.times import DAY, HOUR, MINUTE, instant_at, micros_between, period_number, period_start, shifted
 from tiffin.operators.messages import message_fields, order_events
 from tiffin.operators.sentiment import NEGATIVE, Labeller
 from tiffin.sources.feeds import Feed
@@ -17,7 +19,7 @@ from tiffin.storage.keyed import KeyedTable, MergeRule
 from tiffin.storage.lakehouse import Lakehouse
 from tiffin.storage.tables import GOLD, Table
 from tiffin.storage.versions import Versions
-from tiffin.streaming.copies import drop_copies, is_first_batch, with_batch_time
+from tiffin.streaming.copies import drop_copies, is_first_batch, thin_out, with_batch_time
 from tiffin.streaming.runner import append, cached, for_each_batch, merge_each_batch
 
 CLOSING_STATUSES = ("delivered", "completed", "cancelled")
@@ -41,11 +43,14 @@ def merge_order_surges(
 ) -> DataFrame:
     """Keep one alert per restaurant and sliding window with at least ``min_orders`` orders."""
     events = order_events(messages.rows, "restaurant_id", "order_timestamp").where(present("restaurant_id"))
-    window = F.window("order_timestamp", f"{window_minutes} minutes", f"{slide_minutes} minutes")
+    step = period_start("order_timestamp", math.gcd(window_minutes, slide_minutes) * MINUTE).alias("step")
+    window = F.window("step", f"{window_minutes} minutes", f"{slide_minutes} minutes")
     bounds = F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")
-    windowed = events.select("restaurant_id", "order_id", window).select("restaurant_id", *bounds, "order_id")
     surges = (
-        drop_copies(windowed)
+        thin_out(events.select("restaurant_id", "order_id", step))
+        .select("restaurant_id", "order_id", window)
+        .select("restaurant_id", *bounds, "order_id")
+        .dropDuplicates()
         .groupBy("restaurant_id", "window_start", "window_end")
         .agg(F.count("*").alias("total_orders"))
         .where(F.col("total_orders") >= min_orders)
@@ -63,7 +68,8 @@ def append_negative_review_alerts(
     the days and spares it the comparison with distant ones.
     """
     events = order_events(messages.rows, "order_timestamp", "restaurant_id", "customer_id")
-    orders = drop_copies(events.where(present("order_timestamp")))
+    order_day = period_number("order_timestamp", DAY)
+    orders = drop_copies(events.where(present("order_timestamp"))).withColumn("order_day", order_day)
 
     complaint = ("review_id", "review_timestamp", "order_id")
     negative = label(reviews.rows).where(present(*complaint) & (F.col("sentiment") == NEGATIVE))
@@ -72,7 +78,7 @@ def append_negative_review_alerts(
     complaints = drop_copies(negative.select(*complaint)).withColumn("order_day", F.explode(order_days))
 
     alerts = (
-        complaints.join(orders.withColumn("order_day", period_number("order_timestamp", DAY)), ["order_id", "order_day"])
+        complaints.join(orders, ["order_id", "order_day"])
         .where(micros_between("order_timestamp", "review_timestamp").between(0, hours * HOUR))
         .select(*complaint, "order_timestamp", "restaurant_id", "customer_id")
     )
@@ -104,7 +110,7 @@ def merge_stalled_orders(lake: Lakehouse, messages: Feed, hours: int = 2) -> Dat
         if watch_list:
             updated = _combined(updated.unionByName(lake.spark.read.schema(updated.schema).parquet(watch_list.uri)))
         with cached(updated.withColumn("deadline", shifted("first_seen", hours * HOUR))) as checked:
-            now = F.timestamp_micros(F.lit(checked.agg(F.max(F.unix_micros("last_seen"))).first()[0]))
+            now = instant_at(checked.agg(F.max(F.unix_micros("last_seen"))).first()[0])
             is_open, is_due = F.isnull("closed_at"), F.col("deadline") < now
             outcome = F.when(F.col("closed_at") > F.col("deadline"), "closed_late").when(is_open & is_due, "open")
             # A null outcome withdraws the flag of an order whose timely closing arrived late.

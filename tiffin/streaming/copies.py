@@ -11,19 +11,27 @@ from pyspark.sql import functions as F
 def drop_copies(stream: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     """Pass the first row for each value of ``keys`` (all columns by default), across restarts too.
 
-    There is no watermark, because a copy can come any time later. Spark's streaming deduplication
-    shuffles every copy to the task that owns the key, so a sender stuck in a retry loop would
-    swamp that task. Copies are therefore thinned out within each Arrow batch before the shuffle.
+    There is no watermark, because a copy can come any time later.
+    """
+    return thin_out(stream, keys).dropDuplicates(keys)
+
+
+def thin_out(stream: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+    """Keep one row for each value of ``keys`` within each Arrow batch, without a shuffle.
+
+    Spark's streaming deduplication sends every copy to the task that owns the key, so a sender
+    stuck in a retry loop would swamp that task. A stream has no built-in way to combine rows
+    before that shuffle without keeping them in its state.
     """
     keys = list(keys or stream.columns)
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def first_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             numbered = pa.table(batch).select(keys).append_column("_row", pa.array(np.arange(batch.num_rows)))
             firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
             yield batch.take(firsts["_row_min"].combine_chunks())
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
+    return stream.mapInArrow(first_rows, stream.schema)
 
 
 def with_batch_time(stream: DataFrame) -> DataFrame:

@@ -6,12 +6,15 @@ one slot always share a session, so sessions are found among a customer's slots,
 bounded by the calendar, and a batch reworks only the sessions that it touches.
 """
 
-from pyspark.sql import DataFrame, Window
+import operator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions.nulls import present
-from tiffin.functions.times import MINUTE, micros_between, period_number
-from tiffin.operators.keys import lookup, stack
+from tiffin.functions.times import DAY, MINUTE, instant_at, micros_between, period_number, shifted
+from tiffin.operators.keys import lookup
 from tiffin.operators.messages import order_events
 from tiffin.sources.feeds import Feed
 from tiffin.storage.keyed import KeyedTable, MergeRule
@@ -19,9 +22,6 @@ from tiffin.storage.lakehouse import Lakehouse
 from tiffin.storage.tables import GOLD, SILVER, Table
 from tiffin.streaming.runner import cached, for_each_batch
 
-_SESSION = ("customer_id", "session_start", "session_end")
-_VISIT = ("customer_id", "slot", "order_id", "restaurant_id")
-
 CUSTOMER_SESSIONS = MergeRule(
     Table(GOLD, "customer_sessions"),
     schema=(
@@ -34,10 +34,15 @@ CUSTOMER_SESSIONS = MergeRule(
 # Who ordered where in which slot: what it takes to count exactly when sessions grow together.
 SESSION_VISITS = MergeRule(
     Table(SILVER, "session_visits"),
-    schema="customer_id STRING, slot BIGINT, order_id STRING, restaurant_id STRING",
-    keys=_VISIT,
+    schema="customer_id STRING, order_id STRING, restaurant_id STRING, first_time TIMESTAMP, last_time TIMESTAMP",
+    keys=("customer_id", "order_id", "restaurant_id", "first_time", "last_time"),
 )
 
+_SLOT = ["customer_id", "slot"]
+_SESSION_AS_SPAN = {"session_start": "first_time", "session_end": "last_time"}
+# A batch that is scattered over more time ranges than this is matched against all stored rows.
+_MAX_TIME_RANGES = 50
+
 
 def merge_customer_sessions(lake: Lakehouse, messages: Feed, gap_minutes: int = 60) -> DataFrame:
     """Merge arriving orders into their sessions and return the table of sessions.
@@ -45,60 +50,72 @@ def merge_customer_sessions(lake: Lakehouse, messages: Feed, gap_minutes: int =
     A pause of ``gap_minutes`` or more ends a session; a late order can bridge such a pause. The
     gap is part of the stored state and must stay the same from run to run.
     """
-    gap = gap_minutes * MINUTE
+    gap, key = gap_minutes * MINUTE, list(CUSTOMER_SESSIONS.keys)
     sessions, visits = KeyedTable(lake, CUSTOMER_SESSIONS), KeyedTable(lake, SESSION_VISITS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        with cached(_visits(batch, gap)) as arrived:
-            visits.merge(arrived, batch_id)
-            with cached(_touched_spans(arrived, sessions.read_before(batch_id), gap)) as spans:
-                sessions.merge(_changes(spans, visits.read_unmerged(), gap), batch_id)
+        arrived = visits.merge(_visits(batch, gap), batch_id)
+        reach = arrived.withColumns({"first_time": shifted("first_time", -gap), "last_time": shifted("last_time", gap)})
+        # Sessions only grow, so their outdated versions add nothing and need not be merged away.
+        stored = sessions.read_unmerged(before=batch_id).withColumnsRenamed(_SESSION_AS_SPAN)
+        with cached(_sharing_a_slot(stored, reach, gap).distinct()) as touched:
+            earlier = _sharing_a_slot(visits.read_unmerged(before=batch_id), touched, gap)
+            reworked = _sessions(arrived.unionByName(earlier), gap)
+            # A touched session that now begins earlier finds no partner here, which deletes it.
+            replaced = touched.select("customer_id", F.col("first_time").alias("session_start")).distinct()
+            sessions.merge(reworked.join(replaced, key, "full"), batch_id)
 
     for_each_batch(lake, messages, CUSTOMER_SESSIONS.table, apply)
     return sessions.read()
 
 
 def _visits(messages: DataFrame, gap: int) -> DataFrame:
-    events = order_events(messages, "customer_id", "restaurant_id", "order_timestamp")
+    """The first and the last time of each order within each slot."""
     return (
-        events.where(present("customer_id", "order_timestamp"))
-        .withColumn("slot", period_number("order_timestamp", gap))
-        .groupBy(*_VISIT)
-        .agg(F.min("order_timestamp").alias("start"), F.max("order_timestamp").alias("end"))
+        order_events(messages, "customer_id", "restaurant_id", "order_timestamp")
+        .groupBy("customer_id", "order_id", "restaurant_id", period_number("order_timestamp", gap))
+        .agg(F.min("order_timestamp").alias("first_time"), F.max("order_timestamp").alias("last_time"))
+        .where(present("customer_id", "first_time"))
     )
 
 
-def _touched_spans(arrived: DataFrame, stored: DataFrame, gap: int) -> DataFrame:
-    """The batch's slots and the stored sessions they reach, each with the session it now lies in."""
-    fresh = arrived.groupBy("customer_id", "slot").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    of_same_customers = stored.join(fresh.select("customer_id").distinct(), "customer_id", "left_semi")
-    old = of_same_customers.select(*_SESSION).toDF("customer_id", "start", "end")
-
-    timeline = Window.partitionBy("customer_id").orderBy("start")
-    reached = F.max("end").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-    begins = F.coalesce(micros_between(reached, "start") >= gap, F.lit(True))
-    session = Window.partitionBy("customer_id", "session_start")
+def _sessions(visits: DataFrame, gap: int) -> DataFrame:
+    """The sessions that the visits form."""
+    visits = visits.withColumn("slot", period_number("first_time", gap))
+    bounds = F.min("first_time").alias("session_start"), F.max("last_time").alias("session_end")
+    timeline = Window.partitionBy("customer_id").orderBy("slot")
+    pause = micros_between(F.lag("session_end").over(timeline), "session_start")
+    continuations = (
+        visits.groupBy(*_SLOT)
+        .agg(*bounds)
+        .withColumn("beginning", F.when(pause.isNull() | (pause >= gap), F.col("slot")))
+        .select(*_SLOT, F.max("beginning").over(timeline).alias("first_slot"))
+        .where(F.col("first_slot") < F.col("slot"))
+    )
+    orders, restaurants = F.count_distinct("order_id"), F.count_distinct("restaurant_id")
     return (
-        stack([fresh, old])
-        .withColumn("beginning", F.when(begins, F.col("start")))
-        .withColumn("session_start", F.max("beginning").over(timeline))
-        .withColumns({"session_end": F.max("end").over(session), "touched": F.count("slot").over(session) > 0})
-        .where("touched")
-        .select(*_SESSION, "start", F.isnull("slot").alias("was_stored"), present("beginning").alias("is_first"))
+        lookup(visits, continuations, _SLOT)
+        .groupBy("customer_id", F.coalesce("first_slot", "slot"))
+        .agg(*bounds, orders.alias("total_orders"), restaurants.alias("restaurant_count"))
     )
 
 
-def _changes(spans: DataFrame, visits: DataFrame, gap: int) -> DataFrame:
-    """The touched sessions counted anew, and the removal of those that now begin earlier."""
-    slots = F.sequence(period_number("session_start", gap), period_number("session_end", gap))
-    covered = spans.where("is_first").select(*_SESSION, F.explode(slots).alias("slot"))
-    counted = (
-        lookup(visits, covered, ["customer_id", "slot"], "inner")
-        .groupBy(*_SESSION)
-        .agg(
-            F.count_distinct("order_id").alias("total_orders"),
-            F.count_distinct("restaurant_id").alias("restaurant_count"),
-        )
-    )
-    absorbed = spans.where(F.col("was_stored") & (F.col("start") > F.col("session_start")))
-    return stack([counted, absorbed.select("customer_id", F.col("start").alias("session_start"))])
+def _sharing_a_slot(stored: DataFrame, spans: DataFrame, gap: int) -> DataFrame:
+    """Each stored span, once for every slot that it shares with one of its customer's ``spans``."""
+    slots = F.explode(F.sequence(period_number("first_time", gap), period_number("last_time", gap))).alias("slot")
+    nearby = stored.where(_in_time_ranges_of(spans)).select("*", slots)
+    return lookup(nearby, spans.select("customer_id", slots).distinct(), _SLOT, "left_semi").drop("slot")
+
+
+def _in_time_ranges_of(spans: DataFrame) -> Column:
+    """A coarse filter that keeps the history out of the shuffle.
+
+    There is one range per month with spans, so that a wrong clock does not stretch it over years.
+    """
+    months = spans.groupBy(period_number("first_time", 30 * DAY))
+    ranges = months.agg(F.min(F.unix_micros("first_time")), F.max(F.unix_micros("last_time")))
+    overlaps = [
+        (F.col("last_time") >= instant_at(start)) & (F.col("first_time") <= instant_at(end))
+        for _, start, end in ranges.take(_MAX_TIME_RANGES + 1)
+    ]
+    return F.lit(True) if len(overlaps) > _MAX_TIME_RANGES else reduce(operator.or_, overlaps, F.lit(False))
