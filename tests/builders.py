@@ -113,9 +113,12 @@ class Inbox:
         self._numbers = itertools.count()
         self.deliver(**{name: [] for name in INPUT_SCHEMAS})
 
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
     def deliver(self, **tables: list[dict]) -> "Inbox":
         for name, rows in tables.items():
-            target = Path(self.data.path(name))
+            target = Path(self.path(name))
             target.mkdir(parents=True, exist_ok=True)
             schema = to_arrow_schema(StructType.fromDDL(INPUT_SCHEMAS[name]))
             pq.write_table(pa.Table.from_pylist(rows, schema), target / f"part-{next(self._numbers):04d}.parquet")

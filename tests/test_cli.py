@@ -26,9 +26,9 @@ def config(tmp_path, inbox, lake) -> str:
     inbox.deliver(reviews=[review("V1", "bad")], lexicon=lexicon(bad=-1)).send(order(), b"")
     lines = [
         "time_zone = 'Asia/Kolkata'",
-        f"topic.path = '{inbox.data.path('order_messages')}'",
+        f"topic.path = '{inbox.path('order_messages')}'",
         *(f"lakehouse.{key} = '{getattr(lake.config, key)}'" for key in ("root", *LAYERS)),
-        *(f"inputs.{table.name} = '{inbox.data.path(table.name)}'" for table in INPUT_TABLES),
+        *(f"inputs.{table.name} = '{inbox.path(table.name)}'" for table in INPUT_TABLES),
     ]
     path = tmp_path / "pipeline.toml"
     path.write_text("\n".join(lines))
@@ -50,6 +50,9 @@ def test_all_jobs_share_a_lakehouse_whose_tables_outlive_the_catalog(spark, lake
         return capsys.readouterr().out.replace(" ", "")
 
     assert "|17|1|" in output_of("show", "gold", "orders_by_hour", "--top", "total_orders")
+    assert "|R1|5.0|0|0.0|1|5.0|5.0|" in output_of("query", "net_revenue_by_restaurant")
+    assert "|C1|10|1|5.0|1|1|1|" in output_of("query", "customer_loyalty_scores", "--as-of", "2024-02-15")
+    assert "|V1|O1|C1|R1|bad|3|" in output_of("query", "sentiment_incremental")
     assert "|2|1|1|1|5.0|1|5.0|5.0|1|true|true|" in output_of("report", "reconciliation")
     assert "|2024-02-05|0|1|5.0|" in output_of("backfill", "2024-02-01", "2024-02-29")
     assert len(output_of("superseded").splitlines()) == 3

@@ -2,15 +2,17 @@
 
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import forget_catalog, tuples
+from tests.builders import forget_catalog, local_path, order, tuples
 from tiffin.session import STORAGE_SETTINGS, storage_settings
 from tiffin.storage.keyed import KeyedTable, MergeRule
 from tiffin.storage.lakehouse import Lakehouse
 from tiffin.storage.scratch import materialize
-from tiffin.storage.tables import GOLD, Table
+from tiffin.storage.tables import GOLD, ORDERS_RAW, Table
+from tiffin.streaming.runner import append
 
 NUMBERS = Table(GOLD, "numbers")
 STOCK = MergeRule(
@@ -87,6 +89,13 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
 
 
+def test_batches_and_streams_store_times_as_microseconds(spark, inbox, lake, configure):
+    configure(dict.fromkeys(STORAGE_SETTINGS))
+    streamed = append(lake, inbox.send(order()).data.message_feed(), ORDERS_RAW)
+    for file in streamed.inputFiles() + lake.replace(NUMBERS, streamed).inputFiles():
+        assert pq.read_schema(local_path(file)).field("timestamp").type.unit == "us"
+
+
 def test_storage_settings_yield_to_the_session_and_leave_no_trace(spark, configure):
     chosen, *left_open = STORAGE_SETTINGS
     configure({chosen: "1m", **dict.fromkeys(left_open)})

@@ -38,7 +38,7 @@ def test_a_missing_secret_is_reported_by_name(monkeypatch):
 def test_an_archived_topic_keeps_to_the_batch_limit(spark, inbox, lake):
     for _ in range(5):
         inbox.send(order(), order())
-    feed = FileTopic(inbox.data.path("order_messages"), messages_per_batch=5).open(spark)
+    feed = FileTopic(inbox.path("order_messages"), messages_per_batch=5).open(spark)
     sizes = []
     for_each_batch(lake, feed, ORDERS_RAW, lambda batch, _: sizes.append(batch.count()))
     assert sum(sizes) == 10

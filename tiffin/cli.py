@@ -1,15 +1,16 @@
 """Run pipeline jobs and one-off queries, and look at the tables of a lakehouse."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from tiffin.config import PipelineConfig, load_config
 from tiffin.plans import inspection
 from tiffin.plans.backfill import backfill
 from tiffin.plans.pipeline import JOBS, Pipeline
-from tiffin.queries.index import QUERIES
+from tiffin.queries.index import QUERIES, Query
 from tiffin.session import build_session
 from tiffin.storage.tables import LAYERS, ORDERS_RAW, Table
 
@@ -21,6 +22,15 @@ REPORTS = {
 }
 
 
+def _instant(text: str) -> datetime:
+    """An ISO date or time, which is UTC unless it names a zone."""
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
+_READERS = {int: int, date: date.fromisoformat, datetime: _instant}
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Carry out one command. Row counts and quality figures go to the log."""
     arguments = _parser().parse_args(argv)
@@ -42,13 +52,13 @@ def _parser() -> argparse.ArgumentParser:
 
     command("list", _list, configured=False)
 
-    query = command("query", _query, configured=False)
-    query.add_argument("name", choices=QUERIES, metavar="NAME")
-    query.add_argument("folder", help="holds the input tables, each as <name>.parquet")
-    query.add_argument("--rows", type=int, default=20, help="how many rows to print")
-    query.add_argument("--output", help="write the whole result to this new Parquet folder instead")
+    queries = command("query", _query, configured=False).add_subparsers(dest="name", required=True, metavar="NAME")
+    for name, query in QUERIES.items():
+        _add_query_options(queries.add_parser(name, description=query.__doc__), query)
 
-    command("run", _run).add_argument("jobs", nargs="+", choices=JOBS, metavar="JOB")
+    run = command("run", _run)
+    run.add_argument("jobs", nargs="+", choices=JOBS, metavar="JOB")
+    run.add_argument("--as-of", type=_instant, help="models learn from the orders before this time (default: today)")
 
     rebuild = command("backfill", _backfill)
     rebuild.add_argument("first", type=date.fromisoformat)
@@ -68,6 +78,23 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_query_options(parser: argparse.ArgumentParser, query: Query) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("folder", nargs="?", help="holds the input tables, each as <name>.parquet")
+    source.add_argument("--config", type=_config, help="read the lakehouse of this pipeline instead")
+    parser.add_argument("--rows", type=int, default=20, help="how many rows to print")
+    parser.add_argument("--output", help="write the whole result to this new Parquet folder instead")
+    for name, default in _parameters(query).items():
+        option = f"--{name.replace('_', '-')}"
+        parser.add_argument(option, type=_READERS[type(default)], default=default, help="default: %(default)s")
+
+
+def _parameters(query: Query) -> dict[str, object]:
+    """The query's parameters that can be given as text, with their defaults."""
+    parameters = inspect.signature(query).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters if type(parameter.default) in _READERS}
+
+
 def _config(path: str) -> PipelineConfig:
     try:
         return load_config(path)
@@ -75,8 +102,8 @@ def _config(path: str) -> PipelineConfig:
         raise argparse.ArgumentTypeError(str(problem)) from None
 
 
-def _pipeline(arguments: argparse.Namespace) -> Pipeline:
-    return Pipeline(build_session(settings=arguments.config.spark), arguments.config).set_up()
+def _pipeline(arguments: argparse.Namespace, as_of: datetime | None = None) -> Pipeline:
+    return Pipeline(build_session(settings=arguments.config.spark), arguments.config, as_of).set_up()
 
 
 def _list(_arguments: argparse.Namespace) -> None:
@@ -91,8 +118,9 @@ def _summary(name: str, function: Callable) -> str:
 
 
 def _query(arguments: argparse.Namespace) -> None:
-    """Run a query once over a folder of input tables."""
-    result = QUERIES[arguments.name](build_session(), arguments.folder)
+    """Run a query once over a folder of input tables or a lakehouse."""
+    query, source = QUERIES[arguments.name], arguments.folder or _pipeline(arguments).lake
+    result = query(build_session(), source, **{name: getattr(arguments, name) for name in _parameters(query)})
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -101,7 +129,7 @@ def _query(arguments: argparse.Namespace) -> None:
 
 def _run(arguments: argparse.Namespace) -> None:
     """Run jobs on the lakehouse, one after the other."""
-    pipeline = _pipeline(arguments)
+    pipeline = _pipeline(arguments, arguments.as_of)
     for name in arguments.jobs:
         pipeline.run(name)
 

@@ -1,18 +1,16 @@
 """A lasting lakehouse with its topic and inputs, and the jobs that a scheduler can run on it."""
 
 from collections.abc import Callable
+from datetime import UTC, datetime, time
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from tiffin import schemas
 from tiffin.config import PipelineConfig
-from tiffin.learning.language_model import MODEL_ANSWERS
-from tiffin.operators.enrichment import Dimensions
-from tiffin.operators.sentiment import Labeller, lexicon_labeller
+from tiffin.learning import classifier, forecast, language_model, recommendations, returns, segments, topics
 from tiffin.plans import jobs, stages
-from tiffin.sources.feeds import Feed, table_feed
+from tiffin.sources.dataset import Dataset
+from tiffin.sources.feeds import Feed
 from tiffin.storage import tables
 from tiffin.storage.files import Location
 from tiffin.storage.keyed import KeyedTable
@@ -28,16 +26,21 @@ MERGE_RULES = (
     alerts.STALLED_ORDERS,
     sessions.CUSTOMER_SESSIONS,
     sessions.SESSION_VISITS,
-    MODEL_ANSWERS,
+    language_model.MODEL_ANSWERS,
 )
 
 
-class Pipeline:
-    """Opens the configured lakehouse and supplies the jobs with their inputs."""
+class Pipeline(Dataset):
+    """The dataset of the configured lakehouse, together with all else that the jobs need.
 
-    def __init__(self, spark: SparkSession, config: PipelineConfig):
+    Models learn from the orders before ``as_of``, by default the beginning of the current UTC day.
+    """
+
+    def __init__(self, spark: SparkSession, config: PipelineConfig, as_of: datetime | None = None):
         self.config = config
         self.lake = Lakehouse(spark, config.lakehouse)
+        self._as_of = as_of or datetime.combine(datetime.now(UTC), time(), UTC)
+        super().__init__(spark, self.lake)
 
     def set_up(self) -> "Pipeline":
         """Create the layers, and enter the inputs and all stored tables in the catalog."""
@@ -64,23 +67,11 @@ class Pipeline:
     def topic(self) -> Feed:
         return self.config.topic.open(self.lake.spark)
 
-    def raw_feed(self) -> Feed:
-        return table_feed(self.lake, tables.ORDERS_RAW)
-
-    def review_feed(self) -> Feed:
-        return table_feed(self.lake, tables.REVIEWS)
-
-    def lines(self) -> DataFrame:
+    def stored_lines(self) -> DataFrame:
         return self.lake.read(tables.ORDERS_SILVER)
 
-    def dimensions(self) -> Dimensions:
-        return Dimensions(*map(self.lake.read, (tables.DIM_CUSTOMERS, tables.DIM_RESTAURANTS, tables.DIM_MENU_ITEMS)))
-
-    def reviews(self) -> DataFrame:
-        return self.lake.read(tables.REVIEWS).select(StructType.fromDDL(schemas.REVIEWS).names)
-
-    def labeller(self) -> Labeller:
-        return lexicon_labeller(self.lake.read(tables.LEXICON))
+    def as_of(self) -> datetime:
+        return self._as_of
 
     def time_zone(self) -> str:
         return self.config.time_zone
@@ -105,22 +96,29 @@ JOBS = {
     "topic-to-gold": Job(jobs.topic_to_gold, [Pipeline.topic, Pipeline.dimensions, Pipeline.time_zone]),
     # Single stages.
     "ingest": Job(stages.ingest, [Pipeline.topic]),
-    "clean": Job(stages.clean, [Pipeline.raw_feed]),
-    "quarantine": Job(stages.quarantine, [Pipeline.raw_feed]),
-    "enrich": Job(stages.refresh_enriched, [Pipeline.lines, Pipeline.dimensions]),
+    "clean": Job(stages.clean, [Pipeline.message_feed]),
+    "quarantine": Job(stages.quarantine, [Pipeline.message_feed]),
+    "enrich": Job(stages.refresh_enriched, [Pipeline.stored_lines, Pipeline.dimensions]),
     "gold": Job(stages.refresh_gold, [Pipeline.time_zone]),
     "reviews": Job(jobs.run_reviews, [Pipeline.reviews, Pipeline.labeller]),
     # Tables and alerts that are kept up to date from the new rows of the raw layer.
-    "update-gold": Job(jobs.update_gold, [Pipeline.raw_feed, Pipeline.dimensions, Pipeline.time_zone]),
-    "deduplicate": Job(lines.append_distinct_lines, [Pipeline.raw_feed]),
-    "current-orders": Job(current.merge_current_orders, [Pipeline.raw_feed]),
+    "update-gold": Job(jobs.update_gold, [Pipeline.message_feed, Pipeline.dimensions, Pipeline.time_zone]),
+    "deduplicate": Job(lines.append_distinct_lines, [Pipeline.message_feed]),
+    "current-orders": Job(current.merge_current_orders, [Pipeline.message_feed]),
     "current-reviews": Job(current.merge_current_reviews, [Pipeline.review_feed, Pipeline.labeller]),
-    "hourly-sales": Job(totals.merge_hourly_sales, [Pipeline.raw_feed]),
-    "sessions": Job(sessions.merge_customer_sessions, [Pipeline.raw_feed]),
-    "best-sellers": Job(best_sellers.track_best_sellers, [Pipeline.raw_feed]),
-    "surge-alerts": Job(alerts.merge_order_surges, [Pipeline.raw_feed]),
-    "stall-alerts": Job(alerts.merge_stalled_orders, [Pipeline.raw_feed]),
+    "hourly-sales": Job(totals.merge_hourly_sales, [Pipeline.message_feed]),
+    "sessions": Job(sessions.merge_customer_sessions, [Pipeline.message_feed]),
+    "best-sellers": Job(best_sellers.track_best_sellers, [Pipeline.message_feed]),
+    "surge-alerts": Job(alerts.merge_order_surges, [Pipeline.message_feed]),
+    "stall-alerts": Job(alerts.merge_stalled_orders, [Pipeline.message_feed]),
     "review-alerts": Job(
-        alerts.append_negative_review_alerts, [Pipeline.raw_feed, Pipeline.review_feed, Pipeline.labeller]
+        alerts.append_negative_review_alerts, [Pipeline.message_feed, Pipeline.review_feed, Pipeline.labeller]
     ),
+    # Learned tables, which are stored together with their models and quality figures.
+    "classify-reviews": Job(classifier.classify_reviews, [Pipeline.current_reviews, Pipeline.review_labels]),
+    "review-topics": Job(topics.summarise_topics, [Pipeline.current_reviews, Pipeline.lexicon]),
+    "segments": Job(segments.segment_customers, [Pipeline.orders]),
+    "recommendations": Job(recommendations.recommend_restaurants, [Pipeline.orders, Pipeline.as_of]),
+    "return-scores": Job(returns.score_returns, [Pipeline.orders, Pipeline.as_of]),
+    "forecast": Job(forecast.forecast_demand, [Pipeline.orders, Pipeline.restaurants, Pipeline.as_of]),
 }

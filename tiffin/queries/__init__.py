@@ -1,6 +1,6 @@
-"""One-off runs over a folder of input tables.
+"""One-off runs over a folder of input tables or over a lakehouse.
 
-Every query is a function ``(spark, folder) -> DataFrame``. Those that write tables do so in a
-temporary lakehouse, which lasts as long as the application. To keep the tables, call the same
-stages and jobs with a lakehouse of your own.
+Every query is a function ``(spark, source) -> DataFrame`` and only reads its source. Those that
+write tables do so in a temporary lakehouse, which lasts as long as the application. To keep the
+tables, run the jobs of ``tiffin.plans.pipeline`` instead.
 """

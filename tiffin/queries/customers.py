@@ -8,7 +8,7 @@ from tiffin.learning.recommendations import recommend_restaurants
 from tiffin.learning.returns import score_returns
 from tiffin.learning.segments import segment_customers
 from tiffin.operators import customers, sketches
-from tiffin.sources.dataset import Dataset
+from tiffin.sources.dataset import Dataset, Source
 from tiffin.storage.lakehouse import Lakehouse
 from tiffin.storage.tables import GOLD, Table
 
@@ -16,57 +16,57 @@ DAILY_CUSTOMER_SKETCHES = Table(GOLD, "daily_customer_sketches")
 
 
 def customer_loyalty_scores(
-    spark: SparkSession, folder: str, as_of: datetime = datetime(2024, 4, 8, tzinfo=UTC)
+    spark: SparkSession, source: Source, as_of: datetime = datetime(2024, 4, 8, tzinfo=UTC)
 ) -> DataFrame:
     """Recency, frequency and spend of every customer, each scored from 1 to 5 against all others."""
-    return customers.loyalty_scores(Dataset(spark, folder).orders("customer_id", "order_timestamp", "amount"), as_of)
+    return customers.loyalty_scores(Dataset(spark, source).orders("customer_id", "order_timestamp", "amount"), as_of)
 
 
-def customer_activation(spark: SparkSession, folder: str, since: date = date(2024, 1, 15)) -> DataFrame:
+def customer_activation(spark: SparkSession, source: Source, since: date = date(2024, 1, 15)) -> DataFrame:
     """For each week of sign-ups, how many of the new customers order and how soon."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, source)
     return customers.activation(data.orders("customer_id", "order_timestamp"), data.customers(), since)
 
 
-def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+def customer_retention(spark: SparkSession, source: Source) -> DataFrame:
     """Weekly cohorts of new customers and how many of them order in each later week."""
-    return customers.weekly_retention(Dataset(spark, folder).orders("customer_id", "order_timestamp"))
+    return customers.weekly_retention(Dataset(spark, source).orders("customer_id", "order_timestamp"))
 
 
-def customer_reorder_gaps(spark: SparkSession, folder: str) -> DataFrame:
+def customer_reorder_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """How long each customer usually waits between orders, and their longest wait."""
-    return customers.reorder_gaps(Dataset(spark, folder).orders("customer_id", "order_timestamp"))
+    return customers.reorder_gaps(Dataset(spark, source).orders("customer_id", "order_timestamp"))
 
 
-def customer_favourites(spark: SparkSession, folder: str) -> DataFrame:
+def customer_favourites(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer's favourite restaurant, hour and dish category."""
-    orders = Dataset(spark, folder).orders("customer_id", "restaurant_id", "order_timestamp", "items.category")
+    orders = Dataset(spark, source).orders("customer_id", "restaurant_id", "order_timestamp", "items.category")
     return customers.favourites(orders)
 
 
-def approx_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+def approx_active_customers(spark: SparkSession, source: Source) -> DataFrame:
     """Store a small summary per day, and estimate daily, weekly and four-weekly customers from those."""
-    daily = sketches.daily_customer_sketches(Dataset(spark, folder).lines("customer_id", "order_timestamp"))
+    daily = sketches.daily_customer_sketches(Dataset(spark, source).lines("customer_id", "order_timestamp"))
     return sketches.active_customers(Lakehouse.temporary(spark).replace(DAILY_CUSTOMER_SKETCHES, daily))
 
 
-def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+def customer_segments(spark: SparkSession, source: Source) -> DataFrame:
     """Five segments of customers by number, value and size of their orders."""
-    orders = Dataset(spark, folder).orders("customer_id", "amount", "line_count")
+    orders = Dataset(spark, source).orders("customer_id", "amount", "line_count")
     return segment_customers(Lakehouse.temporary(spark), orders)
 
 
 def restaurant_recommendations(
-    spark: SparkSession, folder: str, as_of: datetime = datetime(2024, 3, 25, tzinfo=UTC)
+    spark: SparkSession, source: Source, as_of: datetime = datetime(2024, 3, 25, tzinfo=UTC)
 ) -> DataFrame:
     """Five restaurants for each customer that they had not tried by ``as_of``."""
-    orders = Dataset(spark, folder).orders("customer_id", "restaurant_id", "order_timestamp")
+    orders = Dataset(spark, source).orders("customer_id", "restaurant_id", "order_timestamp")
     return recommend_restaurants(Lakehouse.temporary(spark), orders, as_of)
 
 
 def customer_return_model(
-    spark: SparkSession, folder: str, as_of: datetime = datetime(2024, 3, 11, tzinfo=UTC)
+    spark: SparkSession, source: Source, as_of: datetime = datetime(2024, 3, 11, tzinfo=UTC)
 ) -> DataFrame:
     """Each customer's probability of ordering again within four weeks from ``as_of``."""
-    orders = Dataset(spark, folder).orders("customer_id", "order_timestamp")
+    orders = Dataset(spark, source).orders("customer_id", "order_timestamp")
     return score_returns(Lakehouse.temporary(spark), orders, as_of)

@@ -7,8 +7,9 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.queries import customers, layers, quality, restaurants, reviews, streams
+from tiffin.sources.dataset import Source
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[[SparkSession, Source], DataFrame]
 
 
 def queries_in(*modules: ModuleType) -> dict[str, Query]:

@@ -5,97 +5,99 @@ from pyspark.sql import DataFrame, SparkSession
 from tiffin.operators import gold, messages
 from tiffin.operators.enrichment import enrich, one_row_per_key
 from tiffin.plans import inspection, jobs, stages
-from tiffin.sources.dataset import Dataset
+from tiffin.sources.dataset import Dataset, Source, input_path
 from tiffin.sources.topic import MESSAGES_PER_BATCH
 from tiffin.storage import tables
 from tiffin.storage.lakehouse import Lakehouse
 
 
-def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def bronze_ingest(spark: SparkSession, source: Source) -> DataFrame:
     """Drain the order topic into the raw table, unchanged and exactly once."""
     lake = Lakehouse.temporary(spark)
-    stages.ingest(lake, Dataset(spark, folder).message_feed(MESSAGES_PER_BATCH))
+    stages.ingest(lake, Dataset(spark, source).message_feed(MESSAGES_PER_BATCH))
     return lake.read(tables.ORDERS_RAW)
 
 
-def parsed_messages(spark: SparkSession, folder: str) -> DataFrame:
+def parsed_messages(spark: SparkSession, source: Source) -> DataFrame:
     """Every message as typed, nested order fields, with its offset and broker time."""
-    return messages.parsed_messages(Dataset(spark, folder).messages())
+    return messages.parsed_messages(Dataset(spark, source).messages())
 
 
-def silver_flatten(spark: SparkSession, folder: str) -> DataFrame:
+def silver_flatten(spark: SparkSession, source: Source) -> DataFrame:
     """Stream the raw messages into the cleaned table, one row per ordered item."""
     lake = Lakehouse.temporary(spark)
-    stages.clean(lake, Dataset(spark, folder).message_feed())
+    stages.clean(lake, Dataset(spark, source).message_feed())
     return lake.read(tables.ORDERS_SILVER)
 
 
-def silver_preview(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
+def silver_preview(spark: SparkSession, source: Source, count: int = 10) -> DataFrame:
     """Any few cleaned lines, for a quick look."""
-    return Dataset(spark, folder).lines().limit(count)
+    return Dataset(spark, source).lines().limit(count)
 
 
-def orders_enriched(spark: SparkSession, folder: str) -> DataFrame:
+def orders_enriched(spark: SparkSession, source: Source) -> DataFrame:
     """Store the lines, then store them again with customer, restaurant and menu attributes."""
-    data, lake = Dataset(spark, folder), Lakehouse.temporary(spark)
+    data, lake = Dataset(spark, source), Lakehouse.temporary(spark)
     stages.clean(lake, data.message_feed())
     stages.refresh_enriched(lake, lake.read(tables.ORDERS_SILVER), data.dimensions())
     return lake.read(tables.ORDERS_ENRICHED)
 
 
-def enriched_without_fanout(spark: SparkSession, folder: str) -> DataFrame:
+def enriched_without_fanout(spark: SparkSession, source: Source) -> DataFrame:
     """Enriched lines in which a repeated dimension key cannot multiply lines or revenue."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, source)
     return enrich(data.lines(), one_row_per_key(data.dimensions()))
 
 
-def revenue_by_restaurant(spark: SparkSession, folder: str) -> DataFrame:
+def revenue_by_restaurant(spark: SparkSession, source: Source) -> DataFrame:
     """The gold table of orders and revenue per restaurant."""
-    return _gold_table(Dataset(spark, folder), tables.REVENUE_BY_RESTAURANT)
+    return _gold_table(Dataset(spark, source), tables.REVENUE_BY_RESTAURANT)
 
 
-def orders_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+def orders_by_hour(spark: SparkSession, source: Source) -> DataFrame:
     """The gold table of orders per UTC hour of the day, in hour order. It needs no dimension."""
-    hours = gold.orders_by_hour(Dataset(spark, folder).lines("order_id", "order_timestamp"))
+    hours = gold.orders_by_hour(Dataset(spark, source).lines("order_id", "order_timestamp"))
     return Lakehouse.temporary(spark).replace(tables.ORDERS_BY_HOUR, hours).orderBy("order_hour")
 
 
-def customer_order_patterns(spark: SparkSession, folder: str) -> DataFrame:
+def customer_order_patterns(spark: SparkSession, source: Source) -> DataFrame:
     """The gold table of orders and spend per customer, most orders first."""
-    return _gold_table(Dataset(spark, folder), tables.CUSTOMER_ORDER_PATTERNS).orderBy("total_orders", ascending=False)
+    return _gold_table(Dataset(spark, source), tables.CUSTOMER_ORDER_PATTERNS).orderBy("total_orders", ascending=False)
 
 
-def revenue_ranked(spark: SparkSession, folder: str) -> DataFrame:
+def revenue_ranked(spark: SparkSession, source: Source) -> DataFrame:
     """All restaurants ranked by revenue."""
-    revenue = gold.revenue_by_restaurant(Dataset(spark, folder).enriched_lines("order_id", "subtotal"))
+    revenue = gold.revenue_by_restaurant(Dataset(spark, source).enriched_lines("order_id", "subtotal"))
     return gold.ranked_by_revenue(Lakehouse.temporary(spark).replace(tables.REVENUE_BY_RESTAURANT, revenue))
 
 
-def top_customers(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
+def top_customers(spark: SparkSession, source: Source, count: int = 10) -> DataFrame:
     """The customers with the most orders."""
-    enriched = Dataset(spark, folder).enriched_lines("order_id", "subtotal")
+    enriched = Dataset(spark, source).enriched_lines("order_id", "subtotal")
     return gold.top_customers(gold.customer_order_patterns(enriched), count)
 
 
-def topic_to_enriched(spark: SparkSession, folder: str) -> DataFrame:
+def topic_to_enriched(spark: SparkSession, source: Source) -> DataFrame:
     """Run the job from the topic to the enriched table, and total the three tables it loads."""
-    data, lake = Dataset(spark, folder), Lakehouse.temporary(spark)
+    data, lake = Dataset(spark, source), Lakehouse.temporary(spark)
     jobs.topic_to_enriched(lake, data.message_feed(), data.dimensions())
     return inspection.load_totals(lake)
 
 
-def topic_to_gold(spark: SparkSession, folder: str) -> DataFrame:
+def topic_to_gold(spark: SparkSession, source: Source) -> DataFrame:
     """Run the job from the topic to the three gold tables, and list their rows."""
-    data, lake = Dataset(spark, folder), Lakehouse.temporary(spark)
+    data, lake = Dataset(spark, source), Lakehouse.temporary(spark)
     jobs.topic_to_gold(lake, data.message_feed(), data.dimensions())
     return inspection.gold_overview(lake)
 
 
-def layer_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """Set up the layers, register the input tables in them, and describe every column."""
-    data, lake = Dataset(spark, folder), Lakehouse.temporary(spark)
-    lake.register(tables.ORDERS_RAW, data.path("order_messages"))
-    data.register_in(lake)
+def layer_catalog(spark: SparkSession, source: Source) -> DataFrame:
+    """Describe every column in the layers. For a folder, set them up and register its tables first."""
+    if isinstance(source, Lakehouse):
+        return inspection.describe_tables(source)
+    lake = Lakehouse.temporary(spark)
+    for table in (tables.ORDERS_RAW, tables.REVIEWS, *tables.DIMENSION_TABLES):
+        lake.register(table, input_path(source, table))
     return inspection.describe_tables(lake)
 
 

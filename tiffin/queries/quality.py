@@ -5,83 +5,83 @@ from pyspark.sql import DataFrame, SparkSession
 from tiffin.operators import dimension_keys, gold, messages, quality, topic_health
 from tiffin.operators.enrichment import DIMENSION_KEYS, enrich
 from tiffin.plans import jobs
-from tiffin.sources.dataset import Dataset
+from tiffin.sources.dataset import Dataset, Source
 from tiffin.storage import tables
 from tiffin.storage.lakehouse import Lakehouse
 from tiffin.storage.scratch import materialize
 
 
-def rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
+def rejected_messages(spark: SparkSession, source: Source) -> DataFrame:
     """Load the cleaned table and quarantine, with a reason, every message that gives it no line."""
     lake = Lakehouse.temporary(spark)
-    jobs.clean_and_quarantine(lake, Dataset(spark, folder).message_feed())
+    jobs.clean_and_quarantine(lake, Dataset(spark, source).message_feed())
     return lake.read(tables.ORDERS_QUARANTINE)
 
 
-def message_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+def message_schema_drift(spark: SparkSession, source: Source) -> DataFrame:
     """Fields that senders add, leave out or send as another kind of value."""
-    return topic_health.schema_drift(Dataset(spark, folder).messages())
+    return topic_health.schema_drift(Dataset(spark, source).messages())
 
 
-def offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
+def offset_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """Ranges of messages that never arrived, which ingestion passes over in silence."""
-    return topic_health.offset_gaps(Dataset(spark, folder).messages())
+    return topic_health.offset_gaps(Dataset(spark, source).messages())
 
 
-def repeated_orders(spark: SparkSession, folder: str) -> DataFrame:
+def repeated_orders(spark: SparkSession, source: Source) -> DataFrame:
     """Orders that came more than once, split into versions, resends and redeliveries."""
-    return topic_health.repeated_orders(Dataset(spark, folder).messages())
+    return topic_health.repeated_orders(Dataset(spark, source).messages())
 
 
-def ingest_lag(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_lag(spark: SparkSession, source: Source) -> DataFrame:
     """Volume and arrival delay per partition and day."""
-    return topic_health.ingest_lag(Dataset(spark, folder).messages())
+    return topic_health.ingest_lag(Dataset(spark, source).messages())
 
 
-def line_validation(spark: SparkSession, folder: str) -> DataFrame:
+def line_validation(spark: SparkSession, source: Source) -> DataFrame:
     """Lines with unusable times, items, quantities or amounts, counted per restaurant."""
     columns = ("restaurant_id", "order_timestamp", "item_id", "quantity", "unit_price", "subtotal")
-    return quality.line_validation(Dataset(spark, folder).lines(*columns))
+    return quality.line_validation(Dataset(spark, source).lines(*columns))
 
 
-def silver_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+def silver_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Nulls, untidy texts and value ranges of every column of the cleaned lines."""
-    return quality.column_profile(Dataset(spark, folder).lines())
+    return quality.column_profile(Dataset(spark, source).lines())
 
 
-def order_total_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+def order_total_mismatches(spark: SparkSession, source: Source) -> DataFrame:
     """Orders whose stated total is not the sum of their items."""
-    return quality.total_mismatches(Dataset(spark, folder).orders("restaurant_id", "total_amount", "amount"))
+    return quality.total_mismatches(Dataset(spark, source).orders("restaurant_id", "total_amount", "amount"))
 
 
-def dimension_key_report(spark: SparkSession, folder: str) -> DataFrame:
+def dimension_key_report(spark: SparkSession, source: Source) -> DataFrame:
     """Null and repeated dimension keys, and the lines they touch."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, source)
     return dimension_keys.key_report(data.lines(*DIMENSION_KEYS), data.dimensions())
 
 
-def unmatched_dimension_keys(spark: SparkSession, folder: str) -> DataFrame:
+def unmatched_dimension_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Customers, restaurants and menu entries that orders name but the dimensions lack."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, source)
     return dimension_keys.unmatched_keys(data.lines(*DIMENSION_KEYS, "order_id", "subtotal"), data.dimensions())
 
 
-def dimension_key_repairs(spark: SparkSession, folder: str) -> DataFrame:
+def dimension_key_repairs(spark: SparkSession, source: Source) -> DataFrame:
     """Ids that miss their dimension row only by case or padding, each with the key that was meant."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, source)
     return dimension_keys.key_repairs(data.lines(*DIMENSION_KEYS, "order_id", "subtotal"), data.dimensions())
 
 
-def missing_menu_entries(spark: SparkSession, folder: str) -> DataFrame:
+def missing_menu_entries(spark: SparkSession, source: Source) -> DataFrame:
     """Rows to add to the menu dimension for dishes that are ordered but not listed."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, source)
     lines = data.lines("restaurant_id", "item_id", "order_timestamp", "item_name", "item_category", "unit_price")
     return dimension_keys.missing_menu_entries(lines, data.menu_items())
 
 
-def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+def layer_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Derive every layer from the raw messages and check that counts and money add up across them."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, source)
     lines = materialize(data.lines(*DIMENSION_KEYS, "order_id", "order_timestamp", "subtotal"))
     needed = (*gold.RESTAURANT_GROUP, *gold.CUSTOMER_GROUP, "order_id", "order_timestamp", "subtotal")
     enriched = materialize(enrich(lines, data.dimensions()).select(*needed))

@@ -7,103 +7,103 @@ from pyspark.sql import DataFrame, SparkSession
 from tiffin.learning.forecast import forecast_demand
 from tiffin.operators import baskets, kitchen, menu, revenue, sketches
 from tiffin.operators.messages import VERSION, order_events
-from tiffin.sources.dataset import Dataset
+from tiffin.sources.dataset import Dataset, Source
 from tiffin.storage.lakehouse import Lakehouse
 
 
-def net_revenue_by_restaurant(spark: SparkSession, folder: str) -> DataFrame:
+def net_revenue_by_restaurant(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue without repeats and cancellations, beside the gross figure of the gold table."""
-    return revenue.net_revenue(Dataset(spark, folder).messages())
+    return revenue.net_revenue(Dataset(spark, source).messages())
 
 
-def daily_restaurant_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def daily_restaurant_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue per restaurant and day, with a trailing week and a running total."""
-    return revenue.daily_revenue(Dataset(spark, folder).orders("restaurant_id", "order_timestamp", "amount"))
+    return revenue.daily_revenue(Dataset(spark, source).orders("restaurant_id", "order_timestamp", "amount"))
 
 
-def revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def revenue_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue, orders and customers from single restaurants up to cities, countries and the whole."""
-    return revenue.revenue_rollup(Dataset(spark, folder).enriched_lines("order_id", "subtotal"))
+    return revenue.revenue_rollup(Dataset(spark, source).enriched_lines("order_id", "subtotal"))
 
 
-def channel_payment_mix(spark: SparkSession, folder: str) -> DataFrame:
+def channel_payment_mix(spark: SparkSession, source: Source) -> DataFrame:
     """Each restaurant's orders and billed totals by order type and payment method."""
-    orders = Dataset(spark, folder).orders("restaurant_id", "order_type", "payment_method", "total_amount")
+    orders = Dataset(spark, source).orders("restaurant_id", "order_type", "payment_method", "total_amount")
     return revenue.channel_payment_mix(orders)
 
 
-def diet_spice_preferences(spark: SparkSession, folder: str) -> DataFrame:
+def diet_spice_preferences(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer city's spend on vegetarian and other dishes, by spice level."""
-    return revenue.diet_spice_preferences(Dataset(spark, folder).enriched_lines("order_id", "quantity", "subtotal"))
+    return revenue.diet_spice_preferences(Dataset(spark, source).enriched_lines("order_id", "quantity", "subtotal"))
 
 
-def orders_by_local_hour(spark: SparkSession, folder: str) -> DataFrame:
+def orders_by_local_hour(spark: SparkSession, source: Source) -> DataFrame:
     """Orders per weekday and hour in the restaurants' own time zones."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, source)
     return kitchen.orders_by_local_hour(data.orders("restaurant_id", "order_timestamp"), data.restaurants())
 
 
-def restaurant_peak_load(spark: SparkSession, folder: str) -> DataFrame:
+def restaurant_peak_load(spark: SparkSession, source: Source) -> DataFrame:
     """The busiest rolling hour of each kitchen."""
-    return kitchen.peak_load(Dataset(spark, folder).orders("restaurant_id", "order_timestamp", "amount"))
+    return kitchen.peak_load(Dataset(spark, source).orders("restaurant_id", "order_timestamp", "amount"))
 
 
-def unusual_order_days(spark: SparkSession, folder: str, before: date = date(2024, 4, 8)) -> DataFrame:
+def unusual_order_days(spark: SparkSession, source: Source, before: date = date(2024, 4, 8)) -> DataFrame:
     """Days on which a restaurant's orders spiked or collapsed against the same weekday before."""
-    return kitchen.unusual_days(Dataset(spark, folder).orders("restaurant_id", "order_timestamp"), before)
+    return kitchen.unusual_days(Dataset(spark, source).orders("restaurant_id", "order_timestamp"), before)
 
 
-def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+def order_status_transitions(spark: SparkSession, source: Source) -> DataFrame:
     """How long each restaurant's orders take from one status to the next."""
-    events = order_events(Dataset(spark, folder).messages(), "restaurant_id", "order_status", *VERSION)
+    events = order_events(Dataset(spark, source).messages(), "restaurant_id", "order_status", *VERSION)
     return kitchen.status_transitions(events)
 
 
-def top_items_per_restaurant(spark: SparkSession, folder: str, count: int = 3) -> DataFrame:
+def top_items_per_restaurant(spark: SparkSession, source: Source, count: int = 3) -> DataFrame:
     """Each restaurant's best-selling items by revenue."""
     items = ("items.item_id", "items.name", "items.quantity", "items.subtotal")
-    return menu.top_items(Dataset(spark, folder).orders("restaurant_id", *items), count)
+    return menu.top_items(Dataset(spark, source).orders("restaurant_id", *items), count)
 
 
 def unsold_menu_items(
-    spark: SparkSession, folder: str, as_of: datetime = datetime(2024, 4, 8, tzinfo=UTC)
+    spark: SparkSession, source: Source, as_of: datetime = datetime(2024, 4, 8, tzinfo=UTC)
 ) -> DataFrame:
     """Menu entries that nobody ordered in the four weeks before ``as_of``."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, source)
     return menu.unsold_items(data.lines("restaurant_id", "item_id", "order_timestamp"), data.menu_items(), as_of)
 
 
-def menu_price_audit(spark: SparkSession, folder: str) -> DataFrame:
+def menu_price_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The prices charged for each menu entry checked against the menu, with the money concerned."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, source)
     orders = data.orders("restaurant_id", "items.item_id", "items.quantity", "items.unit_price")
     return menu.price_audit(orders, data.menu_items())
 
 
-def item_pair_affinity(spark: SparkSession, folder: str) -> DataFrame:
+def item_pair_affinity(spark: SparkSession, source: Source) -> DataFrame:
     """Pairs of dishes that are ordered together, with confidence and lift."""
-    return baskets.pair_affinity(Dataset(spark, folder).orders("restaurant_id", "items.item_id"))
+    return baskets.pair_affinity(Dataset(spark, source).orders("restaurant_id", "items.item_id"))
 
 
-def frequent_item_sets(spark: SparkSession, folder: str) -> DataFrame:
+def frequent_item_sets(spark: SparkSession, source: Source) -> DataFrame:
     """Sets of two to four dishes that are ordered together often enough for a meal deal."""
-    return baskets.frequent_item_sets(Dataset(spark, folder).orders("restaurant_id", "items.item_id"))
+    return baskets.frequent_item_sets(Dataset(spark, source).orders("restaurant_id", "items.item_id"))
 
 
-def approx_restaurant_reach(spark: SparkSession, folder: str) -> DataFrame:
+def approx_restaurant_reach(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated distinct orders and customers per restaurant."""
-    return sketches.restaurant_reach(Dataset(spark, folder).lines("restaurant_id", "order_id", "customer_id"))
+    return sketches.restaurant_reach(Dataset(spark, source).lines("restaurant_id", "order_id", "customer_id"))
 
 
-def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_order_value_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated typical and high order values per restaurant."""
-    return sketches.order_value_quantiles(Dataset(spark, folder).orders("restaurant_id", "amount"))
+    return sketches.order_value_quantiles(Dataset(spark, source).orders("restaurant_id", "amount"))
 
 
 def hourly_demand_forecast(
-    spark: SparkSession, folder: str, as_of: datetime = datetime(2024, 4, 1, tzinfo=UTC)
+    spark: SparkSession, source: Source, as_of: datetime = datetime(2024, 4, 1, tzinfo=UTC)
 ) -> DataFrame:
     """Forecast orders per city for every hour of the week from ``as_of``."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, source)
     orders = data.orders("restaurant_id", "order_timestamp")
     return forecast_demand(Lakehouse.temporary(spark), orders, data.restaurants(), as_of)

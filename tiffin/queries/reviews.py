@@ -9,98 +9,98 @@ from tiffin.learning.ratings import adjusted_ratings
 from tiffin.learning.topics import summarise_topics
 from tiffin.operators import reviews
 from tiffin.plans import jobs, stages
-from tiffin.sources.dataset import Dataset
+from tiffin.sources.dataset import Dataset, Source
 from tiffin.storage import tables
 from tiffin.storage.lakehouse import Lakehouse
 
 
-def reviews_with_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+def reviews_with_sentiment(spark: SparkSession, source: Source) -> DataFrame:
     """Store every review with its label from the lexicon."""
-    data, lake = Dataset(spark, folder), Lakehouse.temporary(spark)
+    data, lake = Dataset(spark, source), Lakehouse.temporary(spark)
     stages.label_reviews(lake, data.reviews(), data.labeller())
     return lake.read(tables.REVIEWS_WITH_SENTIMENT)
 
 
-def sentiment_by_restaurant(spark: SparkSession, folder: str) -> DataFrame:
+def sentiment_by_restaurant(spark: SparkSession, source: Source) -> DataFrame:
     """Label and store the reviews, then store their count and mean rating per restaurant and label."""
-    data, lake = Dataset(spark, folder), Lakehouse.temporary(spark)
+    data, lake = Dataset(spark, source), Lakehouse.temporary(spark)
     jobs.run_reviews(lake, data.reviews(), data.labeller())
     return lake.read(tables.SENTIMENT_BY_RESTAURANT).orderBy("restaurant_id", "sentiment")
 
 
-def model_sentiment_labels(spark: SparkSession, folder: str, load_model: ModelLoader | None = None) -> DataFrame:
+def model_sentiment_labels(spark: SparkSession, source: Source, load_model: ModelLoader | None = None) -> DataFrame:
     """Store every review with its label from a language model.
 
     Without ``load_model``, a unigram model learned from the star ratings stands in.
     """
-    data, lake = Dataset(spark, folder), Lakehouse.temporary(spark)
+    data, lake = Dataset(spark, source), Lakehouse.temporary(spark)
     name = "supplied" if load_model else "unigram"
     label = model_labeller(lake, name, load_model or word_weights.unigram_model(data.reviews()))
     stages.label_reviews(lake, data.reviews(), label)
     return lake.read(tables.REVIEWS_WITH_SENTIMENT)
 
 
-def sentiment_classifier(spark: SparkSession, folder: str) -> DataFrame:
+def sentiment_classifier(spark: SparkSession, source: Source) -> DataFrame:
     """Learn sentiment from the hand labels, and label every current review with the saved model."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, source)
     return classify_reviews(Lakehouse.temporary(spark), data.current_reviews(), data.review_labels())
 
 
-def lexicon_from_ratings(spark: SparkSession, folder: str) -> DataFrame:
+def lexicon_from_ratings(spark: SparkSession, source: Source) -> DataFrame:
     """Word weights learned from star ratings, beside those of the lexicon."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, source)
     return word_weights.beside_lexicon(word_weights.learned_weights(data.current_reviews()), data.lexicon())
 
 
-def sentiment_rating_agreement(spark: SparkSession, folder: str) -> DataFrame:
+def sentiment_rating_agreement(spark: SparkSession, source: Source) -> DataFrame:
     """How well the lexicon's labels agree with the star ratings."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, source)
     return reviews.rating_agreement(data.reviews().transform(data.labeller()))
 
 
-def review_order_check(spark: SparkSession, folder: str) -> DataFrame:
+def review_order_check(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each review fits the order it names, or why not."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, source)
     return reviews.check_against_orders(data.reviews(), data.orders("customer_id", "restaurant_id", "order_timestamp"))
 
 
-def sentiment_weekly_trend(spark: SparkSession, folder: str) -> DataFrame:
+def sentiment_weekly_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Each restaurant's weekly share of negative reviews against the four weeks before."""
-    return reviews.weekly_trend(Dataset(spark, folder).labelled_reviews())
+    return reviews.weekly_trend(Dataset(spark, source).labelled_reviews())
 
 
-def sentiment_by_menu_item(spark: SparkSession, folder: str) -> DataFrame:
+def sentiment_by_menu_item(spark: SparkSession, source: Source) -> DataFrame:
     """Review sentiment carried over to the dishes of the reviewed orders."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, source)
     return reviews.sentiment_by_menu_item(data.labelled_reviews(), data.orders("restaurant_id", "items.item_id"))
 
 
-def complaint_terms(spark: SparkSession, folder: str, count: int = 5) -> DataFrame:
+def complaint_terms(spark: SparkSession, source: Source, count: int = 5) -> DataFrame:
     """The words that weigh most in each restaurant's negative reviews."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, source)
     return reviews.complaint_terms(data.labelled_reviews(), data.lexicon(), count)
 
 
-def review_topics(spark: SparkSession, folder: str) -> DataFrame:
+def review_topics(spark: SparkSession, source: Source) -> DataFrame:
     """Discover what reviews talk about, and the sentiment per restaurant and topic."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, source)
     return summarise_topics(Lakehouse.temporary(spark), data.current_reviews(), data.lexicon())
 
 
-def restaurant_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+def restaurant_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     """Orders, revenue, repeat customers, rating and sentiment of every restaurant in one row."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, source)
     orders = data.orders("restaurant_id", "customer_id", "amount")
     return reviews.restaurant_scorecard(orders, data.labelled_reviews(), data.restaurants())
 
 
-def reorder_after_review(spark: SparkSession, folder: str) -> DataFrame:
+def reorder_after_review(spark: SparkSession, source: Source) -> DataFrame:
     """Whether customers come back to a restaurant after a positive, neutral or negative review."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, source)
     orders = data.orders("customer_id", "restaurant_id", "order_timestamp")
     return reviews.reorder_after_review(data.labelled_reviews(), orders)
 
 
-def adjusted_restaurant_ratings(spark: SparkSession, folder: str) -> DataFrame:
+def adjusted_restaurant_ratings(spark: SparkSession, source: Source) -> DataFrame:
     """Ratings corrected for harsh or generous customers and for few reviews."""
-    return adjusted_ratings(Dataset(spark, folder).current_reviews())
+    return adjusted_ratings(Dataset(spark, source).current_reviews())

@@ -1,66 +1,77 @@
-"""A folder that holds the input tables, each as ``<name>.parquet`` (a file or a folder)."""
-
-from dataclasses import dataclass
+"""The input tables, from a folder or from a lakehouse, and what most reports derive from them first."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tiffin import schemas
 from tiffin.operators.enrichment import DIMENSION_KEYS, Dimensions, enrich
 from tiffin.operators.messages import current_orders, order_lines
 from tiffin.operators.sentiment import Labeller, current_reviews, lexicon_labeller
-from tiffin.sources.feeds import Feed, file_feed
+from tiffin.sources.feeds import Feed, file_feed, table_feed
 from tiffin.sources.topic import FileTopic
 from tiffin.storage import tables
 from tiffin.storage.lakehouse import Lakehouse
 
+# Either a folder with each input table as ``<name>.parquet``, which may be a file or a folder,
+# or a lakehouse, whose raw table then supplies the messages.
+Source = str | Lakehouse
 
-@dataclass(frozen=True)
-class Dataset:
-    """Reads the input tables under ``folder`` as batches or streams, and their common derivatives."""
 
-    spark: SparkSession
-    folder: str
+def input_path(folder: str, table: tables.Table) -> str:
+    """Where a folder of inputs has the table's rows."""
+    name = "order_messages" if table == tables.ORDERS_RAW else table.name
+    return f"{str(folder).rstrip('/')}/{name}.parquet"
 
-    def path(self, name: str) -> str:
-        return f"{str(self.folder).rstrip('/')}/{name}.parquet"
 
-    def messages(self) -> DataFrame:
-        return self._read("order_messages", schemas.ENVELOPE)
+class Dataset:
+    """Reads the input tables of one source, as batches or as streams."""
 
-    def message_feed(self, messages_per_batch: int | None = None) -> Feed:
-        """The messages as a stream. They are all there already, so batches are large by default."""
-        return FileTopic(self.path("order_messages"), messages_per_batch=messages_per_batch).open(self.spark)
+    def __init__(self, spark: SparkSession, source: Source):
+        self.spark = spark
+        self.source = source
+
+    def messages(self) -> DataFrame:
+        return self._read(tables.ORDERS_RAW, schemas.ENVELOPE)
 
     def customers(self) -> DataFrame:
-        return self._read("dim_customers", schemas.CUSTOMERS)
+        return self._read(tables.DIM_CUSTOMERS, schemas.CUSTOMERS)
 
     def restaurants(self) -> DataFrame:
-        return self._read("dim_restaurants", schemas.RESTAURANTS)
+        return self._read(tables.DIM_RESTAURANTS, schemas.RESTAURANTS)
 
     def menu_items(self) -> DataFrame:
-        return self._read("dim_menu_items", schemas.MENU_ITEMS)
+        return self._read(tables.DIM_MENU_ITEMS, schemas.MENU_ITEMS)
 
     def dimensions(self) -> Dimensions:
         return Dimensions(self.customers(), self.restaurants(), self.menu_items())
 
     def reviews(self) -> DataFrame:
-        return self._read("reviews", schemas.REVIEWS)
-
-    def review_feed(self) -> Feed:
-        return file_feed(self.spark, "reviews", self.path("reviews"), schemas.REVIEWS)
+        return self._read(tables.REVIEWS, schemas.REVIEWS).select(StructType.fromDDL(schemas.REVIEWS).names)
 
     def review_labels(self) -> DataFrame:
-        return self._read("review_labels", schemas.REVIEW_LABELS)
+        return self._read(tables.REVIEW_LABELS, schemas.REVIEW_LABELS)
 
     def lexicon(self) -> DataFrame:
-        return self._read("lexicon", schemas.LEXICON)
+        return self._read(tables.LEXICON, schemas.LEXICON)
+
+    def message_feed(self, messages_per_batch: int | None = None) -> Feed:
+        """The messages as a stream. They are all there already, so batches are large by default.
+
+        ``messages_per_batch`` limits the batches from a folder, which stands for the topic.
+        """
+        if isinstance(self.source, Lakehouse):
+            return table_feed(self.source, tables.ORDERS_RAW)
+        topic = FileTopic(input_path(self.source, tables.ORDERS_RAW), messages_per_batch=messages_per_batch)
+        return topic.open(self.spark)
 
-    def register_in(self, lake: Lakehouse) -> None:
-        """Make the dimensions and the reviews tables of the lakehouse, where they lie."""
-        for table in (tables.DIM_CUSTOMERS, tables.DIM_RESTAURANTS, tables.DIM_MENU_ITEMS, tables.REVIEWS):
-            lake.register(table, self.path(table.name))
+    def review_feed(self) -> Feed:
+        """The reviews as a stream."""
+        if isinstance(self.source, Lakehouse):
+            return table_feed(self.source, tables.REVIEWS)
+        return file_feed(self.spark, tables.REVIEWS.name, input_path(self.source, tables.REVIEWS), schemas.REVIEWS)
 
     def lines(self, *columns: str) -> DataFrame:
+        """The named columns, or all, of every item of every readable message."""
         return order_lines(self.messages(), *columns)
 
     def enriched_lines(self, *columns: str) -> DataFrame:
@@ -68,18 +79,22 @@ class Dataset:
         return enrich(self.lines(*DIMENSION_KEYS, *columns), self.dimensions())
 
     def orders(self, *columns: str) -> DataFrame:
-        """The named columns of each order's newest message."""
+        """The named columns, or all, of each order's newest message."""
         return current_orders(self.messages(), *columns)
 
     def labeller(self) -> Labeller:
+        """Labels reviews with the source's lexicon."""
         return lexicon_labeller(self.lexicon())
 
     def current_reviews(self) -> DataFrame:
+        """Each review's newest row."""
         return current_reviews(self.reviews())
 
     def labelled_reviews(self) -> DataFrame:
         """Each review's newest row with its sentiment."""
         return self.current_reviews().transform(self.labeller())
 
-    def _read(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(name))
+    def _read(self, table: tables.Table, schema: str) -> DataFrame:
+        if isinstance(self.source, Lakehouse):
+            return self.source.read(table)
+        return self.spark.read.schema(schema).parquet(input_path(self.source, table))

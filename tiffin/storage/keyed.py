@@ -104,20 +104,22 @@ class KeyedTable:
         return [*changes, copy] if copy else changes
 
     def _scan(self, parts: list[Location]) -> DataFrame:
-        reader = self.lake.spark.read.schema(f"{self.rule.schema}, batch_id BIGINT")
-        stored = reader.parquet(*(part.uri for part in parts))
-        # The limit tells the optimiser that the table is empty, so that joins with it fall away.
-        return stored if parts else stored.limit(0)
+        schema = f"{self.rule.schema}, batch_id BIGINT"
+        if not parts:
+            # The limit tells the optimiser that the table is empty, so that joins with it fall away.
+            return self.lake.spark.createDataFrame([], schema).limit(0)
+        return self.lake.spark.read.schema(schema).parquet(*(part.uri for part in parts))
 
     def _query(self, parts: list[Location], columns: Sequence[str]) -> DataFrame:
         return self.lake.spark.sql(self._sql("{stored}", len(parts), columns), stored=self._scan(parts))
 
     def _publish(self, parts: list[Location]) -> None:
-        files = f"parquet.`{self._folder.uri}/{{{','.join(part.name for part in parts)}}}`"
-        query = self._sql(files, len(parts), self.rule.shown)
+        files = " UNION ALL ".join(f"SELECT * FROM parquet.`{part.uri}`" for part in parts)
+        query = self._sql(f"({files})", len(parts), self.rule.shown)
         self.lake.spark.sql(f"CREATE OR REPLACE VIEW {self.lake.name(self.rule.table)} AS {query}")
 
     def _sql(self, source: str, part_count: int, columns: Sequence[str]) -> str:
+        """The query that folds the stored rows. It is SQL text because a lasting view needs that."""
         rule = self.rule
         if part_count > 1:
             keys = ", ".join(rule.keys)

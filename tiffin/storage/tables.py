@@ -14,6 +14,7 @@ class Table(NamedTuple):
 
 ORDERS_RAW = Table(BRONZE, "orders_raw")
 REVIEWS = Table(BRONZE, "reviews")
+REVIEW_LABELS = Table(BRONZE, "review_labels")
 
 DIM_CUSTOMERS = Table(SILVER, "dim_customers")
 DIM_RESTAURANTS = Table(SILVER, "dim_restaurants")
@@ -30,5 +31,6 @@ CUSTOMER_ORDER_PATTERNS = Table(GOLD, "customer_order_patterns")
 REVIEWS_WITH_SENTIMENT = Table(GOLD, "reviews_with_sentiment")
 SENTIMENT_BY_RESTAURANT = Table(GOLD, "sentiment_by_restaurant")
 
+DIMENSION_TABLES = (DIM_CUSTOMERS, DIM_RESTAURANTS, DIM_MENU_ITEMS)
 # The tables that other systems fill and the jobs only read.
-INPUT_TABLES = (DIM_CUSTOMERS, DIM_RESTAURANTS, DIM_MENU_ITEMS, REVIEWS, LEXICON)
+INPUT_TABLES = (*DIMENSION_TABLES, REVIEWS, REVIEW_LABELS, LEXICON)

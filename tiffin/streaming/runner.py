@@ -22,8 +22,7 @@ def append(lake: Lakehouse, feed: Feed, table: Table) -> DataFrame:
     path = lake.claim(table, "rows").uri
     writer = _writer(lake, feed, table).format(lake.config.table_format).option("path", path)
     with storage_settings(lake.spark):
-        query = writer.toTable(lake.name(table))
-    _await(query)
+        _await(writer.toTable(lake.name(table)))
     return lake.read(table)
 
 
@@ -34,8 +33,7 @@ def for_each_batch(lake: Lakehouse, feed: Feed, table: Table, apply: Callable[[D
     """
     writer = _writer(lake, feed, table).outputMode("update").foreachBatch(apply)
     with storage_settings(lake.spark):
-        query = writer.start()
-    _await(query)
+        _await(writer.start())
 
 
 def merge_each_batch(feed: Feed, table: KeyedTable, changes: Callable[[DataFrame], DataFrame]) -> DataFrame:
