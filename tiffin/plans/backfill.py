@@ -25,6 +25,7 @@ def backfill(lake: Lakehouse, messages: DataFrame, first: date, last: date) -> D
 
     A message can arrive any time after its order, so none can be skipped by its broker time. Only
     the order time is parsed to pick those in the range; the rest is parsed for the picked ones.
+    A date for which the messages have no line at all keeps what it has.
     """
     if last < first:
         raise ValueError(f"The range ends on {last}, before it begins on {first}.")

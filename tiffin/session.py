@@ -2,7 +2,7 @@
 
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from threading import Lock
 
 from pyspark.sql import SparkSession
@@ -29,6 +29,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # One run compiles more stages than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Otherwise every stream gets a class loader of its own and compiles the same stages again.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -46,18 +48,35 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
+def storage_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """The context for a write: it applies those ``STORAGE_SETTINGS`` that the session leaves open."""
+    return _where_open(spark, STORAGE_SETTINGS)
+
+
+def stream_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """Like ``storage_settings``, for the run of a stream.
+
+    Every shuffle partition opens state stores of its own, so on a single machine their number
+    defaults to that of the cores instead of 200.
+    """
+    context, settings = spark.sparkContext, dict(STORAGE_SETTINGS)
+    if context.master.startswith("local"):
+        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    return _where_open(spark, settings)
+
+
 @contextmanager
-def storage_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply those ``STORAGE_SETTINGS`` that the session leaves open, and take them back afterwards.
+def _where_open(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves open, and take them back afterwards.
 
     Spark accepts them only per session, not per write. Writes may overlap, so the last one to
     finish takes them back.
     """
     with _lock:
-        applied = [key for key in STORAGE_SETTINGS if _users[spark, key] or spark.conf.get(key, None) is None]
+        applied = [key for key in settings if _users[spark, key] or spark.conf.get(key, None) is None]
         for key in applied:
             _users[spark, key] += 1
-            spark.conf.set(key, STORAGE_SETTINGS[key])
+            spark.conf.set(key, settings[key])
     try:
         yield
     finally:

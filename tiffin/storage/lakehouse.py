@@ -176,7 +176,8 @@ class Lakehouse:
             f"CREATE TABLE IF NOT EXISTS {name} ({schema.toNullable().toDDL()}) "
             f"USING {self.config.table_format} PARTITIONED BY ({column}) LOCATION {_quoted(folder.uri)}"
         )
-        self.spark.catalog.recoverPartitions(name)
+        if self.config.table_format not in TRANSACTIONAL_FORMATS:
+            self.spark.catalog.recoverPartitions(name)
 
 
 def _quoted(text: str) -> str:

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tiffin.session import storage_settings
+from tiffin.session import stream_settings
 from tiffin.sources.feeds import Feed
 from tiffin.storage.keyed import KeyedTable
 from tiffin.storage.lakehouse import Lakehouse
@@ -21,7 +21,7 @@ def append(lake: Lakehouse, feed: Feed, table: Table) -> DataFrame:
     """
     path = lake.claim(table, "rows").uri
     writer = _writer(lake, feed, table).format(lake.config.table_format).option("path", path)
-    with storage_settings(lake.spark):
+    with stream_settings(lake.spark):
         _await(writer.toTable(lake.name(table)))
     return lake.read(table)
 
@@ -32,7 +32,7 @@ def for_each_batch(lake: Lakehouse, feed: Feed, table: Table, apply: Callable[[D
     After a failure the last batch comes again under the same id, which ``apply`` must tolerate.
     """
     writer = _writer(lake, feed, table).outputMode("update").foreachBatch(apply)
-    with storage_settings(lake.spark):
+    with stream_settings(lake.spark):
         _await(writer.start())
 
 
