@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 import tiffin
-from tests.builders import forget_catalog, lexicon, order, review, tuples
+from tests.builders import forget_catalog, lexicon, local_path, order, review, tuples
 from tests.compare import assert_as_stated
 from tiffin.cli import main
 from tiffin.config import load_config
@@ -13,7 +13,7 @@ from tiffin.plans import inspection
 from tiffin.plans.pipeline import JOBS, Pipeline
 from tiffin.queries.index import QUERIES
 from tiffin.sources.topic import KafkaTopic
-from tiffin.storage.tables import INPUT_TABLES, LAYERS
+from tiffin.storage.tables import INPUT_TABLES, LAYERS, ORDERS_BY_DATE, ORDERS_SILVER
 
 PROJECT = Path(tiffin.__file__).parents[1]
 
@@ -64,6 +64,18 @@ def test_the_other_routes_reach_the_gold_layer(spark, inbox, lake, config, names
     assert_as_stated(spark.table(f"{lake.config.gold}.revenue_by_restaurant"), inbox.folder, "revenue_by_restaurant")
 
 
+def test_a_pipeline_that_first_ran_before_any_message_carries_on_in_a_new_session(spark, inbox, lake, config):
+    for file in inbox.data.messages().inputFiles():
+        local_path(file).unlink()
+    for arrivals in ([], [order()]):
+        for body in arrivals:
+            inbox.send(body)
+        forget_catalog(lake)
+        main(["run", "ingest", "clean", "current-orders", "best-sellers", "--config", config])
+        main(["backfill", "2024-02-05", "2024-02-05", "--config", config])
+        assert lake.read(ORDERS_SILVER).count() == lake.read(ORDERS_BY_DATE).count() == len(arrivals)
+
+
 def test_a_query_can_be_written_to_a_folder(spark, small, tmp_path):
     main(["query", "orders_by_hour", small, "--output", str(tmp_path / "hours")])
     assert_as_stated(spark.read.parquet(str(tmp_path / "hours")), small, "orders_by_hour")

@@ -29,7 +29,7 @@ def backfill(lake: Lakehouse, messages: DataFrame, first: date, last: date) -> D
     """
     if last < first:
         raise ValueError(f"The range ends on {last}, before it begins on {first}.")
-    if not lake.folder(ORDERS_BY_DATE).exists():
+    if not lake.has(ORDERS_BY_DATE):
         load_by_date(lake, order_lines(messages).limit(0))
     before = materialize(lake.read(ORDERS_BY_DATE).groupBy("order_date").count())
 

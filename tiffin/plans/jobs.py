@@ -54,7 +54,7 @@ def update_gold(
 
 def ingest_with_receipt(lake: Lakehouse, topic: Feed) -> DataFrame:
     """Ingest the topic and report, per partition, the rows this run added and all that are stored."""
-    is_first_run = not lake.folder(ORDERS_RAW).exists()
+    is_first_run = not lake.has(ORDERS_RAW)
     before = None if is_first_run else _partition_extents(lake.read(ORDERS_RAW))
     after = _partition_extents(append(lake, topic, ORDERS_RAW))
     if is_first_run:

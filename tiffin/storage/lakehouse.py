@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -93,6 +94,11 @@ class Lakehouse:
         """The checkpoint of one stream. Each pair of source and target has its own."""
         return self.progress_root / target / source
 
+    def has(self, table: Table) -> bool:
+        """Whether the table can be read."""
+        self.attach(table)
+        return self.spark.catalog.tableExists(self.name(table))
+
     def read(self, table: Table) -> DataFrame:
         """The table as it is stored now."""
         self.attach(table)
@@ -150,14 +156,25 @@ class Lakehouse:
         folder, table_format = self.folder(table), self.config.table_format
         newest = Versions(folder / "versions", "v").newest()[1]
         for location in (newest, folder / "rows", folder / "partitions"):
-            if location is None or not location.exists():
+            schema = self._stored_schema(location)
+            if schema is None:
                 continue
-            schema = self.spark.read.load(location.uri, format=table_format).schema
             if location.name == "partitions":
                 self._enter_partitions(table, location, schema, schema.names[-1])
             else:
                 self._point(table, location, schema, table_format)
 
+    def _stored_schema(self, location: Location | None) -> StructType | None:
+        """The columns of the files, or ``None`` if no load has left any yet."""
+        if location is None or not location.exists():
+            return None
+        try:
+            return self.spark.read.load(location.uri, format=self.config.table_format).schema
+        except AnalysisException as problem:
+            if "Unable to infer schema" not in str(problem):
+                raise
+            return None
+
     def _point(self, table: Table, location: Location, schema: StructType, file_format: str) -> None:
         name = self.name(table)
         if self.spark.catalog.tableExists(name):

@@ -41,6 +41,6 @@ def track_best_sellers(lake: Lakehouse, messages: Feed, share: float = 0.002) ->
         lake.replace(BEST_SELLERS, best)
 
     for_each_batch(lake, Feed(messages.source, summary), BEST_SELLERS, publish)
-    if not lake.folder(BEST_SELLERS).exists():
+    if not lake.has(BEST_SELLERS):
         publish(lake.spark.createDataFrame([], summary.schema))
     return lake.read(BEST_SELLERS)
