@@ -1,4 +1,4 @@
-"""What is learned from orders, judged on later orders or by the geometry of the result."""
+"""What is learned from orders, measured on later orders or by the geometry of the result."""
 
 from collections import Counter, defaultdict
 

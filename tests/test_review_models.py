@@ -1,4 +1,4 @@
-"""What is learned from reviews, judged on held-out labels or against a direct solution."""
+"""What is learned from reviews, measured on held-out labels or against a direct solution."""
 
 import numpy as np
 import pandas as pd
@@ -67,7 +67,7 @@ def test_adjusted_ratings_are_the_ridge_optimum(spark, folder):
     }
 
 
-def test_each_topic_is_judged_by_its_own_clause(spark, inbox):
+def test_each_topic_takes_the_tone_of_its_own_clause(spark, inbox):
     # Made-up reviews: three are enough to make a topic, so the wine is none.
     texts = ["Tasty soup, but rude courier.", "Tasty soup! Rude courier", "Cold soup. Rude courier; tasty wine", "Soup"]
     rows = [review(f"V{number}", text) for number, text in enumerate([*texts, "", None])]

@@ -4,9 +4,11 @@ from collections import Counter
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.builders import item, order, records
+from tests.builders import item, order, records, tuples
 from tests.compare import select_from
+from tiffin.operators import sketches
 from tiffin.queries import customers, restaurants, streams
 from tiffin.streaming.best_sellers import track_best_sellers
 
@@ -52,6 +54,19 @@ def test_active_customers_are_within_five_percent(spark, folder):
     }
 
 
+def test_large_estimates_depend_neither_on_repeats_nor_on_the_order_of_lines(spark):
+    def estimates(numbers) -> list[tuple]:
+        ids = {name: F.col("id").cast("string") for name in ("order_id", "customer_id")}
+        day = F.timestamp_seconds(F.col("id") % 20 * 86_400)
+        lines = numbers.withColumns({**ids, "restaurant_id": F.lit("R1"), "order_timestamp": day})
+        active = sketches.active_customers(sketches.daily_customer_sketches(lines))
+        return tuples(sketches.restaurant_reach(lines).drop("line_count")) + tuples(active.drop("line_count"))
+
+    once = estimates(spark.range(20_000, numPartitions=1))
+    assert once[0][1] == pytest.approx(20_000, rel=0.05)
+    assert estimates(spark.range(19_999, -1, -1, numPartitions=20).union(spark.range(500))) == once
+
+
 @on_sample_and_awkward_rows
 def test_quantiles_are_amounts_near_their_position(spark, folder):
     exact = select_from(

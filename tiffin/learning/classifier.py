@@ -75,8 +75,7 @@ def _train(examples: DataFrame, vocabulary: int) -> PipelineModel:
 def _report(lake: Lakehouse, classified: DataFrame) -> None:
     held_out = classified.where(F.col("is_holdout") & present("predicted"))
     counts = held_out.groupBy("hand_label", "predicted").agg(F.count("*").alias("review_count"))
-    cells = lake.replace(CLASSIFIER_CONFUSION, counts).collect()
-    total = sum(cell.review_count for cell in cells)
+    agreeing = F.when(F.col("hand_label") == F.col("predicted"), F.col("review_count")).otherwise(0)
+    right, total = lake.replace(CLASSIFIER_CONFUSION, counts).agg(F.sum(agreeing), F.sum("review_count")).first()
     if total:
-        right = sum(cell.review_count for cell in cells if cell.hand_label == cell.predicted)
         log.info("Sentiment classifier: accuracy %.3f on %d held-out reviews", right / total, total)

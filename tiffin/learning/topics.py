@@ -2,7 +2,7 @@
 
 A clause such as "tasty sauce" or "loved the staff" opens with an opinion word and ends on what it
 is about. The words that most often end such clauses are the topics (after Hu and Liu, 2004). Each
-mention is then judged by its own clause, so one review can praise the food and fault the courier.
+mention takes the tone of its own clause, so one review can praise the food and fault the courier.
 """
 
 from pyspark.ml.feature import StopWordsRemover

@@ -33,6 +33,7 @@ def loyalty_scores(orders: DataFrame, as_of: datetime, levels: int = 5) -> DataF
     }
     values = customers.withColumns(merits).unpivot([], list(merits), "measure", "merit")
     score = 1 + F.floor(levels * F.col("below") / max(customers.count(), 1))
+    # At most one row for each measure and score.
     thresholds = (
         rows_below(values, ["measure"], "merit")
         .groupBy("measure", score.alias("score"))

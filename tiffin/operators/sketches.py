@@ -19,8 +19,8 @@ def restaurant_reach(lines: DataFrame) -> DataFrame:
     """Each restaurant's exact number of lines and its estimated numbers of orders and customers."""
     return lines.groupBy("restaurant_id").agg(
         F.count("*").alias("line_count"),
-        F.hll_sketch_estimate(_sketch("order_id")).alias("approx_orders"),
-        F.hll_sketch_estimate(_sketch("customer_id")).alias("approx_customers"),
+        _estimate(_sketch("order_id")).alias("approx_orders"),
+        _estimate(_sketch("customer_id")).alias("approx_customers"),
     )
 
 
@@ -40,7 +40,7 @@ def active_customers(daily_sketches: DataFrame, spans: Sequence[int] = (1, 7, 28
     within = {span: F.hll_union_agg(F.when(F.col("age") < span, F.col("customers"))) for span in spans}
     dates = reaching.groupBy("order_date").agg(
         F.max(F.when(F.col("age") == 0, F.col("line_count"))).alias("line_count"),
-        *(F.hll_sketch_estimate(union).alias(f"active_{span}d") for span, union in within.items()),
+        *(_estimate(union).alias(f"active_{span}d") for span, union in within.items()),
     )
     return dates.where(present("line_count"))
 
@@ -60,3 +60,8 @@ def order_value_quantiles(orders: DataFrame, quantiles: Mapping[str, float] = QU
 def _sketch(name: str) -> Column:
     # The sketch would skip an empty string, so it is given the id's hash.
     return F.hll_sketch_agg(F.when(present(name), F.xxhash64(name)), SKETCH_BITS)
+
+
+def _estimate(sketch: Column) -> Column:
+    # A sketch's own estimate depends on the order of its updates; after a union, only on the ids.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

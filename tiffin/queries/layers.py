@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.operators import gold, messages
-from tiffin.operators.enrichment import enrich, one_row_per_key
+from tiffin.operators.enrichment import DIMENSION_KEYS, enrich, one_row_per_key
 from tiffin.plans import inspection, jobs, stages
 from tiffin.sources.dataset import Dataset, Source, input_path
 from tiffin.sources.topic import MESSAGES_PER_BATCH
@@ -102,7 +102,8 @@ def layer_catalog(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _gold_table(data: Dataset, table: tables.Table) -> DataFrame:
+    """Build one gold table from an enriched table with just the columns of the lines that it needs."""
     lake = Lakehouse.temporary(data.spark)
-    stages.refresh_enriched(lake, data.lines(), data.dimensions())
+    stages.refresh_enriched(lake, data.lines(*DIMENSION_KEYS, "order_id", "subtotal"), data.dimensions())
     stages.refresh_gold(lake, only=[table])
     return lake.read(table)
