@@ -53,6 +53,11 @@ def storage_settings(spark: SparkSession) -> AbstractContextManager[None]:
     return _where_open(spark, STORAGE_SETTINGS)
 
 
+def scratch_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """Like ``storage_settings``, for an intermediate table. Once it is written, its shuffle files can go."""
+    return _where_open(spark, {**STORAGE_SETTINGS, "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def stream_settings(spark: SparkSession) -> AbstractContextManager[None]:
     """Like ``storage_settings``, for the run of a stream.
 

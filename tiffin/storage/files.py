@@ -1,5 +1,7 @@
 """The few file operations that the DataFrame API lacks, on any Hadoop-compatible file system."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -32,21 +34,40 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._call("listStatus"))
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files under this folder."""
+        return self._call("getContentSummary").getLength()
+
     def make_folder(self) -> None:
         self._call("mkdirs")
 
-    def make_temporary_folder(self) -> None:
-        """Make this folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.uri)
-        self.make_folder()
-        self._call("deleteOnExit")
+    def write_bytes(self, content: bytes) -> None:
+        stream = self._call("create")
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
 
     def absolute(self) -> "Location":
         """This location with its scheme; the catalog would read a relative path differently."""
         return Location(self.spark, self._call("makeQualified").toString())
 
-    def _call(self, method: str):
+    def _call(self, method: str, *arguments):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
         file_system = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return getattr(file_system, method)(path)
+        return getattr(file_system, method)(path, *arguments)
+
+
+class TemporaryFolder(Location):
+    """A folder with a new name, made here and removed by ``discard`` or when the application ends."""
+
+    def __init__(self, parent: Location):
+        super().__init__(parent.spark, (parent / f"tiffin_{uuid4().hex[:16]}").uri)
+        if self.exists():
+            raise FileExistsError(self.uri)
+        self.make_folder()
+        self._call("deleteOnExit")
+
+    def discard(self) -> None:
+        self._call("delete", True)
+        self._call("cancelDeleteOnExit")

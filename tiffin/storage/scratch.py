@@ -1,30 +1,63 @@
 """Intermediate results, kept on shared storage so that losing an executor loses none of them."""
 
 import tempfile
-from uuid import uuid4
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiffin.session import storage_settings
-from tiffin.storage.files import Location
+from tiffin.session import scratch_settings
+from tiffin.storage.files import Location, TemporaryFolder
 
 
-def scratch_folder(spark: SparkSession) -> Location:
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
     """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    folder = Location(spark, _shared_root(spark)) / f"tiffin_{uuid4().hex[:16]}"
-    folder.make_temporary_folder()
-    return folder
+    return TemporaryFolder(Location(spark, _shared_root(spark)))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write the rows to a scratch table and read them back.
+    """Write the rows to a scratch table that lasts as long as the application, and read them back.
 
     This cuts the lineage, lets every later reader scan only its own columns, and gives Spark the
     true size of the rows when it decides whether to broadcast them.
     """
-    spark = rows.sparkSession
-    path = (scratch_folder(spark) / "rows").uri
-    with storage_settings(spark):
+    return _write(rows, scratch_folder(rows.sparkSession))
+
+
+class Scratch:
+    """The intermediate tables of one computation. They are removed at the end of its ``with`` block."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, TemporaryFolder] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.release(*self._folders)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``, until the table is released or the block ends."""
+        folder = scratch_folder(rows.sparkSession)
+        table = _write(rows, folder)
+        self._folders[table] = folder
+        return table
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Keep the next step of a chain, and release all tables before it."""
+        earlier = list(self._folders)
+        table = self.keep(rows)
+        self.release(*earlier)
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that ``keep`` returned and that nothing will read again."""
+        for table in tables:
+            self._folders.pop(table).discard()
+
+
+def _write(rows: DataFrame, folder: Location) -> DataFrame:
+    spark, path = rows.sparkSession, (folder / "rows").uri
+    with scratch_settings(spark):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -34,7 +67,6 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tiffin-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
