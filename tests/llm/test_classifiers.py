@@ -43,7 +43,8 @@ def language_model(spoken):
 @pytest.fixture(scope="module")
 def toxicity_model(spark):
     documents = [(seed, insulting(seed) if seed % 8 == 0 else prose(seed, 100, 300)) for seed in range(100, 500)]
-    labels = [(seed, int(seed % 8 == 0)) for seed in range(100, 500)] + [(None, 1), (1, 0), (2, None), (104, 1), (999, 1)]
+    labels = [(seed, int(seed % 8 == 0)) for seed in range(100, 500)]
+    labels += [(None, 1), (1, 0), (2, None), (104, 1), (999, 1)]
     return fit_toxicity_model(frame(spark, documents + odd_documents()), labels_of(spark, labels))
 
 
@@ -55,21 +56,25 @@ def test_a_sample_is_bounded_and_keeps_rare_classes(spark):
 
 
 def test_languages_of_held_out_documents(spark, medium):
-    judged = queries.languages(spark, medium).where("held_out").join(queries.read_table(spark, medium, "documents"), "doc_id")
+    documents = queries.read_table(spark, medium, "documents")
+    judged = queries.languages(spark, medium).where("held_out").join(documents, "doc_id")
     accuracy, confidence = judged.agg(F.avg((F.col("lang_pred") == F.col("lang")).cast("int")), F.avg("score")).first()
     assert accuracy >= 0.97 and confidence == pytest.approx(accuracy, abs=0.03)
 
 
 def test_the_whole_text_decides_and_an_unknown_script_is_rejected(spark, language_model):
-    documents = [(1, speech("aa", 900, 2000) + " " + speech("bb", 901, 30_000)), (2, speech("cc", 902).upper()), (3, "東京")]
+    mixed = speech("aa", 900, 2000) + " " + speech("bb", 901, 30_000)
+    documents = [(1, mixed), (2, speech("cc", 902).upper()), (3, "東京")]
     answers = identify_languages(frame(spark, documents), language_model)
-    assert_rows(answers.select("doc_id", F.when(F.col("accepted"), F.col("language"))), [(1, "bb"), (2, "cc"), (3, None)])
+    accepted = F.when(F.col("accepted"), F.col("language"))
+    assert_rows(answers.select("doc_id", accepted), [(1, "bb"), (2, "cc"), (3, None)])
 
 
 def test_texts_without_letters_are_undetermined(spark, language_model):
     answers = rows_of(identify_languages(frame(spark, [*odd_documents(), (20, "12 ?! ́")]), language_model))
     assert language_model.languages == ("aa", "bb", "cc") and len(answers) == len(odd_documents()) + 1
-    assert {row for row in answers if row[1] == "und"} == {(doc_id, "und", 0.0, False) for doc_id in (1, 2, 3, None, 20)}
+    undetermined = {row for row in answers if row[1] == "und"}
+    assert undetermined == {(doc_id, "und", 0.0, False) for doc_id in (1, 2, 3, None, 20)}
     assert all(0 <= confidence <= 1 for _, _, confidence, _ in answers)
 
 
@@ -98,7 +103,8 @@ def test_both_language_models_are_distributions(toxicity_model):
 
 
 def test_toxic_rows_go_whatever_their_case_or_inflection(spark, toxicity_model):
-    toxic = [(20, insulting(7).upper()), (21, f"{prose(1, 20, 300)} grobniks"), (22, prose(2, 3000) + " snarf you" * 200)]
+    toxic = [(20, insulting(7).upper()), (21, f"{prose(1, 20, 300)} grobniks")]
+    toxic += [(23, "snarf snarf snarf"), (22, prose(2, 3000) + " snarf you" * 200)]
     documents = frame(spark, odd_documents() + toxic)
     kept = drop_toxic(documents, toxicity_model)
     assert kept.dtypes == documents.dtypes

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.llm.kernels.arrays import LOW_HALF, item_sums, offsets_of, owners, tally
+from tiffin.llm.kernels.arrays import LOW_HALF, item_sums, owners, tally
 from tiffin.llm.kernels.texts import ALPHANUMERIC, Texts, decoded, slice_hashes
 from tiffin.llm.sampling import training_sample
 from tiffin.llm.tasks import BlockFunction, Columns, ids_and_texts, map_blocks, text_function
@@ -31,7 +31,7 @@ _BORDER, _POOLED, _FIRST_FORM = 0, 1, 2
 _STEM_BYTES = (8, 7, 6, 5, 4)
 _DISCOUNT = 0.75
 # A form tells the classes apart if its G statistic reaches this (p < 0.0001) and its shares differ by this factor.
-_SIGNIFICANCE, _RATIO = 15.1, 3
+_SIGNIFICANCE, _RATIO = 15.1, 8
 # A word is common if this many texts of each class have it.
 _COMMON_TEXTS = 2000
 _BLOCK_BYTES = 4 << 20
@@ -81,10 +81,9 @@ def fit_toxicity_model(
     with Scratch() as scratch:
         marks = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic"))
         sample = scratch.keep(training_sample(marks, "toxic", max_rows))
-        labelled = scratch.keep(ids_and_texts(documents).join(F.broadcast(sample), "doc_id").select("text", "toxic"))
+        labelled = ids_and_texts(documents).join(F.broadcast(sample), "doc_id").select("text", "toxic")
         # Copies of a text are one piece of evidence, not many.
         texts = scratch.keep(labelled.distinct())
-        scratch.release(labelled)
         sizes = texts.agg(F.count_if(~F.col("toxic")), F.count_if("toxic")).first()
 
         forms = _telling_forms(texts, sizes, max_entries, scratch) if all(sizes) else np.empty(0, np.int64)
@@ -102,7 +101,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A text that is null or has no words gets the score of no evidence either way.
     """
-    return ids_and_texts(documents).select("doc_id", _per_text(documents, model, ToxicityModel.scores).alias("toxicity"))
+    score = _per_text(documents, model, ToxicityModel.scores)
+    return ids_and_texts(documents).select("doc_id", score.alias("toxicity"))
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TOXIC_FROM) -> DataFrame:
@@ -110,7 +110,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TO
     return documents.where(_per_text(documents, model, ToxicityModel.scores) < threshold)
 
 
-def _per_text(rows: DataFrame, model: ToxicityModel, measure: Callable[[ToxicityModel, pa.Array], np.ndarray]) -> Column:
+def _per_text(rows: DataFrame, model: ToxicityModel, measure: Callable[..., np.ndarray]) -> Column:
     shared = rows.sparkSession.sparkContext.broadcast(model)
 
     def apply(texts: pa.Array) -> Columns:
@@ -210,9 +210,15 @@ def _estimate(counts: DataFrame, forms: np.ndarray, max_entries: int) -> Toxicit
         discounted = np.maximum(types - _DISCOUNT, 0) / np.maximum(types.sum(axis=-1, keepdims=True), 1)
         return discounted + (1 - discounted.sum(axis=-1, keepdims=True)) * lower
 
-    totals = per_symbol(F.shiftright("key", 32), *map(F.sum, _CLASSES))
-    contexts_of_word = [F.count("*"), *(F.count_if(F.col(name) > 0) for name in _CLASSES)]
-    types = per_symbol(F.col("key").bitwiseAND(LOW_HALF), *contexts_of_word)
+    context, word = F.shiftright("key", 32), F.col("key").bitwiseAND(LOW_HALF)
+
+    def distinct_bigrams(count: Column) -> Column:
+        """The pooled symbol stands for ever different words, so each of its occurrences is a new bigram."""
+        return F.sum(F.when((context == _POOLED) | (word == _POOLED), count).otherwise(F.least(count, F.lit(1))))
+
+    ordinary, toxic = map(F.col, _CLASSES)
+    totals = per_symbol(context, F.sum(ordinary), F.sum(toxic))
+    types = per_symbol(word, *map(distinct_bigrams, (ordinary + toxic, ordinary, toxic)))
     continuation = interpolate(types[1:], interpolate(types[0], 1 / symbols))
 
     kept = _frequent(counts, max_entries).toArrow().sort_by("key")
