@@ -16,7 +16,8 @@ QUESTION = prose(77, 15)
 
 
 def write_corpus(spark, folder, documents) -> str:
-    frame(spark, documents).withColumn("n_chars", F.length("text").cast("long")).write.parquet(f"{folder}/documents.parquet")
+    measured = frame(spark, documents).withColumn("n_chars", F.length("text").cast("long"))
+    measured.write.parquet(f"{folder}/documents.parquet")
     labels = [(doc_id, int(doc_id in TOXIC)) for doc_id, _ in documents]
     spark.createDataFrame(labels, "doc_id LONG, toxic INT").write.parquet(f"{folder}/labels.parquet")
     spark.createDataFrame([(1, QUESTION)], "item_id LONG, text STRING").write.parquet(f"{folder}/benchmark.parquet")
@@ -43,7 +44,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus):
         gone[name] = {doc_id for (doc_id,) in rows_of(docs.select("doc_id").exceptAll(kept.select("doc_id")))}
         docs = kept
     # Document 300 stays because its toxic twin is gone before duplicates are sought.
-    assert gone == {"toxicity": TOXIC, "near_duplicates": {2, 3, 5, 301}, "decontamination": {302}, "personal_data": set()}
+    assert gone == {
+        "toxicity": TOXIC,
+        "near_duplicates": {2, 3, 5, 301},
+        "decontamination": {302},
+        "personal_data": set(),
+    }
     assert rows_of(docs.where("doc_id = 303").select("text", "n_chars")) == [("write to [EMAIL] today", 22)]
 
 

@@ -46,7 +46,8 @@ def test_recall_with_several_polytopes_and_a_third_of_the_rows_in_one_spot(spark
 
 def test_odd_rows_ties_and_fewer_candidates_than_asked_for(spark):
     usable = [(1, [1.0, 0.0]), (5, [2.0, 1.0]), (3, [2.0]), (3, [2.0]), (4, [-1.0, 0.0, 7.0]), (2, [0.0, 1.0])]
-    unusable = [(6, None), (7, []), (8, [0.0, 0.0]), (9, [1.0, None]), (10, [math.nan]), (11, [-math.inf]), (None, [1.0])]
+    unusable = [(6, None), (7, []), (8, [0.0, 0.0]), (9, [1.0, None])]
+    unusable += [(10, [math.nan]), (11, [-math.inf]), (None, [1.0])]
     found = nearest_neighbours(table(spark, usable + unusable), table(spark, [usable[0], usable[0], *unusable]))
     assert_rows(found, [(1, 1, 3, 2.0), (1, 2, 5, 2.0), (1, 3, 2, 0.0), (1, 4, 4, -1.0)])
 

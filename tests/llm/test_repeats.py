@@ -12,7 +12,10 @@ from tiffin.llm.repeated_words import remove_repeated_words
 
 both_units = pytest.mark.parametrize(
     "operator, brute_force, size",
-    [(remove_repeated_bytes, plain.without_repeated_bytes, 200), (remove_repeated_words, plain.without_repeated_words, 20)],
+    [
+        (remove_repeated_bytes, plain.without_repeated_bytes, 200),
+        (remove_repeated_words, plain.without_repeated_words, 20),
+    ],
     ids=["bytes", "words"],
 )
 

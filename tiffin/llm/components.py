@@ -16,8 +16,8 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     ``links`` has two integer columns. The result is a table of ``scratch``.
     """
     one, other = links.columns
-    edges = links.where(F.col(one) != F.col(other))
-    edges = scratch.keep(edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root")).distinct())
+    edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
+    edges = scratch.keep(edges.where(F.col("node") != F.col("root")).distinct())
     while not _are_stars(edges):
         previous, edges = edges, scratch.keep(_small_star(_large_star(edges)))
         scratch.release(previous)

@@ -90,12 +90,13 @@ def find_duplicates(documents: DataFrame, rule: NearDuplicateRule = NearDuplicat
         unsettled = scratch.keep(labelled.join(_open_buckets(labelled, rule), "band", "left_semi"))
         unsettled = scratch.keep(_within_reach(unsettled, texts, rule))
         links = _verify(_bucket_tiles(unsettled, rule), texts, rule)
-        return materialize(connected_components(components.union(links).union(copies), scratch).toDF("doc_id", "class_id"))
+        classes = connected_components(components.union(links).union(copies), scratch)
+        return materialize(classes.toDF("doc_id", "class_id"))
 
 
 def _sketch(block: pa.RecordBatch, rule: NearDuplicateRule) -> Columns:
-    texts = Texts.from_arrow(block["text"])
-    keys = band_keys(signatures(Shingles.of(block["text"], rule.shingle_words), rule.bands * rule.band_rows), rule.bands)
+    texts, shingles = Texts.from_arrow(block["text"]), Shingles.of(block["text"], rule.shingle_words)
+    keys = band_keys(signatures(shingles, rule.bands * rule.band_rows), rule.bands)
     return {
         "doc_id": block["doc_id"],
         "digest": [xxh3_128_digest(texts.data[start:end]) for start, end in pairwise(texts.offsets.tolist())],

@@ -104,7 +104,10 @@ def _probes(queries: DataFrame, hashing: CrossPolytopeTables, probed: int) -> Da
     def plan(step: pa.RecordBatch) -> Columns:
         counts = step["probes"].to_numpy()
         ranked = hashing.buckets(_matrix(step["embedding"], hashing.dimensions), max(counts.max(), 1))
-        buckets = [own[:, probed:count].ravel() if count else np.arange(1 << hashing.bits) for own, count in zip(ranked, counts)]
+        buckets = [
+            own[:, probed:count].ravel() if count else np.arange(1 << hashing.bits)
+            for own, count in zip(ranked, counts)
+        ]
         return {name: step[name] for name in ("query_id", "floor", "embedding")} | {"bucket": buckets}
 
     return _with_buckets(queries, plan, "query_id LONG, floor DOUBLE")

@@ -122,8 +122,8 @@ def _candidate_pieces(texts: DataFrame, method: WindowSearch, gram: int, scratch
     cut_types = f"{_PLACE_TYPES}, anchor LONG, skip INT, byte_start INT, byte_count INT, recurs BOOLEAN"
     cuts = scratch.keep(map_blocks(texts, partial(_cut, method=method, gram=gram), cut_types, _ANCHOR_BLOCK_BYTES))
     shared = cuts.groupBy("anchor").agg(((F.count("*") > 1) | F.bool_or("recurs")).alias("shared")).where("shared")
-    wanted = cuts.join(shared, "anchor", "left_semi").groupBy(PLACE)
-    wanted = scratch.keep(wanted.agg(F.collect_set(F.struct("anchor", "skip", "byte_start", "byte_count")).alias("cuts")))
+    own_cuts = F.collect_set(F.struct("anchor", "skip", "byte_start", "byte_count")).alias("cuts")
+    wanted = scratch.keep(cuts.join(shared, "anchor", "left_semi").groupBy(PLACE).agg(own_cuts))
     scratch.release(cuts)
     piece_types = f"{_PLACE_TYPES}, copies LONG, anchor LONG, skip INT, digest BINARY, text BINARY"
     return scratch.keep(map_blocks(texts.join(wanted, PLACE), _extract, piece_types, _ANCHOR_BLOCK_BYTES))
