@@ -158,7 +158,18 @@ def _dimensions(random: Random) -> dict[str, list[dict]]:
             for item_id in keys([*ITEMS, "I9"])
         ],
     }
-    return {name: rows + rows[-2:] for name, rows in tables.items()}
+    histories = {f"{name}_history": _history(random, rows) for name, rows in tables.items()}
+    return {name: rows + rows[-2:] for name, rows in tables.items()} | histories
+
+
+def _history(random: Random, rows: list[dict]) -> list[dict]:
+    """Versions that overlap, leave gaps, never end or hold at no instant; the first key has many."""
+    versions = []
+    for number, row in enumerate(random.choices(rows, k=2 * len(rows)) + rows[:2] * 20):
+        start = _instant(random)
+        end = random.choice([None, start, _instant(random), start + timedelta(minutes=20)])
+        versions.append(row | {"version_id": 2**40 + number, "valid_from": start, "valid_to": end})
+    return versions
 
 
 def _chosen(random: Random, **pools: list) -> dict:

@@ -21,6 +21,9 @@ INPUT_SCHEMAS = {
     "dim_customers": schemas.CUSTOMERS,
     "dim_restaurants": schemas.RESTAURANTS,
     "dim_menu_items": schemas.MENU_ITEMS,
+    "dim_customers_history": schemas.CUSTOMERS_HISTORY,
+    "dim_restaurants_history": schemas.RESTAURANTS_HISTORY,
+    "dim_menu_items_history": schemas.MENU_ITEMS_HISTORY,
     "reviews": schemas.REVIEWS,
     "review_labels": schemas.REVIEW_LABELS,
     "lexicon": schemas.LEXICON,
@@ -104,6 +107,15 @@ def forget_catalog(lake: Lakehouse) -> Lakehouse:
     return Lakehouse(lake.spark, lake.config)
 
 
+def crash_before_commit(lake: Lakehouse) -> Lakehouse:
+    """The lakehouse as if the process had died after writing its last batches but before recording them."""
+    for commits in local_path(lake.progress_root.uri).glob("*/*/commits"):
+        last = max(int(file.name) for file in commits.glob("[0-9]*"))
+        (commits / str(last)).unlink()
+        (commits / f".{last}.crc").unlink()
+    return forget_catalog(lake)
+
+
 class Inbox:
     """A folder of input tables, empty at first, to which rows are delivered a file at a time."""
 

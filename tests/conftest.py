@@ -83,5 +83,6 @@ def inbox(spark, tmp_path) -> Inbox:
 
 
 @pytest.fixture
-def lake(spark) -> Lakehouse:
-    return Lakehouse.temporary(spark)
+def lake(spark):
+    with Lakehouse.temporary(spark) as temporary:
+        yield temporary

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import forget_catalog, local_path, order, tuples
+from tiffin.queries.index import QUERIES
 from tiffin.session import STORAGE_SETTINGS, storage_settings
 from tiffin.storage.keyed import KeyedTable, MergeRule
 from tiffin.storage.lakehouse import Lakehouse
-from tiffin.storage.scratch import materialize
+from tiffin.storage.scratch import Scratch, materialize
 from tiffin.storage.tables import GOLD, ORDERS_RAW, Table
 from tiffin.streaming.runner import append
 
@@ -66,23 +67,56 @@ def test_merging_inserts_updates_adds_and_deletes_and_tolerates_repeats(spark, l
 
     expected = [(None, "B", 2), ("rice", None, 7), ("tea", "C", 4)]
     assert tuples(stock.read()) == tuples(lake.read(STOCK.table)) == expected
-    assert tuples(stock.read_before(1), "item", "units") == [(None, 1), ("rice", 5), ("salt", 1)]
+    assert tuples(stock.read_stored(before=1), "item", "units") == [(None, 1), ("rice", 5), ("salt", 1)]
 
 
 def test_full_copies_keep_the_number_of_parts_small(spark, lake):
-    lake = Lakehouse(spark, replace(lake.config, batches_per_full_copy=2))
+    lake = Lakehouse(spark, replace(lake.config, batches_per_fold=2))
     stock = KeyedTable(lake, STOCK)
     delivery = spark.sql("SELECT 'rice' AS item, 'A' AS shelf, 1L AS units")
     for batch_id in (0, 1, 2, 2, 3, 4, 4, 5):
         stock.merge(delivery, batch_id)
         assert tuples(lake.read(STOCK.table), "units") == [(batch_id + 1,)]
 
-    in_use = stock.read().inputFiles() + stock.read_before(5).inputFiles()
-    assert len(stock.read().inputFiles()) == 2
+    in_use = stock.read().inputFiles() + stock.read_stored(before=5).inputFiles()
+    assert len({local_path(file).parent for file in stock.read().inputFiles()}) == 2
     assert stock.superseded()
     assert not any(folder.name in file for folder in stock.superseded() for file in in_use)
 
 
+@pytest.mark.parametrize("table_format", ["parquet", "orc"])
+def test_small_batches_are_folded_without_rewriting_a_large_table(spark, lake, table_format):
+    lake = Lakehouse(spark, replace(lake.config, batches_per_fold=1, table_format=table_format))
+    stock = KeyedTable(lake, STOCK)
+    stock.merge(spark.sql("SELECT string(id) AS item, md5(string(id)) AS shelf, 1L AS units FROM range(5000)"), 0)
+    for batch_id, item, units in [(1, "1", 1), (2, "2", -1), (3, "1", 1), (3, "1", 1), (4, "new", 9), (5, "1", 1)]:
+        stock.merge(spark.sql(f"SELECT '{item}' AS item, 'A' AS shelf, {units}L AS units"), batch_id)
+
+    for rows in (stock.read(), lake.read(STOCK.table)):
+        assert tuples(rows.where("units <> 1 OR item = '2'"), "item", "units") == [("1", 4), ("new", 9)]
+        assert rows.count() == 5000
+    files = stock.read().inputFiles()
+    assert all(file.endswith(table_format) and ("/full-0000000001" in file or "/folded-" in file) for file in files)
+    in_use = files + stock.read_stored(before=5).inputFiles()
+    assert not any(folder.name in file for folder in stock.superseded() for file in in_use)
+
+
+def test_a_one_off_query_leaves_no_database_behind(spark, inbox):
+    databases = spark.catalog.listDatabases()
+    result = QUERIES["revenue_by_restaurant"](spark, inbox.send(order()).folder)
+    assert spark.catalog.listDatabases() == databases
+    assert tuples(result, "total_revenue") == [(5.0,)]
+
+
+def test_scratch_tables_go_when_they_are_no_longer_needed(spark):
+    with Scratch() as scratch:
+        first = scratch.advance(spark.range(1))
+        first_file = local_path(first.inputFiles()[0])
+        second_file = local_path(scratch.advance(first).inputFiles()[0])
+        assert not first_file.exists() and second_file.exists()
+    assert not second_file.exists()
+
+
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     stored = materialize(spark.range(3))
     assert tuples(stored) == [(0,), (1,), (2,)]

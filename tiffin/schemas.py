@@ -16,6 +16,10 @@ MENU_ITEMS = (
     "restaurant_id STRING, item_id STRING, name STRING, category STRING, price DOUBLE, "
     "is_vegetarian BOOLEAN, spice_level INT"
 )
+CUSTOMERS_HISTORY, RESTAURANTS_HISTORY, MENU_ITEMS_HISTORY = (
+    f"version_id BIGINT, {dimension}, valid_from TIMESTAMP, valid_to TIMESTAMP"
+    for dimension in (CUSTOMERS, RESTAURANTS, MENU_ITEMS)
+)
 REVIEWS = (
     "review_id STRING, order_id STRING, customer_id STRING, restaurant_id STRING, "
     "review_text STRING, rating INT, review_timestamp TIMESTAMP"

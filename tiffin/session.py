@@ -48,6 +48,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
+def task_count(spark: SparkSession) -> int:
+    """A number of partitions for rows that are small beside the work they cause.
+
+    Adaptive execution goes by bytes and would give them too few tasks.
+    """
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def storage_settings(spark: SparkSession) -> AbstractContextManager[None]:
     """The context for a write: it applies those ``STORAGE_SETTINGS`` that the session leaves open."""
     return _where_open(spark, STORAGE_SETTINGS)

@@ -2,18 +2,20 @@
 
 Plain files cannot be updated in place, and rewriting the table for every batch would cost as much
 as the whole history. So a batch stores only its own changes, the catalog shows the table as a view
-that folds them into the last full copy, and a new full copy is written now and then.
+that folds the changed keys into the last full copy, and now and then the changes are folded into
+one. A new full copy is written only when they have grown to a share of the old one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tiffin.storage.files import Location
-from tiffin.storage.lakehouse import Lakehouse
+from tiffin.storage.lakehouse import TRANSACTIONAL_FORMATS, Lakehouse
 from tiffin.storage.tables import Table
 from tiffin.storage.versions import Versions
 
@@ -31,6 +33,7 @@ class MergeRule:
         added: Columns whose changes are increments and are summed instead.
         keep_if: A SQL condition; a key whose merged row fails it counts as deleted.
         shown: SQL expressions for the columns that readers see.
+        section: A SQL expression that sorts the stored rows into folders, so that a reader can open just some.
     """
 
     table: Table
@@ -40,17 +43,29 @@ class MergeRule:
     added: tuple[str, ...] = ()
     keep_if: str = "true"
     shown: tuple[str, ...] = ("*",)
+    section: str | None = None
+
+
+class _Parts(NamedTuple):
+    """The folders that make up a table: at most one full copy, and the changes since."""
+
+    copy: list[Location]
+    changes: list[Location]
 
 
 class KeyedTable:
     """Merges batches into one keyed table. Merging a batch again changes nothing."""
 
     def __init__(self, lake: Lakehouse, rule: MergeRule):
+        self._format = lake.config.table_format
+        if self._format in TRANSACTIONAL_FORMATS:
+            raise ValueError(f"{rule.table.name} is merged from plain files and cannot be kept as {self._format}.")
         self.lake = lake
         self.rule = rule
         self.columns = StructType.fromDDL(rule.schema).names
         self._folder = lake.claim(rule.table, _LAYOUT)
         self._copies = Versions(self._folder, "full")
+        self._folds = Versions(self._folder, "folded")
         self._changes = Versions(self._folder, "changes")
 
     @staticmethod
@@ -60,73 +75,111 @@ class KeyedTable:
 
     def merge(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """Apply one batch's changes, of which there is at most one per key, and return them as stored."""
-        written = self._changes.write(self._stamped(changes, batch_id), batch_id)
-        parts = self._parts()
-        if len(parts) > self.lake.config.batches_per_full_copy:
-            merged = self._query(parts, self.columns)
-            parts = [self._copies.write(self._stamped(merged, batch_id), batch_id)]
+        written = self._write(self._changes, changes, batch_id)
+        copy, pending = parts = self._parts()
+        if len(copy + pending) > self.lake.config.batches_per_fold:
+            if _size(pending) >= self.lake.config.full_copy_share * _size(copy):
+                self._write(self._copies, self._query(parts, self.columns, self.rule.keep_if), batch_id)
+            else:
+                # Deletions must stay among the changes, as the full copy still has their keys.
+                self._write(self._folds, self._query(_Parts([], pending), self.columns, "true"), batch_id)
+            parts = self._parts()
         self._publish(parts)
         return self._scan([written]).drop("batch_id")
 
     def next_batch_id(self) -> int:
         """The id for the next merge of a writer that is not a stream."""
-        return max(self._changes.newest()[0], self._copies.newest()[0]) + 1
+        return max(versions.newest()[0] for versions in (self._changes, self._folds, self._copies)) + 1
 
     def attach(self) -> None:
         """Restore the table's view from the files if the catalog lacks it."""
-        if not self.lake.spark.catalog.tableExists(self.lake.name(self.rule.table)) and (parts := self._parts()):
+        if not self.lake.spark.catalog.tableExists(self.lake.name(self.rule.table)) and any(parts := self._parts()):
             self._publish(parts)
 
     def read(self) -> DataFrame:
         """The table as readers see it."""
         self.attach()
-        return self._query(self._parts(), self.rule.shown)
+        return self._query(self._parts(), self.rule.shown, self.rule.keep_if)
 
-    def read_before(self, batch_id: int) -> DataFrame:
-        """The stored columns as they were before the batch, even if it was merged once already."""
-        return self._query(self._parts(before=batch_id), self.columns)
+    def read_stored(self, before: int | None = None) -> DataFrame:
+        """All stored columns; as they were ``before`` a batch, even if that was merged once already."""
+        return self._query(self._parts(before), self.columns, self.rule.keep_if)
 
-    def read_unmerged(self, before: int | None = None) -> DataFrame:
-        """The stored changes as they are, for readers to whom a repeated key does not matter."""
-        return self._scan(self._parts(before)).drop("batch_id")
+    def read_unmerged(self, before: int | None = None, sections: Callable[[str], bool] = bool) -> DataFrame:
+        """The stored rows of the wanted ``sections``, for readers to whom a repeated key does not matter."""
+        copy, changes = self._parts(before)
+        return self._scan(copy + changes, sections).drop("batch_id")
 
     def superseded(self) -> list[Location]:
         """The folders that neither a reader nor a repeat of the last batch can still need."""
-        number, _ = self._copies.newest(before=self.next_batch_id() - 1)
-        return self._copies.below(number) + self._changes.below(number + 1)
-
-    def _stamped(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        return rows.select(*self.columns, F.lit(batch_id).cast("bigint").alias("batch_id"))
-
-    def _parts(self, before: int | None = None) -> list[Location]:
-        number, copy = self._copies.newest(before)
-        changes = [location for _, location in self._changes.finished(number, before)]
-        return [*changes, copy] if copy else changes
-
-    def _scan(self, parts: list[Location]) -> DataFrame:
-        schema = f"{self.rule.schema}, batch_id BIGINT"
-        if not parts:
-            # The limit tells the optimiser that the table is empty, so that joins with it fall away.
-            return self.lake.spark.createDataFrame([], schema).limit(0)
-        return self.lake.spark.read.schema(schema).parquet(*(part.uri for part in parts))
-
-    def _query(self, parts: list[Location], columns: Sequence[str]) -> DataFrame:
-        return self.lake.spark.sql(self._sql("{stored}", len(parts), columns), stored=self._scan(parts))
-
-    def _publish(self, parts: list[Location]) -> None:
-        files = " UNION ALL ".join(f"SELECT * FROM parquet.`{part.uri}`" for part in parts)
-        query = self._sql(f"({files})", len(parts), self.rule.shown)
+        last = self.next_batch_id() - 1
+        copied, _ = self._copies.newest(before=last)
+        folded = max(copied, self._folds.newest(before=last)[0])
+        return self._copies.below(copied) + self._folds.below(folded) + self._changes.below(folded + 1)
+
+    def _write(self, versions: Versions, rows: DataFrame, batch_id: int) -> Location:
+        stamped = rows.select(*self.columns, F.lit(batch_id).cast("bigint").alias("batch_id"))
+        if not self.rule.section:
+            return versions.write(stamped, batch_id, self._format)
+        sectioned = stamped.withColumn("section", F.expr(self.rule.section))
+        return versions.write(sectioned, batch_id, self._format, "section")
+
+    def _parts(self, before: int | None = None) -> _Parts:
+        copied, copy = self._copies.newest(before)
+        folded, fold = next(self._folds.finished(copied, before), (copied, None))
+        changes = [location for _, location in self._changes.finished(folded, before)]
+        return _Parts([copy] if copy else [], [*changes, fold] if fold else changes)
+
+    def _folders(self, part: Location, sections: Callable[[str], bool] = bool) -> list[Location]:
+        """The folders with the part's files."""
+        if not self.rule.section:
+            return [part]
+        return [part / name for name in part.children() if "=" in name and sections(name.partition("=")[2])]
+
+    def _scan(self, parts: list[Location], sections: Callable[[str], bool] = bool) -> DataFrame:
+        paths = [folder.uri for part in parts for folder in self._folders(part, sections)]
+        if not paths:
+            return self.lake.spark.sql(self._no_rows())
+        return self.lake.spark.read.load(paths, self._format, f"{self.rule.schema}, batch_id BIGINT")
+
+    def _no_rows(self) -> str:
+        fields = StructType.fromDDL(f"{self.rule.schema}, batch_id BIGINT")
+        nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in fields)
+        return f"SELECT {', '.join(nulls)} WHERE false"
+
+    def _query(self, parts: _Parts, columns: Sequence[str], keep_if: str) -> DataFrame:
+        query = self._sql("{copy}", "{changes}", parts, columns, keep_if)
+        return self.lake.spark.sql(query, copy=self._scan(parts.copy), changes=self._scan(parts.changes))
+
+    def _publish(self, parts: _Parts) -> None:
+        def files(folders: list[Location]) -> str:
+            columns = ", ".join([*self.columns, "batch_id"])
+            scans = [f"SELECT {columns} FROM {self._format}.`{part.uri}`" for part in folders if self._folders(part)]
+            return f"({' UNION ALL '.join(scans) or self._no_rows()})"
+
+        query = self._sql(files(parts.copy), files(parts.changes), parts, self.rule.shown, self.rule.keep_if)
         self.lake.spark.sql(f"CREATE OR REPLACE VIEW {self.lake.name(self.rule.table)} AS {query}")
 
-    def _sql(self, source: str, part_count: int, columns: Sequence[str]) -> str:
-        """The query that folds the stored rows. It is SQL text because a lasting view needs that."""
-        rule = self.rule
-        if part_count > 1:
-            keys = ", ".join(rule.keys)
-            replaced = [name for name in (*self.columns, "batch_id") if name not in rule.keys + rule.added]
-            folds = [f"max_by(struct({', '.join(replaced)}), struct({', '.join(rule.newest_by)})) AS newest"]
-            folds += [f"sum({name}) AS {name}" for name in rule.added]
-            grouped = f"SELECT {keys}, {', '.join(folds)} FROM {source} GROUP BY {keys}"
-            source = f"(SELECT *, newest.* FROM ({grouped}))"
-        merged = f"SELECT {', '.join(self.columns)} FROM {source} WHERE {rule.keep_if}"
-        return f"SELECT {', '.join(columns)} FROM ({merged})"
+    def _sql(self, copy: str, changes: str, parts: _Parts, columns: Sequence[str], keep_if: str) -> str:
+        """The query that merges the stored rows. It is SQL text because a lasting view needs that."""
+        if not parts.changes:
+            rows = copy
+        elif not parts.copy:
+            rows = changes if len(parts.changes) == 1 else f"({self._fold(changes)})"
+        else:
+            changed = f"JOIN {changes} c ON " + " AND ".join(f"f.{key} <=> c.{key}" for key in self.rule.keys)
+            touched = f"(SELECT * FROM {copy} f SEMI {changed} UNION ALL SELECT * FROM {changes})"
+            rows = f"(SELECT * FROM {copy} f ANTI {changed} UNION ALL {self._fold(touched)})"
+        return f"SELECT {', '.join(columns)} FROM (SELECT {', '.join(self.columns)} FROM {rows} WHERE {keep_if})"
+
+    def _fold(self, source: str) -> str:
+        rule, stored = self.rule, (*self.columns, "batch_id")
+        keys, replaced = ", ".join(rule.keys), ", ".join(name for name in stored if name not in rule.keys + rule.added)
+        folds = [f"max_by(struct({replaced}), struct({', '.join(rule.newest_by)})) AS newest"]
+        folds += [f"sum({name}) AS {name}" for name in rule.added]
+        grouped = f"SELECT {keys}, {', '.join(folds)} FROM {source} GROUP BY {keys}"
+        return f"SELECT {', '.join(stored)} FROM (SELECT *, newest.* FROM ({grouped}))"
+
+
+def _size(parts: list[Location]) -> int:
+    return sum(part.size() for part in parts)

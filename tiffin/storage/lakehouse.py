@@ -1,12 +1,13 @@
 """The three layers: their databases, their tables' folders and the progress of their streams."""
 
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tiffin.session import storage_settings
 from tiffin.storage.files import Location
 from tiffin.storage.scratch import scratch_folder
 from tiffin.storage.tables import LAYERS, Table
@@ -14,6 +15,7 @@ from tiffin.storage.versions import Versions
 
 # Formats with a transaction log of their own, in which an overwrite is already atomic.
 TRANSACTIONAL_FORMATS = {"delta"}
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -26,8 +28,8 @@ class LakehouseConfig:
         catalog: The catalog that holds these databases, if not the session's own.
         progress_root: The folder for the checkpoints of streams, if not ``<root>/progress``.
         table_format: ``parquet``, ``orc``, or ``delta`` where its package is installed.
-        batches_per_full_copy: How many batches of changes a merged table gathers before it is
-            written anew. Raise it for a large table that gets small batches.
+        batches_per_fold: How many batches of changes a merged table gathers before it folds them into one.
+        full_copy_share: A merged table is written anew once its changes have this share of its bytes.
     """
 
     root: str
@@ -37,7 +39,8 @@ class LakehouseConfig:
     catalog: str | None = None
     progress_root: str | None = None
     table_format: str = "parquet"
-    batches_per_full_copy: int = 32
+    batches_per_fold: int = 32
+    full_copy_share: float = 0.25
 
 
 class Lakehouse:
@@ -54,16 +57,26 @@ class Lakehouse:
         self.progress_root = Location(spark, config.progress_root or (self.root / "progress").uri)
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> "Lakehouse":
-        """An empty lakehouse for a one-off run, with layer names of its own."""
+    @contextmanager
+    def temporary(cls, spark: SparkSession) -> Iterator["Lakehouse"]:
+        """An empty lakehouse for a one-off run.
+
+        Its databases leave the catalog at the end of the ``with`` block. Its files last as long as the
+        application, so a table that was read inside the block can still be used after it.
+        """
         folder = scratch_folder(spark)
-        names = {layer: f"{folder.name}_{layer}" for layer in LAYERS}
-        return cls(spark, LakehouseConfig(folder.uri, **names)).set_up()
+        lake = cls(spark, LakehouseConfig(folder.uri, **{layer: f"{folder.name}_{layer}" for layer in LAYERS}))
+        try:
+            # Dropping a database removes its folder, so these get empty ones apart from the tables.
+            yield lake.set_up(lake.root / "databases")
+        finally:
+            for layer in LAYERS:
+                spark.sql(f"DROP DATABASE IF EXISTS {lake.database(layer)} CASCADE")
 
-    def set_up(self) -> "Lakehouse":
+    def set_up(self, database_root: Location | None = None) -> "Lakehouse":
         """Create the layers and the place for stream progress where they are absent."""
         for layer in LAYERS:
-            location = _quoted((self.root / layer).uri)
+            location = _quoted(((database_root or self.root) / layer).uri)
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} LOCATION {location}")
         self.progress_root.make_folder()
         return self
@@ -86,9 +99,13 @@ class Lakehouse:
         return [Table(layer, name) for layer in LAYERS for name in (self.root / layer).children()]
 
     def superseded(self, table: Table) -> list[Location]:
-        """The folders of a replaced table that are older than its current and its previous content."""
-        versions = Versions(self.folder(table) / "versions", "v")
-        return versions.below(versions.newest(before=versions.newest()[0])[0])
+        """The folders of a table that are older than its current and its previous content."""
+        versions, loads = Versions(self.folder(table) / "versions", "v"), self._loads(table)
+        last_load = loads.newest()[0]
+        needed = {folder.uri for folder in self.partitions(table, before=last_load).values()}
+        partitions = (load / name for load in loads.below(last_load) for name in load.children() if "=" in name)
+        replaced = versions.below(versions.newest(before=versions.newest()[0])[0])
+        return replaced + [folder for folder in partitions if folder.uri not in needed]
 
     def progress(self, source: str, target: str) -> Location:
         """The checkpoint of one stream. Each pair of source and target has its own."""
@@ -132,14 +149,29 @@ class Lakehouse:
             self._point(table, written, rows.schema, table_format)
         return self.spark.table(self.name(table))
 
-    def replace_partitions(self, table: Table, rows: DataFrame, column: str) -> DataFrame:
-        """Replace the partitions that occur in ``rows``, leave the others, and return the table."""
-        folder = self.claim(table, "partitions")
-        writer = rows.write.option("partitionOverwriteMode", "dynamic").partitionBy(column)
-        with storage_settings(self.spark):
-            writer.save(folder.uri, format=self.config.table_format, mode="overwrite")
-        self._enter_partitions(table, folder, rows.schema, column)
-        return self.spark.table(self.name(table))
+    def replace_partitions(
+        self, table: Table, rows: DataFrame, column: str, emptied: Iterable[object] = (), once: str | None = None
+    ) -> DataFrame:
+        """Replace the dates in ``column`` that occur in ``rows`` or in ``emptied``, and return the table.
+
+        As in ``replace``, the rows go to a new folder at which the catalog is then pointed. A load that
+        repeats the one before it under the same name ``once`` writes nothing.
+        """
+        self.claim(table, "partitions")
+        loads, name = self._loads(table), self.name(table)
+        number, load = loads.newest()
+        if not (once and load and (load / f"_{once}").exists()):
+            subfolders = [*(f"{column}={value}" for value in emptied), *([f"_{once}"] if once else [])]
+            load = loads.write(rows, number + 1, self.config.table_format, column, subfolders)
+        known = self._enter_partitions(table, rows.schema, column)
+        for partition in known & set(load.children()):
+            self.spark.sql(f"ALTER TABLE {name} {_partition(partition)} SET LOCATION {_quoted((load / partition).uri)}")
+        return self.read(table)
+
+    def partitions(self, table: Table, before: int | None = None) -> dict[str, Location]:
+        """The folder of each partition, by its name ``column=value``: that of the last load to have one."""
+        loads = reversed([load for _, load in self._loads(table).finished(before=before)])
+        return {name: load / name for load in loads for name in load.children() if "=" in name}
 
     def claim(self, table: Table, layout: str) -> Location:
         """The table's folder for one way of writing it. Mixing two ways would lose rows."""
@@ -155,14 +187,17 @@ class Lakehouse:
             return
         folder, table_format = self.folder(table), self.config.table_format
         newest = Versions(folder / "versions", "v").newest()[1]
-        for location in (newest, folder / "rows", folder / "partitions"):
-            schema = self._stored_schema(location)
-            if schema is None:
-                continue
-            if location.name == "partitions":
-                self._enter_partitions(table, location, schema, schema.names[-1])
-            else:
+        for location in (newest, folder / "rows"):
+            if schema := self._stored_schema(location):
                 self._point(table, location, schema, table_format)
+        for _, load in self._loads(table).finished():
+            if schema := self._stored_schema(load):
+                *fields, column = schema.fields
+                self._enter_partitions(table, StructType(fields).add(column.name, "date"), column.name)
+                return
+
+    def _loads(self, table: Table) -> Versions:
+        return Versions(self.folder(table) / "partitions", "v")
 
     def _stored_schema(self, location: Location | None) -> StructType | None:
         """The columns of the files, or ``None`` if no load has left any yet."""
@@ -187,14 +222,24 @@ class Lakehouse:
             self.spark.sql(f"DROP TABLE {name}")
         self.spark.catalog.createTable(name, location.uri, file_format, schema)
 
-    def _enter_partitions(self, table: Table, folder: Location, schema: StructType, column: str) -> None:
+    def _enter_partitions(self, table: Table, schema: StructType, column: str) -> set[str]:
+        """Add to the catalog the table and the partitions that it lacks; return the names of those it had."""
         name = self.name(table)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({schema.toNullable().toDDL()}) "
-            f"USING {self.config.table_format} PARTITIONED BY ({column}) LOCATION {_quoted(folder.uri)}"
+            f"CREATE TABLE IF NOT EXISTS {name} ({schema.toNullable().toDDL()}) USING {self.config.table_format} "
+            f"PARTITIONED BY ({column}) LOCATION {_quoted(self._loads(table).folder.uri)}"
         )
-        if self.config.table_format not in TRANSACTIONAL_FORMATS:
-            self.spark.catalog.recoverPartitions(name)
+        known = {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        new = {partition: folder for partition, folder in self.partitions(table).items() if partition not in known}
+        if new:
+            places = (f"{_partition(partition)} LOCATION {_quoted(folder.uri)}" for partition, folder in new.items())
+            self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(places)}")
+        return known
+
+
+def _partition(folder_name: str) -> str:
+    column, value = folder_name.split("=")
+    return f"PARTITION ({column} = {'NULL' if value == _NULL_PARTITION else _quoted(value)})"
 
 
 def _quoted(text: str) -> str:

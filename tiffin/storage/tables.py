@@ -24,6 +24,7 @@ ORDERS_SILVER = Table(SILVER, "orders_silver")
 ORDERS_BY_DATE = Table(SILVER, "orders_silver_by_date")
 ORDERS_QUARANTINE = Table(SILVER, "orders_quarantine")
 ORDERS_ENRICHED = Table(SILVER, "orders_enriched")
+ORDERS_ENRICHED_AS_OF = Table(SILVER, "orders_enriched_as_of")
 
 REVENUE_BY_RESTAURANT = Table(GOLD, "revenue_by_restaurant")
 ORDERS_BY_HOUR = Table(GOLD, "orders_by_hour")
@@ -32,5 +33,9 @@ REVIEWS_WITH_SENTIMENT = Table(GOLD, "reviews_with_sentiment")
 SENTIMENT_BY_RESTAURANT = Table(GOLD, "sentiment_by_restaurant")
 
 DIMENSION_TABLES = (DIM_CUSTOMERS, DIM_RESTAURANTS, DIM_MENU_ITEMS)
+# The dimensions' versions as they were handed over, and as the lakehouse continues them from the snapshots.
+HISTORY_TABLES = tuple(Table(SILVER, f"{table.name}_history") for table in DIMENSION_TABLES)
+MERGED_HISTORY_TABLES = tuple(Table(SILVER, f"{table.name}_merged") for table in HISTORY_TABLES)
+GOLD_TABLES = (REVENUE_BY_RESTAURANT, ORDERS_BY_HOUR, CUSTOMER_ORDER_PATTERNS)
 # The tables that other systems fill and the jobs only read.
-INPUT_TABLES = (*DIMENSION_TABLES, REVIEWS, REVIEW_LABELS, LEXICON)
+INPUT_TABLES = (*DIMENSION_TABLES, *HISTORY_TABLES, REVIEWS, REVIEW_LABELS, LEXICON)

@@ -1,6 +1,6 @@
 """Numbered folders that are written once and count only when their write has finished."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -20,12 +20,27 @@ class Versions:
         self.folder = folder
         self.prefix = prefix
 
-    def write(self, rows: DataFrame, number: int, file_format: str = "parquet") -> Location:
-        """Write the rows as a new attempt at ``number`` and return its folder."""
+    def write(
+        self,
+        rows: DataFrame,
+        number: int,
+        file_format: str = "parquet",
+        partition_by: str | None = None,
+        subfolders: Iterable[str] = (),
+    ) -> Location:
+        """Write the rows as a new attempt at ``number`` and return its folder.
+
+        The ``subfolders`` are made first, so a finished attempt has them whether or not rows go there.
+        """
         target = self.folder / f"{self.prefix}-{number:010d}-{uuid4().hex[:8]}"
+        for name in subfolders:
+            (target / name).make_folder()
+        if partition_by:
+            # Rebalancing gathers a partition into few files and still splits a very large one over many tasks.
+            rows = rows.hint("rebalance", partition_by)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         with storage_settings(rows.sparkSession):
-            writer.save(target.uri, format=file_format)
+            writer.save(target.uri, format=file_format, mode="append", partitionBy=partition_by)
         return target
 
     def attempts(self) -> list[tuple[int, Location]]:
