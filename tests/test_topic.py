@@ -1,11 +1,15 @@
 """Opening the topic. The broker address and the credentials are made up for the tests."""
 
+import os
+import time
+from pathlib import Path
+
 import pytest
 
-from tests.builders import order
+from tests.builders import order, tuples
 from tiffin.sources.topic import FileTopic, KafkaTopic
 from tiffin.storage.tables import ORDERS_RAW
-from tiffin.streaming.runner import for_each_batch
+from tiffin.streaming.runner import append, for_each_batch
 
 
 def test_by_default_a_broker_is_read_from_the_start_in_limited_batches():
@@ -35,11 +39,28 @@ def test_a_missing_secret_is_reported_by_name(monkeypatch):
         KafkaTopic("broker.example.com:9093", username="reader").options()
 
 
-def test_an_archived_topic_keeps_to_the_batch_limit(spark, inbox, lake):
+def test_an_archived_topic_keeps_to_the_batch_limit(inbox, lake):
     for _ in range(5):
         inbox.send(order(), order())
-    feed = FileTopic(inbox.path("order_messages"), messages_per_batch=5).open(spark)
+    feed = FileTopic(inbox.path("order_messages"), messages_per_batch=5).open(lake)
     sizes = []
     for_each_batch(lake, feed, ORDERS_RAW, lambda batch, _: sizes.append(batch.count()))
     assert sum(sizes) == 10
     assert max(sizes) == 4
+
+
+def test_a_file_beyond_the_batch_limit_is_split(inbox, lake):
+    inbox.send(*(order(f"O{number}") for number in range(50)))
+    feed, sizes = FileTopic(inbox.path("order_messages"), messages_per_batch=20).open(lake), []
+    for_each_batch(lake, feed, ORDERS_RAW, lambda batch, _: sizes.append(batch.count()))
+    assert sizes == [20, 20, 10]
+
+
+@pytest.mark.parametrize("messages_per_batch", [None, 100])
+def test_a_file_that_arrives_with_an_old_time_is_ingested_once(inbox, lake, messages_per_batch):
+    topic = FileTopic(inbox.send(order("new")).path("order_messages"), messages_per_batch=messages_per_batch)
+    append(lake, topic.open(lake), ORDERS_RAW)
+    a_month_ago = time.time() - 30 * 86_400
+    os.utime(max(Path(inbox.send(order("restored")).path("order_messages")).iterdir()), (a_month_ago, a_month_ago))
+    for _ in range(2):
+        assert tuples(append(lake, topic.open(lake), ORDERS_RAW)) == tuples(inbox.data.messages())

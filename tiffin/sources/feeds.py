@@ -6,27 +6,35 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.storage.files import Location
+from tiffin.storage.freshness import messages_in
 from tiffin.storage.lakehouse import Lakehouse
 from tiffin.storage.tables import Table
 
 # A backlog is worked off in batches of this much input per core, so that a failure costs little.
 BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
+# By default Spark skips a file that is a week older than the newest it has seen, such as a restored one.
+_ANY_AGE = {"maxFileAge": "365000d"}
 
 
 class Feed(NamedTuple):
-    """A streaming DataFrame and the name of the source it comes from."""
+    """A streaming DataFrame, the name of its source, and how many raw messages that source is known to reflect."""
 
     source: str
     rows: DataFrame
+    messages: int = 0
+
+    def with_rows(self, rows: DataFrame) -> "Feed":
+        """The same source seen as other rows."""
+        return self._replace(rows=rows)
 
     def transform(self, step: Callable[..., DataFrame], *args) -> "Feed":
         """The same source seen through ``step(rows, *args)``."""
-        return Feed(self.source, step(self.rows, *args))
+        return self.with_rows(step(self.rows, *args))
 
 
 def table_feed(lake: Lakehouse, table: Table) -> Feed:
     """The rows that arrive in an append-only table."""
-    return Feed(table.name, lake.read_stream(table, **_batch_limit(lake.spark)))
+    return Feed(table.name, lake.read_stream(table, **_read_options(lake.spark)), messages_in(lake, table))
 
 
 def file_feed(
@@ -40,11 +48,11 @@ def file_feed(
     if location.is_file():
         # The file source takes folders and patterns only, so spell the name as a pattern.
         path = f"{location.uri.removesuffix(location.name)}{{{location.name}}}"
-    reader = spark.readStream.options(ignoreMissingFiles="true", **_batch_limit(spark, files_per_batch))
+    reader = spark.readStream.options(ignoreMissingFiles="true", **_read_options(spark, files_per_batch))
     return Feed(source, reader.schema(schema).parquet(path))
 
 
-def _batch_limit(spark: SparkSession, files_per_batch: int | None = None) -> dict[str, str]:
+def _read_options(spark: SparkSession, files_per_batch: int | None = None) -> dict[str, str]:
     if files_per_batch:
-        return {"maxFilesPerTrigger": str(files_per_batch)}
-    return {"maxBytesPerTrigger": str(BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)}
+        return _ANY_AGE | {"maxFilesPerTrigger": str(files_per_batch)}
+    return _ANY_AGE | {"maxBytesPerTrigger": str(BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)}

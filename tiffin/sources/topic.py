@@ -4,14 +4,13 @@ import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
-
 from tiffin import schemas
 from tiffin.sources.feeds import Feed, file_feed
-from tiffin.storage.files import Location
+from tiffin.storage.lakehouse import Lakehouse
+from tiffin.streaming.runner import spool
 
 MESSAGES_PER_BATCH = 50_000
+_PIECES_PER_BATCH = 4
 
 
 @dataclass(frozen=True)
@@ -50,8 +49,8 @@ class KafkaTopic:
             options["maxOffsetsPerTrigger"] = str(self.messages_per_batch)
         return options | dict(self.extra_options)
 
-    def open(self, spark: SparkSession) -> Feed:
-        messages = spark.readStream.load(format="kafka", **self.options())
+    def open(self, lake: Lakehouse) -> Feed:
+        messages = lake.spark.readStream.load(format="kafka", **self.options())
         return Feed(f"kafka_{self.name}", messages.withColumnRenamed("timestampType", "timestamptype"))
 
     def _login(self) -> dict[str, str]:
@@ -72,25 +71,23 @@ class KafkaTopic:
 class FileTopic:
     """A topic whose messages arrive as Parquet files with the columns of the Kafka source.
 
-    A batch takes whole files: as many as are sure to fit into ``messages_per_batch``, and at least
-    one. Without that limit, batches are sized by the cluster, which suits a large backlog.
+    Spark's batches take whole files, which may be of any size. To keep to ``messages_per_batch``,
+    the files that are new since the last run are first copied into small pieces beside the
+    lakehouse's progress. Without that limit nothing is copied and batches are sized by the cluster,
+    which suits a large backlog. A lakehouse must stay with one of the two ways.
     """
 
     path: str
     name: str = "orders"
     messages_per_batch: int | None = MESSAGES_PER_BATCH
 
-    def open(self, spark: SparkSession) -> Feed:
-        return file_feed(spark, f"files_{self.name}", self.path, schemas.ENVELOPE, self._files_per_batch(spark))
-
-    def _files_per_batch(self, spark: SparkSession) -> int | None:
+    def open(self, lake: Lakehouse) -> Feed:
+        files = file_feed(lake.spark, f"files_{self.name}", self.path, schemas.ENVELOPE)
         if not self.messages_per_batch:
-            return None
-        if Location(spark, self.path).is_file():
-            return 1
-        files = spark.read.schema(schemas.ENVELOPE).option("ignoreMissingFiles", "true").parquet(self.path)
-        largest = files.groupBy("_metadata.file_path").count().agg(F.max("count")).first()[0]
-        return max(1, self.messages_per_batch // (largest or 1))
+            return files
+        pieces_per_batch = min(_PIECES_PER_BATCH, self.messages_per_batch)
+        pieces = spool(lake, files, rows_per_file=self.messages_per_batch // pieces_per_batch)
+        return file_feed(lake.spark, f"pieces_{self.name}", pieces.uri, schemas.ENVELOPE, pieces_per_batch)
 
 
 def _jaas_string(text: str) -> str:

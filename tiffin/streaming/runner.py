@@ -8,6 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tiffin.session import stream_settings
 from tiffin.sources.feeds import Feed
+from tiffin.storage.files import Location
+from tiffin.storage.freshness import record
 from tiffin.storage.keyed import KeyedTable
 from tiffin.storage.lakehouse import Lakehouse
 from tiffin.storage.tables import Table
@@ -23,9 +25,19 @@ def append(lake: Lakehouse, feed: Feed, table: Table) -> DataFrame:
     writer = _writer(lake, feed, table).format(lake.config.table_format).option("path", path)
     with stream_settings(lake.spark):
         _await(writer.toTable(lake.name(table)))
+    record(lake, table, feed.messages)
     return lake.read(table)
 
 
+def spool(lake: Lakehouse, feed: Feed, rows_per_file: int) -> Location:
+    """Copy the feed's new rows exactly once into files of limited size, and return their folder."""
+    folder = lake.progress(feed.source, "spool")
+    writer = feed.rows.writeStream.option("checkpointLocation", (folder / "progress").uri).trigger(availableNow=True)
+    with stream_settings(lake.spark):
+        _await(writer.start((folder / "rows").uri, format="parquet", maxRecordsPerFile=rows_per_file))
+    return folder / "rows"
+
+
 def for_each_batch(lake: Lakehouse, feed: Feed, table: Table, apply: Callable[[DataFrame, int], None]) -> None:
     """Call ``apply(new or changed rows, batch id)`` for each batch on behalf of ``table``.
 
@@ -34,6 +46,7 @@ def for_each_batch(lake: Lakehouse, feed: Feed, table: Table, apply: Callable[[D
     writer = _writer(lake, feed, table).outputMode("update").foreachBatch(apply)
     with stream_settings(lake.spark):
         _await(writer.start())
+    record(lake, table, feed.messages)
 
 
 def merge_each_batch(feed: Feed, table: KeyedTable, changes: Callable[[DataFrame], DataFrame]) -> DataFrame:
