@@ -1,9 +1,12 @@
 """Incremental jobs give the batch answer after every run, whatever the order of arrival."""
 
+from itertools import islice, product
+from string import ascii_lowercase
+
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.builders import at, forget_catalog, lexicon, local_path, message, order, review, tuples
+from tests.builders import at, crash_before_commit, lexicon, message, order, review, tuples
 from tests.compare import assert_as_stated
 from tiffin.plans import jobs
 from tiffin.storage.lakehouse import Lakehouse
@@ -27,15 +30,6 @@ JOBS = {
 }
 
 
-def crash_before_commit(lake: Lakehouse) -> Lakehouse:
-    """The lakehouse as if the process had died after writing its last batches but before recording them."""
-    for commits in local_path(lake.progress_root.uri).glob("*/*/commits"):
-        last = max(int(file.name) for file in commits.glob("[0-9]*"))
-        (commits / str(last)).unlink()
-        (commits / f".{last}.crc").unlink()
-    return forget_catalog(lake)
-
-
 def runs(inbox, lake: Lakehouse):
     """Yield the lakehouse for a first run, a run after a crash, and a run after a clean stop.
 
@@ -89,6 +83,27 @@ def test_a_late_order_joins_two_sessions(inbox, lake, wrong_clocks):
     assert tuples(joined) == [("C1", at("2024-02-05 12:00"), at("2024-02-05 13:00"), 2, 2)]
 
 
+def test_a_batch_of_sessions_opens_only_the_days_that_it_reaches(inbox, lake, monkeypatch):
+    inbox.send(order("O1", "1970-01-02"), order("O2", "1970-01-09 23:50:00"))
+    JOBS["stream_customer_sessions"](lake, inbox.data)
+    opened, on_days_of = [], sessions._on_days_of
+
+    def watched(*arguments):
+        opened.extend((rows := on_days_of(*arguments)).inputFiles())
+        return rows
+
+    monkeypatch.setattr(sessions, "_on_days_of", watched)
+    found = JOBS["stream_customer_sessions"](lake, inbox.send(order("O3", "1970-01-10 00:10:00")).data)
+    assert tuples(found, "total_orders") == [(1,), (2,)]
+    assert len(opened) == 2 and all("section=8_8" in file for file in opened)
+
+
+def test_review_alerts_work_with_a_lexicon_of_any_length(inbox, lake):
+    terms = map("".join, islice(product(ascii_lowercase, repeat=4), 50_000))
+    inbox.deliver(lexicon=lexicon(**dict.fromkeys(terms, -1)), reviews=[review("V1", "cold"), review("V2", "warm")])
+    assert tuples(JOBS["stream_negative_review_alerts"](lake, inbox.send(order()).data), "review_id") == [("V1",)]
+
+
 def test_a_stalled_order_is_flagged_by_time_alone_and_the_flag_follows_its_closing(inbox, lake):
     def outcomes_after(body: dict | bytes, received: str) -> list[tuple]:
         inbox.deliver(order_messages=[message(body, received)])

@@ -26,15 +26,14 @@ def lexicon_labeller(lexicon: DataFrame, inline_terms: int = INLINE_TERMS) -> La
     """Label each text by the sign of its tokens' summed weights in ``lexicon`` (term, weight).
 
     Text without known words is neutral, and null text has no label. A lexicon of ordinary size
-    labels row by row, without a shuffle, so it also works on streams.
+    labels row by row, without a shuffle; a longer one is joined, with the same result. Streams are
+    labelled batch by batch.
     """
     entries = lexicon.select("term", "weight").take(inline_terms + 1)
 
     def label(reviews: DataFrame) -> DataFrame:
         if len(entries) <= inline_terms:
             scored = reviews.withColumn("_score", _inline_score(F.col("review_text"), entries))
-        elif reviews.isStreaming:
-            raise ValueError(f"A stream can be labelled with at most {inline_terms} terms; raise inline_terms.")
         else:
             scored = _with_joined_score(reviews, lexicon)
         by_sign = F.elt(F.signum("_score").cast("int") + 2, F.lit(NEGATIVE), F.lit(NEUTRAL), F.lit(POSITIVE))

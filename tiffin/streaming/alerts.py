@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.nulls import present
 from tiffin.functions.text import tidy_label
-from tiffin.functions.times import DAY, HOUR, MINUTE, instant_at, micros_between, period_number, period_start, shifted
+from tiffin.functions.times import HOUR, MINUTE, instant_at, micros_between, period_number, period_start, shifted
 from tiffin.operators.messages import message_fields, order_events
 from tiffin.operators.sentiment import NEGATIVE, Labeller
-from tiffin.sources.feeds import Feed
+from tiffin.sources.feeds import Feed, file_feed
 from tiffin.storage.keyed import KeyedTable, MergeRule
 from tiffin.storage.lakehouse import Lakehouse
-from tiffin.storage.tables import GOLD, Table
+from tiffin.storage.tables import GOLD, SILVER, Table
 from tiffin.storage.versions import Versions
 from tiffin.streaming.copies import drop_copies, is_first_batch, thin_out, with_batch_time
 from tiffin.streaming.runner import append, cached, for_each_batch, merge_each_batch
@@ -30,6 +30,7 @@ ORDER_SURGES = MergeRule(
     keys=("restaurant_id", "window_start"),
 )
 NEGATIVE_REVIEW_ALERTS = Table(GOLD, "negative_review_alerts")
+_COMPLAINTS, _COMPLAINT = Table(SILVER, "complaints"), ("review_id", "review_timestamp", "order_id")
 STALLED_ORDERS = MergeRule(
     Table(GOLD, "stalled_orders"),
     schema="order_id STRING, first_seen TIMESTAMP, deadline TIMESTAMP, closed_at TIMESTAMP, outcome STRING",
@@ -55,32 +56,34 @@ def merge_order_surges(
         .agg(F.count("*").alias("total_orders"))
         .where(F.col("total_orders") >= min_orders)
     )
-    return merge_each_batch(Feed(messages.source, surges), KeyedTable(lake, ORDER_SURGES), lambda changed: changed)
+    return merge_each_batch(messages.with_rows(surges), KeyedTable(lake, ORDER_SURGES), lambda changed: changed)
 
 
 def append_negative_review_alerts(
-    lake: Lakehouse, messages: Feed, reviews: Feed, label: Labeller, hours: int = 72
+    lake: Lakehouse, messages: Feed, reviews: Feed, label: Labeller, hours: int = 72, salts: int = 16
 ) -> DataFrame:
     """Append one alert for each negative review written within ``hours`` of the order it names.
 
-    Both sides wait in the join's state, so either may arrive first. A complaint is filed under
-    each day on which its order may have been placed, which spreads a much-named order id over
-    the days and spares it the comparison with distant ones.
+    Both sides wait in the join's state, so either may arrive first. Spark cannot split a hot key in
+    such a join, so an order's events are spread over periods of ``hours`` and over ``salts``, and a
+    complaint is filed under each combination in which its order may lie. Both numbers are part of the
+    state and must stay the same from run to run.
     """
+    window = hours * HOUR
     events = order_events(messages.rows, "order_timestamp", "restaurant_id", "customer_id")
-    order_day = period_number("order_timestamp", DAY)
-    orders = drop_copies(events.where(present("order_timestamp"))).withColumn("order_day", order_day)
-
-    complaint = ("review_id", "review_timestamp", "order_id")
-    negative = label(reviews.rows).where(present(*complaint) & (F.col("sentiment") == NEGATIVE))
-    earliest = shifted("review_timestamp", -hours * HOUR)
-    order_days = F.sequence(period_number(earliest, DAY), period_number("review_timestamp", DAY))
-    complaints = drop_copies(negative.select(*complaint)).withColumn("order_day", F.explode(order_days))
-
+    orders = drop_copies(events.where(present("order_timestamp"))).withColumns(
+        {"period": period_number("order_timestamp", window), "salt": F.pmod(F.hash(*events.columns), F.lit(salts))}
+    )
+    period = period_number("review_timestamp", window)
+    complaints = (
+        drop_copies(_complaints(lake, reviews, label))
+        .withColumn("period", F.explode(F.array(period - 1, period)))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    )
     alerts = (
-        complaints.join(orders, ["order_id", "order_day"])
-        .where(micros_between("order_timestamp", "review_timestamp").between(0, hours * HOUR))
-        .select(*complaint, "order_timestamp", "restaurant_id", "customer_id")
+        complaints.join(orders, ["order_id", "period", "salt"])
+        .where(micros_between("order_timestamp", "review_timestamp").between(0, window))
+        .select(*_COMPLAINT, "order_timestamp", "restaurant_id", "customer_id")
     )
     return append(lake, Feed(f"{messages.source}_and_{reviews.source}", alerts), NEGATIVE_REVIEW_ALERTS)
 
@@ -119,10 +122,26 @@ def merge_stalled_orders(lake: Lakehouse, messages: Feed, hours: int = 2) -> Dat
             # The latest order stays on the list as well, to carry the time to the next batch.
             watch_lists.write(checked.where((is_open & ~is_due) | (F.col("last_seen") == now)), batch_id)
 
-    for_each_batch(lake, Feed(messages.source, orders), STALLED_ORDERS.table, apply)
+    for_each_batch(lake, messages.with_rows(orders), STALLED_ORDERS.table, apply)
     return flags.read()
 
 
+def _complaints(lake: Lakehouse, reviews: Feed, label: Labeller) -> DataFrame:
+    """Label the new reviews batch by batch, which any labeller can do, and stream the negative ones.
+
+    A repeated batch stores its complaints twice, so the caller must drop copies.
+    """
+    folder = lake.progress(reviews.source, f"{_COMPLAINTS.name}_found")
+
+    def store(batch: DataFrame, _batch_id: int) -> None:
+        negative = label(batch.where(present(*_COMPLAINT))).where(F.col("sentiment") == NEGATIVE)
+        negative.select(*_COMPLAINT).write.parquet(folder.uri, mode="append")
+
+    folder.make_folder()
+    for_each_batch(lake, reviews, _COMPLAINTS, store)
+    return file_feed(lake.spark, _COMPLAINTS.name, folder.uri, reviews.rows.select(*_COMPLAINT).schema.toDDL()).rows
+
+
 def _combined(sightings: DataFrame) -> DataFrame:
     """One row per order, where the watch list and the batch may both have one."""
     least = (F.min(name).alias(name) for name in ("first_seen", "closed_at", "is_new"))

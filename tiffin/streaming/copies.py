@@ -1,6 +1,6 @@
 """Telling what a stream delivers for the first time from what it has delivered before."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,17 +21,16 @@ def thin_out(stream: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
 
     Spark's streaming deduplication sends every copy to the task that owns the key, so a sender
     stuck in a retry loop would swamp that task. A stream has no built-in way to combine rows
-    before that shuffle without keeping them in its state.
+    before that shuffle without keeping them in its state. Only the keys leave the JVM.
     """
-    keys = list(keys or stream.columns)
 
-    def first_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch).select(keys).append_column("_row", pa.array(np.arange(batch.num_rows)))
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].combine_chunks())
+    @F.arrow_udf("boolean")
+    def is_first(values: pa.Array) -> pa.Array:
+        table, rows = pa.Table.from_struct_array(values), np.arange(len(values))
+        firsts = table.append_column("_row", pa.array(rows)).group_by(table.column_names, use_threads=False)
+        return pa.array(np.isin(rows, firsts.aggregate([("_row", "min")])["_row_min"]))
 
-    return stream.mapInArrow(first_rows, stream.schema)
+    return stream.where(is_first.asNondeterministic()(F.struct(*(keys or stream.columns))))
 
 
 def with_batch_time(stream: DataFrame) -> DataFrame:

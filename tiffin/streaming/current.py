@@ -22,6 +22,7 @@ CURRENT_ORDERS = MergeRule(
         "order_id STRING, order_timestamp TIMESTAMP, restaurant_id STRING, customer_id STRING, "
         "order_type STRING, payment_method STRING, order_status STRING, total_amount DOUBLE, "
         f"created_at TIMESTAMP, line_count INT, amount {AMOUNT}, "
+        f"items {schemas.ORDER_FIELDS['items'].simpleString()}, "
         "broker_timestamp TIMESTAMP, partition INT, offset BIGINT"
     ),
     keys=("order_id",),

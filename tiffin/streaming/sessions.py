@@ -3,17 +3,15 @@
 Spark's ``session_window`` needs a watermark or rewrites all sessions for every batch, and sends
 all rows of a customer to one task. Here time is cut into slots as long as the gap. Two orders in
 one slot always share a session, so sessions are found among a customer's slots, whose number is
-bounded by the calendar, and a batch reworks only the sessions that it touches.
+bounded by the calendar, and a batch reworks only the sessions that it touches. Both tables are
+stored by the days that their rows span, and a batch opens only the days that it reaches.
 """
 
-import operator
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions.nulls import present
-from tiffin.functions.times import DAY, MINUTE, instant_at, micros_between, period_number, shifted
+from tiffin.functions.times import DAY, MINUTE, micros_between, period_number, shifted
 from tiffin.operators.keys import lookup
 from tiffin.operators.messages import order_events
 from tiffin.sources.feeds import Feed
@@ -22,6 +20,12 @@ from tiffin.storage.lakehouse import Lakehouse
 from tiffin.storage.tables import GOLD, SILVER, Table
 from tiffin.streaming.runner import cached, for_each_batch
 
+
+def _day_span(first: str, last: str) -> str:
+    """The section of a stored row: the numbers of its first and its last UTC day."""
+    return f"concat(floor(unix_seconds({first}) / 86400), '_', floor(unix_seconds({last}) / 86400))"
+
+
 CUSTOMER_SESSIONS = MergeRule(
     Table(GOLD, "customer_sessions"),
     schema=(
@@ -30,18 +34,18 @@ CUSTOMER_SESSIONS = MergeRule(
     ),
     keys=("customer_id", "session_start"),
     keep_if="total_orders IS NOT NULL",
+    section=_day_span("session_start", "coalesce(session_end, session_start)"),
 )
 # Who ordered where in which slot: what it takes to count exactly when sessions grow together.
 SESSION_VISITS = MergeRule(
     Table(SILVER, "session_visits"),
     schema="customer_id STRING, order_id STRING, restaurant_id STRING, first_time TIMESTAMP, last_time TIMESTAMP",
     keys=("customer_id", "order_id", "restaurant_id", "first_time", "last_time"),
+    section=_day_span("first_time", "last_time"),
 )
 
 _SLOT = ["customer_id", "slot"]
 _SESSION_AS_SPAN = {"session_start": "first_time", "session_end": "last_time"}
-# A batch that is scattered over more time ranges than this is matched against all stored rows.
-_MAX_TIME_RANGES = 50
 
 
 def merge_customer_sessions(lake: Lakehouse, messages: Feed, gap_minutes: int = 60) -> DataFrame:
@@ -57,9 +61,9 @@ def merge_customer_sessions(lake: Lakehouse, messages: Feed, gap_minutes: int =
         arrived = visits.merge(_visits(batch, gap), batch_id)
         reach = arrived.withColumns({"first_time": shifted("first_time", -gap), "last_time": shifted("last_time", gap)})
         # Sessions only grow, so their outdated versions add nothing and need not be merged away.
-        stored = sessions.read_unmerged(before=batch_id).withColumnsRenamed(_SESSION_AS_SPAN)
+        stored = _on_days_of(reach, sessions, batch_id).withColumnsRenamed(_SESSION_AS_SPAN)
         with cached(_sharing_a_slot(stored, reach, gap).distinct()) as touched:
-            earlier = _sharing_a_slot(visits.read_unmerged(before=batch_id), touched, gap)
+            earlier = _sharing_a_slot(_on_days_of(touched, visits, batch_id), touched, gap)
             reworked = _sessions(arrived.unionByName(earlier), gap)
             # A touched session that now begins earlier finds no partner here, which deletes it.
             replaced = touched.select("customer_id", F.col("first_time").alias("session_start")).distinct()
@@ -103,19 +107,18 @@ def _sessions(visits: DataFrame, gap: int) -> DataFrame:
 def _sharing_a_slot(stored: DataFrame, spans: DataFrame, gap: int) -> DataFrame:
     """Each stored span, once for every slot that it shares with one of its customer's ``spans``."""
     slots = F.explode(F.sequence(period_number("first_time", gap), period_number("last_time", gap))).alias("slot")
-    nearby = stored.where(_in_time_ranges_of(spans)).select("*", slots)
-    return lookup(nearby, spans.select("customer_id", slots).distinct(), _SLOT, "left_semi").drop("slot")
+    wanted = spans.select("customer_id", slots).distinct()
+    return lookup(stored.select("*", slots), wanted, _SLOT, "left_semi").drop("slot")
 
 
-def _in_time_ranges_of(spans: DataFrame) -> Column:
-    """A coarse filter that keeps the history out of the shuffle.
+def _on_days_of(spans: DataFrame, table: KeyedTable, batch_id: int) -> DataFrame:
+    """The rows stored before the batch in the sections that share a day with the spans."""
+    covered = F.explode(F.sequence(period_number("first_time", DAY), period_number("last_time", DAY)))
+    # The days are bounded by the calendar.
+    days = {day for (day,) in spans.select(covered).distinct().collect()} if batch_id else set()
 
-    There is one range per month with spans, so that a wrong clock does not stretch it over years.
-    """
-    months = spans.groupBy(period_number("first_time", 30 * DAY))
-    ranges = months.agg(F.min(F.unix_micros("first_time")), F.max(F.unix_micros("last_time")))
-    overlaps = [
-        (F.col("last_time") >= instant_at(start)) & (F.col("first_time") <= instant_at(end))
-        for _, start, end in ranges.take(_MAX_TIME_RANGES + 1)
-    ]
-    return F.lit(True) if len(overlaps) > _MAX_TIME_RANGES else reduce(operator.or_, overlaps, F.lit(False))
+    def is_reached(section: str) -> bool:
+        first, last = map(int, section.split("_"))
+        return not days.isdisjoint(range(first, last + 1))
+
+    return table.read_unmerged(batch_id, is_reached)

@@ -1,94 +1,119 @@
 """Running totals of orders and revenue: the gold tables and sales per hour, kept live.
 
 A stream cannot count distinct values, and a set of order ids per group would grow without bound
-in one state row. So the state has one small row per group and order, which only tells whether the
-order is new to the group, and one row per group with its sums. Both come from one aggregation,
-which combines rows before its shuffle. A batch then adds its new orders to the stored count and
-replaces the stored sums.
+in one state row. So the state has one small marker per group and order, which only tells whether
+the order is new to the group. Markers come from an aggregation, which reduces a batch to one row per
+group and order before its shuffle. A batch then adds its new orders to the stored count.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.nulls import present
-from tiffin.functions.times import HOUR, period_start
+from tiffin.functions.times import HOUR, period_start, shifted
 from tiffin.operators.gold import CUSTOMER_GROUP, RESTAURANT_GROUP, with_order_hour
-from tiffin.operators.messages import order_lines
+from tiffin.operators.keys import stack
+from tiffin.operators.messages import order_events
+from tiffin.operators.ordered import SUM
 from tiffin.sources.feeds import Feed
 from tiffin.storage import tables
+from tiffin.storage.freshness import record
 from tiffin.storage.keyed import KeyedTable, MergeRule
 from tiffin.storage.lakehouse import Lakehouse
 from tiffin.streaming.copies import is_first_batch, with_batch_time
-from tiffin.streaming.runner import cached, for_each_batch
+from tiffin.streaming.runner import cached, for_each_batch, merge_each_batch
 
 
-def _totals(table: tables.Table, keys: dict[str, str], *shown: str) -> MergeRule:
+def _gold_rule(table: tables.Table, keys: dict[str, str], *shown: str) -> MergeRule:
     key_columns = ", ".join(f"{name} {data_type}" for name, data_type in keys.items())
-    schema = f"{key_columns}, total_orders BIGINT, line_count BIGINT, priced_lines BIGINT, revenue DOUBLE"
-    return MergeRule(table, schema, keys=tuple(keys), added=("total_orders",), shown=(*keys, *shown))
+    return MergeRule(
+        table,
+        schema=f"{key_columns}, total_orders BIGINT, priced_lines BIGINT, revenue DOUBLE",
+        keys=tuple(keys),
+        added=("total_orders", "priced_lines", "revenue"),
+        shown=(*keys, "total_orders", *shown),
+    )
 
 
-LIVE_REVENUE_BY_RESTAURANT = _totals(
-    tables.REVENUE_BY_RESTAURANT,
-    dict.fromkeys(RESTAURANT_GROUP, "STRING"),
-    "total_orders",
-    "revenue AS total_revenue",
-    "try_divide(revenue, priced_lines) AS avg_item_revenue",
+LIVE_GOLD = (
+    _gold_rule(
+        tables.REVENUE_BY_RESTAURANT,
+        dict.fromkeys(RESTAURANT_GROUP, "STRING"),
+        "revenue AS total_revenue",
+        "try_divide(revenue, priced_lines) AS avg_item_revenue",
+    ),
+    _gold_rule(tables.ORDERS_BY_HOUR, {"order_hour": "INT"}),
+    _gold_rule(tables.CUSTOMER_ORDER_PATTERNS, dict.fromkeys(CUSTOMER_GROUP, "STRING"), "revenue AS total_spend"),
 )
-LIVE_ORDERS_BY_HOUR = _totals(tables.ORDERS_BY_HOUR, {"order_hour": "INT"}, "total_orders")
-LIVE_CUSTOMER_ORDER_PATTERNS = _totals(
-    tables.CUSTOMER_ORDER_PATTERNS, dict.fromkeys(CUSTOMER_GROUP, "STRING"), "total_orders", "revenue AS total_spend"
-)
-LIVE_GOLD = (LIVE_REVENUE_BY_RESTAURANT, LIVE_ORDERS_BY_HOUR, LIVE_CUSTOMER_ORDER_PATTERNS)
-HOURLY_SALES = _totals(
+HOURLY_SALES = MergeRule(
     tables.Table(tables.GOLD, "hourly_sales"),
-    {"restaurant_id": "STRING", "window_start": "TIMESTAMP"},
-    f"timestamp_micros(unix_micros(window_start) + {HOUR}) AS window_end",
-    "total_orders",
-    "line_count",
-    "revenue",
+    schema=(
+        "restaurant_id STRING, window_start TIMESTAMP, window_end TIMESTAMP, "
+        "total_orders BIGINT, line_count BIGINT, revenue DOUBLE"
+    ),
+    keys=("restaurant_id", "window_start"),
+    added=("total_orders",),
 )
 
 
 def merge_gold(lake: Lakehouse, enriched: Feed, time_zone: str = "UTC") -> dict[tables.Table, DataFrame]:
-    """Merge arriving enriched lines into the three gold tables, and return these."""
-    return _merge_totals(lake, enriched.transform(with_order_hour, time_zone), LIVE_GOLD)
+    """Merge arriving enriched lines into the three gold tables, and return these.
+
+    A marker names its group by a digest. Names, cities and sums pass by the state, beside the markers.
+    """
+    targets = [KeyedTable(lake, rule) for rule in LIVE_GOLD]
+    keys = [key for rule in LIVE_GOLD for key in rule.keys]
+    lines = with_order_hour(enriched.rows, time_zone)
+    markers = (
+        with_batch_time(lines.select("order_id", F.inline(F.array(*map(_group_digest, LIVE_GOLD)))))
+        .groupBy("high", "low", "order_id")
+        .agg(is_first_batch().alias("is_new"))
+        .where("is_new")
+    )
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        sums = F.count("*").alias("rows"), F.count("subtotal").alias("priced_lines"), F.sum("subtotal").alias("revenue")
+        with cached(batch.groupBy("high", "low", *keys).agg(*sums)) as reduced:
+            new_orders = reduced.where(present("high")).select(F.struct("high", "low").alias("group"), "rows")
+            for target in targets:
+                groups = reduced.where(F.isnull("high")).groupBy(*target.rule.keys)
+                groups = groups.agg(*(F.sum(name).alias(name) for name in ("priced_lines", "revenue")))
+                counted = groups.withColumn("group", _group_digest(target.rule)).join(new_orders, "group", "left")
+                target.merge(counted.withColumn("total_orders", F.zeroifnull("rows")), batch_id)
+
+    both = stack([markers.select("high", "low"), lines.select(*keys, "subtotal")])
+    for_each_batch(lake, enriched.with_rows(both), LIVE_GOLD[0].table, apply)
+    for rule in LIVE_GOLD:
+        record(lake, rule.table, enriched.messages)
+    return {target.rule.table: target.read() for target in targets}
 
 
 def merge_hourly_sales(lake: Lakehouse, messages: Feed) -> DataFrame:
     """Merge arriving lines into the sales per restaurant and UTC clock hour, and return these.
 
-    No watermark closes an hour: one message from a wrong clock would move it years ahead, and all
-    messages after that would be dropped as late.
+    Each message is summed up first. The hours' sums share the markers' aggregation, so that a message
+    is parsed once. No watermark closes an hour: one message from a wrong clock would move it years
+    ahead, and all messages after that would be dropped as late.
     """
-    lines = order_lines(messages.rows, "restaurant_id", "order_id", "order_timestamp", "subtotal")
-    hourly = lines.where(present("order_timestamp")).withColumn("window_start", period_start("order_timestamp", HOUR))
-    return _merge_totals(lake, Feed(messages.source, hourly), [HOURLY_SALES])[HOURLY_SALES.table]
-
-
-def _merge_totals(lake: Lakehouse, lines: Feed, rules: Sequence[MergeRule]) -> dict[tables.Table, DataFrame]:
-    """Keep several tables in step from one stream. No two of them may share a key column."""
-    targets = [KeyedTable(lake, rule) for rule in rules]
-    sums = {"line_count": F.count("*"), "priced_lines": F.count("subtotal"), "revenue": F.sum("subtotal")}
-    grains = [[*rule.keys, *order] for rule in rules for order in (["order_id"], [])]
-    target_name = F.coalesce(*(F.when(F.grouping(rule.keys[0]) == 0, rule.table.name) for rule in rules))
+    hour = list(HOURLY_SALES.keys)
+    events = order_events(messages.rows, "restaurant_id", "order_timestamp", "line_count", "items.subtotal")
+    revenue = F.aggregate("items.subtotal", F.lit(None).cast("double"), SUM.combine)
     state = (
-        with_batch_time(lines.rows)
-        .groupingSets(grains, *(key for rule in rules for key in rule.keys), "order_id")
-        .agg(target_name.alias("target"), is_first_batch().alias("is_new"), *(sums[name].alias(name) for name in sums))
+        with_batch_time(events.where(present("order_timestamp") & (F.col("line_count") > 0)))
+        .withColumns({"window_start": period_start("order_timestamp", HOUR), "revenue": revenue})
+        .groupingSets([[*hour, "order_id"], hour], *hour, "order_id")
+        .agg(is_first_batch().alias("is_new"), *(F.sum(name).alias(name) for name in ("line_count", "revenue")))
     )
 
-    def of_group(name: str) -> Column:
-        return F.max(F.when(F.isnull("order_id"), F.col(name))).alias(name)
-
-    def apply(updates: DataFrame, batch_id: int) -> None:
-        groups = updates.groupBy("target", *(key for rule in rules for key in rule.keys))
+    def changes(updates: DataFrame) -> DataFrame:
         new_orders = F.count_if(present("order_id") & F.col("is_new")).alias("total_orders")
-        with cached(groups.agg(new_orders, *map(of_group, sums))) as changes:
-            for target in targets:
-                target.merge(changes.where(F.col("target") == target.rule.table.name), batch_id)
+        sums = (F.max(F.when(F.isnull("order_id"), F.col(name))).alias(name) for name in ("line_count", "revenue"))
+        return updates.groupBy(hour).agg(new_orders, *sums).withColumn("window_end", shifted("window_start", HOUR))
 
-    for_each_batch(lake, Feed(lines.source, state), rules[0].table, apply)
-    return {target.rule.table: target.read() for target in targets}
+    return merge_each_batch(messages.with_rows(state), KeyedTable(lake, HOURLY_SALES), changes)
+
+
+def _group_digest(rule: MergeRule) -> Column:
+    """128 bits that stand for a group of the rule's table. Spark's hash skips nulls, so they are spelled out."""
+    parts = [F.lit(rule.table.name), *(part for key in rule.keys for part in (F.isnull(key), F.col(key)))]
+    return F.struct(*(F.xxhash64(F.lit(half), *parts).alias(half) for half in ("high", "low")))
