@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from tests.builders import ABSENT, at, item, message, order, records, tuples
 from tiffin.operators.messages import current_orders, parsed_messages, rejected_messages
+from tiffin.operators.quality import total_mismatches
 from tiffin.operators.topic_health import schema_drift
 
 
@@ -49,6 +50,21 @@ def test_a_wrongly_typed_field_spoils_nothing_else(inbox):
     ]
 
 
+def test_an_item_that_is_no_object_spoils_no_other_item(inbox):
+    inbox.send(order(items=[item("I1"), 1, "x", [item()], item(7, quantity=1.5, subtotal="5"), item("I3", subtotal=2)]))
+    expected = [(None, None, None)] * 3 + [("7", None, None), ("I1", 2, 5.0), ("I3", 2, 2.0)]
+    assert tuples(inbox.data.lines(), "item_id", "quantity", "subtotal") == expected
+    assert tuples(inbox.data.orders("line_count", "amount")) == [("O1", 6, Decimal(7))]
+    assert rejected_messages(inbox.data.messages()).count() == 0
+
+
+def test_a_huge_subtotal_counts_in_full_or_leaves_the_amount_unknown(inbox):
+    for order_id, huge in (("O1", 1e16), ("O2", 1e300)):
+        inbox.send(order(order_id, total_amount=2.0, items=[item(subtotal=huge), item(subtotal=2.0)]))
+    mismatches = total_mismatches(inbox.data.orders())
+    assert tuples(mismatches, "order_id", "amount", "difference") == [("O1", 1e16 + 2, -1e16), ("O2", None, None)]
+
+
 def test_a_message_that_is_cut_off_anywhere_gives_no_field(inbox):
     whole = json.dumps(order(items=[item(quantity="x"), item()])).encode()
     inbox.send(*(whole[:length] for length in range(1, len(whole))))

@@ -3,19 +3,24 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-AMOUNT = "decimal(28,2)"
+# Of the 38 digits that a decimal can have, a single value gets 28, an order 32, and sums of orders the rest.
+AMOUNT = "decimal(32,2)"
 
 
 def to_cents(value: Column) -> Column:
-    """The value as a decimal rounded half up to cents; null if it is too large to be money."""
-    return value.try_cast("decimal(18,2)")
+    """The value as a decimal rounded half up to cents; null from 1e26 on, which is too large to add up."""
+    return value.try_cast("decimal(28,2)")
+
+
+def is_too_large(value: Column) -> Column:
+    return value.isNotNull() & to_cents(value).isNull()
 
 
 def items_amount(items: Column) -> Column:
-    """The exact sum of the items' subtotals, each rounded to cents, or 0 without any."""
+    """The exact sum of the items' subtotals, each rounded to cents: 0 without any, null if one is too large."""
     zero = F.lit(0).cast(AMOUNT)
 
     def add(total: Column, item: Column) -> Column:
-        return (total + F.coalesce(to_cents(item["subtotal"]), zero)).cast(AMOUNT)
+        return (total + to_cents(F.coalesce(item["subtotal"], F.lit(0.0)))).try_cast(AMOUNT)
 
-    return F.coalesce(F.aggregate(items, zero, add), zero)
+    return F.when(items.isNull(), zero).otherwise(F.aggregate(items, zero, add))

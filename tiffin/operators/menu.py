@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.functions.money import to_cents
+from tiffin.functions.money import is_too_large, to_cents
 from tiffin.functions.nulls import present
 from tiffin.operators.keys import lookup, top_per_key
 
@@ -13,7 +13,11 @@ MENU_KEY = ["restaurant_id", "item_id"]
 
 
 def top_items(orders: DataFrame, count: int = 3) -> DataFrame:
-    """Each restaurant's ``count`` items with the most revenue in its current orders."""
+    """Each restaurant's ``count`` items with the most revenue in its current orders.
+
+    A revenue that is too large to add up is null and comes first.
+    """
+    subtotal = F.col("subtotal")
     listed = F.col("items.item_id").alias("listed")
     items = orders.select("restaurant_id", listed, F.posexplode("items").alias("index", "item"))
     # Counting only an item's first listing in each order spares the shuffle of a distinct count.
@@ -26,10 +30,10 @@ def top_items(orders: DataFrame, count: int = 3) -> DataFrame:
             F.min("name").alias("item_name"),
             F.count_if("first_listing").alias("total_orders"),
             F.zeroifnull(F.sum("quantity")).alias("units"),
-            F.zeroifnull(F.sum(to_cents(F.col("subtotal")))).alias("revenue"),
+            F.when(~F.bool_or(is_too_large(subtotal)), F.zeroifnull(F.sum(to_cents(subtotal)))).alias("revenue"),
         )
     )
-    return top_per_key(sales, ["restaurant_id"], [F.desc("revenue"), F.asc("item_id")], count).select(
+    return top_per_key(sales, ["restaurant_id"], [F.desc_nulls_first("revenue"), F.asc("item_id")], count).select(
         "restaurant_id", "position", "item_id", "item_name", "total_orders", "units", F.col("revenue").cast("double")
     )
 
@@ -50,7 +54,8 @@ def price_audit(orders: DataFrame, menu_items: DataFrame) -> DataFrame:
     """For each menu entry sold, how often and by how much current orders were over- or undercharged.
 
     Where the menu lists an entry at several prices, anything between them counts as right. Items
-    without a price or a positive quantity are left to the validation of lines.
+    without a price or a positive quantity are left to the validation of lines. A price that is too
+    large to add up counts as wrong and makes the amounts null.
     """
     listed = (
         menu_items.where(present("price"))
@@ -59,19 +64,21 @@ def price_audit(orders: DataFrame, menu_items: DataFrame) -> DataFrame:
     )
     items = orders.select("restaurant_id", F.inline("items")).where(present("unit_price") & (F.col("quantity") > 0))
     charged = to_cents(F.col("unit_price"))
+    outsized = F.when(is_too_large(F.col("unit_price")), F.col("unit_price"))
     excess, shortfall = charged - F.col("highest_price"), F.col("lowest_price") - charged
 
     def amount(error: Column) -> Column:
-        return F.sum(F.greatest(error, F.lit(0)) * F.col("quantity")).cast("double")
+        total = F.sum(F.greatest(error, F.lit(0)) * F.col("quantity")).cast("double")
+        return F.when(F.every(error.isNotNull()), total)
 
     return (
         lookup(items, listed, MENU_KEY, "inner")
         .groupBy(*MENU_KEY, *(F.col(name).cast("double").alias(name) for name in ("lowest_price", "highest_price")))
         .agg(
             F.count("*").alias("line_count"),
-            F.count_if(excess > 0).alias("overcharged_lines"),
+            F.count_if((excess > 0) | (outsized > 0)).alias("overcharged_lines"),
             amount(excess).alias("overcharged_amount"),
-            F.count_if(shortfall > 0).alias("undercharged_lines"),
+            F.count_if((shortfall > 0) | (outsized < 0)).alias("undercharged_lines"),
             amount(shortfall).alias("undercharged_amount"),
         )
     )

@@ -9,6 +9,7 @@ from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tiffin.functions.money import items_amount
 from tiffin.functions.nulls import present
@@ -42,6 +43,8 @@ _SOURCE_FIELD = {"order_timestamp": "timestamp", "line_count": "items.subtotal",
 _FLAWED = "_flawed_text"
 # NaN and Infinity are not JSON, and one of them would spoil every sum it enters.
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": _FLAWED, "allowNonNumericNumbers": "false"}
+# The kinds of JSON value that a field of each type accepts.
+_JSON_KINDS = {"string": "", "integer": "^BIGINT", "double": "^(BIGINT|DECIMAL|DOUBLE)"}
 
 
 def parsed_messages(messages: DataFrame) -> DataFrame:
@@ -71,7 +74,8 @@ def order_lines(messages: DataFrame, *columns: str) -> DataFrame:
     """One row per item of every order event, with the named columns or all ``LINE_COLUMNS``.
 
     Repeated messages and older versions of an order repeat their lines. ``total_amount`` is the
-    whole order's and stands on each of its lines, so sum ``subtotal`` instead.
+    whole order's and stands on each of its lines, so sum ``subtotal`` instead. An item that is no
+    JSON object gives a line with null item columns.
     """
     columns = columns or LINE_COLUMNS
     of_order = [name for name in columns if name not in ITEM_COLUMNS]
@@ -84,7 +88,7 @@ def order_lines(messages: DataFrame, *columns: str) -> DataFrame:
 def current_orders(messages: DataFrame, *columns: str) -> DataFrame:
     """``order_id`` and the named columns, or all ``ORDER_COLUMNS``, of each order's newest message.
 
-    ``amount`` is the exact sum of the items' subtotals, as a decimal.
+    ``amount`` is the exact sum of the items' subtotals, as a decimal, or null if one is too large to add up.
     """
     columns = columns or ORDER_COLUMNS
     kept = dict.fromkeys(name.partition(".")[0] for name in ("order_id", *columns))
@@ -95,14 +99,18 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
     """The messages that give no order line, with their original bytes and the reason."""
     kept = ("partition", "offset", "broker_timestamp", "value", "order_id")
     fields = message_fields(messages, *kept, "items.quantity")
-    gives_lines = present("order_id", "items") & (F.size("items") > 0)
     reason = (
         F.when(present("order_id"), "no_items")
         .when(F.zeroifnull(F.length("value")) == 0, "empty")
         .when(~_is_json_object(F.col("value").cast("string")), "malformed")
         .otherwise("no_order_id")
     )
-    return fields.where(~gives_lines).select(*kept, reason.alias("reason"))
+    return fields.where(~gives_lines()).select(*kept, reason.alias("reason"))
+
+
+def gives_lines() -> Column:
+    """Whether a row of ``message_fields`` has an order id and items."""
+    return present("order_id", "items") & (F.size("items") > 0)
 
 
 def _decode(messages: DataFrame, paths: Collection[str]) -> DataFrame:
@@ -114,12 +122,33 @@ def _decode(messages: DataFrame, paths: Collection[str]) -> DataFrame:
     def is_whole(parsed: Column) -> Column:
         return parsed[_FLAWED].isNull() | _is_json_object(parsed[_FLAWED])
 
+    # One element that is no object makes the parser give up the whole array.
+    def with_mended_items(parsed: Column) -> Column:
+        mended = parsed.withField("items", _items_one_by_one(parsed[_FLAWED], schema["items"].dataType.elementType))
+        return F.when(parsed["items"].isNull(), mended).otherwise(parsed)
+
+    whole = F.filter(F.array(order), is_whole)
     # Filters are pushed through a projection and would each parse the text again. They stop at a
     # generator, so the order is unpacked by one that yields exactly one row.
-    fields = F.inline_outer(F.filter(F.array(order), is_whole))
+    fields = F.inline_outer(F.transform(whole, with_mended_items) if "items" in schema.names else whole)
     return messages.withColumnRenamed("timestamp", "broker_timestamp").select("*", fields)
 
 
+def _items_one_by_one(text: Column, item_type: StructType) -> Column:
+    """The text's items by the parser's rules for fields, except that an element that is no object is null."""
+
+    def read(item: Column, field: StructField) -> Column:
+        value = F.try_variant_get(item, f"$.{field.name}", "variant")
+        fits = F.schema_of_variant(value).rlike(_JSON_KINDS[field.dataType.typeName()])
+        return F.when(fits, value.try_cast(field.dataType)).alias(field.name)
+
+    def as_item(item: Column) -> Column:
+        is_object = F.schema_of_variant(item).startswith("OBJECT")
+        return F.when(is_object, F.struct(*(read(item, field) for field in item_type)))
+
+    return F.transform(F.try_variant_get(F.try_parse_json(text), "$.items", "array<variant>"), as_item)
+
+
 def _is_json_object(text: Column) -> Column:
     return F.json_object_keys(text).isNotNull()
 

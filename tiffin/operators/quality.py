@@ -32,7 +32,7 @@ def line_validation(lines: DataFrame) -> DataFrame:
 
 
 def total_mismatches(orders: DataFrame) -> DataFrame:
-    """Current orders whose stated total is missing or is not the sum of their items."""
+    """Current orders whose stated total is missing or is not the sum of their items, or whose sum is too large."""
     difference = to_cents(F.col("total_amount")) - F.col("amount")
     return orders.where(~difference.eqNullSafe(0)).select(
         "order_id",
