@@ -1,12 +1,14 @@
 """What matters on large and skewed data: the paths taken there, and the shape of the plans."""
 
+import math
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import item, order, tuples
+from tests.builders import item, lexicon, order, review, tuples
 from tests.compare import assert_as_stated
+from tiffin.operators import baskets
 from tiffin.operators.keys import lookup
 from tiffin.operators.ordered import HOT_KEY_SETTING
 from tiffin.queries.index import QUERIES
@@ -94,3 +96,25 @@ def test_a_catering_order_counts_in_full_without_pairing_its_rare_items(spark, i
     inbox.send(banquet, *lunches)
     assert tuples(QUERIES["frequent_item_sets"](spark, inbox.folder)) == [("R1", "I00007,I19999", 2, 5, 1.0)]
     assert tuples(QUERIES["item_pair_affinity"](spark, inbox.folder)) == [("R1", "I00007", "I19999", 5, 1.0, 1.0, 1.0)]
+
+
+def test_the_sets_of_equal_large_baskets_are_spread_over_the_tasks(spark, inbox, monkeypatch):
+    loads, count_extensions = [], baskets._count_extensions
+
+    def watched(rows):
+        per_task = rows.groupBy(F.spark_partition_id()).agg(F.sum(F.size("remaining")))
+        loads.append([load for _, load in per_task.collect()])
+        return count_extensions(rows)
+
+    monkeypatch.setattr(baskets, "_count_extensions", watched)
+    inbox.send(*(order(f"O{copy}", items=[item(f"I{number}") for number in range(30)]) for copy in range(5)))
+    assert QUERIES["frequent_item_sets"](spark, inbox.folder).count() == sum(math.comb(30, size) for size in (2, 3, 4))
+    assert sum(loads[-1]) == math.comb(30, 4) and max(loads[-1]) < 0.35 * sum(loads[-1])
+
+
+def test_the_alerts_of_one_much_named_order_are_spread_over_the_tasks(spark, inbox):
+    inbox.deliver(lexicon=lexicon(cold=-1), reviews=[review("V1", "cold")])
+    inbox.send(*(order(customer_id=f"C{number}") for number in range(600)))
+    alerts = QUERIES["stream_negative_review_alerts"](spark, inbox.folder)
+    per_task = [count for (count,) in tuples(alerts.groupBy(F.input_file_name()).count(), "count")]
+    assert sum(per_task) == 600 and len(per_task) == 3 and max(per_task) < 0.6 * 600

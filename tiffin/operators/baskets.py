@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.nulls import present
 from tiffin.operators.keys import lookup, stack
+from tiffin.session import task_count
 from tiffin.storage.scratch import materialize
 
 # Up to this size, combining a basket's items costs less than first removing the rare ones.
@@ -27,7 +28,8 @@ def pair_affinity(orders: DataFrame, min_orders: int = 5) -> DataFrame:
     is_frequent = F.col("set_orders") >= min_orders
     baskets = _baskets(orders)
     items = materialize(_count_extensions(baskets).where(is_frequent))
-    pairs = _count_extensions(_advance(_without_rare_items(baskets, items))).where(is_frequent)
+    small, large = _without_rare_items(baskets, items)
+    pairs = _count_extensions(stack([_advance(small), _spread(_advance(large))])).where(is_frequent)
     pairs = pairs.withColumns({"item_a": F.col("chosen")[0], "item_b": F.col("item_id")})
     for side in ("a", "b"):
         item, count = F.col("item_id").alias(f"item_{side}"), F.col("set_orders").alias(f"orders_{side}")
@@ -60,12 +62,12 @@ def frequent_item_sets(
         counted = _count_extensions(searched).where(F.col("set_orders") >= min_orders)
         return materialize(lookup(counted, basket_counts, ["restaurant_id"]).where(is_supported))
 
-    baskets = _without_rare_items(baskets, frequent_extensions(baskets))
+    small, large = _without_rare_items(baskets, frequent_extensions(baskets))
     levels = []
     for _ in range(2, max_size + 1):
-        baskets = _advance(baskets)
-        levels.append(frequent_extensions(baskets))
-        baskets = _keep_extensions(baskets, levels[-1])
+        small, large = _advance(small), _spread(materialize(_advance(large)))
+        levels.append(frequent_extensions(stack([small, large])))
+        small, large = _keep_extensions(small, levels[-1]), _keep_extensions(large, levels[-1])
     item_ids = F.array_append("chosen", F.col("item_id"))
     return stack(levels).select(
         "restaurant_id",
@@ -88,8 +90,8 @@ def _basket_counts(baskets: DataFrame) -> DataFrame:
     return baskets.groupBy("restaurant_id").agg(F.count("*").alias("baskets"))
 
 
-def _without_rare_items(baskets: DataFrame, frequent_items: DataFrame) -> DataFrame:
-    """Cut the large baskets down to their frequent items, and merge those that are then equal."""
+def _without_rare_items(baskets: DataFrame, frequent_items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The small baskets; and the large ones, cut down to their frequent items and merged where then equal."""
     is_small = F.size("remaining") <= SMALL_BASKET
     members = baskets.where(~is_small).withColumn("item_id", F.explode("remaining"))
     large = (
@@ -99,7 +101,12 @@ def _without_rare_items(baskets: DataFrame, frequent_items: DataFrame) -> DataFr
         .groupBy("restaurant_id", "chosen", "remaining")
         .agg(F.count("*").alias("orders"))
     )
-    return baskets.where(is_small).drop("order_id").unionByName(large)
+    return baskets.where(is_small).drop("order_id"), large
+
+
+def _spread(baskets: DataFrame) -> DataFrame:
+    """Deal out the choices of large baskets, as a single one can stand for millions of sets."""
+    return baskets.repartition(task_count(baskets.sparkSession), "restaurant_id", "chosen", "remaining")
 
 
 def _advance(baskets: DataFrame) -> DataFrame:
