@@ -49,16 +49,17 @@ def loyalty_scores(orders: DataFrame, as_of: datetime, levels: int = 5) -> DataF
 
 
 def activation(orders: DataFrame, customers: DataFrame, since: date) -> DataFrame:
-    """For each week of sign-ups from ``since``, how many went on to order and how soon.
+    """For each week of sign-ups, how many went on to order and how soon.
 
-    ``since`` should be when the recorded orders begin, as earlier first orders are unknown. An
-    order before the join date points to a wrong date; such customers are counted apart.
+    ``since`` is when the recorded orders begin. Earlier first orders are unknown, so the weeks that
+    start before it are marked ``before_order_history``. An order before the join date points to a
+    wrong date; such customers are counted apart.
     """
     members = customers.where(present("customer_id")).groupBy("customer_id").agg(F.min("join_date").alias("joined"))
     first_orders = orders.groupBy("customer_id").agg(utc_date(F.min("order_timestamp")).alias("first_order"))
     wait = F.date_diff("first_order", "joined")
     return (
-        members.where(F.col("joined") >= since)
+        members.where(present("joined"))
         .join(first_orders, "customer_id", "left")
         .groupBy(F.trunc("joined", "week").alias("join_week"))
         .agg(
@@ -68,6 +69,7 @@ def activation(orders: DataFrame, customers: DataFrame, since: date) -> DataFram
             F.count_if(wait.between(0, 6)).alias("activated_in_first_week"),
             F.avg(F.when(wait >= 0, wait)).alias("avg_days_to_first_order"),
         )
+        .withColumn("before_order_history", F.col("join_week") < since)
     )
 
 

@@ -13,22 +13,22 @@ from tiffin.operators.enrichment import Dimension, Dimensions
 from tiffin.operators.keys import lookup, stack
 from tiffin.operators.menu import MENU_KEY
 
-_KEY = ("dimension", "key_id", "item_id")
+ANY_KEY = ("dimension", "key_id", "item_id")
 
 
 def key_report(lines: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Null and repeated dimension keys, with the number of lines that each would multiply."""
     problems = stack(_key_problems(dimension, rows) for dimension, rows in dimensions.described())
-    usage = _keys_of_lines(lines, dimensions).groupBy(*_KEY).agg(F.count("*").alias("lines"))
+    usage = keys_of_lines(lines, dimensions).groupBy(*ANY_KEY).agg(F.count("*").alias("lines"))
     affected = F.zeroifnull(F.when(F.col("problem") != "null_key", F.col("lines")))
-    return lookup(problems, usage, _KEY, match_nulls=True).withColumn("affected_lines", affected).drop("lines")
+    return lookup(problems, usage, ANY_KEY, match_nulls=True).withColumn("affected_lines", affected).drop("lines")
 
 
 def unmatched_keys(lines: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Keys that lines name but a dimension lacks, with the lines, orders and money concerned."""
-    named = _keys_of_lines(lines, dimensions, "order_id", "subtotal")
-    unmatched = lookup(named, _known_keys(dimensions), _KEY, "left_anti", match_nulls=True)
-    return unmatched.groupBy(*_KEY).agg(
+    named = keys_of_lines(lines, dimensions, "order_id", "subtotal")
+    unmatched = lookup(named, _known_keys(dimensions), ANY_KEY, "left_anti", match_nulls=True)
+    return unmatched.groupBy(*ANY_KEY).agg(
         F.count("*").alias("line_count"),
         F.count_distinct("order_id").alias("total_orders"),
         F.sum("subtotal").alias("total_subtotal"),
@@ -48,46 +48,63 @@ def key_repairs(lines: DataFrame, dimensions: Dimensions) -> DataFrame:
     return lookup(unmatched, unambiguous, ["dimension", "spelling"], "inner").drop("spelling", "keys")
 
 
-def missing_menu_entries(lines: DataFrame, menu_items: DataFrame) -> DataFrame:
-    """Menu rows for dishes that are ordered but not on the menu in any spelling.
+def missing_menu_entries(lines: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """One menu row for each dish that is ordered but not on the menu in any spelling.
 
     Name, category and price are each the latest that a line states, so that a dimension which
-    lags behind the kitchens can be topped up from the orders themselves.
+    lags behind the kitchens can be topped up from the orders themselves. An id is spelled as in the
+    dimensions or, if they lack it, as on most lines.
     """
 
-    def latest(name: str) -> Column:
-        return F.max(F.when(present(name), F.struct("order_timestamp", name)))[name]
+    def dated(name: str) -> Column:
+        return F.max(F.when(present(name), F.struct("order_timestamp", name))).alias(name)
 
+    attributes = {"item_name": "name", "item_category": "category", "unit_price": "price"}
     spelling = _spelling(*MENU_KEY).alias("spelling")
-    ordered = lines.where(present(*MENU_KEY)).select("*", spelling)
-    unlisted = lookup(ordered, menu_items.select(spelling).distinct(), ["spelling"], "left_anti")
-    return unlisted.groupBy(*MENU_KEY).agg(
-        latest("item_name").alias("name"),
-        latest("item_category").alias("category"),
-        latest("unit_price").alias("price"),
-        F.count("*").alias("line_count"),
-        F.min("order_timestamp").alias("first_ordered"),
+    ordered = (
+        lines.where(present(*MENU_KEY))
+        .groupBy(*MENU_KEY)
+        .agg(*map(dated, attributes), F.count("*").alias("lines"), F.min("order_timestamp").alias("first_ordered"))
+        .select("*", spelling)
+    )
+    dishes = (
+        lookup(ordered, dimensions.menu_items.select(spelling).distinct(), ["spelling"], "left_anti")
+        .groupBy("spelling")
+        .agg(
+            *(F.min(F.struct(-F.col("lines"), *MENU_KEY))[key].alias(key) for key in MENU_KEY),
+            *(F.max(source)[source].alias(name) for source, name in attributes.items()),
+            F.sum("lines").alias("line_count"),
+            F.min("first_ordered").alias("first_ordered"),
+        )
     )
+    for key in MENU_KEY:
+        listed = stack([dimensions.restaurants, dimensions.menu_items]).groupBy(tidy_label(key).alias("spelling"))
+        known = listed.agg(F.min(key).alias("known"))
+        dishes = lookup(dishes.withColumn("spelling", tidy_label(key)), known, ["spelling"])
+        dishes = dishes.withColumn(key, F.coalesce("known", key)).drop("known", "spelling")
+    return dishes
 
 
 def _spelling(*ids: str) -> Column:
     return F.array(*map(tidy_label, ids))
 
 
-def _key_columns(dimension: Dimension) -> list[Column]:
+def key_columns(dimension: Dimension) -> list[Column]:
+    """The dimension's key as the columns ``ANY_KEY``."""
     item = F.col("item_id") if "item_id" in dimension.keys else F.lit(None).cast("string")
-    return [part.alias(name) for name, part in zip(_KEY, (F.lit(dimension.name), F.col(dimension.keys[0]), item))]
+    return [part.alias(name) for name, part in zip(ANY_KEY, (F.lit(dimension.name), F.col(dimension.keys[0]), item))]
 
 
 def _known_keys(dimensions: Dimensions) -> DataFrame:
     return stack(
-        rows.where(present(*dimension.keys)).select(*_key_columns(dimension))
+        rows.where(present(*dimension.keys)).select(*key_columns(dimension))
         for dimension, rows in dimensions.described()
     ).distinct()
 
 
-def _keys_of_lines(lines: DataFrame, dimensions: Dimensions, *carried: str) -> DataFrame:
-    keys = (F.struct(*_key_columns(dimension)) for dimension, _ in dimensions.described())
+def keys_of_lines(lines: DataFrame, dimensions: Dimensions, *carried: str) -> DataFrame:
+    """Each line once for every dimension, with its key there."""
+    keys = (F.struct(*key_columns(dimension)) for dimension, _ in dimensions.described())
     return lines.select(F.inline(F.array(*keys)), *carried)
 
 
@@ -99,4 +116,4 @@ def _key_problems(dimension: Dimension, rows: DataFrame) -> DataFrame:
         .when(F.col("variants") > 1, "conflict")
         .when(F.col("row_count") > 1, "copies")
     )
-    return keys.select(*_key_columns(dimension), problem.alias("problem"), "row_count").where(present("problem"))
+    return keys.select(*key_columns(dimension), problem.alias("problem"), "row_count").where(present("problem"))

@@ -82,23 +82,27 @@ def peak_load(orders: DataFrame) -> DataFrame:
 def unusual_days(orders: DataFrame, before: date, weeks: int = 4, min_deviation: float = 3.0) -> DataFrame:
     """UTC dates on which a restaurant had far more or far fewer orders than usual, or none at all.
 
-    Usual is the mean of the same weekday in the ``weeks`` before, all of which must have had
-    orders. ``deviation`` is in standard deviations of a Poisson count (Anscombe, 1948), so one
+    Usual is the mean of the same weekday in the ``weeks`` before. From a restaurant's first order
+    on, a day without orders counts as 0, and dates are judged once they have that many weeks behind
+    them. ``deviation`` is in standard deviations of a Poisson count (Anscombe, 1948), so one
     threshold suits small and large restaurants. Dates from ``before`` on are not over yet.
     """
     days = (
         orders.where(present("restaurant_id", "order_timestamp"))
         .groupBy("restaurant_id", utc_date("order_timestamp").alias("day"))
         .count()
+        .withColumn("first_day", F.min("day").over(Window.partitionBy("restaurant_id")))
     )
     # Handing each count on to the following weeks also brings up the dates without any order.
     age = F.col("age")
     compared = (
         days.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(weeks))))
-        .groupBy("restaurant_id", F.date_add("day", 7 * age).alias("order_date"))
+        .withColumn("order_date", F.date_add("day", 7 * age))
+        .where(F.date_diff("order_date", "first_day") >= 7 * weeks)
+        .groupBy("restaurant_id", "order_date")
         .agg(
             F.sum(F.when(age == 0, F.col("count")).otherwise(0)).alias("total_orders"),
-            F.when(F.count_if(age > 0) == weeks, F.avg(F.when(age > 0, F.col("count")))).alias("usual_orders"),
+            (F.sum(F.when(age > 0, F.col("count")).otherwise(0)) / weeks).alias("usual_orders"),
         )
     )
     root_difference = F.sqrt(F.col("total_orders") + 3 / 8) - F.sqrt(F.col("usual_orders") + 3 / 8)

@@ -5,14 +5,19 @@ WITH days AS (
     WHERE restaurant_id IS NOT NULL AND order_timestamp IS NOT NULL
     GROUP BY ALL
 ),
+calendar AS (
+    SELECT restaurant_id, unnest(range(min(order_date) + 28, DATE '2024-04-08', INTERVAL 1 DAY))::DATE AS order_date
+    FROM days
+    GROUP BY restaurant_id
+),
 usual AS (
-    SELECT d.restaurant_id, d.order_date + 7 AS order_date, avg(e.orders) AS usual_orders
-    FROM days d JOIN days e ON e.restaurant_id = d.restaurant_id AND d.order_date - e.order_date IN (0, 7, 14, 21)
+    SELECT c.restaurant_id, c.order_date, coalesce(sum(e.orders), 0) / 4 AS usual_orders
+    FROM (SELECT *, order_date - unnest([7, 14, 21, 28]) AS earlier FROM calendar) c
+    LEFT JOIN days e ON e.restaurant_id = c.restaurant_id AND e.order_date = c.earlier
     GROUP BY ALL
-    HAVING count(*) = 4
 )
 SELECT
     restaurant_id, order_date, coalesce(orders, 0) AS total_orders, usual_orders,
     2 * (sqrt(total_orders + 0.375) - sqrt(usual_orders + 0.375)) / sqrt(1.25) AS deviation
 FROM usual LEFT JOIN days USING (restaurant_id, order_date)
-WHERE order_date < '2024-04-08' AND abs(deviation) >= 3
+WHERE abs(deviation) >= 3
