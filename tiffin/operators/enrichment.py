@@ -1,6 +1,6 @@
 """Customer, restaurant and menu attributes for order lines."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -53,15 +53,20 @@ def enrich(lines: DataFrame, dimensions: Dimensions) -> DataFrame:
     for dimension, rows in dimensions.described():
         attributes = rows.select(*dimension.keys, *dimension.attributes)
         lines = lookup(lines, attributes.withColumnsRenamed(dimension.attributes), dimension.keys)
+    return keys_first(lines)
+
+
+def keys_first(lines: DataFrame) -> DataFrame:
     return lines.select(*DIMENSION_KEYS, *(name for name in lines.columns if name not in DIMENSION_KEYS))
 
 
 def one_row_per_key(dimensions: Dimensions) -> Dimensions:
     """Keep the row of each key whose attributes sort first, nulls last."""
-    return Dimensions(*(_first_rows(dimension, rows) for dimension, rows in dimensions.described()))
+    return Dimensions(*(first_rows(rows, kind.keys, list(kind.attributes)) for kind, rows in dimensions.described()))
 
 
-def _first_rows(dimension: Dimension, rows: DataFrame) -> DataFrame:
-    nulls_last = [part for name in dimension.attributes for part in (F.isnull(name), F.col(name))]
-    first = F.min_by(F.struct(*dimension.attributes), F.struct(*nulls_last))
-    return rows.groupBy(*dimension.keys).agg(first.alias("first")).select(*dimension.keys, "first.*")
+def first_rows(rows: DataFrame, keys: Sequence[str], attributes: Sequence[str]) -> DataFrame:
+    """Keys and attributes of the row of each key whose attributes sort first, nulls last."""
+    nulls_last = [part for name in attributes for part in (F.isnull(name), F.col(name))]
+    first = F.min_by(F.struct(*attributes), F.struct(*nulls_last))
+    return rows.groupBy(*keys).agg(first.alias("first")).select(*keys, "first.*")

@@ -10,9 +10,14 @@ from tiffin.functions.nulls import present
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", match_nulls: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    match_nulls: bool = False,
+    also: Column | None = None,
 ) -> DataFrame:
-    """Join ``table`` to ``rows`` by key. A null key matches nothing unless ``match_nulls`` is set.
+    """Join ``table`` to ``rows`` by key and ``also`` a condition. A null key matches only with ``match_nulls``.
 
     There is no broadcast hint, because every table here grows with the business: Spark broadcasts
     it while its size allows and shuffles it otherwise. Adaptive execution then splits a hot key
@@ -23,7 +28,8 @@ def lookup(
         table = table.where(present(*keys))
     renamed = {key: f"_lookup_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+    conditions = same_key if also is None else [*same_key, also]
+    return rows.join(table.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
 
 
 def newest_per_key(
