@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.builders import lexicon, records, review, tuples
 from tests.compare import select_from
 from tiffin.learning.classifier import CLASSIFIER_CONFUSION, classify_reviews
+from tiffin.learning.topics import REVIEW_TOPICS, summarise_topics
 from tiffin.queries import reviews
 from tiffin.sources.dataset import Dataset
 
@@ -68,17 +69,43 @@ def test_adjusted_ratings_are_the_ridge_optimum(spark, folder):
 
 
 def test_each_topic_takes_the_tone_of_its_own_clause(spark, inbox):
-    # Made-up reviews: three are enough to make a topic, so the wine is none.
-    texts = ["Tasty soup, but rude courier.", "Tasty soup! Rude courier", "Cold soup. Rude courier; tasty wine", "Soup"]
-    rows = [review(f"V{number}", text) for number, text in enumerate([*texts, "", None])]
+    # Made-up reviews.
+    texts = ["Tasty soup, but rude courier.", "The food was cold", "Tasty meal! Rude delivery", "Soup", "So rude!"]
+    rows = [review(f"V{number}", text) for number, text in enumerate([*texts, "ミルカ", "", "?!", None])]
+    rows.append(review("V9", "Cold tea", restaurant_id=None))
     inbox.deliver(reviews=rows, lexicon=lexicon(tasty=2, rude=-2, cold=-1))
     topics = reviews.review_topics(spark, inbox.folder)
-    assert tuples(topics, "topic", "positive_count", "neutral_count", "negative_count") == [
-        ("courier", 0, 0, 3),
-        ("soup", 2, 1, 1),
+    assert tuples(topics, "restaurant_id", "topic", "positive_count", "neutral_count", "negative_count") == [
+        (None, "drinks", 0, 0, 1),
+        ("R1", "delivery", 0, 0, 2),
+        ("R1", "food", 2, 1, 1),
+        ("R1", "general", 0, 1, 1),
     ]
 
 
+def test_topics_spread_to_related_words_and_new_ones_are_found(inbox, lake):
+    # Made-up reviews.
+    texts = ["The lentil soup was hot", "The lentil pilaf was hot", "The corier was late", "The kazoo was loud"]
+    texts += ["The courier was late"] * 10 + ["The car park was full", "Our car was towed"] * 3
+    inbox.deliver(reviews=[review(f"V{number}", text) for number, text in enumerate(texts)])
+    summarise_topics(lake, inbox.data.reviews(), inbox.data.lexicon(), {"food": "soup", "delivery": "courier"})
+    assert dict(tuples(lake.read(REVIEW_TOPICS))) == {
+        **dict.fromkeys(["soup", "lentil", "pilaf"], "food"),
+        **dict.fromkeys(["courier", "corier"], "delivery"),
+        **dict.fromkeys(["car", "park"], "car"),
+    }
+
+
+def test_the_review_job_labels_every_row_with_the_saved_classifier(spark, medium):
+    data, labelled = Dataset(spark, medium), reviews.model_review_run(spark, medium)
+    assert tuples(labelled, *data.reviews().columns) == tuples(data.reviews())
+    assert labelled.where(F.isnull("sentiment") != F.isnull("review_text")).isEmpty()
+    groups = labelled.groupBy("restaurant_id", "sentiment", "review_count").agg(F.count("review_id").alias("rows"))
+    assert groups.where("NOT rows <=> review_count").isEmpty()
+    pairs = tuples(labelled.join(data.review_labels().where("is_holdout"), "review_id"), "sentiment", "hand_label")
+    assert np.mean([sentiment == hand_label for sentiment, hand_label in pairs if sentiment]) >= 0.72
+
+
 def test_food_service_and_delivery_are_among_the_discovered_topics(spark, medium):
     assert {("food",), ("service",), ("delivery",)} <= set(tuples(reviews.review_topics(spark, medium), "topic"))
 

@@ -1,8 +1,10 @@
 """Labelling reviews with a lexicon or with a supplied model. The review texts are made up."""
 
-from tests.builders import lexicon, review, tuples
+import pytest
+
+from tests.builders import lexicon, local_path, review, tuples
 from tests.compare import assert_as_stated
-from tiffin.learning.language_model import model_labeller
+from tiffin.learning.language_model import MODEL_ANSWERS, model_labeller
 from tiffin.operators.sentiment import lexicon_labeller
 
 
@@ -51,3 +53,31 @@ def test_a_model_is_asked_once_about_each_whole_text(spark, inbox, lake):
 
     model_labeller(lake, "another toy", load_model)(inbox.data.reviews())
     assert asked.value == 6
+
+
+def test_an_answer_that_is_no_label_is_reported_and_not_used(inbox, lake, caplog):
+    inbox.deliver(reviews=[review("V1", "neutral"), review("V2", "I think it is Positive."), review("V3", "")])
+    label = model_labeller(lake, "echo", lambda: lambda texts: [text or None for text in texts])
+    labelled = label(inbox.data.reviews())
+    assert tuples(labelled, "review_id", "sentiment") == [("V1", "neutral"), ("V2", None), ("V3", None)]
+    assert "2 answers of echo are no label" in caplog.text
+    assert ("I think it is Positive.", None) in tuples(lake.read(MODEL_ANSWERS.table), "answer", "sentiment")
+
+
+def test_after_a_failure_the_model_is_not_asked_again_for_what_was_kept(spark, inbox, lake):
+    reviews = inbox.deliver(reviews=[review(f"V{number}", f"text {number}") for number in range(30)]).data.reviews()
+    answers, asked = local_path(lake.folder(MODEL_ANSWERS.table).uri), spark.sparkContext.accumulator(0)
+
+    def failing_after_one_commit(texts):
+        assert not list(answers.rglob("_SUCCESS")), "staged failure"
+        return ["neutral"] * len(texts)
+
+    def counting(texts):
+        asked.add(len(texts))
+        return ["neutral"] * len(texts)
+
+    with pytest.raises(Exception, match="staged failure"):
+        model_labeller(lake, "toy", lambda: failing_after_one_commit, texts_per_commit=10)(reviews)
+    kept = lake.read(MODEL_ANSWERS.table).count()
+    assert tuples(model_labeller(lake, "toy", lambda: counting)(reviews), "sentiment") == [("neutral",)] * 30
+    assert 0 < kept < 30 and asked.value == 30 - kept

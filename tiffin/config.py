@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from pathlib import Path
 
+from tiffin.learning.language_model import ReviewModel
 from tiffin.sources.topic import FileTopic, KafkaTopic
 from tiffin.storage.lakehouse import LakehouseConfig
 from tiffin.storage.tables import INPUT_TABLES
@@ -19,6 +20,7 @@ class PipelineConfig:
         topic: Where the order messages come from.
         inputs: Parquet paths by input table. A table left out must be in the catalog already.
         time_zone: The clock by which the gold layer counts hours.
+        review_model: What labels the reviews, if not the lexicon.
         spark: Settings for the Spark session.
     """
 
@@ -26,6 +28,7 @@ class PipelineConfig:
     topic: KafkaTopic | FileTopic
     inputs: Mapping[str, str] = field(default_factory=dict)
     time_zone: str = "UTC"
+    review_model: ReviewModel | None = None
     spark: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
@@ -40,6 +43,8 @@ def load_config(path: Path | str) -> PipelineConfig:
     lakehouse, topic = document.pop("lakehouse", {}), document.pop("topic", {})
     topic_type = FileTopic if "path" in topic else KafkaTopic
     try:
+        if "review_model" in document:
+            document["review_model"] = ReviewModel(**document["review_model"])
         return PipelineConfig(LakehouseConfig(**lakehouse), topic_type(**topic), **document)
     except TypeError as mismatch:
         raise ValueError(f"{path}: {mismatch}") from None

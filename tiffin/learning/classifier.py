@@ -1,53 +1,70 @@
 """A sentiment model learned from hand-labelled reviews.
 
 It is naive Bayes over the terms that a review holds, which does well on short texts and with few
-labels (Wang and Manning, 2012), and is learned by counting, without iterations.
+labels (Wang and Manning, 2012), and is learned by counting, without iterations. Terms are hashed
+into a fixed number of features, so every term counts and the model stays small.
 """
 
 import logging
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer, VectorSlicer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.nulls import present
 from tiffin.learning.training import save_model
+from tiffin.operators.reviews import stars
+from tiffin.operators.sentiment import NEGATIVE, NEUTRAL, POSITIVE
 from tiffin.storage.lakehouse import Lakehouse
-from tiffin.storage.scratch import materialize
+from tiffin.storage.scratch import Scratch
 from tiffin.storage.tables import GOLD, Table
 
 log = logging.getLogger(__name__)
 
+MODEL_NAME = "sentiment_classifier"
 CLASSIFIED_REVIEWS = Table(GOLD, "classified_reviews")
 CLASSIFIER_CONFUSION = Table(GOLD, "classifier_confusion")
 
 # A term is a symbol such as an emoji, or a word together with the negation before it, if any.
 _TERM = r"(?:(?:not|no|never|nothing|[a-z]++['’]t) )?[\p{L}\p{M}]++|\p{So}"
-# Every text begins with this term, so that there is a vocabulary even if no review has a word.
+# Every text begins with this term, so that there is a feature even if no review has a word.
 _START = "■"
+_FEATURES = 2**18
 
 
-def classify_reviews(lake: Lakehouse, reviews: DataFrame, hand_labels: DataFrame, vocabulary: int = 2**18) -> DataFrame:
+def classify_reviews(lake: Lakehouse, reviews: DataFrame, hand_labels: DataFrame) -> DataFrame:
     """Learn from the labelled reviews that are not held out, save the model and label all with it.
 
-    The model sees the text alone and knows its ``vocabulary`` most common terms. Its predictions
-    for the held-out reviews are counted per hand label in a table, and the accuracy is logged.
+    The model sees the text alone. Its predictions for the held-out reviews are counted per hand
+    label in a table, and the accuracy is logged.
     """
-    examples = materialize(reviews.select("review_id", "review_text").join(hand_labels, "review_id", "left"))
-    training = examples.where(present("review_text") & ~F.col("is_holdout"))
-    if training.isEmpty():
+    examples = reviews.select("review_id", "review_text").join(hand_labels, "review_id", "left")
+    if model_path := learn_from_hand_labels(lake, reviews, hand_labels):
+        scored = predict(model_path, examples)
+    else:
         unknown = F.lit(None)
         scored = examples.withColumns({"predicted": unknown.cast("string"), "confidence": unknown.cast("double")})
-    else:
-        scored = predict(save_model(lake, "sentiment_classifier", _train(training, vocabulary)), examples)
     classified = lake.replace(CLASSIFIED_REVIEWS, scored.drop("review_text"))
     _report(lake, classified)
     return classified
 
 
+def learn_from_hand_labels(lake: Lakehouse, reviews: DataFrame, hand_labels: DataFrame) -> str | None:
+    """Save a model of the hand labels that are not held out. Returns its path, or ``None`` without examples."""
+    labelled = reviews.join(hand_labels.where(~F.col("is_holdout")), "review_id")
+    return _learn(lake, MODEL_NAME, labelled, F.col("hand_label"))
+
+
+def learn_from_ratings(lake: Lakehouse, reviews: DataFrame) -> str | None:
+    """Like ``learn_from_hand_labels``, taking 1 or 2 stars as negative, 3 as neutral and 4 or 5 as positive."""
+    label = F.when(stars() < 3, NEGATIVE).when(stars() == 3, NEUTRAL).when(stars() > 3, POSITIVE)
+    return _learn(lake, "rating_classifier", reviews, label)
+
+
 def predict(model_path: str, reviews: DataFrame) -> DataFrame:
     """Add a saved model's ``predicted`` label and its ``confidence``; both are null for null text."""
     scored = PipelineModel.load(model_path).transform(reviews.withColumn("text", _model_text()))
@@ -61,15 +78,23 @@ def _model_text() -> Column:
     return F.concat_ws(" ", F.lit(_START), F.lower(F.upper("review_text")))
 
 
-def _train(examples: DataFrame, vocabulary: int) -> PipelineModel:
-    classes = StringIndexer(inputCol="hand_label", outputCol="label", stringOrderType="alphabetAsc").fit(examples)
-    stages = [
+def _learn(lake: Lakehouse, name: str, reviews: DataFrame, label: Column) -> str | None:
+    texts = reviews.where(present("review_text")).select(_model_text().alias("text"), label.alias("given")).dropna()
+    hashing = [
         RegexTokenizer(inputCol="text", outputCol="terms", pattern=_TERM, gaps=False, toLowercase=False),
-        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=vocabulary, binary=True),
-        NaiveBayes(),
-        IndexToString(inputCol="prediction", outputCol="predicted", labels=classes.labels),
+        HashingTF(inputCol="terms", outputCol="hashed", numFeatures=_FEATURES, binary=True),
     ]
-    return Pipeline(stages=stages).fit(classes.transform(examples).withColumn("text", _model_text()))
+    with Scratch() as scratch:
+        examples = scratch.keep(PipelineModel(hashing).transform(texts).select("hashed", "given"))
+        if examples.isEmpty():
+            return None
+        # Features that no example has are left out, or their smoothing would drown a small training set.
+        seen = examples.select(Summarizer.max(F.col("hashed"))).first()[0].toArray().nonzero()[0]
+        used = VectorSlicer(inputCol="hashed", outputCol="features", indices=seen.tolist())
+        classes = StringIndexer(inputCol="given", outputCol="label", stringOrderType="alphabetAsc").fit(examples)
+        bayes = NaiveBayes().fit(used.transform(classes.transform(examples)))
+    names = IndexToString(inputCol="prediction", outputCol="predicted", labels=classes.labels)
+    return save_model(lake, name, PipelineModel([*hashing, used, bayes, names]))
 
 
 def _report(lake: Lakehouse, classified: DataFrame) -> None:

@@ -1,6 +1,10 @@
-"""Sentiment labels from a language model that the user supplies."""
+"""Sentiment labels from a model: one that the user supplies, or a saved classifier."""
 
+import logging
+import math
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from pkgutil import resolve_name
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -8,56 +12,122 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.nulls import present
 from tiffin.functions.text import digest, tidy_label
+from tiffin.learning import classifier
+from tiffin.learning.training import newest_model
 from tiffin.operators.keys import lookup
-from tiffin.operators.sentiment import Labeller
+from tiffin.operators.sentiment import SENTIMENTS, Labeller
+from tiffin.session import task_count
 from tiffin.storage.keyed import KeyedTable, MergeRule
 from tiffin.storage.lakehouse import Lakehouse
+from tiffin.storage.scratch import Scratch
 from tiffin.storage.tables import SILVER, Table
 
+log = logging.getLogger(__name__)
+
 # A model answers a list of whole texts with one label each. Its loader runs on the executors.
 Model = Callable[[Sequence[str]], Sequence[str | None]]
 ModelLoader = Callable[[], Model]
+# Takes ``text_digest`` and ``review_text``, and returns ``text_digest`` and ``answer``.
+Asker = Callable[[DataFrame], DataFrame]
+
+TEXTS_PER_COMMIT = 20_000
+_MOST_COMMITS = 64
 
+# Every answer is kept as it was given. It is a ``sentiment`` only if it is one of the three labels.
 MODEL_ANSWERS = MergeRule(
     Table(SILVER, "model_answers"),
-    schema="model STRING, text_digest BINARY, sentiment STRING",
+    schema="model STRING, text_digest BINARY, answer STRING, sentiment STRING",
     keys=("model", "text_digest"),
 )
 
 
-def model_labeller(lake: Lakehouse, name: str, load_model: ModelLoader, texts_per_call: int = 64) -> Labeller:
+@dataclass(frozen=True)
+class ReviewModel:
+    """The model that labels a pipeline's reviews in place of the lexicon.
+
+    Attributes:
+        loader: A ``ModelLoader``, as ``module:function``.
+        classifier: Instead, the name of a saved classifier; its newest version is used.
+        version: Change it to have a loader's model asked about all texts again.
+        texts_per_call: How many texts a loader's model gets at once.
+    """
+
+    loader: str | None = None
+    classifier: str | None = None
+    version: str = "1"
+    texts_per_call: int = 64
+
+    def __post_init__(self) -> None:
+        if (self.loader is None) == (self.classifier is None):
+            raise ValueError("A review model needs either a loader or a classifier.")
+
+    def labeller(self, lake: Lakehouse) -> Labeller:
+        if self.classifier:
+            return classifier_labeller(lake, newest_model(lake, self.classifier))
+        return model_labeller(lake, f"{self.loader}@{self.version}", resolve_name(self.loader), self.texts_per_call)
+
+
+def model_labeller(
+    lake: Lakehouse,
+    name: str,
+    load_model: ModelLoader,
+    texts_per_call: int = 64,
+    texts_per_commit: int = TEXTS_PER_COMMIT,
+) -> Labeller:
     """Label reviews with a model, asking it once for each distinct text.
 
-    Models are slow, often paid for and not always repeatable. So their answers are stored under
-    the model's ``name`` before anything reads them, and later runs ask only about new texts. Use
-    a new name to have everything labelled again.
+    Models are slow, often paid for and not always repeatable. So their answers are stored under the
+    model's ``name``, about ``texts_per_commit`` at a time, and neither a later run nor one after a failure
+    asks for them again. Use a new name to have everything labelled anew. An answer that is none of the
+    three labels, apart from case and outer spaces, is reported and leaves the review without a label.
     """
-    answers = KeyedTable(lake, MODEL_ANSWERS)
 
-    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = None
         for batch in batches:
             if model is None:
                 model = load_model()
             for start in range(0, len(batch), texts_per_call):
                 call = batch.iloc[start : start + texts_per_call]
-                yield call[["text_digest"]].assign(answer=list(model(call["review_text"].tolist())))
+                yield call[["text_digest"]].assign(answer=pd.array(model(call["review_text"].tolist()), "string"))
+
+    def ask(texts: DataFrame) -> DataFrame:
+        return texts.mapInPandas(answer, "text_digest BINARY, answer STRING")
+
+    return _labeller(lake, name, ask, texts_per_commit)
+
+
+def classifier_labeller(lake: Lakehouse, model_path: str | None) -> Labeller:
+    """Like ``model_labeller``, with a saved classifier. Where none could be saved, no review gets a label."""
+    if model_path is None:
+        log.warning("No classifier has been saved yet, so the reviews get no label.")
+        return lambda reviews: reviews.withColumn("sentiment", F.lit(None).cast("string"))
+
+    def ask(texts: DataFrame) -> DataFrame:
+        return classifier.predict(model_path, texts).select("text_digest", F.col("predicted").alias("answer"))
+
+    return _labeller(lake, model_path, ask, TEXTS_PER_COMMIT * task_count(lake.spark))
+
+
+def _labeller(lake: Lakehouse, name: str, ask: Asker, texts_per_commit: int) -> Labeller:
+    answers = KeyedTable(lake, MODEL_ANSWERS)
+    sentiment = F.when(tidy_label("answer").isin(*SENTIMENTS), tidy_label("answer"))
 
     def stored() -> DataFrame:
-        return answers.read_unmerged().where(F.col("model") == name).drop("model")
+        return answers.read_unmerged().where(F.col("model") == name).select("text_digest", "sentiment")
 
     def label(reviews: DataFrame) -> DataFrame:
         reviews = reviews.withColumn("text_digest", digest("review_text"))
         texts = reviews.where(present("review_text")).select("text_digest", "review_text").distinct()
-        # Texts are small beside the work they cause, so adaptive execution would use too few tasks.
-        new = texts.join(stored(), "text_digest", "left_anti").repartition(_tasks(lake), "text_digest")
-        answered = new.mapInPandas(ask, "text_digest BINARY, answer STRING")
-        labels = answered.withColumns({"model": F.lit(name), "sentiment": tidy_label("answer")})
-        answers.merge(labels, answers.next_batch_id())
+        with Scratch() as scratch:
+            new = scratch.keep(texts.join(stored(), "text_digest", "left_anti"))
+            commits = min(math.ceil(new.count() / texts_per_commit), _MOST_COMMITS)
+            for commit in range(commits):
+                bucket = new.where(F.crc32("text_digest") % commits == commit)
+                given = ask(bucket.repartition(task_count(lake.spark), "text_digest")).withColumn("model", F.lit(name))
+                answers.merge(given.withColumn("sentiment", sentiment), answers.next_batch_id())
+        if commits and (unusable := stored().where(F.isnull("sentiment")).count()):
+            log.warning("%d answers of %s are no label; see %s.", unusable, name, lake.name(MODEL_ANSWERS.table))
         return lookup(reviews, stored(), ["text_digest"]).drop("text_digest")
 
     return label
-
-
-def _tasks(lake: Lakehouse) -> int:
-    return max(lake.spark.sparkContext.defaultParallelism, int(lake.spark.conf.get("spark.sql.shuffle.partitions")))

@@ -15,22 +15,21 @@ from pyspark.sql import functions as F
 from tiffin.functions.nulls import present
 from tiffin.operators.keys import lookup
 from tiffin.operators.reviews import stars
-from tiffin.storage.scratch import materialize
+from tiffin.storage.scratch import Scratch, materialize
 
 MAX_STEPS = 200
 
 
 def adjusted_ratings(reviews: DataFrame, penalty: float = 5.0, tolerance: float = 2e-4) -> DataFrame:
     """Each restaurant's plain and adjusted rating, the latter within ``tolerance`` of the optimum."""
-    pairs = materialize(
-        reviews.where(present("customer_id", "restaurant_id") & stars().isNotNull())
-        .groupBy("restaurant_id", "customer_id")
-        .agg(F.count("*").alias("reviews"), F.sum("rating").alias("stars"))
-    )
-    mean = pairs.agg(F.try_divide(F.sum("stars"), F.sum("reviews"))).first()[0] or 0.0
-    solved = _solve(_equations(pairs, mean, penalty), pairs, penalty, tolerance)
-    adjusted = (mean + F.col("effect")).alias("adjusted_rating")
-    return solved.select("restaurant_id", "review_count", "avg_rating", adjusted)
+    rated = reviews.where(present("customer_id", "restaurant_id") & stars().isNotNull())
+    totals = F.count("*").alias("reviews"), F.sum("rating").alias("stars")
+    with Scratch() as scratch, Scratch() as steps:
+        pairs = scratch.keep(rated.groupBy("restaurant_id", "customer_id").agg(*totals))
+        mean = pairs.agg(F.try_divide(F.sum("stars"), F.sum("reviews"))).first()[0] or 0.0
+        solved = _solve(_equations(pairs, mean, penalty), pairs, penalty, tolerance, steps)
+        adjusted = (mean + F.col("effect")).alias("adjusted_rating")
+        return materialize(solved.select("restaurant_id", "review_count", "avg_rating", adjusted))
 
 
 def _equations(pairs: DataFrame, mean: float, penalty: float) -> DataFrame:
@@ -53,7 +52,7 @@ def _equations(pairs: DataFrame, mean: float, penalty: float) -> DataFrame:
     )
 
 
-def _solve(equations: DataFrame, pairs: DataFrame, penalty: float, tolerance: float) -> DataFrame:
+def _solve(equations: DataFrame, pairs: DataFrame, penalty: float, tolerance: float, steps: Scratch) -> DataFrame:
     """Conjugate gradients, preconditioned by the diagonal.
 
     The matrix is diagonally dominant and nowhere positive off the diagonal, so no effect is
@@ -61,14 +60,14 @@ def _solve(equations: DataFrame, pairs: DataFrame, penalty: float, tolerance: fl
     """
     residual, direction, product = F.col("residual"), F.col("direction"), F.col("product")
     descent = residual / F.col("diagonal")
-    state = materialize(equations).withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)})
+    state = steps.advance(equations).withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)})
     previous_size = float("inf")
     for _ in range(MAX_STEPS):
         size, error_bound = state.agg(F.sum(residual * descent), F.max(F.abs(residual) / F.col("row_sum"))).first()
         if error_bound is None or error_bound <= tolerance:
             return state
         state = state.withColumn("direction", descent + size / previous_size * direction)
-        state = materialize(_with_product(state, pairs, penalty))
+        state = steps.advance(_with_product(state, pairs, penalty))
         step = size / state.agg(F.sum(direction * product)).first()[0]
         state = state.withColumns({"effect": F.col("effect") + step * direction, "residual": residual - step * product})
         previous_size = size

@@ -1,68 +1,154 @@
-"""What reviews talk about, found from the things that opinions are attached to.
+"""What reviews talk about, and in which tone.
 
-A clause such as "tasty sauce" or "loved the staff" opens with an opinion word and ends on what it
-is about. The words that most often end such clauses are the topics (after Hu and Liu, 2004). Each
-mention takes the tone of its own clause, so one review can praise the food and fault the courier.
+A *subject* is a word that reviewers use as a noun: often enough it follows an article or an opinion word,
+or precedes a verb such as "was". Subjects are grouped into topics. A few seed words start the usual ones,
+and a topic spreads to the subjects that stand beside its own ("lentil soup", "lentil pilaf") or differ
+from them by a slip of the keyboard. Subjects that no topic reaches found topics of their own.
+
+Each mention takes the tone of its own clause, so one review can praise the food and fault the courier.
+Words stay in tables throughout, however many there are.
 """
 
+from collections.abc import Mapping
+
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions.nulls import present
-from tiffin.functions.text import tokens
-from tiffin.operators.keys import lookup
+from tiffin.operators.keys import lookup, stack
 from tiffin.operators.reviews import stars
 from tiffin.operators.sentiment import NEGATIVE, POSITIVE, lexicon_labeller
 from tiffin.storage.lakehouse import Lakehouse
+from tiffin.storage.scratch import Scratch
 from tiffin.storage.tables import GOLD, Table
 
 REVIEW_TOPICS = Table(GOLD, "review_topics")
 SENTIMENT_BY_TOPIC = Table(GOLD, "sentiment_by_topic")
 
+# The topics that most restaurants share, each with the words that start it.
+SEEDS = {
+    "food": "food meal dish portion taste sauce soup salad dessert cake tart",
+    "drinks": "drink drinks tea coffee juice wine beer",
+    "service": "service staff waiter waitress",
+    "delivery": "delivery courier rider",
+    "packaging": "packaging bag box",
+    "place": "place room table atmosphere",
+    "price": "price value bill refund",
+}
+# The topic of a review that has words but names no subject.
+GENERAL = "general"
+
 _CLAUSE_BREAK = r"(?i)[.,;:!?…\n]+|\bbut\b"
+_ARTICLES = ("the", "a", "an", "our", "my", "their")
+_LINKING_VERBS = ("is", "are", "was", "were")
+_NOUN_SHARE = 0.2
 
 
 def summarise_topics(
-    lake: Lakehouse, reviews: DataFrame, lexicon: DataFrame, count: int = 20, min_reviews: int = 3
+    lake: Lakehouse, reviews: DataFrame, lexicon: DataFrame, seeds: Mapping[str, str] = SEEDS, min_clauses: int = 3
 ) -> DataFrame:
-    """Store the ``count`` leading topics, and store and return their sentiment per restaurant."""
+    """Store the words of each topic, and store and return its sentiment per restaurant.
+
+    Every review with a word counts, those without a restaurant too. A subject founds a topic once
+    ``min_clauses`` clauses use it as a noun.
+    """
     clauses = reviews.select(
         "review_id", "restaurant_id", "rating", F.explode(F.split("review_text", _CLAUSE_BREAK)).alias("review_text")
     )
-    topics = lake.replace(REVIEW_TOPICS, discover_topics(clauses, lexicon, count, min_reviews))
-    return lake.replace(SENTIMENT_BY_TOPIC, sentiment_by_topic(clauses, topics, lexicon))
+    words = F.regexp_extract_all(F.lower("review_text"), F.lit(r"\p{L}[\p{L}\p{M}]*"), 0)
+    with Scratch() as scratch:
+        clauses = lexicon_labeller(lexicon)(clauses).withColumn("words", words).drop("review_text")
+        clauses = scratch.keep(clauses).where(F.size("words") > 0)
+        topics = lake.replace(REVIEW_TOPICS, _discover(clauses, lexicon, seeds, min_clauses, scratch))
+        return lake.replace(SENTIMENT_BY_TOPIC, _sentiment_by_topic(clauses, topics))
 
 
-def discover_topics(clauses: DataFrame, lexicon: DataFrame, count: int, min_reviews: int) -> DataFrame:
-    """The ``count`` words that end an opinion clause in the most reviews."""
-    words = tokens("review_text")
-    ends = clauses.select(
-        "review_id", F.try_element_at(words, F.lit(1)).alias("term"), F.try_element_at(words, F.lit(-1)).alias("topic")
-    )
-    candidates = (
-        lookup(ends, lexicon, ["term"], "left_semi")
-        .groupBy("topic")
-        .agg(F.count_distinct("review_id").alias("review_count"))
-        .join(lexicon, F.col("topic") == F.col("term"), "left_anti")
-    )
-    is_stop_word = F.col("topic").isin(StopWordsRemover.loadDefaultStopWords("english"))
-    leading = candidates.where(~is_stop_word & (F.col("review_count") >= min_reviews))
-    return leading.orderBy(F.desc("review_count"), "topic").limit(count)
+def _discover(
+    clauses: DataFrame, lexicon: DataFrame, seeds: Mapping[str, str], min_clauses: int, scratch: Scratch
+) -> DataFrame:
+    """The ``topic`` of each ``word`` that has one."""
+    edge = F.array(F.lit(""))
+    neighbours = F.arrays_zip(F.concat(edge, "words").alias("before"), F.concat("words", edge).alias("word"))
+    pairs = scratch.keep(clauses.select(F.inline(neighbours)).groupBy("before", "word").count())
+    subjects = scratch.keep(_subjects(pairs, lexicon))
+    links = scratch.keep(_links(pairs, subjects))
+
+    seeded = [(word, topic) for topic, words in seeds.items() for word in words.split()]
+    topics = _spread(clauses.sparkSession.createDataFrame(seeded, "word STRING, topic STRING"), links, scratch)
+
+    # Of the subjects left, each that outweighs all its relatives founds a topic.
+    outweighed = links.where("other_uses > uses OR (other_uses = uses AND other < word)")
+    taken = stack([topics, outweighed]).select("word")
+    founders = subjects.where(F.col("uses") >= min_clauses).join(taken, "word", "left_anti")
+    return _spread(stack([topics, founders.select("word", F.col("word").alias("topic"))]), links, scratch)
+
+
+def _subjects(pairs: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The words that are nouns, with their number of ``uses`` as such."""
+    opinions = lexicon.select(F.col("term").alias("before"), "weight")
+    introduced = F.col("before").isin(*_ARTICLES) | present("weight")
+    led = lookup(pairs, opinions, ["before"]).select("word", "count", F.when(introduced, F.col("count")).alias("led"))
+    described = pairs.where(F.col("word").isin(*_LINKING_VERBS)).selectExpr("before AS word", "count AS described")
+    uses = F.greatest(F.sum("led"), F.sum("described"))
+    counted = stack([led, described]).groupBy("word").agg(uses.alias("uses"), F.sum("count").alias("all"))
+    is_stop_word = F.col("word").isin("", *StopWordsRemover.loadDefaultStopWords("english"))
+    nouns = counted.where((F.col("uses") >= _NOUN_SHARE * F.col("all")) & ~is_stop_word).drop("all")
+    return nouns.join(lexicon, F.col("word") == F.col("term"), "left_anti")
+
+
+def _links(pairs: DataFrame, subjects: DataFrame) -> DataFrame:
+    """Each subject with an ``other`` one whose topic it may take, and the ``count`` of the evidence for that."""
+    both_ways = F.stack(F.lit(2), "before", "word", "word", "before").alias("one", "other")
+    beside = pairs.select(both_ways, "count").withColumnRenamed("one", "word")
+
+    # Two spellings that differ by one slip become equal when each loses at most one letter.
+    rest = F.explode(_with_a_letter_less("word"))
+    spellings = subjects.where(F.length("word").between(3, 30)).withColumn("rest", rest)
+    usual = spellings.groupBy("rest").agg(F.max(F.struct("uses", "word")).alias("usual"))
+    slips = lookup(spellings, usual, ["rest"]).where(F.col("usual.uses") >= 10 * F.col("uses"))
+    slips = slips.select("word", F.col("usual.word").alias("other"), F.col("usual.uses").alias("count"))
+
+    links = lookup(stack([beside, slips]), subjects, ["word"], "inner")
+    links = lookup(links, subjects.toDF("other", "other_uses"), ["other"], "inner")
+    # A word follows only company that it keeps regularly.
+    return links.where(F.col("count") * 50 >= F.col("uses"))
+
+
+def _with_a_letter_less(word: str) -> Column:
+    """The word itself, and the word without each one of its letters."""
+    return F.transform(F.sequence(F.lit(1), F.length(word) + 1), lambda place: F.overlay(word, F.lit(""), place, 1))
+
+
+def _spread(topics: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
+    """Give each word without a topic that of its strongest links, until no further word is reached."""
+    rounds = [scratch.keep(topics)]
+    while not rounds[-1].isEmpty():
+        offers = lookup(links, rounds[-1].toDF("other", "topic"), ["other"], "inner")
+        votes = offers.groupBy("word", "topic").agg(F.sum("count").alias("votes"))
+        elected = votes.groupBy("word").agg(F.max(F.struct("votes", "topic"))["topic"].alias("topic"))
+        rounds.append(scratch.keep(elected.join(stack(rounds), "word", "left_anti")))
+    return stack(rounds)
 
 
-def sentiment_by_topic(clauses: DataFrame, topics: DataFrame, lexicon: DataFrame) -> DataFrame:
+def _sentiment_by_topic(clauses: DataFrame, topics: DataFrame) -> DataFrame:
     """Per restaurant and topic, the reviews that mention it, by the tone of those mentions."""
-    distinct_words = F.explode(F.array_distinct(tokens("review_text")))
-    words = clauses.where(present("restaurant_id")).withColumn("topic", distinct_words)
-    mentions = lexicon_labeller(lexicon)(lookup(words, topics, ["topic"], "left_semi"))
-    tone = F.count_if(F.col("sentiment") == POSITIVE) - F.count_if(F.col("sentiment") == NEGATIVE)
-    opinions = mentions.groupBy("restaurant_id", "topic", "review_id", "rating").agg(F.signum(tone).alias("tone"))
-    return opinions.groupBy("restaurant_id", "topic").agg(
-        F.count("*").alias("review_count"),
-        F.count_if(F.col("tone") > 0).alias("positive_count"),
-        F.count_if(F.col("tone") == 0).alias("neutral_count"),
-        F.count_if(F.col("tone") < 0).alias("negative_count"),
-        F.avg("tone").alias("net_sentiment"),
-        F.avg(stars()).alias("avg_rating"),
+    review = ("restaurant_id", "review_id", "rating")
+    words = clauses.select(*review, "sentiment", F.posexplode(F.array_distinct("words")).alias("place", "word"))
+    tone = F.when(F.col("sentiment") == POSITIVE, 1).when(F.col("sentiment") == NEGATIVE, -1).otherwise(0)
+    # Of a clause's other words only the first counts, and only for a review that names no subject.
+    mentions = lookup(words, topics, ["word"]).where(present("topic") | (F.col("place") == 0))
+    opinions = mentions.groupBy(*review, "topic").agg(F.signum(F.sum(tone)).alias("tone"))
+    opinions = opinions.withColumn("subjects", F.count("topic").over(Window.partitionBy("review_id")))
+    return (
+        opinions.where(present("topic") | (F.col("subjects") == 0))
+        .groupBy("restaurant_id", F.coalesce("topic", F.lit(GENERAL)).alias("topic"))
+        .agg(
+            F.count("*").alias("review_count"),
+            F.count_if(F.col("tone") > 0).alias("positive_count"),
+            F.count_if(F.col("tone") == 0).alias("neutral_count"),
+            F.count_if(F.col("tone") < 0).alias("negative_count"),
+            F.avg("tone").alias("net_sentiment"),
+            F.avg(stars()).alias("avg_rating"),
+        )
     )

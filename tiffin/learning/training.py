@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from tiffin.storage.lakehouse import Lakehouse
 
 ROWS_PER_TRAINING_TASK = 50_000
+_COMPLETE = "_SUCCESS"
 
 
 def training_layout(rows: DataFrame, row_count: int, key: str) -> DataFrame:
@@ -22,6 +23,14 @@ def training_layout(rows: DataFrame, row_count: int, key: str) -> DataFrame:
 
 def save_model(lake: Lakehouse, name: str, model: PipelineModel) -> str:
     """Save the model as a new version under ``models/<name>`` and return its path."""
-    path = (lake.root / "models" / name / datetime.now(UTC).strftime("%Y%m%dT%H%M%S%f")).uri
-    model.write().save(path)
-    return path
+    folder = lake.root / "models" / name / datetime.now(UTC).strftime("%Y%m%dT%H%M%S%f")
+    model.write().save(folder.uri)
+    (folder / _COMPLETE).write_bytes(b"")
+    return folder.uri
+
+
+def newest_model(lake: Lakehouse, name: str) -> str | None:
+    """The path of the last version that was saved in full."""
+    models = lake.root / "models" / name
+    versions = (models / version for version in reversed(models.children()))
+    return next((folder.uri for folder in versions if (folder / _COMPLETE).exists()), None)

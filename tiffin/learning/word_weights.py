@@ -1,26 +1,24 @@
 """Which words go with high and with low star ratings."""
 
-import re
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.nulls import present
 from tiffin.functions.text import tokens
-from tiffin.learning.language_model import Model, ModelLoader
-from tiffin.operators.sentiment import NEGATIVE, NEUTRAL, POSITIVE
+from tiffin.storage.scratch import materialize
 
 
 def learned_weights(reviews: DataFrame, min_reviews: int = 5) -> DataFrame:
     """Each term's smoothed log ratio of its share among 4-5 star and among 1-2 star reviews."""
     rated = reviews.where(present("review_text") & F.col("rating").isin(1, 2, 4, 5))
     high, low = F.count_if(F.col("rating") > 3), F.count_if(F.col("rating") < 3)
-    base_ratio = rated.agg((low + 2) / (high + 2)).scalar()
+    # Every review also counts under the empty term, which gives the totals in the same pass.
+    terms = F.explode(F.array_append(F.array_distinct(tokens("review_text")), "")).alias("term")
+    counts = rated.select("rating", terms).groupBy("term").agg(high.alias("high_reviews"), low.alias("low_reviews"))
+    counts = materialize(counts)
+    base_ratio = counts.where(F.col("term") == "").selectExpr("(low_reviews + 2) / (high_reviews + 2)").scalar()
     return (
-        rated.select("rating", F.explode(F.array_distinct(tokens("review_text"))).alias("term"))
-        .groupBy("term")
-        .agg(high.alias("high_reviews"), low.alias("low_reviews"))
+        counts.where(F.col("term") != "")
         .where(F.col("high_reviews") + F.col("low_reviews") >= min_reviews)
         .withColumn("learned_weight", F.ln((F.col("high_reviews") + 1) / (F.col("low_reviews") + 1) * base_ratio))
     )
@@ -29,22 +27,3 @@ def learned_weights(reviews: DataFrame, min_reviews: int = 5) -> DataFrame:
 def beside_lexicon(weights: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Add each term's ``lexicon_weight``. A strong term without one is a word the lexicon lacks."""
     return weights.join(lexicon.withColumnRenamed("weight", "lexicon_weight"), "term", "left")
-
-
-def unigram_model(reviews: DataFrame, vocabulary: int = 50_000, margin: float = 1.0) -> ModelLoader:
-    """The smallest of language models, for trying the model job out where no other is at hand.
-
-    It knows the ``vocabulary`` most common terms and calls a text neutral unless their learned
-    weights add up to more than ``margin`` either way.
-    """
-    common = learned_weights(reviews).orderBy(F.desc(F.col("high_reviews") + F.col("low_reviews")), "term")
-    weights = dict(common.select("term", "learned_weight").take(vocabulary))
-
-    def load() -> Model:
-        def answer(texts: Sequence[str]) -> list[str]:
-            scores = (sum(weights.get(word, 0) for word in re.findall("[a-z]+", text.lower())) for text in texts)
-            return [POSITIVE if score > margin else NEGATIVE if score < -margin else NEUTRAL for score in scores]
-
-        return answer
-
-    return load
