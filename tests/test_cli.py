@@ -13,7 +13,7 @@ from tiffin.plans import inspection
 from tiffin.plans.pipeline import JOBS, Pipeline
 from tiffin.queries.index import QUERIES
 from tiffin.sources.topic import KafkaTopic
-from tiffin.storage.tables import INPUT_TABLES, LAYERS, ORDERS_BY_DATE, ORDERS_SILVER
+from tiffin.storage.tables import INPUT_TABLES, LAYERS, ORDERS_BY_DATE, ORDERS_SILVER, SENTIMENT_BY_RESTAURANT
 
 PROJECT = Path(tiffin.__file__).parents[1]
 
@@ -54,8 +54,9 @@ def test_all_jobs_share_a_lakehouse_whose_tables_outlive_the_catalog(spark, lake
     assert "|C1|10|1|5.0|1|1|1|" in output_of("query", "customer_loyalty_scores", "--as-of", "2024-02-15")
     assert "|V1|O1|C1|R1|bad|3|" in output_of("query", "sentiment_incremental")
     assert "|2|1|1|1|5.0|1|5.0|5.0|1|true|true|" in output_of("report", "reconciliation")
-    assert "|2024-02-05|0|1|5.0|" in output_of("backfill", "2024-02-01", "2024-02-29")
+    assert "|top_customers|C1|NULL|NULL|NULL|1|1|5.0|0|" in output_of("report", "gold")
     assert len(output_of("superseded").splitlines()) == 3
+    assert "|2024-02-05|1|1|5.0|" in output_of("backfill", "2024-02-01", "2024-02-29")
 
 
 @pytest.mark.parametrize("names", ALTERNATIVES_TO_LAYERS)
@@ -76,6 +77,21 @@ def test_a_pipeline_that_first_ran_before_any_message_carries_on_in_a_new_sessio
         assert lake.read(ORDERS_SILVER).count() == lake.read(ORDERS_BY_DATE).count() == len(arrivals)
 
 
+def load_cheerful_model():
+    return lambda texts: ["positive"] * len(texts)
+
+
+@pytest.mark.parametrize(
+    "setting, label",
+    [(f"loader = '{__name__}:load_cheerful_model'", "positive"), ("classifier = 'sentiment_classifier'", "neutral")],
+)
+def test_the_review_job_takes_its_model_from_the_configuration(inbox, lake, config, setting, label):
+    inbox.deliver(review_labels=[{"review_id": "V1", "hand_label": "neutral", "is_holdout": False}])
+    Path(config).write_text(f"{Path(config).read_text()}\nreview_model.{setting}")
+    main(["run", "classify-reviews", "reviews", "--config", config])
+    assert tuples(lake.read(SENTIMENT_BY_RESTAURANT)) == [("R1", label, 1, 3.0)]
+
+
 def test_a_query_can_be_written_to_a_folder(spark, small, tmp_path):
     main(["query", "orders_by_hour", small, "--output", str(tmp_path / "hours")])
     assert_as_stated(spark.read.parquet(str(tmp_path / "hours")), small, "orders_by_hour")

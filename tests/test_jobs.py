@@ -7,10 +7,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables
-from tests.builders import forget_catalog, local_path, message, order, tuples
+from tests.builders import at, crash_before_commit, forget_catalog, local_path, message, order, tuples
 from tests.compare import SQL, assert_same, run_sql
+from tiffin import schemas
 from tiffin.plans import backfill, inspection, jobs, stages
-from tiffin.sources.feeds import Feed, table_feed
+from tiffin.sources.feeds import Feed, file_feed, table_feed
 from tiffin.storage import tables
 
 STATEMENT_OF_TABLE = {
@@ -63,7 +64,7 @@ def test_messages_that_expire_from_the_topic_stay_in_the_raw_table(inbox, lake):
 def test_a_load_that_breaks_off_shows_no_half_batch_and_resumes(inbox, lake):
     for offset in (1, 2, 3):
         inbox.deliver(order_messages=[message(order(), offset=offset)])
-    feed = inbox.data.message_feed(messages_per_batch=2)
+    feed = file_feed(lake.spark, "topic", inbox.path("order_messages"), schemas.ENVELOPE, files_per_batch=2)
 
     def failing_at(offset: int) -> Feed:
         checked = F.when(F.col("offset") == offset, F.raise_error("staged failure")).otherwise(F.col("offset"))
@@ -103,6 +104,32 @@ def test_a_backfill_replaces_only_the_dates_in_its_range(inbox, lake):
     assert len(files_before & set(lake.read(tables.ORDERS_BY_DATE).select("_metadata.file_path").collect())) == 3
 
 
+def test_a_backfill_empties_a_date_that_has_no_line_any_more(inbox, lake):
+    lines = inbox.send(order(timestamp="2024-02-11")).data.lines()
+    backfill.load_by_date(lake, lines.withColumn("order_timestamp", F.lit(at("2024-02-10"))))
+    backfill.backfill(lake, inbox.data.messages(), date(2024, 2, 1), date(2024, 2, 29))
+    assert tuples(lake.read(tables.ORDERS_BY_DATE), "order_date") == [(date(2024, 2, 11),)]
+    assert tuples(forget_catalog(lake).read(tables.ORDERS_BY_DATE), "order_date") == [(date(2024, 2, 11),)]
+
+
+def test_a_backfill_reaches_the_gold_tables_and_outlasts_later_runs(inbox, lake):
+    def revenue_after(*bodies: dict) -> list[tuple]:
+        stages.ingest(lake, inbox.send(*bodies).data.message_feed())
+        jobs.refresh_layers(lake, inbox.data.dimensions())
+        return tuples(lake.read(tables.REVENUE_BY_RESTAURANT), "total_revenue")
+
+    stages.ingest(lake, inbox.send(order("O1"), order("O2", None)).data.message_feed())
+    stages.clean_by_date(lake, table_feed(lake, tables.ORDERS_RAW))
+    backfill.load_by_date(lake, inbox.data.lines().where("order_id = 'O1'").withColumn("subtotal", F.lit(100.0)))
+    assert revenue_after(order("O3", None)) == [(110.0,)]
+
+    jobs.rebuild_dates(lake, inbox.data.dimensions(), date(2024, 2, 5), date(2024, 2, 5))
+    assert tuples(lake.read(tables.REVENUE_BY_RESTAURANT), "total_revenue") == [(15.0,)]
+    assert revenue_after(order("O4")) == [(20.0,)]
+    lake = crash_before_commit(lake)
+    assert revenue_after() == [(20.0,)]
+
+
 def test_a_backfill_rejects_a_reversed_range(inbox, lake):
     with pytest.raises(ValueError, match="before it begins"):
         backfill.backfill(lake, inbox.data.messages(), date(2024, 2, 2), date(2024, 2, 1))

@@ -8,16 +8,21 @@ from datetime import UTC, date, datetime
 
 from tiffin.config import PipelineConfig, load_config
 from tiffin.plans import inspection
-from tiffin.plans.backfill import backfill
+from tiffin.plans.jobs import rebuild_dates
 from tiffin.plans.pipeline import JOBS, Pipeline
 from tiffin.queries.index import QUERIES, Query
 from tiffin.session import build_session
-from tiffin.storage.tables import LAYERS, ORDERS_RAW, Table
+from tiffin.storage.freshness import messages_in, pending_messages
+from tiffin.storage.tables import LAYERS, Table
+
+log = logging.getLogger(__name__)
 
 REPORTS = {
     "counts": inspection.row_counts,
     "columns": inspection.describe_tables,
     "days": inspection.daily_totals,
+    "gold": inspection.stored_reports,
+    "lines": inspection.preview_lines,
     "reconciliation": inspection.reconcile_layers,
 }
 
@@ -58,7 +63,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command("run", _run)
     run.add_argument("jobs", nargs="+", choices=JOBS, metavar="JOB")
-    run.add_argument("--as-of", type=_instant, help="models learn from the orders before this time (default: today)")
+    run.add_argument("--as-of", type=_instant, help="the time of models and snapshots (default: today)")
 
     rebuild = command("backfill", _backfill)
     rebuild.add_argument("first", type=date.fromisoformat)
@@ -135,9 +140,9 @@ def _run(arguments: argparse.Namespace) -> None:
 
 
 def _backfill(arguments: argparse.Namespace) -> None:
-    """Rebuild a range of dates in the date-partitioned cleaned table from the raw table."""
-    lake, first, last = _pipeline(arguments).lake, arguments.first, arguments.last
-    days = backfill(lake, lake.read(ORDERS_RAW), first, last)
+    """Rebuild a range of order dates from the raw table, and the enriched and gold tables after it."""
+    pipeline, first, last = _pipeline(arguments), arguments.first, arguments.last
+    days = rebuild_dates(pipeline.lake, pipeline.dimensions(), first, last, pipeline.time_zone())
     days.where(days["order_date"].between(first, last)).orderBy("order_date").show((last - first).days + 1)
 
 
@@ -148,7 +153,10 @@ def _report(arguments: argparse.Namespace) -> None:
 
 def _show(arguments: argparse.Namespace) -> None:
     """Print some rows of a table."""
-    rows = _pipeline(arguments).lake.read(Table(arguments.layer, arguments.table))
+    lake, table = _pipeline(arguments).lake, Table(arguments.layer, arguments.table)
+    if messages_in(lake, table) and (pending := pending_messages(lake, table)):
+        log.warning("%s is %d messages behind.", lake.name(table), pending)
+    rows = lake.read(table)
     if arguments.top:
         rows = rows.orderBy(arguments.top, ascending=False)
     rows.show(arguments.rows, truncate=False)

@@ -1,4 +1,7 @@
-"""A cleaned table partitioned by order date, in which a range of dates can be rebuilt."""
+"""A cleaned table partitioned by order date, in which a range of dates can be rebuilt.
+
+Once a lakehouse has this table, the enriched and the gold tables are built from it, so a repair lasts.
+"""
 
 from datetime import date
 
@@ -8,16 +11,34 @@ from pyspark.sql import functions as F
 from tiffin.functions.times import utc_date
 from tiffin.operators.keys import lookup
 from tiffin.operators.messages import message_fields, order_lines
+from tiffin.sources.feeds import Feed
 from tiffin.storage.lakehouse import Lakehouse
 from tiffin.storage.scratch import materialize
 from tiffin.storage.tables import ORDERS_BY_DATE
+from tiffin.streaming.runner import cached, for_each_batch
 
 
 def load_by_date(lake: Lakehouse, lines: DataFrame) -> DataFrame:
     """Store the lines, replacing the UTC order dates that occur among them."""
-    lines = lines.withColumn("order_date", utc_date("order_timestamp"))
-    # Rebalancing gathers a date into few files and still splits a very large date over many tasks.
-    return lake.replace_partitions(ORDERS_BY_DATE, lines.hint("rebalance", "order_date"), "order_date")
+    return lake.replace_partitions(ORDERS_BY_DATE, _dated(lines), "order_date")
+
+
+def append_by_date(lake: Lakehouse, messages: Feed) -> DataFrame:
+    """Add the lines of new messages to the table by date, rewriting only the dates that they fall on."""
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        with cached(_dated(order_lines(batch))) as arrived:
+            # The dates are bounded by the calendar.
+            dates = {day for (day,) in arrived.select("order_date").distinct().collect()}
+            touched = F.coalesce(F.col("order_date").isin(dates - {None}), F.lit(False))
+            touched |= F.isnull("order_date") & F.lit(None in dates)
+            stored = lake.read(ORDERS_BY_DATE).where(touched) if batch_id else arrived.limit(0)
+            lake.replace_partitions(ORDERS_BY_DATE, arrived.unionByName(stored), "order_date", once=f"batch_{batch_id}")
+
+    for_each_batch(lake, messages, ORDERS_BY_DATE, apply)
+    if lake.has(ORDERS_BY_DATE):
+        return lake.read(ORDERS_BY_DATE)
+    return load_by_date(lake, order_lines(lake.spark.createDataFrame([], messages.rows.schema)))
 
 
 def backfill(lake: Lakehouse, messages: DataFrame, first: date, last: date) -> DataFrame:
@@ -25,21 +46,26 @@ def backfill(lake: Lakehouse, messages: DataFrame, first: date, last: date) -> D
 
     A message can arrive any time after its order, so none can be skipped by its broker time. Only
     the order time is parsed to pick those in the range; the rest is parsed for the picked ones.
-    A date for which the messages have no line at all keeps what it has.
+    A date in the range for which the messages have no line is emptied.
     """
     if last < first:
         raise ValueError(f"The range ends on {last}, before it begins on {first}.")
     if not lake.has(ORDERS_BY_DATE):
         load_by_date(lake, order_lines(messages).limit(0))
     before = materialize(lake.read(ORDERS_BY_DATE).groupBy("order_date").count())
+    outdated = [day for day, _ in before.where(F.col("order_date").between(first, last)).collect()]
 
     timed = message_fields(messages, "order_timestamp", "value", "offset")
     in_range = timed.where(utc_date("order_timestamp").between(first, last)).drop("order_timestamp")
     after = (
-        load_by_date(lake, order_lines(in_range))
+        lake.replace_partitions(ORDERS_BY_DATE, _dated(order_lines(in_range)), "order_date", outdated)
         .groupBy("order_date")
         .agg(F.count("*").alias("lines_after"), F.sum("subtotal").alias("total_subtotal"))
     )
-    return lookup(after, before, ["order_date"], match_nulls=True).select(
+    return lookup(materialize(after), before, ["order_date"], match_nulls=True).select(
         "order_date", F.zeroifnull("count").alias("lines_before"), "lines_after", "total_subtotal"
     )
+
+
+def _dated(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("order_date", utc_date("order_timestamp"))

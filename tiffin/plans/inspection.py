@@ -6,12 +6,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.times import utc_date
+from tiffin.operators import gold
 from tiffin.operators.keys import stack
 from tiffin.operators.quality import reconcile
 from tiffin.storage import tables
+from tiffin.storage.freshness import pending_messages
 from tiffin.storage.lakehouse import Lakehouse
 from tiffin.storage.tables import LAYERS, Table
 
+_COMMON_NAMES = {
+    **dict.fromkeys(("restaurant_id", "order_hour", "customer_id"), "group_id"),
+    **dict.fromkeys(("restaurant_name", "customer_name"), "name"),
+    **dict.fromkeys(("restaurant_city", "customer_city"), "city"),
+    **dict.fromkeys(("total_revenue", "total_spend"), "total_value"),
+}
+
 
 def list_tables(lake: Lakehouse, layers: Iterable[str] = LAYERS) -> list[Table]:
     """The tables that the catalog knows in the layers."""
@@ -62,25 +71,30 @@ def daily_totals(lake: Lakehouse) -> DataFrame:
 
 def gold_overview(lake: Lakehouse) -> DataFrame:
     """The stored rows of the three gold tables under common column names."""
-    own_names = {
-        tables.REVENUE_BY_RESTAURANT: {
-            "restaurant_id": "group_id",
-            "restaurant_name": "name",
-            "restaurant_city": "city",
-            "total_revenue": "total_value",
-        },
-        tables.ORDERS_BY_HOUR: {"order_hour": "group_id"},
-        tables.CUSTOMER_ORDER_PATTERNS: {
-            "customer_id": "group_id",
-            "customer_name": "name",
-            "customer_city": "city",
-            "total_spend": "total_value",
-        },
+    return stack(_with_common_names(lake.read(table).select(_name_of(table), "*")) for table in tables.GOLD_TABLES)
+
+
+def stored_reports(lake: Lakehouse) -> DataFrame:
+    """The revenue ranking, the orders by hour and the top customers, from the gold tables as they are stored.
+
+    No message is parsed and no table changes. ``pending_messages`` says how many raw messages the
+    reports do not reflect yet.
+    """
+    revenue, hours, customers = map(lake.read, tables.GOLD_TABLES)
+    reports = {
+        "revenue_ranked": gold.ranked_by_revenue(revenue).withColumnRenamed("revenue_rank", "position"),
+        "orders_by_hour": hours,
+        "top_customers": gold.top_customers(customers),
     }
-    parts = (
-        lake.read(table).select(_name_of(table), "*").withColumnsRenamed(names) for table, names in own_names.items()
-    )
-    return stack(part.withColumn("group_id", F.col("group_id").cast("string")) for part in parts)
+    rows = stack(_with_common_names(report).withColumn("report", F.lit(name)) for name, report in reports.items())
+    pending = F.lit(pending_messages(lake, *tables.GOLD_TABLES)).cast("bigint").alias("pending_messages")
+    group = ("group_id", "name", "city", "country")
+    return rows.select("report", *group, "position", "total_orders", "total_value", pending)
+
+
+def preview_lines(lake: Lakehouse, count: int = 10) -> DataFrame:
+    """Any few of the stored cleaned lines."""
+    return lake.read(tables.ORDERS_SILVER).limit(count)
 
 
 def reconcile_layers(lake: Lakehouse) -> DataFrame:
@@ -96,6 +110,10 @@ def reconcile_layers(lake: Lakehouse) -> DataFrame:
     )
 
 
+def _with_common_names(rows: DataFrame) -> DataFrame:
+    return rows.withColumnsRenamed(_COMMON_NAMES).withColumn("group_id", F.col("group_id").cast("string"))
+
+
 def _name_of(table: Table) -> Column:
     return F.lit(table.name).alias("table_name")
 

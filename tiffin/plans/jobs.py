@@ -1,5 +1,6 @@
 """Whole jobs. Each can be run again and again; it appends what is new and rebuilds what is derived."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,8 +9,10 @@ from pyspark.sql import functions as F
 from tiffin.operators.enrichment import Dimensions
 from tiffin.operators.sentiment import Labeller
 from tiffin.plans import stages
+from tiffin.plans.backfill import backfill
 from tiffin.plans.stages import RowCounts
 from tiffin.sources.feeds import Feed, table_feed
+from tiffin.storage.freshness import record
 from tiffin.storage.lakehouse import Lakehouse
 from tiffin.storage.scratch import materialize
 from tiffin.storage.tables import ORDERS_ENRICHED, ORDERS_RAW, ORDERS_SILVER, Table
@@ -23,16 +26,21 @@ def run_layers(
 ) -> RowCounts:
     """Run the raw, cleaned, gold and review stages in order, each from the tables before it."""
     counts = stages.ingest(lake.set_up(), topic)
-    counts |= stages.clean(lake, table_feed(lake, ORDERS_RAW))
-    counts |= stages.refresh_enriched(lake, lake.read(ORDERS_SILVER), dimensions)
-    counts |= stages.refresh_gold(lake, time_zone=time_zone)
-    return counts | run_reviews(lake, reviews, label)
+    return counts | refresh_layers(lake, dimensions, time_zone) | run_reviews(lake, reviews, label)
+
+
+def refresh_layers(lake: Lakehouse, dimensions: Dimensions, time_zone: str = "UTC") -> RowCounts:
+    """Bring the cleaned, enriched and gold tables up to the raw one."""
+    counts = stages.clean(lake, table_feed(lake, ORDERS_RAW))
+    return counts | stages.refresh_enriched(lake, dimensions) | stages.refresh_gold(lake, time_zone)
 
 
 def topic_to_enriched(lake: Lakehouse, topic: Feed, dimensions: Dimensions) -> RowCounts:
     """Feed the raw and the cleaned table side by side, both straight from the topic, then enrich."""
     counts = stages.together(lake.set_up(), partial(stages.ingest, topic=topic), partial(stages.clean, messages=topic))
-    return counts | stages.refresh_enriched(lake, lake.read(ORDERS_SILVER), dimensions)
+    # Both streams were started at the same moment and have read all that the topic held then.
+    record(lake, ORDERS_SILVER, counts[ORDERS_RAW.name])
+    return counts | stages.refresh_enriched(lake, dimensions)
 
 
 def topic_to_gold(lake: Lakehouse, topic: Feed, dimensions: Dimensions, time_zone: str = "UTC") -> RowCounts:
@@ -52,6 +60,17 @@ def update_gold(
     return merge_gold(lake, table_feed(lake, ORDERS_ENRICHED), time_zone)
 
 
+def rebuild_dates(
+    lake: Lakehouse, dimensions: Dimensions, first: date, last: date, time_zone: str = "UTC"
+) -> DataFrame:
+    """Rebuild a range of order dates from the raw table, then the enriched and gold tables; report each date."""
+    stages.clean_by_date(lake, table_feed(lake, ORDERS_RAW))
+    report = backfill(lake, lake.read(ORDERS_RAW), first, last)
+    stages.refresh_enriched(lake, dimensions)
+    stages.refresh_gold(lake, time_zone)
+    return report
+
+
 def ingest_with_receipt(lake: Lakehouse, topic: Feed) -> DataFrame:
     """Ingest the topic and report, per partition, the rows this run added and all that are stored."""
     is_first_run = not lake.has(ORDERS_RAW)

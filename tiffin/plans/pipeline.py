@@ -4,10 +4,11 @@ from collections.abc import Callable
 from datetime import UTC, datetime, time
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tiffin.config import PipelineConfig
 from tiffin.learning import classifier, forecast, language_model, recommendations, returns, segments, topics
+from tiffin.operators.sentiment import Labeller
 from tiffin.plans import jobs, stages
 from tiffin.sources.dataset import Dataset
 from tiffin.sources.feeds import Feed
@@ -33,7 +34,8 @@ MERGE_RULES = (
 class Pipeline(Dataset):
     """The dataset of the configured lakehouse, together with all else that the jobs need.
 
-    Models learn from the orders before ``as_of``, by default the beginning of the current UTC day.
+    Models learn from the orders before ``as_of``, and snapshots enter the histories at that time. By
+    default it is the beginning of the current UTC day.
     """
 
     def __init__(self, spark: SparkSession, config: PipelineConfig, as_of: datetime | None = None):
@@ -65,10 +67,12 @@ class Pipeline(Dataset):
         return replaced + [folder for merged in self._merged_tables() for folder in merged.superseded()]
 
     def topic(self) -> Feed:
-        return self.config.topic.open(self.lake.spark)
+        return self.config.topic.open(self.lake)
 
-    def stored_lines(self) -> DataFrame:
-        return self.lake.read(tables.ORDERS_SILVER)
+    def labeller(self) -> Labeller:
+        """Labels reviews with the configured model, or else with the lexicon."""
+        model = self.config.review_model
+        return model.labeller(self.lake) if model else super().labeller()
 
     def as_of(self) -> datetime:
         return self._as_of
@@ -97,8 +101,11 @@ JOBS = {
     # Single stages.
     "ingest": Job(stages.ingest, [Pipeline.topic]),
     "clean": Job(stages.clean, [Pipeline.message_feed]),
+    "clean-by-date": Job(stages.clean_by_date, [Pipeline.message_feed]),
     "quarantine": Job(stages.quarantine, [Pipeline.message_feed]),
-    "enrich": Job(stages.refresh_enriched, [Pipeline.stored_lines, Pipeline.dimensions]),
+    "enrich": Job(stages.refresh_enriched, [Pipeline.dimensions]),
+    "merge-histories": Job(stages.merge_histories, [Pipeline.histories, Pipeline.dimensions, Pipeline.as_of]),
+    "enrich-as-of": Job(stages.refresh_enriched_as_of, [Pipeline.histories]),
     "gold": Job(stages.refresh_gold, [Pipeline.time_zone]),
     "reviews": Job(jobs.run_reviews, [Pipeline.reviews, Pipeline.labeller]),
     # Tables and alerts that are kept up to date from the new rows of the raw layer.

@@ -3,24 +3,26 @@
 import logging
 from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
-from tiffin.operators import gold
+from tiffin.operators import gold, history
 from tiffin.operators.enrichment import Dimensions, enrich
 from tiffin.operators.messages import order_lines, rejected_messages
 from tiffin.operators.sentiment import Labeller, sentiment_by_restaurant
+from tiffin.plans.backfill import append_by_date
 from tiffin.sources.feeds import Feed
 from tiffin.storage import tables
+from tiffin.storage.freshness import messages_in, record
 from tiffin.storage.lakehouse import Lakehouse
+from tiffin.storage.tables import Table
 from tiffin.streaming.runner import append
 
 log = logging.getLogger(__name__)
 
-GOLD_TABLES = (tables.REVENUE_BY_RESTAURANT, tables.ORDERS_BY_HOUR, tables.CUSTOMER_ORDER_PATTERNS)
-
 # The rows that tables hold after a load, by table name.
 RowCounts = dict[str, int]
 
@@ -32,7 +34,13 @@ def ingest(lake: Lakehouse, topic: Feed) -> RowCounts:
 
 def clean(lake: Lakehouse, messages: Feed) -> RowCounts:
     """Append the lines of new messages, from the raw table or the topic, to the cleaned table."""
-    return _counted(tables.ORDERS_SILVER, append(lake, messages.transform(order_lines), tables.ORDERS_SILVER))
+    counts = _counted(tables.ORDERS_SILVER, append(lake, messages.transform(order_lines), tables.ORDERS_SILVER))
+    return counts | (clean_by_date(lake, messages) if lake.has(tables.ORDERS_BY_DATE) else {})
+
+
+def clean_by_date(lake: Lakehouse, messages: Feed) -> RowCounts:
+    """Keep the lines partitioned by date too. From its first run on, ``clean`` does that as well."""
+    return _counted(tables.ORDERS_BY_DATE, append_by_date(lake, messages))
 
 
 def quarantine(lake: Lakehouse, messages: Feed) -> RowCounts:
@@ -41,20 +49,33 @@ def quarantine(lake: Lakehouse, messages: Feed) -> RowCounts:
     return _counted(tables.ORDERS_QUARANTINE, append(lake, rejected, tables.ORDERS_QUARANTINE))
 
 
-def refresh_enriched(lake: Lakehouse, lines: DataFrame, dimensions: Dimensions) -> RowCounts:
-    """Rebuild the enriched table, which applies today's dimensions to all past orders."""
-    return _replace(lake, tables.ORDERS_ENRICHED, enrich(lines, dimensions))
+def refresh_enriched(lake: Lakehouse, dimensions: Dimensions) -> RowCounts:
+    """Rebuild the enriched table from the stored lines, which applies today's dimensions to all past orders."""
+    return _derive(lake, _stored_lines(lake), {tables.ORDERS_ENRICHED: partial(enrich, dimensions=dimensions)})
+
+
+def refresh_enriched_as_of(lake: Lakehouse, histories: Dimensions) -> RowCounts:
+    """Rebuild the table of lines with the attributes that held when each was ordered."""
+    as_of = partial(history.enrich_as_of, histories=histories)
+    return _derive(lake, _stored_lines(lake), {tables.ORDERS_ENRICHED_AS_OF: as_of})
+
 
+def merge_histories(lake: Lakehouse, histories: Dimensions, snapshots: Dimensions, at: datetime) -> RowCounts:
+    """Continue the three dimension histories from the current snapshots."""
+    counts = {}
+    for table, (dimension, versions), snapshot in zip(tables.MERGED_HISTORY_TABLES, histories.described(), snapshots):
+        counts |= _replace(lake, table, history.merge_snapshot(dimension, versions, snapshot, at))
+    return counts
 
-def refresh_gold(lake: Lakehouse, time_zone: str = "UTC", only: Collection[tables.Table] = GOLD_TABLES) -> RowCounts:
+
+def refresh_gold(lake: Lakehouse, time_zone: str = "UTC", only: Collection[Table] = tables.GOLD_TABLES) -> RowCounts:
     """Rebuild the gold tables, all from the same version of the enriched table."""
-    enriched = lake.read(tables.ORDERS_ENRICHED)
     builders = {
         tables.REVENUE_BY_RESTAURANT: gold.revenue_by_restaurant,
         tables.ORDERS_BY_HOUR: partial(gold.orders_by_hour, time_zone=time_zone),
         tables.CUSTOMER_ORDER_PATTERNS: gold.customer_order_patterns,
     }
-    return together(lake, *(partial(_replace, table=table, rows=builders[table](enriched)) for table in only))
+    return _derive(lake, tables.ORDERS_ENRICHED, {table: builders[table] for table in only})
 
 
 def label_reviews(lake: Lakehouse, reviews: DataFrame, label: Labeller) -> RowCounts:
@@ -75,11 +96,24 @@ def together(lake: Lakehouse, *stages: Callable[[Lakehouse], RowCounts]) -> RowC
     return {name: count for run in runs for name, count in run.result().items()}
 
 
-def _replace(lake: Lakehouse, table: tables.Table, rows: DataFrame) -> RowCounts:
+def _stored_lines(lake: Lakehouse) -> Table:
+    return tables.ORDERS_BY_DATE if lake.has(tables.ORDERS_BY_DATE) else tables.ORDERS_SILVER
+
+
+def _derive(lake: Lakehouse, source: Table, builders: dict[Table, Callable[[DataFrame], DataFrame]]) -> RowCounts:
+    """Rebuild tables from one version of the source, and record that they are as fresh as it is."""
+    messages, rows = messages_in(lake, source), lake.read(source)
+    counts = together(lake, *(partial(_replace, table=table, rows=build(rows)) for table, build in builders.items()))
+    for table in builders:
+        record(lake, table, messages)
+    return counts
+
+
+def _replace(lake: Lakehouse, table: Table, rows: DataFrame) -> RowCounts:
     return _counted(table, lake.replace(table, rows))
 
 
-def _counted(table: tables.Table, stored: DataFrame) -> RowCounts:
+def _counted(table: Table, stored: DataFrame) -> RowCounts:
     count = stored.count()
     log.info("%s.%s holds %d rows", table.layer, table.name, count)
     return {table.name: count}

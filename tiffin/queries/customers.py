@@ -47,13 +47,15 @@ def customer_favourites(spark: SparkSession, source: Source) -> DataFrame:
 def approx_active_customers(spark: SparkSession, source: Source) -> DataFrame:
     """Store a small summary per day, and estimate daily, weekly and four-weekly customers from those."""
     daily = sketches.daily_customer_sketches(Dataset(spark, source).lines("customer_id", "order_timestamp"))
-    return sketches.active_customers(Lakehouse.temporary(spark).replace(DAILY_CUSTOMER_SKETCHES, daily))
+    with Lakehouse.temporary(spark) as lake:
+        return sketches.active_customers(lake.replace(DAILY_CUSTOMER_SKETCHES, daily))
 
 
 def customer_segments(spark: SparkSession, source: Source) -> DataFrame:
     """Five segments of customers by number, value and size of their orders."""
     orders = Dataset(spark, source).orders("customer_id", "amount", "line_count")
-    return segment_customers(Lakehouse.temporary(spark), orders)
+    with Lakehouse.temporary(spark) as lake:
+        return segment_customers(lake, orders)
 
 
 def restaurant_recommendations(
@@ -61,7 +63,8 @@ def restaurant_recommendations(
 ) -> DataFrame:
     """Five restaurants for each customer that they had not tried by ``as_of``."""
     orders = Dataset(spark, source).orders("customer_id", "restaurant_id", "order_timestamp")
-    return recommend_restaurants(Lakehouse.temporary(spark), orders, as_of)
+    with Lakehouse.temporary(spark) as lake:
+        return recommend_restaurants(lake, orders, as_of)
 
 
 def customer_return_model(
@@ -69,4 +72,5 @@ def customer_return_model(
 ) -> DataFrame:
     """Each customer's probability of ordering again within four weeks from ``as_of``."""
     orders = Dataset(spark, source).orders("customer_id", "order_timestamp")
-    return score_returns(Lakehouse.temporary(spark), orders, as_of)
+    with Lakehouse.temporary(spark) as lake:
+        return score_returns(lake, orders, as_of)

@@ -1,21 +1,27 @@
 """Loading the raw, cleaned and gold layers, and reading them."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tiffin.operators import gold, messages
+from tiffin.operators import gold, history, messages
 from tiffin.operators.enrichment import DIMENSION_KEYS, enrich, one_row_per_key
 from tiffin.plans import inspection, jobs, stages
 from tiffin.sources.dataset import Dataset, Source, input_path
-from tiffin.sources.topic import MESSAGES_PER_BATCH
+from tiffin.sources.topic import FileTopic
 from tiffin.storage import tables
 from tiffin.storage.lakehouse import Lakehouse
+from tiffin.storage.scratch import materialize
 
 
 def bronze_ingest(spark: SparkSession, source: Source) -> DataFrame:
     """Drain the order topic into the raw table, unchanged and exactly once."""
-    lake = Lakehouse.temporary(spark)
-    stages.ingest(lake, Dataset(spark, source).message_feed(MESSAGES_PER_BATCH))
-    return lake.read(tables.ORDERS_RAW)
+    with Lakehouse.temporary(spark) as lake:
+        if isinstance(source, Lakehouse):
+            stages.ingest(lake, Dataset(spark, source).message_feed())
+        else:
+            stages.ingest(lake, FileTopic(input_path(source, tables.ORDERS_RAW)).open(lake))
+        return lake.read(tables.ORDERS_RAW)
 
 
 def parsed_messages(spark: SparkSession, source: Source) -> DataFrame:
@@ -25,9 +31,9 @@ def parsed_messages(spark: SparkSession, source: Source) -> DataFrame:
 
 def silver_flatten(spark: SparkSession, source: Source) -> DataFrame:
     """Stream the raw messages into the cleaned table, one row per ordered item."""
-    lake = Lakehouse.temporary(spark)
-    stages.clean(lake, Dataset(spark, source).message_feed())
-    return lake.read(tables.ORDERS_SILVER)
+    with Lakehouse.temporary(spark) as lake:
+        stages.clean(lake, Dataset(spark, source).message_feed())
+        return lake.read(tables.ORDERS_SILVER)
 
 
 def silver_preview(spark: SparkSession, source: Source, count: int = 10) -> DataFrame:
@@ -37,10 +43,30 @@ def silver_preview(spark: SparkSession, source: Source, count: int = 10) -> Data
 
 def orders_enriched(spark: SparkSession, source: Source) -> DataFrame:
     """Store the lines, then store them again with customer, restaurant and menu attributes."""
-    data, lake = Dataset(spark, source), Lakehouse.temporary(spark)
-    stages.clean(lake, data.message_feed())
-    stages.refresh_enriched(lake, lake.read(tables.ORDERS_SILVER), data.dimensions())
-    return lake.read(tables.ORDERS_ENRICHED)
+    data = Dataset(spark, source)
+    with Lakehouse.temporary(spark) as lake:
+        stages.clean(lake, data.message_feed())
+        stages.refresh_enriched(lake, data.dimensions())
+        return lake.read(tables.ORDERS_ENRICHED)
+
+
+def orders_enriched_as_of(spark: SparkSession, source: Source) -> DataFrame:
+    """Store the lines, then store them again with the attributes that held when each was ordered."""
+    data = Dataset(spark, source)
+    with Lakehouse.temporary(spark) as lake:
+        stages.clean(lake, data.message_feed())
+        stages.refresh_enriched_as_of(lake, data.histories())
+        return lake.read(tables.ORDERS_ENRICHED_AS_OF)
+
+
+def dimension_history_merge(
+    spark: SparkSession, source: Source, at: datetime = datetime(2024, 4, 8, tzinfo=UTC)
+) -> DataFrame:
+    """Continue a copy of each dimension's history from its snapshot, and mark what that closed and opened."""
+    data = Dataset(spark, source)
+    with Lakehouse.temporary(spark) as lake:
+        stages.merge_histories(lake, data.histories(), data.dimensions(), at)
+        return history.merge_actions(data.histories(), Dataset(spark, lake).histories())
 
 
 def enriched_without_fanout(spark: SparkSession, source: Source) -> DataFrame:
@@ -57,7 +83,8 @@ def revenue_by_restaurant(spark: SparkSession, source: Source) -> DataFrame:
 def orders_by_hour(spark: SparkSession, source: Source) -> DataFrame:
     """The gold table of orders per UTC hour of the day, in hour order. It needs no dimension."""
     hours = gold.orders_by_hour(Dataset(spark, source).lines("order_id", "order_timestamp"))
-    return Lakehouse.temporary(spark).replace(tables.ORDERS_BY_HOUR, hours).orderBy("order_hour")
+    with Lakehouse.temporary(spark) as lake:
+        return lake.replace(tables.ORDERS_BY_HOUR, hours).orderBy("order_hour")
 
 
 def customer_order_patterns(spark: SparkSession, source: Source) -> DataFrame:
@@ -67,43 +94,44 @@ def customer_order_patterns(spark: SparkSession, source: Source) -> DataFrame:
 
 def revenue_ranked(spark: SparkSession, source: Source) -> DataFrame:
     """All restaurants ranked by revenue."""
-    revenue = gold.revenue_by_restaurant(Dataset(spark, source).enriched_lines("order_id", "subtotal"))
-    return gold.ranked_by_revenue(Lakehouse.temporary(spark).replace(tables.REVENUE_BY_RESTAURANT, revenue))
+    return gold.ranked_by_revenue(materialize(Dataset(spark, source).restaurant_totals()))
 
 
 def top_customers(spark: SparkSession, source: Source, count: int = 10) -> DataFrame:
     """The customers with the most orders."""
-    enriched = Dataset(spark, source).enriched_lines("order_id", "subtotal")
-    return gold.top_customers(gold.customer_order_patterns(enriched), count)
+    return gold.top_customers(Dataset(spark, source).customer_totals(), count)
 
 
 def topic_to_enriched(spark: SparkSession, source: Source) -> DataFrame:
     """Run the job from the topic to the enriched table, and total the three tables it loads."""
-    data, lake = Dataset(spark, source), Lakehouse.temporary(spark)
-    jobs.topic_to_enriched(lake, data.message_feed(), data.dimensions())
-    return inspection.load_totals(lake)
+    data = Dataset(spark, source)
+    with Lakehouse.temporary(spark) as lake:
+        jobs.topic_to_enriched(lake, data.message_feed(), data.dimensions())
+        return inspection.load_totals(lake)
 
 
 def topic_to_gold(spark: SparkSession, source: Source) -> DataFrame:
     """Run the job from the topic to the three gold tables, and list their rows."""
-    data, lake = Dataset(spark, source), Lakehouse.temporary(spark)
-    jobs.topic_to_gold(lake, data.message_feed(), data.dimensions())
-    return inspection.gold_overview(lake)
+    data = Dataset(spark, source)
+    with Lakehouse.temporary(spark) as lake:
+        jobs.topic_to_gold(lake, data.message_feed(), data.dimensions())
+        return inspection.gold_overview(lake)
 
 
 def layer_catalog(spark: SparkSession, source: Source) -> DataFrame:
     """Describe every column in the layers. For a folder, set them up and register its tables first."""
     if isinstance(source, Lakehouse):
         return inspection.describe_tables(source)
-    lake = Lakehouse.temporary(spark)
-    for table in (tables.ORDERS_RAW, tables.REVIEWS, *tables.DIMENSION_TABLES):
-        lake.register(table, input_path(source, table))
-    return inspection.describe_tables(lake)
+    with Lakehouse.temporary(spark) as lake:
+        for table in (tables.ORDERS_RAW, tables.REVIEWS, *tables.DIMENSION_TABLES):
+            lake.register(table, input_path(source, table))
+        return inspection.describe_tables(lake)
 
 
 def _gold_table(data: Dataset, table: tables.Table) -> DataFrame:
     """Build one gold table from an enriched table with just the columns of the lines that it needs."""
-    lake = Lakehouse.temporary(data.spark)
-    stages.refresh_enriched(lake, data.lines(*DIMENSION_KEYS, "order_id", "subtotal"), data.dimensions())
-    stages.refresh_gold(lake, only=[table])
-    return lake.read(table)
+    with Lakehouse.temporary(data.spark) as lake:
+        lines = data.lines(*DIMENSION_KEYS, "order_id", "subtotal")
+        lake.replace(tables.ORDERS_ENRICHED, enrich(lines, data.dimensions()))
+        stages.refresh_gold(lake, only=[table])
+        return lake.read(table)

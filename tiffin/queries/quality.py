@@ -1,8 +1,9 @@
 """Checks of the topic, the lines, the dimensions and the layers."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tiffin.operators import dimension_keys, gold, messages, quality, topic_health
+from tiffin.operators import dimension_keys, gold, history, messages, quality, topic_health
 from tiffin.operators.enrichment import DIMENSION_KEYS, enrich
 from tiffin.plans import jobs
 from tiffin.sources.dataset import Dataset, Source
@@ -13,9 +14,9 @@ from tiffin.storage.scratch import materialize
 
 def rejected_messages(spark: SparkSession, source: Source) -> DataFrame:
     """Load the cleaned table and quarantine, with a reason, every message that gives it no line."""
-    lake = Lakehouse.temporary(spark)
-    jobs.clean_and_quarantine(lake, Dataset(spark, source).message_feed())
-    return lake.read(tables.ORDERS_QUARANTINE)
+    with Lakehouse.temporary(spark) as lake:
+        jobs.clean_and_quarantine(lake, Dataset(spark, source).message_feed())
+        return lake.read(tables.ORDERS_QUARANTINE)
 
 
 def message_schema_drift(spark: SparkSession, source: Source) -> DataFrame:
@@ -76,18 +77,26 @@ def missing_menu_entries(spark: SparkSession, source: Source) -> DataFrame:
     """Rows to add to the menu dimension for dishes that are ordered but not listed."""
     data = Dataset(spark, source)
     lines = data.lines("restaurant_id", "item_id", "order_timestamp", "item_name", "item_category", "unit_price")
-    return dimension_keys.missing_menu_entries(lines, data.menu_items())
+    return dimension_keys.missing_menu_entries(lines, data.dimensions())
+
+
+def dimension_history_faults(spark: SparkSession, source: Source) -> DataFrame:
+    """Periods in which a dimension's history has no version for a key or several, and the lines in them."""
+    data = Dataset(spark, source)
+    return history.history_faults(data.lines(*DIMENSION_KEYS, "order_timestamp"), data.histories())
 
 
 def layer_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Derive every layer from the raw messages and check that counts and money add up across them."""
     data = Dataset(spark, source)
-    lines = materialize(data.lines(*DIMENSION_KEYS, "order_id", "order_timestamp", "subtotal"))
+    of_order = ("order_id", "order_timestamp", "restaurant_id", "customer_id")
+    parsed = materialize(messages.message_fields(data.messages(), *of_order, "items.item_id", "items.subtotal"))
+    lines = parsed.where(messages.gives_lines()).select(*of_order, F.inline("items"))
     needed = (*gold.RESTAURANT_GROUP, *gold.CUSTOMER_GROUP, "order_id", "order_timestamp", "subtotal")
     enriched = materialize(enrich(lines, data.dimensions()).select(*needed))
     return quality.reconcile(
         messages=data.messages(),
-        rejected=messages.rejected_messages(data.messages()),
+        rejected=parsed.where(~messages.gives_lines()),
         lines=lines,
         enriched=enriched,
         restaurants=gold.revenue_by_restaurant(enriched),

@@ -106,4 +106,5 @@ def hourly_demand_forecast(
     """Forecast orders per city for every hour of the week from ``as_of``."""
     data = Dataset(spark, source)
     orders = data.orders("restaurant_id", "order_timestamp")
-    return forecast_demand(Lakehouse.temporary(spark), orders, data.restaurants(), as_of)
+    with Lakehouse.temporary(spark) as lake:
+        return forecast_demand(lake, orders, data.restaurants(), as_of)

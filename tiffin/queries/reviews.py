@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiffin.learning import word_weights
-from tiffin.learning.classifier import classify_reviews
-from tiffin.learning.language_model import ModelLoader, model_labeller
+from tiffin.learning import classifier, word_weights
+from tiffin.learning.language_model import ModelLoader, ReviewModel, classifier_labeller, model_labeller
 from tiffin.learning.ratings import adjusted_ratings
 from tiffin.learning.topics import summarise_topics
 from tiffin.operators import reviews
+from tiffin.operators.keys import lookup
 from tiffin.plans import jobs, stages
 from tiffin.sources.dataset import Dataset, Source
 from tiffin.storage import tables
@@ -16,34 +16,50 @@ from tiffin.storage.lakehouse import Lakehouse
 
 def reviews_with_sentiment(spark: SparkSession, source: Source) -> DataFrame:
     """Store every review with its label from the lexicon."""
-    data, lake = Dataset(spark, source), Lakehouse.temporary(spark)
-    stages.label_reviews(lake, data.reviews(), data.labeller())
-    return lake.read(tables.REVIEWS_WITH_SENTIMENT)
+    data = Dataset(spark, source)
+    with Lakehouse.temporary(spark) as lake:
+        stages.label_reviews(lake, data.reviews(), data.labeller())
+        return lake.read(tables.REVIEWS_WITH_SENTIMENT)
 
 
 def sentiment_by_restaurant(spark: SparkSession, source: Source) -> DataFrame:
     """Label and store the reviews, then store their count and mean rating per restaurant and label."""
-    data, lake = Dataset(spark, source), Lakehouse.temporary(spark)
-    jobs.run_reviews(lake, data.reviews(), data.labeller())
-    return lake.read(tables.SENTIMENT_BY_RESTAURANT).orderBy("restaurant_id", "sentiment")
+    data = Dataset(spark, source)
+    with Lakehouse.temporary(spark) as lake:
+        jobs.run_reviews(lake, data.reviews(), data.labeller())
+        return lake.read(tables.SENTIMENT_BY_RESTAURANT).orderBy("restaurant_id", "sentiment")
 
 
 def model_sentiment_labels(spark: SparkSession, source: Source, load_model: ModelLoader | None = None) -> DataFrame:
     """Store every review with its label from a language model.
 
-    Without ``load_model``, a unigram model learned from the star ratings stands in.
+    Without ``load_model``, a classifier learned from the star ratings stands in.
     """
-    data, lake = Dataset(spark, source), Lakehouse.temporary(spark)
-    name = "supplied" if load_model else "unigram"
-    label = model_labeller(lake, name, load_model or word_weights.unigram_model(data.reviews()))
-    stages.label_reviews(lake, data.reviews(), label)
-    return lake.read(tables.REVIEWS_WITH_SENTIMENT)
+    data = Dataset(spark, source)
+    with Lakehouse.temporary(spark) as lake:
+        if load_model:
+            label = model_labeller(lake, "supplied", load_model)
+        else:
+            label = classifier_labeller(lake, classifier.learn_from_ratings(lake, data.reviews()))
+        stages.label_reviews(lake, data.reviews(), label)
+        return lake.read(tables.REVIEWS_WITH_SENTIMENT)
+
+
+def model_review_run(spark: SparkSession, source: Source) -> DataFrame:
+    """Save a classifier, run the review job with it, and set each labelled review beside its summary row."""
+    data = Dataset(spark, source)
+    with Lakehouse.temporary(spark) as lake:
+        classifier.learn_from_hand_labels(lake, data.current_reviews(), data.review_labels())
+        jobs.run_reviews(lake, data.reviews(), ReviewModel(classifier=classifier.MODEL_NAME).labeller(lake))
+        labelled, summary = lake.read(tables.REVIEWS_WITH_SENTIMENT), lake.read(tables.SENTIMENT_BY_RESTAURANT)
+        return lookup(labelled, summary, ["restaurant_id", "sentiment"], match_nulls=True)
 
 
 def sentiment_classifier(spark: SparkSession, source: Source) -> DataFrame:
     """Learn sentiment from the hand labels, and label every current review with the saved model."""
     data = Dataset(spark, source)
-    return classify_reviews(Lakehouse.temporary(spark), data.current_reviews(), data.review_labels())
+    with Lakehouse.temporary(spark) as lake:
+        return classifier.classify_reviews(lake, data.current_reviews(), data.review_labels())
 
 
 def lexicon_from_ratings(spark: SparkSession, source: Source) -> DataFrame:
@@ -84,7 +100,8 @@ def complaint_terms(spark: SparkSession, source: Source, count: int = 5) -> Data
 def review_topics(spark: SparkSession, source: Source) -> DataFrame:
     """Discover what reviews talk about, and the sentiment per restaurant and topic."""
     data = Dataset(spark, source)
-    return summarise_topics(Lakehouse.temporary(spark), data.current_reviews(), data.lexicon())
+    with Lakehouse.temporary(spark) as lake:
+        return summarise_topics(lake, data.current_reviews(), data.lexicon())
 
 
 def restaurant_scorecard(spark: SparkSession, source: Source) -> DataFrame:

@@ -9,52 +9,62 @@ from tiffin.streaming import alerts, best_sellers, current, lines, sessions, tot
 
 def order_current_state(spark: SparkSession, source: Source) -> DataFrame:
     """The newest version of every order, merged from resent, amended and late messages."""
-    return current.merge_current_orders(Lakehouse.temporary(spark), Dataset(spark, source).message_feed())
+    with Lakehouse.temporary(spark) as lake:
+        return current.merge_current_orders(lake, Dataset(spark, source).message_feed())
 
 
 def sentiment_incremental(spark: SparkSession, source: Source) -> DataFrame:
     """The newest version of every review, labelled as it arrives."""
     data = Dataset(spark, source)
-    return current.merge_current_reviews(Lakehouse.temporary(spark), data.review_feed(), data.labeller())
+    with Lakehouse.temporary(spark) as lake:
+        return current.merge_current_reviews(lake, data.review_feed(), data.labeller())
 
 
 def stream_dedup_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Order lines in which a resent or redelivered message counts once."""
-    return lines.append_distinct_lines(Lakehouse.temporary(spark), Dataset(spark, source).message_feed())
+    with Lakehouse.temporary(spark) as lake:
+        return lines.append_distinct_lines(lake, Dataset(spark, source).message_feed())
 
 
 def stream_enrich(spark: SparkSession, source: Source) -> DataFrame:
     """Order lines enriched as they arrive, without rewriting the history."""
     data = Dataset(spark, source)
-    return lines.append_enriched_lines(Lakehouse.temporary(spark), data.message_feed(), data.dimensions())
+    with Lakehouse.temporary(spark) as lake:
+        return lines.append_enriched_lines(lake, data.message_feed(), data.dimensions())
 
 
 def stream_hourly_sales(spark: SparkSession, source: Source) -> DataFrame:
     """Live orders and revenue per restaurant and clock hour."""
-    return totals.merge_hourly_sales(Lakehouse.temporary(spark), Dataset(spark, source).message_feed())
+    with Lakehouse.temporary(spark) as lake:
+        return totals.merge_hourly_sales(lake, Dataset(spark, source).message_feed())
 
 
 def stream_order_surges(spark: SparkSession, source: Source) -> DataFrame:
     """Alerts for restaurants that get ten or more orders within half an hour."""
-    return alerts.merge_order_surges(Lakehouse.temporary(spark), Dataset(spark, source).message_feed())
+    with Lakehouse.temporary(spark) as lake:
+        return alerts.merge_order_surges(lake, Dataset(spark, source).message_feed())
 
 
 def stream_customer_sessions(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer's orders grouped into sittings with pauses of under an hour."""
-    return sessions.merge_customer_sessions(Lakehouse.temporary(spark), Dataset(spark, source).message_feed())
+    with Lakehouse.temporary(spark) as lake:
+        return sessions.merge_customer_sessions(lake, Dataset(spark, source).message_feed())
 
 
 def stream_negative_review_alerts(spark: SparkSession, source: Source) -> DataFrame:
     """Alerts for orders that get a negative review within three days."""
-    data, lake = Dataset(spark, source), Lakehouse.temporary(spark)
-    return alerts.append_negative_review_alerts(lake, data.message_feed(), data.review_feed(), data.labeller())
+    data = Dataset(spark, source)
+    with Lakehouse.temporary(spark) as lake:
+        return alerts.append_negative_review_alerts(lake, data.message_feed(), data.review_feed(), data.labeller())
 
 
 def stream_stalled_orders(spark: SparkSession, source: Source) -> DataFrame:
     """Orders that were still open two hours after they first appeared on the topic."""
-    return alerts.merge_stalled_orders(Lakehouse.temporary(spark), Dataset(spark, source).message_feed())
+    with Lakehouse.temporary(spark) as lake:
+        return alerts.merge_stalled_orders(lake, Dataset(spark, source).message_feed())
 
 
 def approx_best_sellers(spark: SparkSession, source: Source) -> DataFrame:
     """The most often ordered menu entries across all restaurants, from a state of fixed size."""
-    return best_sellers.track_best_sellers(Lakehouse.temporary(spark), Dataset(spark, source).message_feed())
+    with Lakehouse.temporary(spark) as lake:
+        return best_sellers.track_best_sellers(lake, Dataset(spark, source).message_feed())

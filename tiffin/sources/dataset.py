@@ -1,16 +1,28 @@
-"""The input tables, from a folder or from a lakehouse, and what most reports derive from them first."""
+"""The input tables, from a folder or from a lakehouse, and what most reports derive from them first.
+
+From a lakehouse, lines, current orders and gold tables are read as they are stored, provided that they
+reflect all raw messages. A table that is behind is reported and its rows are derived instead.
+"""
+
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tiffin import schemas
+from tiffin.operators import gold
 from tiffin.operators.enrichment import DIMENSION_KEYS, Dimensions, enrich
-from tiffin.operators.messages import current_orders, order_lines
+from tiffin.operators.messages import LINE_COLUMNS, ORDER_COLUMNS, current_orders, order_lines
 from tiffin.operators.sentiment import Labeller, current_reviews, lexicon_labeller
 from tiffin.sources.feeds import Feed, file_feed, table_feed
-from tiffin.sources.topic import FileTopic
 from tiffin.storage import tables
+from tiffin.storage.freshness import pending_messages
+from tiffin.storage.keyed import KeyedTable
 from tiffin.storage.lakehouse import Lakehouse
+from tiffin.streaming.current import CURRENT_ORDERS
+
+log = logging.getLogger(__name__)
 
 # Either a folder with each input table as ``<name>.parquet``, which may be a file or a folder,
 # or a lakehouse, whose raw table then supplies the messages.
@@ -45,6 +57,12 @@ class Dataset:
     def dimensions(self) -> Dimensions:
         return Dimensions(self.customers(), self.restaurants(), self.menu_items())
 
+    def histories(self) -> Dimensions:
+        """The dimensions' versions; those of a lakehouse as far as it has continued them."""
+        columns = (schemas.CUSTOMERS_HISTORY, schemas.RESTAURANTS_HISTORY, schemas.MENU_ITEMS_HISTORY)
+        choices = zip(tables.MERGED_HISTORY_TABLES, tables.HISTORY_TABLES, columns)
+        return Dimensions(*(self._read(own if self._has(own) else given, schema) for own, given, schema in choices))
+
     def reviews(self) -> DataFrame:
         return self._read(tables.REVIEWS, schemas.REVIEWS).select(StructType.fromDDL(schemas.REVIEWS).names)
 
@@ -54,15 +72,11 @@ class Dataset:
     def lexicon(self) -> DataFrame:
         return self._read(tables.LEXICON, schemas.LEXICON)
 
-    def message_feed(self, messages_per_batch: int | None = None) -> Feed:
-        """The messages as a stream. They are all there already, so batches are large by default.
-
-        ``messages_per_batch`` limits the batches from a folder, which stands for the topic.
-        """
+    def message_feed(self) -> Feed:
+        """The messages as a stream. They are all there already, so batches are large."""
         if isinstance(self.source, Lakehouse):
             return table_feed(self.source, tables.ORDERS_RAW)
-        topic = FileTopic(input_path(self.source, tables.ORDERS_RAW), messages_per_batch=messages_per_batch)
-        return topic.open(self.spark)
+        return file_feed(self.spark, "files_orders", input_path(self.source, tables.ORDERS_RAW), schemas.ENVELOPE)
 
     def review_feed(self) -> Feed:
         """The reviews as a stream."""
@@ -72,6 +86,9 @@ class Dataset:
 
     def lines(self, *columns: str) -> DataFrame:
         """The named columns, or all, of every item of every readable message."""
+        for table in (tables.ORDERS_BY_DATE, tables.ORDERS_SILVER):
+            if self._is_current(table):
+                return self.source.read(table).select(*(columns or LINE_COLUMNS))
         return order_lines(self.messages(), *columns)
 
     def enriched_lines(self, *columns: str) -> DataFrame:
@@ -80,7 +97,24 @@ class Dataset:
 
     def orders(self, *columns: str) -> DataFrame:
         """The named columns, or all, of each order's newest message."""
-        return current_orders(self.messages(), *columns)
+        if not self._is_current(CURRENT_ORDERS.table):
+            return current_orders(self.messages(), *columns)
+        names = dict.fromkeys(name.partition(".")[0] for name in ("order_id", *(columns or ORDER_COLUMNS)))
+        fields = [name for name in schemas.ITEM_FIELDS if f"items.{name}" in columns] or schemas.ITEM_FIELDS
+        items = F.arrays_zip(*(F.col("items")[name].alias(name) for name in fields))
+        return KeyedTable(self.source, CURRENT_ORDERS).read_stored().withColumn("items", items).select(*names)
+
+    def restaurant_totals(self) -> DataFrame:
+        """The rows of the gold table of revenue per restaurant."""
+        if self._is_current(tables.REVENUE_BY_RESTAURANT):
+            return self.source.read(tables.REVENUE_BY_RESTAURANT)
+        return gold.revenue_by_restaurant(self.enriched_lines("order_id", "subtotal"))
+
+    def customer_totals(self) -> DataFrame:
+        """The rows of the gold table of orders per customer."""
+        if self._is_current(tables.CUSTOMER_ORDER_PATTERNS):
+            return self.source.read(tables.CUSTOMER_ORDER_PATTERNS)
+        return gold.customer_order_patterns(self.enriched_lines("order_id", "subtotal"))
 
     def labeller(self) -> Labeller:
         """Labels reviews with the source's lexicon."""
@@ -94,6 +128,16 @@ class Dataset:
         """Each review's newest row with its sentiment."""
         return self.current_reviews().transform(self.labeller())
 
+    def _has(self, table: tables.Table) -> bool:
+        return isinstance(self.source, Lakehouse) and self.source.has(table)
+
+    def _is_current(self, table: tables.Table) -> bool:
+        if not self._has(table):
+            return False
+        if pending := pending_messages(self.source, table):
+            log.warning("%s is %d messages behind and is not used.", self.source.name(table), pending)
+        return not pending
+
     def _read(self, table: tables.Table, schema: str) -> DataFrame:
         if isinstance(self.source, Lakehouse):
             return self.source.read(table)
