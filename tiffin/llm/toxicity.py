@@ -4,15 +4,16 @@ A text's evidence is the difference of its two log-likelihoods per word, and a l
 into a probability. Most words say nothing about the class, and in a long text their sampling noise
 would drown the few that do. So rare expressions are smoothed with counts that both classes share:
 
-- A word is a symbol of its own if it is very common or the classes differ significantly in it. Otherwise
-  it backs off to its longest stem in which they differ, which covers unseen inflections, and failing
-  that to one pooled symbol. Within a symbol both models spell words by the same shared counts, which
-  therefore cancel and need not be stored.
+- A word's *forms* are the word itself and its stems, which cover unseen inflections. A form is a symbol if
+  the classes differ significantly in it, or if it is a very common word. A word counts as its most telling
+  symbol, and without any as one pooled symbol. Within a symbol both models spell words by the same shared
+  counts, which therefore cancel and need not be stored.
 - A bigram backs off to its class's continuation counts, and those to the continuation counts of both.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,13 @@ _BLOCK_BYTES = 4 << 20
 _CLASSES = ("ordinary", "toxic")
 
 
+class Vocabulary(NamedTuple):
+    """The sorted hashes of the forms that are symbols, and how strongly each tells the classes apart."""
+
+    forms: np.ndarray
+    strengths: np.ndarray
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The two language models, in arrays whose first axis is the class, and the curve over their difference.
@@ -46,7 +54,7 @@ class ToxicityModel:
     word's ``continuation`` probability.
     """
 
-    forms: np.ndarray
+    vocabulary: Vocabulary
     bigrams: np.ndarray
     discounted: np.ndarray
     backoff: np.ndarray
@@ -61,7 +69,7 @@ class ToxicityModel:
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
         """Toxic minus ordinary log-likelihood per word; 0 for a text without words."""
-        bigrams, offsets = _bigrams_of(texts, self.forms)
+        bigrams, offsets = _bigrams_of(texts, self.vocabulary)
         ordinary, toxic = self.probabilities(bigrams)
         return item_sums(np.log(toxic / ordinary), offsets) / np.maximum(np.diff(offsets), 1)
 
@@ -86,8 +94,8 @@ def fit_toxicity_model(
         texts = scratch.keep(labelled.distinct())
         sizes = texts.agg(F.count_if(~F.col("toxic")), F.count_if("toxic")).first()
 
-        forms = _telling_forms(texts, sizes, max_entries, scratch) if all(sizes) else np.empty(0, np.int64)
-        model = _estimate(_bigram_counts(texts, forms, scratch), forms, max_entries)
+        vocabulary = _vocabulary(texts, [max(size, 1) for size in sizes], max_entries, scratch)
+        model = _estimate(_bigram_counts(texts, vocabulary, scratch), vocabulary, max_entries)
         if not all(sizes):
             return replace(model, bias=np.inf if sizes[1] else -np.inf)
         fitted = texts.select(_per_text(texts, model, ToxicityModel.evidence).alias("evidence"), "toxic").toArrow()
@@ -137,20 +145,19 @@ def _forms_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return forms.view(np.int64), word_ids, words.offsets
 
 
-def _bigrams_of(texts: pa.Array, known_forms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _bigrams_of(texts: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """Each word's symbol joined to the one before it, and the texts' offsets."""
     forms, word_ids, offsets = _forms_of(texts)
-    symbols = np.full(forms.shape[1], _POOLED)
-    for places in _places(known_forms, forms)[::-1]:
-        symbols = np.where(places < 0, symbols, places + _FIRST_FORM)
-    words = symbols[word_ids]
+    places = _places(vocabulary.forms, forms)
+    most_telling = np.choose(np.append(vocabulary.strengths, -1)[places].argmax(axis=0), places)
+    words = np.where(most_telling < 0, _POOLED, most_telling + _FIRST_FORM)[word_ids]
     contexts = np.append(_BORDER, words)
     contexts[offsets] = _BORDER
     return contexts[:-1] << 32 | words, offsets
 
 
-def _telling_forms(texts: DataFrame, sizes: tuple[int, int], max_entries: int, scratch: Scratch) -> np.ndarray:
-    """The sorted forms that become symbols, judged by the number of texts of each class that have them."""
+def _vocabulary(texts: DataFrame, sizes: list[int], max_entries: int, scratch: Scratch) -> Vocabulary:
+    """Choose the forms by the number of texts of each class that have them."""
 
     def count(block: pa.RecordBatch) -> Columns:
         forms, word_ids, offsets = _forms_of(block["text"])
@@ -165,12 +172,13 @@ def _telling_forms(texts: DataFrame, sizes: tuple[int, int], max_entries: int, s
     terms = [F.coalesce(n * F.log(share * sum(sizes) / both), F.lit(0.0)) for n, share in zip(having, shares)]
     differs = (2 * (terms[0] + terms[1]) >= _SIGNIFICANCE) & (F.greatest(*shares) >= _RATIO * F.least(*shares))
     common = (F.least(*having) >= _COMMON_TEXTS) & (F.col("key") % 2 != 0)
-    chosen = _frequent(counts, max_entries).where(differs | common)
-    return np.sort(chosen.select("key").toArrow()["key"].to_numpy())
+    strength = F.abs(F.log((having[1] + 0.5) / (having[0] + 0.5) * sizes[0] / sizes[1]))
+    chosen = _frequent(counts, max_entries).where(differs | common).select("key", strength).toArrow().sort_by("key")
+    return Vocabulary(*(column.to_numpy() for column in chosen.columns))
 
 
-def _bigram_counts(texts: DataFrame, forms: np.ndarray, scratch: Scratch) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(forms)
+def _bigram_counts(texts: DataFrame, vocabulary: Vocabulary, scratch: Scratch) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(block: pa.RecordBatch) -> Columns:
         bigrams, offsets = _bigrams_of(block["text"], shared.value)
@@ -197,8 +205,8 @@ def _frequent(counts: DataFrame, max_entries: int) -> DataFrame:
     return counts.where(both >= (counts.agg(F.sum(both)).first()[0] or 0) / max_entries)
 
 
-def _estimate(counts: DataFrame, forms: np.ndarray, max_entries: int) -> ToxicityModel:
-    symbols = _FIRST_FORM + len(forms)
+def _estimate(counts: DataFrame, vocabulary: Vocabulary, max_entries: int) -> ToxicityModel:
+    symbols = _FIRST_FORM + len(vocabulary.forms)
 
     def per_symbol(symbol: Column, *measures: Column) -> np.ndarray:
         places, *columns = counts.groupBy(symbol).agg(*measures).toArrow().columns
@@ -225,7 +233,7 @@ def _estimate(counts: DataFrame, forms: np.ndarray, max_entries: int) -> Toxicit
     bigrams, seen = kept["key"].to_numpy(), np.array([kept[name].to_numpy() for name in _CLASSES])
     discounted = np.maximum(seen - _DISCOUNT, 0) / np.maximum(totals[:, bigrams >> 32], 1)
     backoff = 1 - np.array([np.bincount(bigrams >> 32, shares, symbols) for shares in discounted])
-    return ToxicityModel(forms, bigrams, discounted, backoff, continuation)
+    return ToxicityModel(vocabulary, bigrams, discounted, backoff, continuation)
 
 
 def _platt_curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
