@@ -4,6 +4,8 @@ The folder holds ``documents``, ``embeddings``, ``labels`` and ``benchmark`` as
 Where an operator returns texts or token ids, its report has their digests.
 """
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ from tiffin.llm.repeated_words import remove_repeated_words
 from tiffin.llm.token_counts import count_tokens
 from tiffin.llm.toxicity import TOXIC_FROM, fit_toxicity_model, score_toxicity
 
+# The reports that plain SQL can state, for DuckDB.
+STATEMENTS = Path(__file__).parent / "sql"
+
 PACKING_TOKENIZER, END_ID = "word_bpe_49k.json", 2
 COUNTING_TOKENIZER, TOKEN_LIMIT = "byte_bpe_50k.json", 1024
 LANGUAGE_FOLD = {"folds": 3, "fold": 1}
