@@ -12,6 +12,7 @@ from tiffin.operators import baskets
 from tiffin.operators.keys import lookup
 from tiffin.operators.ordered import HOT_KEY_SETTING
 from tiffin.queries.index import QUERIES
+from tiffin.storage import scratch
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -61,7 +62,6 @@ def test_a_hot_join_key_is_split_even_when_the_result_is_grouped_by_it(spark, co
         "parsed_messages",
         "enriched_without_fanout",
         "top_customers",
-        "net_revenue_by_restaurant",
         "revenue_rollup",
         "restaurant_peak_load",
         "customer_favourites",
@@ -78,6 +78,21 @@ def test_messages_are_parsed_once_inside_the_jvm_and_joined_by_key(spark, small,
     assert not re.search("CartesianProduct|Broadcast|EvalPython|InPandas", plan)
 
 
+@pytest.mark.parametrize("name", ["net_revenue_by_restaurant", "layer_reconciliation"])
+def test_messages_are_parsed_once_for_all_steps_of_a_report(spark, small, configure, plan_of, monkeypatch, name):
+    configure(NO_BROADCAST)
+    plans, write = [], scratch._write
+
+    def watched(rows, folder):
+        plans.append(plan_of(rows))
+        return write(rows, folder)
+
+    monkeypatch.setattr(scratch, "_write", watched)
+    plans.append(plan_of(QUERIES[name](spark, small)))
+    assert "".join(plans).count("from_json(") == 1
+    assert not re.search("CartesianProduct|Broadcast|EvalPython|InPandas", "".join(plans))
+
+
 def test_only_the_fields_asked_for_are_read_and_parsed(inbox, plan_of):
     plan = plan_of(inbox.data.lines("restaurant_id", "subtotal"))
     assert "ReadSchema: struct<value:binary>" in plan

@@ -1,48 +1,34 @@
 """Revenue net of repeats, over time, by place, by channel and by kind of dish."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions.nulls import present
 from tiffin.functions.text import tidy_label
 from tiffin.functions.times import utc_date
 from tiffin.operators.keys import stack
-from tiffin.operators.messages import VERSION, order_events
 
 # The columns of the drill-down, each with the name of the level that ends at it.
 _PLACE_LEVELS = {"country": "country", "restaurant_city": "city", "restaurant_id": "restaurant"}
 
 
-def net_revenue(messages: DataFrame) -> DataFrame:
-    """Each restaurant's gross revenue over all lines, beside its current orders net of cancellations.
+def net_revenue(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each restaurant's gross revenue over all lines, beside its current orders net of cancellations."""
+    is_cancelled = tidy_label("order_status").eqNullSafe("cancelled").alias("cancelled")
+    cancelled = F.col("cancelled")
+
+    def amount(wanted: Column) -> Column:
+        return F.sum(F.when(wanted, F.col("amount")).otherwise(0)).cast("double")
 
-    One pass over the messages groups them both by order, to find the newest version, and by
-    restaurant, to add up every line.
-    """
-    events = order_events(messages, "restaurant_id", "order_status", "amount", "line_count", "items.subtotal", *VERSION)
-    order = F.struct("restaurant_id", "amount", tidy_label("order_status").eqNullSafe("cancelled").alias("cancelled"))
-    gross = F.aggregate("items.subtotal", F.lit(0.0), lambda total, subtotal: total + F.zeroifnull(subtotal))
-    grouped = (
-        events.withColumns({"order": order, "gross": gross})
-        .groupingSets([["order_id"], ["restaurant_id"]], "order_id", "restaurant_id")
-        .agg(
-            F.max_by("order", F.struct(*VERSION)).alias("order"),
-            F.sum("gross").alias("gross"),
-            F.sum("line_count").alias("lines"),
-        )
-    )
-    is_order = present("order_id")
-    cancelled, kept = is_order & F.col("order.cancelled"), is_order & ~F.col("order.cancelled")
-    restaurant = F.when(is_order, F.col("order.restaurant_id")).otherwise(F.col("restaurant_id"))
     return (
-        grouped.where(is_order | (F.col("lines") > 0))
-        .groupBy(restaurant.alias("restaurant_id"))
+        stack([lines.select("restaurant_id", "subtotal"), orders.select("restaurant_id", "amount", is_cancelled)])
+        .groupBy("restaurant_id")
         .agg(
-            F.sum(F.when(is_order, 0).otherwise(F.col("gross"))).alias("gross_revenue"),
+            F.zeroifnull(F.sum("subtotal")).alias("gross_revenue"),
             F.count_if(cancelled).alias("cancelled_orders"),
-            F.sum(F.when(cancelled, F.col("order.amount")).otherwise(0)).cast("double").alias("cancelled_amount"),
-            F.count_if(kept).alias("net_orders"),
-            F.sum(F.when(kept, F.col("order.amount")).otherwise(0)).cast("double").alias("net_revenue"),
+            amount(cancelled).alias("cancelled_amount"),
+            F.count_if(~cancelled).alias("net_orders"),
+            amount(~cancelled).alias("net_revenue"),
         )
         .withColumn("avg_order_value", F.try_divide("net_revenue", "net_orders"))
     )

@@ -13,7 +13,8 @@ from tiffin.storage.lakehouse import Lakehouse
 
 def net_revenue_by_restaurant(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue without repeats and cancellations, beside the gross figure of the gold table."""
-    return revenue.net_revenue(Dataset(spark, source).messages())
+    columns = ("restaurant_id", "order_status", "amount", "items.subtotal")
+    return revenue.net_revenue(*Dataset(spark, source).lines_and_orders(*columns))
 
 
 def daily_restaurant_revenue(spark: SparkSession, source: Source) -> DataFrame:

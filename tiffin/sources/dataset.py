@@ -13,13 +13,15 @@ from pyspark.sql.types import StructType
 from tiffin import schemas
 from tiffin.operators import gold
 from tiffin.operators.enrichment import DIMENSION_KEYS, Dimensions, enrich
-from tiffin.operators.messages import LINE_COLUMNS, ORDER_COLUMNS, current_orders, order_lines
+from tiffin.operators.keys import newest_per_key
+from tiffin.operators.messages import LINE_COLUMNS, ORDER_COLUMNS, VERSION, current_orders, order_events, order_lines
 from tiffin.operators.sentiment import Labeller, current_reviews, lexicon_labeller
 from tiffin.sources.feeds import Feed, file_feed, table_feed
 from tiffin.storage import tables
 from tiffin.storage.freshness import pending_messages
 from tiffin.storage.keyed import KeyedTable
 from tiffin.storage.lakehouse import Lakehouse
+from tiffin.storage.scratch import materialize
 from tiffin.streaming.current import CURRENT_ORDERS
 
 log = logging.getLogger(__name__)
@@ -104,6 +106,14 @@ class Dataset:
         items = F.arrays_zip(*(F.col("items")[name].alias(name) for name in fields))
         return KeyedTable(self.source, CURRENT_ORDERS).read_stored().withColumn("items", items).select(*names)
 
+    def lines_and_orders(self, *columns: str) -> tuple[DataFrame, DataFrame]:
+        """All lines and the current orders, with at least the named fields of a message, for one parse at most."""
+        if self._is_current(CURRENT_ORDERS.table):
+            return self.lines(), self.orders(*columns)
+        events = materialize(order_events(self.messages(), *columns, *VERSION))
+        of_order = events.drop("items").columns
+        return events.select(*of_order, F.inline("items")), newest_per_key(events, ["order_id"], VERSION, of_order)
+
     def restaurant_totals(self) -> DataFrame:
         """The rows of the gold table of revenue per restaurant."""
         if self._is_current(tables.REVENUE_BY_RESTAURANT):
