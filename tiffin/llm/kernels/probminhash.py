@@ -124,12 +124,13 @@ class _ShareColumns:
 
     def __init__(self, shingles: Shingles, chosen: np.ndarray):
         columns = np.searchsorted(chosen, shingles.hashes)
-        found = np.append(chosen, np.uint64(1 << _HASH_BITS))[columns] == shingles.hashes
+        found = np.flatnonzero(np.append(chosen, np.uint64(1 << _HASH_BITS))[columns] == shingles.hashes)
+        found = found[np.argsort(columns[found], kind="stable")]
         self._rows, self._columns, self._shares = shingles.texts()[found], columns[found], shingles.shares()[found]
         self._height = len(shingles)
 
     def dense(self, start: int, end: int) -> np.ndarray:
-        inside = (start <= self._columns) & (self._columns < end)
+        inside = slice(*np.searchsorted(self._columns, (start, end)))
         matrix = np.zeros((self._height, end - start))
         matrix[self._rows[inside], self._columns[inside] - start] = self._shares[inside]
         return matrix
