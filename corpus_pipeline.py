@@ -3,8 +3,12 @@
 A stage takes the session, the documents that its predecessor kept, and the folder that holds ``labels`` and
 ``benchmark``. All but the last return the columns of the documents. Null texts pass as empty ones, and
 each operator's docstring says how it treats null ids and repeated rows.
+
+Run it as ``spark-submit corpus_pipeline.py <folder> <output>``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,7 @@ from tiffin.llm.packing import pack_documents
 from tiffin.llm.personal_data import mask_personal_data
 from tiffin.llm.queries import END_ID, PACKING_TOKENIZER, TOXICITY_FOLD, held_out, read_table
 from tiffin.llm.toxicity import drop_toxic, fit_toxicity_model
+from tiffin.session import build_session
 from tiffin.storage.scratch import Scratch, materialize
 
 
@@ -54,10 +59,23 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written to shared storage and read back."""
+    """Apply the stages to the folder's ``documents``. Between two stages they are written to shared storage."""
     docs = read_table(spark, sf_dir, "documents")
-    *cleaning, (_, last) = STAGES
+    *early, last_cleaning, packing = (stage for _, stage in STAGES)
     with Scratch() as scratch:
-        for _, stage in cleaning:
+        for stage in early:
             docs = scratch.advance(stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir))
+        docs = materialize(last_cleaning(spark, docs, sf_dir))
+    return packing(spark, docs, sf_dir)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("folder", help="holds documents, labels and benchmark, each as <name>.parquet")
+    parser.add_argument("output", help="the new Parquet folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.folder).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
