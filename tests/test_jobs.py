@@ -79,6 +79,21 @@ def test_a_load_that_breaks_off_shows_no_half_batch_and_resumes(inbox, lake):
     assert tuples(lake.read(tables.ORDERS_SILVER), "offset") == [(1,), (2,), (3,)]
 
 
+def test_a_load_reports_its_table_without_counting_the_history(inbox, lake, monkeypatch):
+    def lines_after(*bodies: dict) -> int:
+        return stages.clean(lake, inbox.send(*bodies).data.message_feed())["orders_silver"]
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(inbox.data.messages()), "count", None)
+        assert [lines_after(order(), b""), lines_after(order(), order())] == [1, 3]
+        lake = crash_before_commit(lake)
+        assert lines_after(order()) == 4
+    with monkeypatch.context() as patch:
+        patch.setattr("tiffin.streaming.runner.tally", lambda *_: None)
+        assert lines_after(order()) == 5
+    assert lines_after(order()) == 6
+
+
 def test_a_table_is_not_fed_from_a_second_source(inbox, lake):
     jobs.topic_to_enriched(lake, inbox.send(order()).data.message_feed(), inbox.data.dimensions())
     with pytest.raises(ValueError, match="did not come from"):

@@ -16,7 +16,7 @@ from tiffin.operators.sentiment import Labeller, sentiment_by_restaurant
 from tiffin.plans.backfill import append_by_date
 from tiffin.sources.feeds import Feed
 from tiffin.storage import tables
-from tiffin.storage.freshness import messages_in, record
+from tiffin.storage.freshness import messages_in, record, row_count
 from tiffin.storage.lakehouse import Lakehouse
 from tiffin.storage.tables import Table
 from tiffin.streaming.runner import append
@@ -29,24 +29,23 @@ RowCounts = dict[str, int]
 
 def ingest(lake: Lakehouse, topic: Feed) -> RowCounts:
     """Append the topic's new messages to the raw table, byte for byte."""
-    return _counted(tables.ORDERS_RAW, append(lake, topic, tables.ORDERS_RAW))
+    return _append(lake, tables.ORDERS_RAW, topic)
 
 
 def clean(lake: Lakehouse, messages: Feed) -> RowCounts:
     """Append the lines of new messages, from the raw table or the topic, to the cleaned table."""
-    counts = _counted(tables.ORDERS_SILVER, append(lake, messages.transform(order_lines), tables.ORDERS_SILVER))
+    counts = _append(lake, tables.ORDERS_SILVER, messages.transform(order_lines))
     return counts | (clean_by_date(lake, messages) if lake.has(tables.ORDERS_BY_DATE) else {})
 
 
 def clean_by_date(lake: Lakehouse, messages: Feed) -> RowCounts:
     """Keep the lines partitioned by date too. From its first run on, ``clean`` does that as well."""
-    return _counted(tables.ORDERS_BY_DATE, append_by_date(lake, messages))
+    return _reported(tables.ORDERS_BY_DATE, append_by_date(lake, messages).count())
 
 
 def quarantine(lake: Lakehouse, messages: Feed) -> RowCounts:
     """Append the new messages that ``clean`` drops to the quarantine table."""
-    rejected = messages.transform(rejected_messages)
-    return _counted(tables.ORDERS_QUARANTINE, append(lake, rejected, tables.ORDERS_QUARANTINE))
+    return _append(lake, tables.ORDERS_QUARANTINE, messages.transform(rejected_messages))
 
 
 def refresh_enriched(lake: Lakehouse, dimensions: Dimensions) -> RowCounts:
@@ -109,11 +108,15 @@ def _derive(lake: Lakehouse, source: Table, builders: dict[Table, Callable[[Data
     return counts
 
 
+def _append(lake: Lakehouse, table: Table, feed: Feed) -> RowCounts:
+    append(lake, feed, table)
+    return _reported(table, row_count(lake, table))
+
+
 def _replace(lake: Lakehouse, table: Table, rows: DataFrame) -> RowCounts:
-    return _counted(table, lake.replace(table, rows))
+    return _reported(table, lake.replace(table, rows).count())
 
 
-def _counted(table: Table, stored: DataFrame) -> RowCounts:
-    count = stored.count()
+def _reported(table: Table, count: int) -> RowCounts:
     log.info("%s.%s holds %d rows", table.layer, table.name, count)
     return {table.name: count}

@@ -1,4 +1,4 @@
-"""How far the tables that derive from the raw messages lag behind them.
+"""How many rows the append-only tables hold, and how far derived tables lag behind the raw messages.
 
 The raw table only grows, so the number of its rows says how much of it a table reflects. That number
 is taken before a load and recorded after it, so a failure can make a table look older but never newer.
@@ -9,10 +9,30 @@ from tiffin.storage.lakehouse import Lakehouse
 from tiffin.storage.tables import ORDERS_RAW, Table
 
 
+def row_count(lake: Lakehouse, table: Table) -> int:
+    """The rows of an append-only table. They are counted only if the last load left no tally."""
+    tallied = tallied_rows(lake, table)
+    return lake.read(table).count() if tallied is None else tallied
+
+
+def tallied_rows(lake: Lakehouse, table: Table) -> int | None:
+    """The rows that the last load noted, unless files have been added since; 0 before the first load."""
+    if not lake.has(table):
+        return 0
+    tallies = (tuple(map(int, name.split("_"))) for name in _tallies(lake, table).children())
+    rows, files = max(tallies, default=(0, 0))
+    return rows if files == _file_count(lake, table) else None
+
+
+def tally(lake: Lakehouse, table: Table, rows: int) -> None:
+    """Note the rows that an append-only table holds now."""
+    (_tallies(lake, table) / f"{rows}_{_file_count(lake, table)}").make_folder()
+
+
 def messages_in(lake: Lakehouse, table: Table) -> int:
     """The number of raw messages that the table is known to reflect."""
     if table == ORDERS_RAW:
-        return lake.read(table).count()
+        return row_count(lake, table)
     return max(map(int, _marks(lake, table).children()), default=0)
 
 
@@ -29,3 +49,11 @@ def record(lake: Lakehouse, table: Table, messages: int) -> None:
 
 def _marks(lake: Lakehouse, table: Table) -> Location:
     return lake.progress("messages_reflected", table.name)
+
+
+def _tallies(lake: Lakehouse, table: Table) -> Location:
+    return lake.progress("rows_and_files", table.name)
+
+
+def _file_count(lake: Lakehouse, table: Table) -> int:
+    return len(lake.spark.table(lake.name(table)).inputFiles())

@@ -4,12 +4,13 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tiffin.session import stream_settings
 from tiffin.sources.feeds import Feed
 from tiffin.storage.files import Location
-from tiffin.storage.freshness import record
+from tiffin.storage.freshness import record, tallied_rows, tally
 from tiffin.storage.keyed import KeyedTable
 from tiffin.storage.lakehouse import Lakehouse
 from tiffin.storage.tables import Table
@@ -19,14 +20,17 @@ def append(lake: Lakehouse, feed: Feed, table: Table) -> DataFrame:
     """Append the feed's new rows to the table exactly once and return the table.
 
     The sink publishes a batch's files only when all are written, so readers never see half a
-    batch, and a run that broke off is finished by running again.
+    batch, and a run that broke off is finished by running again. The rows are tallied as they pass.
     """
-    path = lake.claim(table, "rows").uri
-    writer = _writer(lake, feed, table).format(lake.config.table_format).option("path", path)
+    path, rows_before = lake.claim(table, "rows").uri, tallied_rows(lake, table)
+    counted = feed.with_rows(feed.rows.observe("appended", F.count(F.lit(1)).alias("rows")))
+    writer = _writer(lake, counted, table).format(lake.config.table_format).option("path", path)
     with stream_settings(lake.spark):
-        _await(writer.toTable(lake.name(table)))
+        _await(query := writer.toTable(lake.name(table)))
+    stored, appended = lake.read(table), _appended_rows(lake, query)
+    tally(lake, table, stored.count() if None in (rows_before, appended) else rows_before + appended)
     record(lake, table, feed.messages)
-    return lake.read(table)
+    return stored
 
 
 def spool(lake: Lakehouse, feed: Feed, rows_per_file: int) -> Location:
@@ -74,6 +78,14 @@ def _writer(lake: Lakehouse, feed: Feed, table: Table) -> DataStreamWriter:
     return feed.rows.writeStream.option("checkpointLocation", progress.uri).trigger(availableNow=True)
 
 
+def _appended_rows(lake: Lakehouse, query: StreamingQuery) -> int | None:
+    """The rows of all the query's batches, or ``None`` if Spark no longer remembers them all."""
+    batches = query.recentProgress
+    if len(batches) >= int(lake.spark.conf.get("spark.sql.streaming.numRecentProgressUpdates")) - 1:
+        return None
+    return sum(batch.observedMetrics["appended"]["rows"] for batch in batches if "appended" in batch.observedMetrics)
+
+
 def _await(query: StreamingQuery) -> None:
     try:
         query.awaitTermination()
