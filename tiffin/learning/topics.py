@@ -1,6 +1,6 @@
 """What reviews talk about, and in which tone.
 
-A *subject* is a word that reviewers use as a noun: often enough it follows an article or an opinion word,
+A *subject* is a word that customers use as a noun: often enough it follows an article or an opinion word,
 or precedes a verb such as "was". Subjects are grouped into topics. A few seed words start the usual ones,
 and a topic spreads to the subjects that stand beside its own ("lentil soup", "lentil pilaf") or differ
 from them by a slip of the keyboard. Subjects that no topic reaches found topics of their own.
@@ -42,6 +42,8 @@ GENERAL = "general"
 _CLAUSE_BREAK = r"(?i)[.,;:!?…\n]+|\bbut\b"
 _ARTICLES = ("the", "a", "an", "our", "my", "their")
 _LINKING_VERBS = ("is", "are", "was", "were")
+# Words that stand where nouns do, beyond Spark's stop words.
+_NO_SUBJECTS = ("anything", "every", "everything", "first", "last", "next", "nothing", "something", "whole")
 _NOUN_SHARE = 0.2
 
 
@@ -92,7 +94,7 @@ def _subjects(pairs: DataFrame, lexicon: DataFrame) -> DataFrame:
     described = pairs.where(F.col("word").isin(*_LINKING_VERBS)).selectExpr("before AS word", "count AS described")
     uses = F.greatest(F.sum("led"), F.sum("described"))
     counted = stack([led, described]).groupBy("word").agg(uses.alias("uses"), F.sum("count").alias("all"))
-    is_stop_word = F.col("word").isin("", *StopWordsRemover.loadDefaultStopWords("english"))
+    is_stop_word = F.col("word").isin("", *_NO_SUBJECTS, *StopWordsRemover.loadDefaultStopWords("english"))
     nouns = counted.where((F.col("uses") >= _NOUN_SHARE * F.col("all")) & ~is_stop_word).drop("all")
     return nouns.join(lexicon, F.col("word") == F.col("term"), "left_anti")
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tiffin.storage.files import Location
-from tiffin.storage.lakehouse import TRANSACTIONAL_FORMATS, Lakehouse
+from tiffin.storage.lakehouse import Lakehouse
 from tiffin.storage.tables import Table
 from tiffin.storage.versions import Versions
 
@@ -57,12 +57,10 @@ class KeyedTable:
     """Merges batches into one keyed table. Merging a batch again changes nothing."""
 
     def __init__(self, lake: Lakehouse, rule: MergeRule):
-        self._format = lake.config.table_format
-        if self._format in TRANSACTIONAL_FORMATS:
-            raise ValueError(f"{rule.table.name} is merged from plain files and cannot be kept as {self._format}.")
         self.lake = lake
         self.rule = rule
         self.columns = StructType.fromDDL(rule.schema).names
+        self._format = lake.plain_format(rule.table)
         self._folder = lake.claim(rule.table, _LAYOUT)
         self._copies = Versions(self._folder, "full")
         self._folds = Versions(self._folder, "folded")

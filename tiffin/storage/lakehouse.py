@@ -162,7 +162,7 @@ class Lakehouse:
         number, load = loads.newest()
         if not (once and load and (load / f"_{once}").exists()):
             subfolders = [*(f"{column}={value}" for value in emptied), *([f"_{once}"] if once else [])]
-            load = loads.write(rows, number + 1, self.config.table_format, column, subfolders)
+            load = loads.write(rows, number + 1, self.plain_format(table), column, subfolders)
         known = self._enter_partitions(table, rows.schema, column)
         for partition in known & set(load.children()):
             self.spark.sql(f"ALTER TABLE {name} {_partition(partition)} SET LOCATION {_quoted((load / partition).uri)}")
@@ -173,6 +173,12 @@ class Lakehouse:
         loads = reversed([load for _, load in self._loads(table).finished(before=before)])
         return {name: load / name for load in loads for name in load.children() if "=" in name}
 
+    def plain_format(self, table: Table) -> str:
+        """The format for a table that is put together from several folders, which only plain files allow."""
+        if self.config.table_format in TRANSACTIONAL_FORMATS:
+            raise ValueError(f"{table.name} is made of plain files and cannot be kept as {self.config.table_format}.")
+        return self.config.table_format
+
     def claim(self, table: Table, layout: str) -> Location:
         """The table's folder for one way of writing it. Mixing two ways would lose rows."""
         others = set(self.folder(table).children()) - {layout}
