@@ -28,6 +28,7 @@ from xxhash import xxh3_128_digest
 from tiffin.llm.kernels.arrays import gram_hashes, offsets_of, owner_at, ranges, runs, sliding_minima
 from tiffin.llm.kernels.texts import Texts
 from tiffin.llm.tasks import Columns, flat_spans, ids_and_texts, map_blocks, map_groups
+from tiffin.operators.keys import lookup
 from tiffin.storage.scratch import Scratch, materialize
 
 PIECES_PER_ANCHOR = 1024
@@ -123,7 +124,7 @@ def _candidate_pieces(texts: DataFrame, method: WindowSearch, gram: int, scratch
     cuts = scratch.keep(map_blocks(texts, partial(_cut, method=method, gram=gram), cut_types, _ANCHOR_BLOCK_BYTES))
     shared = cuts.groupBy("anchor").agg(((F.count("*") > 1) | F.bool_or("recurs")).alias("shared")).where("shared")
     own_cuts = F.collect_set(F.struct("anchor", "skip", "byte_start", "byte_count")).alias("cuts")
-    wanted = scratch.keep(cuts.join(shared, "anchor", "left_semi").groupBy(PLACE).agg(own_cuts))
+    wanted = scratch.keep(lookup(cuts, shared, ["anchor"], "left_semi").groupBy(PLACE).agg(own_cuts))
     scratch.release(cuts)
     piece_types = f"{_PLACE_TYPES}, copies LONG, anchor LONG, skip INT, digest BINARY, text BINARY"
     return scratch.keep(map_blocks(texts.join(wanted, PLACE), _extract, piece_types, _ANCHOR_BLOCK_BYTES))
