@@ -55,8 +55,8 @@ def sequence_lengths(pieces) -> list[int]:
 @examples
 @given(texts=awkward_texts)
 def test_counting_chunks_equals_counting_whole_texts(counting, texts):
-    counts, chunks, offsets = _counter(counting.definition).apply(pa.array(texts, pa.string()))
-    found = [sum(counts[chunk] for chunk in chunks[start:end]) for start, end in zip(offsets, offsets[1:])]
+    counts, offsets = _counter(counting.definition).apply(pa.array(texts, pa.string()))
+    found = [sum(counts[start:end].to_pylist()) for start, end in zip(offsets, offsets[1:])]
     assert found == [len(counting.ids(text)) for text in texts]
 
 
@@ -76,11 +76,11 @@ def test_only_known_kinds_of_tokenizer_are_cut_into_chunks(packing, counting):
 
 
 def test_a_full_cache_changes_no_result(monkeypatch):
-    monkeypatch.setattr(tokenizer, "REMEMBERED_CHUNKS", 4)
-    cache = ChunkCache(len, wordwise=True)
+    monkeypatch.setattr(tokenizer, "REMEMBERED_BYTES", 50)
+    cache = ChunkCache(len, pa.int64(), wordwise=True)
     for text in ("a bb ccc", "dddd bb a eeeee", "a bb ccc"):
-        lengths, chunks, _ = cache.apply(pa.array([text]))
-        assert sum(lengths[chunk] for chunk in chunks) == len(text)
+        lengths, _ = cache.apply(pa.array([text]))
+        assert sum(lengths.to_pylist()) == len(text)
 
 
 @pytest.mark.parametrize("documents", [odd_documents(), []], ids=["odd", "none"])

@@ -28,7 +28,7 @@ _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 def decoded(texts: pa.Array) -> list[str | None]:
     """Python strings. Spark does not validate its strings, so bytes that are not UTF-8 become U+FFFD."""
-    encoded = texts.cast(pa.large_binary()).to_pylist()
+    encoded = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     return [None if text is None else text.decode(errors="replace") for text in encoded]
 
 

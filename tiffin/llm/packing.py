@@ -25,10 +25,9 @@ from tokenizers import Tokenizer
 
 from tiffin.llm.kernels.texts import Texts
 from tiffin.llm.tasks import Columns, ids_and_texts, map_batches, map_partitions
-from tiffin.llm.tokenizer import ChunkCache, is_wordwise, plain_word_speller, read_definition
+from tiffin.llm.tokenizer import BLOCK_BYTES, ChunkCache, is_wordwise, plain_word_speller, read_definition
 
 ID_BYTES = 4
-_BLOCK_BYTES = 4 << 20
 _PIECES = "doc_id LONG, start LONG, length LONG, ids BINARY, doc_tokens LONG, sequence_id LONG, offset LONG"
 
 
@@ -115,7 +114,7 @@ def pack_documents(
         yield _rows(packer.finish(), sequence_ids)
 
     ordered = ids_and_texts(documents).sortWithinPartitions("doc_id", "text")
-    return map_partitions(ordered, pack, _PIECES, _BLOCK_BYTES)
+    return map_partitions(ordered, pack, _PIECES, BLOCK_BYTES)
 
 
 def training_sequences(pieces: DataFrame, pad_id: int, capacity: int = 4096) -> DataFrame:
@@ -155,13 +154,13 @@ def _rows(sequences: Iterable[list[Piece]], sequence_ids: Iterator[int]) -> Colu
 
 
 def _token_ids(texts: pa.Array, definition: str) -> list[bytes]:
-    distinct, chunks, offsets = _encoder(definition).apply(texts)
-    ids = Texts.from_arrow(pa.array(distinct, pa.large_binary()).take(chunks))
+    chunk_ids, offsets = _encoder(definition).apply(texts)
+    ids = Texts.from_arrow(chunk_ids)
     return Texts(ids.data, ids.offsets[offsets]).to_arrow().to_pylist()
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> ChunkCache[bytes]:
+def _encoder(definition: str) -> ChunkCache:
     """A worker's encoder, which outlives its tasks."""
     tokenizer, wordwise = Tokenizer.from_str(definition), is_wordwise(json.loads(definition))
     spell, tokenize = plain_word_speller(tokenizer, wordwise), tokenizer.model.tokenize
@@ -171,4 +170,4 @@ def _encoder(definition: str) -> ChunkCache[bytes]:
             return array("I", [token.id for token in tokenize(word)]).tobytes()
         return array("I", tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes()
 
-    return ChunkCache(encode, wordwise)
+    return ChunkCache(encode, pa.large_binary(), wordwise)

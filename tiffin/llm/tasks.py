@@ -9,6 +9,7 @@ import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from itertools import pairwise
 from pathlib import Path
+from typing import TypeVar
 from weakref import WeakSet
 
 import numpy as np
@@ -27,6 +28,7 @@ BLOCK_BYTES = 1 << 20
 # What a row counts for beyond its text, so that a block of empty texts is bounded too.
 _ROW_BYTES = 256
 
+Batch = TypeVar("Batch", pa.RecordBatch, pa.Array)
 Columns = Mapping[str, pa.Array | np.ndarray | list]
 BlockFunction = Callable[[pa.RecordBatch], Columns]
 
@@ -45,7 +47,7 @@ def map_batches(
     arrow_schema = _prepare(rows.sparkSession, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in function(filter(len, batches)):
+        for columns in function(_frugally(batches)):
             yield _to_batch(columns, arrow_schema)
 
     return rows.mapInArrow(run, schema)
@@ -109,7 +111,7 @@ def text_function(
     arrow_schema = _prepare(spark, schema)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in _frugally(batches):
             for part in _blocks(texts, block_bytes):
                 yield _to_batch(function(texts[part]), arrow_schema).to_struct_array()
 
@@ -129,6 +131,13 @@ def flat_spans(lists: pa.Array) -> tuple[np.ndarray, ...]:
     return rows, *(field.to_numpy() for field in lists.flatten().flatten())
 
 
+def _frugally(batches: Iterator[Batch]) -> Iterator[Batch]:
+    """The non-empty batches. After each, Arrow hands back its free memory, which a worker would otherwise keep."""
+    for batch in filter(len, batches):
+        yield batch
+        pa.default_memory_pool().release_unused()
+
+
 def _blocks(texts: pa.Array, block_bytes: int, borders: np.ndarray | None = None) -> list[slice]:
     """Slices of about ``block_bytes`` that begin only at ``borders``, by default anywhere."""
     if borders is None:

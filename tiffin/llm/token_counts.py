@@ -11,7 +11,6 @@ from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +18,7 @@ from tokenizers import Tokenizer
 
 from tiffin.llm.kernels.arrays import item_sums
 from tiffin.llm.tasks import Columns, ids_and_texts, text_function
-from tiffin.llm.tokenizer import ChunkCache, is_wordwise, plain_word_speller, read_definition
-
-_BLOCK_BYTES = 4 << 20
+from tiffin.llm.tokenizer import BLOCK_BYTES, ChunkCache, is_wordwise, plain_word_speller, read_definition
 
 
 def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -36,10 +33,10 @@ def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(definition)
 
     def count(texts: pa.Array) -> Columns:
-        counts, chunks, offsets = _counter(shared.value).apply(texts)
-        return {"n_tokens": item_sums(np.array(counts, np.int64)[chunks], offsets)}
+        counts, offsets = _counter(shared.value).apply(texts)
+        return {"n_tokens": item_sums(counts.to_numpy(), offsets)}
 
-    counted = text_function(documents.sparkSession, count, "n_tokens LONG", _BLOCK_BYTES)
+    counted = text_function(documents.sparkSession, count, "n_tokens LONG", BLOCK_BYTES)
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return ids_and_texts(documents).select("doc_id", n_bytes.alias("n_bytes"), counted["n_tokens"].alias("n_tokens"))
 
@@ -71,7 +68,7 @@ def merged_length(pre_token: str, ranks: Mapping[tuple[str, str], int]) -> int:
 
 
 @lru_cache(maxsize=1)
-def _counter(definition_json: str) -> ChunkCache[int]:
+def _counter(definition_json: str) -> ChunkCache:
     """A worker's counter, which outlives its tasks."""
     definition = json.loads(definition_json)
     pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in definition["model"]["merges"])
@@ -87,7 +84,7 @@ def _counter(definition_json: str) -> ChunkCache[int]:
         parts = between_specials(chunk)
         return len(parts) - 1 + sum(merged_length(word, ranks) for part in parts for word, _ in pre_tokens(part))
 
-    return ChunkCache(count, wordwise)
+    return ChunkCache(count, pa.int64(), wordwise)
 
 
 def _require_byte_level(definition: dict) -> None:

@@ -9,19 +9,19 @@ import os
 import re
 import string
 from collections.abc import Callable, Sequence
-from itertools import islice
 from pathlib import Path
-from typing import Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tiffin.llm.kernels.texts import Texts, byte_class
+from tiffin.llm.kernels.texts import Texts, byte_class, decoded
 
-# About 100 MB of a worker's memory. Forgetting a chunk costs time and changes no result.
-REMEMBERED_CHUNKS = 690_000
-_LONGEST_REMEMBERED = 48
+# Forgetting a chunk costs time and changes no result.
+REMEMBERED_BYTES = 24 << 20
+BLOCK_BYTES = 2 << 20
+_MOST_ARRAYS = 256
 
 # The split pattern of tokenizers that mark word ends.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -45,8 +45,6 @@ _VISIBLE = byte_class({*range(0x21, 0x7F), *range(0xC3, 0xF5)} - {0xE1, 0xE2, 0x
 _LATIN_LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.isalpha())
 _PLAIN_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
 
-Result = TypeVar("Result")
-
 
 def read_definition(path: str, folder: str | None = None) -> str:
     """The JSON of a ``tokenizers`` file, with truncation and padding off.
@@ -94,34 +92,34 @@ def plain_word_speller(tokenizer: Tokenizer, wordwise: bool) -> Callable[[str],
     return lambda chunk: chunk.translate(table) if wordwise and _PLAIN_WORD.fullmatch(chunk) else None
 
 
-class ChunkCache(Generic[Result]):
+class ChunkCache:
     """Applies ``compute`` to the chunks of texts. Unless ``wordwise`` is set, a text is one chunk."""
 
-    def __init__(self, compute: Callable[[str], Result], wordwise: bool):
+    def __init__(self, compute: Callable[[str], object], result_type: pa.DataType, wordwise: bool):
         self._compute, self._wordwise = compute, wordwise
-        self._known: dict[bytes, Result] = {}
+        self._known = pa.schema({"chunk": pa.large_binary(), "result": result_type}).empty_table()
 
-    def apply(self, column: pa.Array) -> tuple[list[Result], np.ndarray, np.ndarray]:
-        """The results for the distinct chunks, each chunk's place among them, and the texts' offsets in the chunks."""
+    def apply(self, column: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The result for every chunk, and the texts' offsets among them."""
         texts = Texts.from_arrow(column)
         cuts = _cuts(texts.data) if self._wordwise else np.zeros(len(texts.data) + 1, bool)
         cuts[texts.offsets] = True
         bounds = np.flatnonzero(cuts)
         chunks = Texts(texts.data, bounds).to_arrow().dictionary_encode()
-        results = self._results(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
-        return results, chunks.indices.to_numpy(), np.searchsorted(bounds, texts.offsets)
-
-    def _results(self, chunks: list[bytes]) -> list[Result]:
-        if len(self._known) + len(chunks) > REMEMBERED_CHUNKS:
-            # Frequent chunks turn up early, so the half that came first is the half to keep.
-            self._known = dict(islice(self._known.items(), REMEMBERED_CHUNKS // 2))
-        results = list(map(self._known.get, chunks))
-        for place in [place for place, result in enumerate(results) if result is None]:
-            chunk = chunks[place]
-            results[place] = self._compute(chunk.decode(errors="replace"))
-            if len(chunk) <= _LONGEST_REMEMBERED:
-                self._known[chunk] = results[place]
-        return results
+        return self._results(chunks.dictionary).take(chunks.indices), np.searchsorted(bounds, texts.offsets)
+
+    def _results(self, chunks: pa.Array) -> pa.Array:
+        found = self._known.filter(pc.is_in(self._known["chunk"], chunks))
+        missing = chunks.filter(pc.invert(pc.is_in(chunks, found["chunk"])))
+        new = pa.table([missing, list(map(self._compute, decoded(missing)))], schema=self._known.schema)
+        self._known = pa.concat_tables([self._known, new])
+        if self._known["chunk"].num_chunks > _MOST_ARRAYS:
+            self._known = self._known.combine_chunks()
+        while self._known.nbytes > REMEMBERED_BYTES:
+            # Frequent chunks turn up early, so those that came first are the ones to keep.
+            self._known = self._known[: len(self._known) * 3 // 4]
+        both = pa.concat_tables([found, new])
+        return both["result"].combine_chunks().take(pc.index_in(chunks, both["chunk"]))
 
 
 def _cuts(data: bytes) -> np.ndarray:

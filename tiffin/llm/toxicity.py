@@ -35,7 +35,7 @@ _DISCOUNT = 0.75
 _SIGNIFICANCE, _RATIO = 15.1, 8
 # A word is common if this many texts of each class have it.
 _COMMON_TEXTS = 2000
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 2 << 20
 _CLASSES = ("ordinary", "toxic")
 
 
