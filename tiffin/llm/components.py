@@ -7,6 +7,7 @@ the links of a hub never meet in one task. The number of rounds is logarithmic i
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.operators.keys import lookup
 from tiffin.storage.scratch import Scratch
 
 
@@ -34,15 +35,18 @@ def _are_stars(edges: DataFrame) -> bool:
     return centres.where((F.col("least") < F.col("centre")) & (F.col("degree") > 1)).isEmpty()
 
 
+def _least_neighbours(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("root").alias("least"))
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link the larger neighbours of each node to the least of that node and its neighbours."""
-    least = edges.groupBy(F.col("node").alias("centre")).agg(F.min("root").alias("least"))
-    moved = edges.join(least, F.col("root") == F.col("centre"), "left")
+    moved = lookup(edges, _least_neighbours(edges).withColumnRenamed("node", "root"), ["root"])
     return moved.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the least of them."""
-    joined = edges.join(edges.groupBy("node").agg(F.min("root").alias("least")), "node")
+    joined = lookup(edges, _least_neighbours(edges), ["node"], "inner")
     node = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
     return joined.select(node.alias("node"), F.col("least").alias("root")).distinct()

@@ -1,12 +1,15 @@
 """Grouping near-duplicate documents by ProbMinHash, banding and exact verification.
 
 1. One pass gives each document the band keys of its signature. Exact copies become one *original*.
-2. Each original is verified against the bucket leader that it meets most often. That alone connects
-   nearly all of a group of near copies, at one comparison a member.
-3. A bucket whose members still lie in different components is *open*. All its pairs across components
-   are then verified, in tiles of bounded size that return only the links that join components.
+2. Each bucket is led by its most central member, and the buckets of one leader form a *circle*.
+3. Each member is verified against the leader that it meets most often. That alone connects nearly all
+   of a group of near copies, at one comparison a member.
+4. A circle whose members still lie in different components is *open*. Members that provably have no
+   further link leave it. The remaining pairs across components are verified in tiles of bounded size,
+   which return only the links that join components.
 
 So every pair that shares a band ends up connected or refuted, without a cap and without a row per pair.
+Only the tiles cost more than the size of a group, and only for its members just below the threshold.
 """
 
 from dataclasses import dataclass
@@ -24,6 +27,7 @@ from tiffin.llm.kernels.arrays import runs
 from tiffin.llm.kernels.probminhash import Shingles, band_keys, signatures, similarity, similarity_bounds
 from tiffin.llm.kernels.texts import Texts
 from tiffin.llm.tasks import BLOCK_BYTES, Columns, ids_and_texts, map_blocks, map_groups
+from tiffin.operators.keys import lookup
 from tiffin.storage.scratch import Scratch, materialize
 
 # What a document counts for in a tile beyond its text, which bounds the number of short ones.
@@ -66,9 +70,10 @@ def drop_near_duplicates(documents: DataFrame, rule: NearDuplicateRule = NearDup
     """
     known = F.col("doc_id").isNotNull()
     keepers = documents.where(known).join(find_duplicates(documents, rule).select("doc_id"), "doc_id", "left_anti")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    numbered = keepers.select(F.struct("*").alias("row"), place.alias("place"))
-    return documents.where(~known).unionByName(numbered.where(F.col("place") == 1).select("row.*"))
+    # A name that is longer than all others cannot clash with one.
+    place = "place" + "_" * max(map(len, documents.columns))
+    numbered = keepers.withColumn(place, F.row_number().over(Window.partitionBy("doc_id").orderBy("text")))
+    return documents.where(~known).union(numbered.where(F.col(place) == 1).drop(place))
 
 
 def find_duplicates(documents: DataFrame, rule: NearDuplicateRule = NearDuplicateRule()) -> DataFrame:
@@ -81,15 +86,16 @@ def find_duplicates(documents: DataFrame, rule: NearDuplicateRule = NearDuplicat
         originals = scratch.keep(originals)
         copies = sketches.join(originals, "digest").select("doc_id", "original")
 
-        members = scratch.keep(_bucket_members(originals))
-        texts = scratch.keep(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
+        members = scratch.keep(_circles(originals, scratch))
+        texts = scratch.keep(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").distinct())
         components = connected_components(_verify(_leader_tiles(members), texts, rule), scratch)
 
         labelled = members.join(components, F.col("doc_id") == F.col("node"), "left")
-        labelled = labelled.select("band", "doc_id", "size", F.coalesce("root", "doc_id").alias("component"))
-        unsettled = scratch.keep(labelled.join(_open_buckets(labelled, rule), "band", "left_semi"))
-        unsettled = scratch.keep(_within_reach(unsettled, texts, rule))
-        links = _verify(_bucket_tiles(unsettled, rule), texts, rule)
+        labelled = labelled.select("leader", "doc_id", "size", F.coalesce("root", "doc_id").alias("component"))
+        unsettled = scratch.keep(lookup(labelled, _open_circles(labelled, rule), ["leader"], "left_semi"))
+        reach = scratch.keep(_reach(unsettled, texts, rule))
+        unsettled = scratch.keep(_within_reach(unsettled.join(reach, "doc_id"), rule))
+        links = _verify(_circle_tiles(unsettled, rule), texts, rule)
         classes = connected_components(components.union(links).union(copies), scratch)
         return materialize(classes.toDF("doc_id", "class_id"))
 
@@ -105,17 +111,23 @@ def _sketch(block: pa.RecordBatch, rule: NearDuplicateRule) -> Columns:
     }
 
 
-def _bucket_members(originals: DataFrame) -> DataFrame:
-    """The members of the buckets that have several, each with its bucket's least id as ``leader``."""
+def _circles(originals: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``leader`` with the members of its buckets, itself included, and their number of ``meetings``.
+
+    The central member of a bucket is the one whose buckets are largest in total.
+    """
     entries = originals.select(F.explode("bands").alias("band"), F.col("original").alias("doc_id"), "size")
-    buckets = entries.groupBy("band").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
-    return entries.join(buckets.where(F.col("leader") < F.col("last")).drop("last"), "band")
+    entries = lookup(entries, entries.groupBy("band").count().where(F.col("count") > 1), ["band"], "inner")
+    entries = scratch.keep(entries.withColumn("company", F.sum("count").over(Window.partitionBy("doc_id"))))
+    leaders = entries.groupBy("band").agg(F.max(F.struct("company", "doc_id"))["doc_id"].alias("leader"))
+    met = lookup(entries, leaders, ["band"], "inner").groupBy("leader", "doc_id")
+    return met.agg(F.max("size").alias("size"), F.count("*").alias("meetings"))
 
 
 def _leader_tiles(members: DataFrame) -> DataFrame:
     """A tile of two for each member and the leader with which it shares most bands."""
-    meetings = members.where(F.col("doc_id") != F.col("leader")).groupBy("doc_id", "leader").count()
-    pairs = meetings.groupBy("doc_id").agg(F.min(F.struct(-F.col("count"), "leader"))["leader"].alias("leader"))
+    followers = members.where(F.col("doc_id") != F.col("leader"))
+    pairs = followers.groupBy("doc_id").agg(F.max(F.struct("meetings", "leader"))["leader"].alias("leader"))
     sides = F.stack(F.lit(2), "doc_id", F.lit(True), "leader", F.lit(False)).alias("member", "is_left")
     return pairs.select(F.col("doc_id").alias("tile"), sides).select(
         "tile",
@@ -126,59 +138,75 @@ def _leader_tiles(members: DataFrame) -> DataFrame:
     )
 
 
-def _open_buckets(members: DataFrame, rule: NearDuplicateRule) -> DataFrame:
-    """The buckets with several components: the ``main`` one, its number of blocks, and that of the rest.
-
-    Of buckets with the very same members, one stands for all.
-    """
+def _open_circles(members: DataFrame, rule: NearDuplicateRule) -> DataFrame:
+    """The circles with several components: the ``main`` one, its number of blocks, and that of the rest."""
 
     def blocks(size: Column, count: Column) -> Column:
         return F.least(F.ceil(size / rule.tile_bytes), count)
 
-    parts = members.groupBy("band", "component").agg(
-        F.sum("size").alias("size"), F.count("*").alias("count"), F.bit_xor(F.xxhash64("doc_id")).alias("roster")
-    )
+    parts = members.groupBy("leader", "component").agg(F.sum("size").alias("size"), F.count("*").alias("count"))
     main = F.max(F.struct("size", "count", "component"))
-    buckets = parts.groupBy("band").agg(
+    circles = parts.groupBy("leader").agg(
         main["component"].alias("main"),
         blocks(main["size"], main["count"]).alias("main_blocks"),
         blocks(F.sum("size") - main["size"], F.sum("count") - main["count"]).alias("rest_blocks"),
-        F.bit_xor("roster").alias("roster"),
     )
-    alike = buckets.where(F.col("rest_blocks") > 0).groupBy("roster", "main", "main_blocks", "rest_blocks")
-    return alike.agg(F.min("band").alias("band")).drop("roster")
+    return circles.where(F.col("rest_blocks") > 0)
 
 
-def _within_reach(members: DataFrame, texts: DataFrame, rule: NearDuplicateRule) -> DataFrame:
-    """Without the members that provably have no link to another component.
+def _reach(members: DataFrame, texts: DataFrame, rule: NearDuplicateRule) -> DataFrame:
+    """For each member, how many of its shingles are ``crossing`` to another component, and their share, its ``reach``.
 
-    A similarity is at most the share of a text's weight that the other text has too. Counting the
-    shingles that any other component has empties the large buckets that a common passage causes.
+    No similarity exceeds the reach, so members below the threshold are left out. That empties the large
+    circles which a common passage causes. ``unit`` is the share of one occurrence of a shingle, and
+    ``repeats`` that of all occurrences after the first.
     """
 
     def shingles_of(block: pa.RecordBatch) -> Columns:
         shingles = Shingles.of(block["text"], rule.shingle_words)
-        owner = {name: block[name].take(shingles.texts()) for name in ("doc_id", "component")}
-        return owner | {"shingle": shingles.hashes.view(np.int64), "share": shingles.shares()}
+        rows, shares = shingles.texts(), shingles.shares()
+        owner = {name: block[name].take(rows) for name in ("doc_id", "component")}
+        return owner | {"shingle": shingles.hashes.view(np.int64), "share": shares, "unit": shares / shingles.weights}
 
     labelled_texts = texts.join(members.select("doc_id", "component").distinct(), "doc_id")
-    shingles = map_blocks(labelled_texts, shingles_of, "doc_id LONG, component LONG, shingle LONG, share DOUBLE")
+    shingle_types = "doc_id LONG, component LONG, shingle LONG, share DOUBLE, unit DOUBLE"
+    shingles = map_blocks(labelled_texts, shingles_of, shingle_types)
     crossing = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("crosses"))
-    reach = shingles.join(crossing.where("crosses"), "shingle").groupBy("doc_id").agg(F.sum("share").alias("reach"))
-    return members.join(reach.where(F.col("reach") >= rule.threshold - _ROUNDING), "doc_id", "left_semi")
+    return (
+        lookup(shingles, crossing.where("crosses"), ["shingle"], "left_semi")
+        .groupBy("doc_id")
+        .agg(
+            F.count("*").alias("crossing"),
+            F.sum("share").alias("reach"),
+            F.max("unit").alias("unit"),
+            F.sum(F.col("share") - F.col("unit")).alias("repeats"),
+        )
+        .where(F.col("reach") >= rule.threshold - _ROUNDING)
+    )
+
+
+def _within_reach(members: DataFrame, rule: NearDuplicateRule) -> DataFrame:
+    """Without the members whose crossing shingles are too few to make up enough of any text in their circle.
+
+    This is the bound of ``similarity_bounds``, with the most that either share can be.
+    """
+    limits = members.groupBy("leader").agg(*(F.max(name).alias(f"top_{name}") for name in ("reach", "unit", "repeats")))
+    theirs = F.least("top_reach", F.col("top_repeats") + F.col("crossing") * F.col("top_unit"))
+    feasible = (1 / F.col("reach") + 1 / theirs - 1) * (rule.threshold - 2 * _ROUNDING) <= 1
+    return lookup(members, limits, ["leader"], "inner").where(feasible).select("leader", "doc_id", "size", "component")
 
 
-def _bucket_tiles(members: DataFrame, rule: NearDuplicateRule) -> DataFrame:
-    """A tile for each two blocks of an open bucket, except those that both belong to its main component."""
+def _circle_tiles(members: DataFrame, rule: NearDuplicateRule) -> DataFrame:
+    """A tile for each two blocks of an open circle, except those that both belong to its main component."""
     in_main, rest, main = F.col("component") == F.col("main"), F.col("rest_blocks"), F.col("main_blocks")
     spread = F.xxhash64("doc_id")
-    placed = members.join(_open_buckets(members, rule), "band").select(
+    placed = lookup(members, _open_circles(members, rule), ["leader"], "inner").select(
         "*",
         F.when(in_main, rest + F.pmod(spread, main)).otherwise(F.pmod(spread, rest)).alias("block"),
         F.explode(F.sequence(F.lit(0), F.when(in_main, rest).otherwise(rest + main) - 1)).alias("partner"),
     )
     return placed.select(
-        F.xxhash64("band", F.least("block", "partner"), F.greatest("block", "partner")).alias("tile"),
+        F.xxhash64("leader", F.least("block", "partner"), F.greatest("block", "partner")).alias("tile"),
         "doc_id",
         "component",
         (F.col("block") <= F.col("partner")).alias("is_left"),
