@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tiffin.llm.kernels.arrays import owners, ranges, runs
 from tiffin.llm.kernels.cross_polytope import CrossPolytopeTables
 from tiffin.llm.tasks import BlockFunction, Columns, map_batches, map_cogroups
+from tiffin.operators.keys import lookup
 from tiffin.storage.scratch import Scratch, materialize
 
 _NEIGHBOURS = "query_id LONG, rank INT, vec_id LONG, score DOUBLE"
@@ -64,7 +65,8 @@ def nearest_neighbours(
 
         def search(planned: DataFrame, probed: int) -> DataFrame:
             probes = scratch.keep(_probes(planned, hashing, probed)).withColumn("bucket", F.explode("bucket"))
-            return _candidates(index, probes, k, hashing.dimensions, 2 * bucket_rows)
+            crowded = scratch.keep(_crowded_buckets(index, probes, tile_rows=2 * bucket_rows))
+            return _candidates(index, probes, crowded, k, hashing.dimensions)
 
         at_home = queries.withColumns({"floor": F.lit(-math.inf), "probes": F.lit(1)})
         first = scratch.keep(_best(search(at_home, probed=0), k))
@@ -122,16 +124,21 @@ def _with_buckets(rows: DataFrame, function: BlockFunction, leading_types: str)
     return map_batches(rows, run, f"{leading_types}, embedding {embedding_type}, bucket ARRAY<LONG>")
 
 
-def _candidates(index: DataFrame, probes: DataFrame, k: int, dimensions: int, tile_rows: int) -> DataFrame:
-    """From each tile of each probed bucket, up to ``k`` vectors per query that reach its floor."""
+def _crowded_buckets(index: DataFrame, probes: DataFrame, tile_rows: int) -> DataFrame:
+    """The buckets that need several tiles, with their numbers of ``row`` blocks and ``column`` blocks."""
 
     def blocks_of(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("bucket").agg(F.ceil(F.count("*") / tile_rows).alias(name))
+        return rows.groupBy("bucket").agg(F.ceil(F.count("*") / tile_rows).alias(name)).where(F.col(name) > 1)
+
+    return blocks_of(index, "row").join(blocks_of(probes, "column"), "bucket", "full")
 
-    layout = blocks_of(index, "row").join(blocks_of(probes, "column"), "bucket")
+
+def _candidates(index: DataFrame, probes: DataFrame, crowded: DataFrame, k: int, dimensions: int) -> DataFrame:
+    """From each tile of each probed bucket, up to ``k`` vectors per query that reach its floor."""
 
     def tiled(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
-        placed = rows.join(layout, "bucket").withColumn(own, F.pmod(F.xxhash64(key), F.col(own)))
+        counted = lookup(rows, crowded, ["bucket"]).fillna(1, [own, other])
+        placed = counted.withColumn(own, F.pmod(F.xxhash64(key), F.col(own)))
         return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
 
     sides = tiled(index, "vec_id", "row", "column"), tiled(probes, "query_id", "column", "row")
