@@ -27,9 +27,15 @@ def test_odd_and_empty_tables(spark, documents):
     assert_rows(near_duplicate_classes(frame(spark, documents)), plain.duplicate_classes(documents))
 
 
-@pytest.mark.parametrize("rule", [NearDuplicateRule(), NearDuplicateRule(tile_bytes=15_000)], ids=["whole", "tiled"])
-def test_no_link_is_lost_and_none_invented(spark, rule):
+def test_no_link_is_lost_and_none_invented(spark):
     documents = borderline_documents()
+    assert_rows(near_duplicate_classes(frame(spark, documents)), plain.duplicate_classes(documents))
+
+
+def test_small_tiles_and_joins_without_broadcasts_give_the_same_classes(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(near_duplicates, "BROADCAST_IDS", 0)
+    documents, rule = borderline_documents(), NearDuplicateRule(tile_bytes=15_000)
     assert_rows(near_duplicate_classes(frame(spark, documents), rule), plain.duplicate_classes(documents))
 
 

@@ -32,6 +32,8 @@ from tiffin.storage.scratch import Scratch, materialize
 
 # What a document counts for in a tile beyond its text, which bounds the number of short ones.
 _DOCUMENT_BYTES = 4096
+# Up to this many ids, some 100 MB, are broadcast to spare the texts a shuffle.
+BROADCAST_IDS = 2_000_000
 # Lets a pair pass that is exactly at the threshold but for rounding.
 _ROUNDING = 1e-9
 
@@ -87,7 +89,7 @@ def find_duplicates(documents: DataFrame, rule: NearDuplicateRule = NearDuplicat
         copies = sketches.join(originals, "digest").select("doc_id", "original")
 
         members = scratch.keep(_circles(originals, scratch))
-        texts = scratch.keep(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").distinct())
+        texts = scratch.keep(_texts_of(members.select("doc_id"), texts).distinct())
         components = connected_components(_verify(_leader_tiles(members), texts, rule), scratch)
 
         labelled = members.join(components, F.col("doc_id") == F.col("node"), "left")
@@ -124,6 +126,12 @@ def _circles(originals: DataFrame, scratch: Scratch) -> DataFrame:
     return met.agg(F.max("size").alias("size"), F.count("*").alias("meetings"))
 
 
+def _texts_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts of the distinct ids. They are shuffled only if the ids are too many to broadcast."""
+    ids = ids.distinct()
+    return texts.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id")
+
+
 def _leader_tiles(members: DataFrame) -> DataFrame:
     """A tile of two for each member and the leader with which it shares most bands."""
     followers = members.where(F.col("doc_id") != F.col("leader"))
@@ -168,7 +176,7 @@ def _reach(members: DataFrame, texts: DataFrame, rule: NearDuplicateRule) -> Dat
         owner = {name: block[name].take(rows) for name in ("doc_id", "component")}
         return owner | {"shingle": shingles.hashes.view(np.int64), "share": shares, "unit": shares / shingles.weights}
 
-    labelled_texts = texts.join(members.select("doc_id", "component").distinct(), "doc_id")
+    labelled_texts = _texts_of(members.select("doc_id", "component"), texts)
     shingle_types = "doc_id LONG, component LONG, shingle LONG, share DOUBLE, unit DOUBLE"
     shingles = map_blocks(labelled_texts, shingles_of, shingle_types)
     crossing = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("crosses"))
