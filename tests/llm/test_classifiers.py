@@ -117,4 +117,4 @@ def test_toxic_rows_go_whatever_their_case_or_inflection(spark, toxicity_model):
 def test_toxicity_without_both_classes(spark, labels, score):
     documents = frame(spark, [(1, "some words"), (2, None)])
     model = fit_toxicity_model(documents, labels_of(spark, labels))
-    assert_rows(score_toxicity(documents, model), [(1, score), (2, score)])
+    assert_rows(score_toxicity(documents, model), [(1, score), (2, 0.0)])

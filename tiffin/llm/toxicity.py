@@ -68,13 +68,15 @@ class ToxicityModel:
         return seen + self.backoff[:, bigrams >> 32] * self.continuation[:, bigrams & LOW_HALF]
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
-        """Toxic minus ordinary log-likelihood per word; 0 for a text without words."""
+        """Toxic minus ordinary log-likelihood per word; NaN for a text without words."""
         bigrams, offsets = _bigrams_of(texts, self.vocabulary)
         ordinary, toxic = self.probabilities(bigrams)
-        return item_sums(np.log(toxic / ordinary), offsets) / np.maximum(np.diff(offsets), 1)
+        words = np.diff(offsets)
+        return item_sums(np.log(toxic / ordinary), offsets) / np.where(words > 0, words, np.nan)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        return _logistic(self.slope * self.evidence(texts) + self.bias)
+        evidence = self.evidence(texts)
+        return _logistic(np.where(np.isnan(evidence), -np.inf, self.slope * evidence + self.bias))
 
 
 def fit_toxicity_model(
@@ -84,7 +86,7 @@ def fit_toxicity_model(
 
     Spark does the counting. A form or bigram gets an entry only with at least one in ``max_entries`` of all
     counts, which bounds the model; the counts of the others go to the backoff. Rows with a null id or label
-    are not used. Without a toxic example every score is 0, and with only toxic ones 1.
+    are not used. Without a toxic example every text scores 0; with only toxic ones, every text with a word 1.
     """
     with Scratch() as scratch:
         marks = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic"))
@@ -98,8 +100,8 @@ def fit_toxicity_model(
         model = _estimate(_bigram_counts(texts, vocabulary, scratch), vocabulary, max_entries)
         if not all(sizes):
             return replace(model, bias=np.inf if sizes[1] else -np.inf)
-        fitted = texts.select(_per_text(texts, model, ToxicityModel.evidence).alias("evidence"), "toxic").toArrow()
-    fitted = fitted.sort_by([("evidence", "ascending"), ("toxic", "ascending")])
+        fitted = texts.select(_per_text(texts, model, ToxicityModel.evidence).alias("evidence"), "toxic").dropna()
+        fitted = fitted.toArrow().sort_by([("evidence", "ascending"), ("toxic", "ascending")])
     slope, bias = _platt_curve(fitted["evidence"].to_numpy(), fitted["toxic"].to_numpy())
     return replace(model, slope=slope, bias=bias)
 
@@ -107,7 +109,7 @@ def fit_toxicity_model(
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``toxicity``, from 0 to 1, of every row, repeats and null ids included.
 
-    A text that is null or has no words gets the score of no evidence either way.
+    A text that is null or has no words scores 0.
     """
     score = _per_text(documents, model, ToxicityModel.scores)
     return ids_and_texts(documents).select("doc_id", score.alias("toxicity"))
