@@ -8,6 +8,7 @@ import pytest
 from tests.awkward import awkward_tables
 from tests.builders import at, crash_before_commit, lexicon, message, order, review, tuples
 from tests.compare import assert_as_stated
+from tiffin.learning.language_model import model_labeller
 from tiffin.plans import jobs
 from tiffin.storage.lakehouse import Lakehouse
 from tiffin.streaming import alerts, current, lines, sessions, totals
@@ -104,6 +105,13 @@ def test_review_alerts_work_with_a_lexicon_of_any_length(inbox, lake):
     assert tuples(JOBS["stream_negative_review_alerts"](lake, inbox.send(order()).data), "review_id") == [("V1",)]
 
 
+def test_review_alerts_work_with_a_model(inbox, lake):
+    data = inbox.deliver(reviews=[review("V1", "negative"), review("V2", "neutral")]).send(order()).data
+    echo = model_labeller(lake, "echo", lambda: list)
+    found = alerts.append_negative_review_alerts(lake, data.message_feed(), data.review_feed(), echo)
+    assert tuples(found, "review_id") == [("V1",)]
+
+
 def test_a_stalled_order_is_flagged_by_time_alone_and_the_flag_follows_its_closing(inbox, lake):
     def outcomes_after(body: dict | bytes, received: str) -> list[tuple]:
         inbox.deliver(order_messages=[message(body, received)])
