@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 STORAGE_SETTINGS = {
     # A megabyte of compressed JSON takes long to parse, so small inputs are worth splitting too.
     "spark.sql.files.openCostInBytes": "256k",
+    # A table stored by day has many small folders, and by default each is listed by a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Unlike the INT96 default, this type is quick to encode and has statistics for skipping by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Messages count however late they come, so state never expires and must not live on the heap.
