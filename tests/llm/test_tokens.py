@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpora import assert_rows, frame, odd_documents, rows_of, stored
 from tiffin.llm import queries, tokenizer
-from tiffin.llm.packing import HarmonicPacker, _token_ids, pack_documents, training_sequences
+from tiffin.llm.packing import HarmonicPacker, _encoder, _token_ids, pack_documents, training_sequences
 from tiffin.llm.queries import COUNTING_TOKENIZER, END_ID, PACKING_TOKENIZER
 from tiffin.llm.token_counts import _counter, count_tokens
 from tiffin.llm.tokenizer import ChunkCache, is_wordwise, read_definition
@@ -23,10 +23,11 @@ examples = settings(max_examples=300, deadline=None, database=None, derandomize=
 
 
 class Library:
-    """What the library itself makes of a tokenizer file."""
+    """What the library itself makes of a tokenizer file, beside the chunk cache for that file."""
 
-    def __init__(self, name: str):
+    def __init__(self, name: str, build):
         self.definition = read_definition(name)
+        self.cache = build(self.definition)
         self._tokenizer = Tokenizer.from_str(self.definition)
 
     def ids(self, text: str | None) -> list[int]:
@@ -35,12 +36,12 @@ class Library:
 
 @pytest.fixture(scope="module")
 def counting() -> Library:
-    return Library(COUNTING_TOKENIZER)
+    return Library(COUNTING_TOKENIZER, _counter)
 
 
 @pytest.fixture(scope="module")
 def packing() -> Library:
-    return Library(PACKING_TOKENIZER)
+    return Library(PACKING_TOKENIZER, _encoder)
 
 
 def sequence_lengths(pieces) -> list[int]:
@@ -55,7 +56,7 @@ def sequence_lengths(pieces) -> list[int]:
 @examples
 @given(texts=awkward_texts)
 def test_counting_chunks_equals_counting_whole_texts(counting, texts):
-    counts, offsets = _counter(counting.definition).apply(pa.array(texts, pa.string()))
+    counts, offsets = counting.cache.apply(pa.array(texts, pa.string()))
     found = [sum(counts[start:end].to_pylist()) for start, end in zip(offsets, offsets[1:])]
     assert found == [len(counting.ids(text)) for text in texts]
 
@@ -63,7 +64,7 @@ def test_counting_chunks_equals_counting_whole_texts(counting, texts):
 @examples
 @given(texts=awkward_texts)
 def test_encoding_chunks_equals_encoding_whole_texts(packing, texts):
-    found = _token_ids(pa.array(texts, pa.string()), packing.definition)
+    found = _token_ids(pa.array(texts, pa.string()), packing.cache)
     assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [packing.ids(text) for text in texts]
 
 

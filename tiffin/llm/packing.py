@@ -12,7 +12,6 @@ import json
 from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from itertools import count
 from typing import NamedTuple
 
@@ -25,7 +24,7 @@ from tokenizers import Tokenizer
 
 from tiffin.llm.kernels.texts import Texts
 from tiffin.llm.tasks import Columns, ids_and_texts, map_batches, map_partitions
-from tiffin.llm.tokenizer import BLOCK_BYTES, ChunkCache, is_wordwise, plain_word_speller, read_definition
+from tiffin.llm.tokenizer import ChunkCache, SharedTokenizer, is_wordwise, plain_word_speller, read_definition
 
 ID_BYTES = 4
 _PIECES = "doc_id LONG, start LONG, length LONG, ids BINARY, doc_tokens LONG, sequence_id LONG, offset LONG"
@@ -103,18 +102,18 @@ def pack_documents(
     """
     if capacity < 1 or not 0 <= max_padding <= 1:
         raise ValueError("The capacity must be positive, and max_padding between 0 and 1.")
-    definition = documents.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
+    shared = documents.sparkSession.sparkContext.broadcast(SharedTokenizer(read_definition(tokenizer_path), _encoder))
     end = end_id.to_bytes(ID_BYTES, "little")
 
     def pack(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         packer, sequence_ids = HarmonicPacker(capacity, max_padding), count(TaskContext.get().partitionId() << 32)
         for block in blocks:
-            tokenised = zip(block["doc_id"].to_pylist(), _token_ids(block["text"], definition.value))
+            tokenised = zip(block["doc_id"].to_pylist(), _token_ids(block["text"], shared.value.cache))
             yield _rows((done for doc_id, ids in tokenised for done in packer.add(doc_id, ids + end)), sequence_ids)
         yield _rows(packer.finish(), sequence_ids)
 
     ordered = ids_and_texts(documents).sortWithinPartitions("doc_id", "text")
-    return map_partitions(ordered, pack, _PIECES, BLOCK_BYTES)
+    return map_partitions(ordered, pack, _PIECES, ChunkCache.BLOCK_BYTES)
 
 
 def training_sequences(pieces: DataFrame, pad_id: int, capacity: int = 4096) -> DataFrame:
@@ -153,15 +152,13 @@ def _rows(sequences: Iterable[list[Piece]], sequence_ids: Iterator[int]) -> Colu
     return columns
 
 
-def _token_ids(texts: pa.Array, definition: str) -> list[bytes]:
-    chunk_ids, offsets = _encoder(definition).apply(texts)
+def _token_ids(texts: pa.Array, encoder: ChunkCache) -> list[bytes]:
+    chunk_ids, offsets = encoder.apply(texts)
     ids = Texts.from_arrow(chunk_ids)
     return Texts(ids.data, ids.offsets[offsets]).to_arrow().to_pylist()
 
 
-@lru_cache(maxsize=1)
 def _encoder(definition: str) -> ChunkCache:
-    """A worker's encoder, which outlives its tasks."""
     tokenizer, wordwise = Tokenizer.from_str(definition), is_wordwise(json.loads(definition))
     spell, tokenize = plain_word_speller(tokenizer, wordwise), tokenizer.model.tokenize
 

@@ -7,7 +7,6 @@ rank until none can merge, and the count is the number of symbols minus the numb
 import json
 import re
 from collections.abc import Mapping
-from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
@@ -18,7 +17,7 @@ from tokenizers import Tokenizer
 
 from tiffin.llm.kernels.arrays import item_sums
 from tiffin.llm.tasks import Columns, ids_and_texts, text_function
-from tiffin.llm.tokenizer import BLOCK_BYTES, ChunkCache, is_wordwise, plain_word_speller, read_definition
+from tiffin.llm.tokenizer import ChunkCache, SharedTokenizer, is_wordwise, plain_word_speller, read_definition
 
 
 def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -30,13 +29,13 @@ def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """
     definition = read_definition(tokenizer_path)
     _require_byte_level(json.loads(definition))
-    shared = documents.sparkSession.sparkContext.broadcast(definition)
+    shared = documents.sparkSession.sparkContext.broadcast(SharedTokenizer(definition, _counter))
 
     def count(texts: pa.Array) -> Columns:
-        counts, offsets = _counter(shared.value).apply(texts)
+        counts, offsets = shared.value.cache.apply(texts)
         return {"n_tokens": item_sums(counts.to_numpy(), offsets)}
 
-    counted = text_function(documents.sparkSession, count, "n_tokens LONG", BLOCK_BYTES)
+    counted = text_function(documents.sparkSession, count, "n_tokens LONG", ChunkCache.BLOCK_BYTES)
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return ids_and_texts(documents).select("doc_id", n_bytes.alias("n_bytes"), counted["n_tokens"].alias("n_tokens"))
 
@@ -67,9 +66,7 @@ def merged_length(pre_token: str, ranks: Mapping[tuple[str, str], int]) -> int:
     return size - merges
 
 
-@lru_cache(maxsize=1)
 def _counter(definition_json: str) -> ChunkCache:
-    """A worker's counter, which outlives its tasks."""
     definition = json.loads(definition_json)
     pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in definition["model"]["merges"])
     ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}

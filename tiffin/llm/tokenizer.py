@@ -9,6 +9,8 @@ import os
 import re
 import string
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +22,6 @@ from tiffin.llm.kernels.texts import Texts, byte_class, decoded
 
 # Forgetting a chunk costs time and changes no result.
 REMEMBERED_BYTES = 24 << 20
-BLOCK_BYTES = 2 << 20
 _MOST_ARRAYS = 256
 
 # The split pattern of tokenizers that mark word ends.
@@ -95,6 +96,9 @@ def plain_word_speller(tokenizer: Tokenizer, wordwise: bool) -> Callable[[str],
 class ChunkCache:
     """Applies ``compute`` to the chunks of texts. Unless ``wordwise`` is set, a text is one chunk."""
 
+    # Each call scans the remembered chunks once, so it should bring about this much text.
+    BLOCK_BYTES = 2 << 20
+
     def __init__(self, compute: Callable[[str], object], result_type: pa.DataType, wordwise: bool):
         self._compute, self._wordwise = compute, wordwise
         self._known = pa.schema({"chunk": pa.large_binary(), "result": result_type}).empty_table()
@@ -122,6 +126,18 @@ class ChunkCache:
         return both["result"].combine_chunks().take(pc.index_in(chunks, both["chunk"]))
 
 
+@dataclass
+class SharedTokenizer:
+    """A definition to broadcast. A worker builds its cache once, and Spark drops it with the broadcast."""
+
+    definition: str
+    build: Callable[[str], ChunkCache]
+
+    @cached_property
+    def cache(self) -> ChunkCache:
+        return self.build(self.definition)
+
+
 def _cuts(data: bytes) -> np.ndarray:
     """Marks the places before the space that precedes a word, and between a letter and punctuation."""
     space, visible, letter, punctuation = (
