@@ -13,7 +13,15 @@ from tiffin.plans import inspection
 from tiffin.plans.pipeline import JOBS, Pipeline
 from tiffin.queries.index import QUERIES
 from tiffin.sources.topic import KafkaTopic
-from tiffin.storage.tables import INPUT_TABLES, LAYERS, ORDERS_BY_DATE, ORDERS_SILVER, SENTIMENT_BY_RESTAURANT
+from tiffin.storage.lakehouse import Lakehouse
+from tiffin.storage.tables import (
+    INPUT_TABLES,
+    LAYERS,
+    ORDERS_BY_DATE,
+    ORDERS_RAW,
+    ORDERS_SILVER,
+    SENTIMENT_BY_RESTAURANT,
+)
 
 PROJECT = Path(tiffin.__file__).parents[1]
 
@@ -77,6 +85,19 @@ def test_a_pipeline_that_first_ran_before_any_message_carries_on_in_a_new_sessio
         assert lake.read(ORDERS_SILVER).count() == lake.read(ORDERS_BY_DATE).count() == len(arrivals)
 
 
+def test_an_erasure_hands_over_to_a_second_pipeline(spark, lake, config, tmp_path, capsys):
+    customers, into = str(tmp_path / "customers"), tmp_path / "successor.toml"
+    spark.createDataFrame([("C1",)], "customer_id STRING").write.parquet(customers)
+    main(["run", "layers", "--config", config])
+    with Lakehouse.temporary(spark) as successor:
+        into.write_text(Path(config).read_text().replace(lake.root.name, successor.root.name))
+        main(["erase", customers, "--config", config, "--into", str(into)])
+        assert lake.root.uri in capsys.readouterr().out.splitlines()
+        main(["run", "layers", "--config", str(into)])
+        assert tuples(successor.read(ORDERS_RAW), "value") == [(b"",)]
+        assert successor.read(SENTIMENT_BY_RESTAURANT).isEmpty()
+
+
 def load_cheerful_model():
     return lambda texts: ["positive"] * len(texts)
 

@@ -8,6 +8,7 @@ from datetime import UTC, date, datetime
 
 from tiffin.config import PipelineConfig, load_config
 from tiffin.plans import inspection
+from tiffin.plans.erasure import check_successor, erase_customers
 from tiffin.plans.jobs import rebuild_dates
 from tiffin.plans.pipeline import JOBS, Pipeline
 from tiffin.queries.index import QUERIES, Query
@@ -69,6 +70,10 @@ def _parser() -> argparse.ArgumentParser:
     rebuild.add_argument("first", type=date.fromisoformat)
     rebuild.add_argument("last", type=date.fromisoformat)
 
+    erase = command("erase", _erase)
+    erase.add_argument("customers", help="a Parquet table with their ids in the column customer_id")
+    erase.add_argument("--into", type=_config, required=True, help="the TOML file of the pipeline that takes over")
+
     report = command("report", _report)
     report.add_argument("name", choices=REPORTS)
     report.add_argument("--rows", type=int, default=1000, help="how many rows to print")
@@ -146,6 +151,15 @@ def _backfill(arguments: argparse.Namespace) -> None:
     days.where(days["order_date"].between(first, last)).orderBy("order_date").show((last - first).days + 1)
 
 
+def _erase(arguments: argparse.Namespace) -> None:
+    """Move the lakehouse into a new one without some customers, and list the folders that must then go."""
+    old = _pipeline(arguments)
+    new, customers = Pipeline(old.spark, arguments.into), old.spark.read.parquet(arguments.customers)
+    check_successor(old.lake, new.lake)
+    erase_customers(old.lake, new.set_up().lake, customers, new.config.topic.open, old.labeller(), new.time_zone())
+    print(old.lake.root.uri, old.lake.progress_root.absolute().uri, sep="\n")
+
+
 def _report(arguments: argparse.Namespace) -> None:
     """Print a report on the stored tables."""
     REPORTS[arguments.name](_pipeline(arguments).lake).show(arguments.rows, truncate=False)

@@ -20,6 +20,7 @@ _COMMON_NAMES = {
     **dict.fromkeys(("restaurant_city", "customer_city"), "city"),
     **dict.fromkeys(("total_revenue", "total_spend"), "total_value"),
 }
+_MONEY = ("subtotal", "total_revenue", "total_spend")
 
 
 def list_tables(lake: Lakehouse, layers: Iterable[str] = LAYERS) -> list[Table]:
@@ -63,6 +64,17 @@ def load_totals(lake: Lakehouse) -> DataFrame:
     return stack([raw, *of_lines])
 
 
+def table_totals(lake: Lakehouse, measured: Iterable[Table]) -> DataFrame:
+    """``row_count`` and ``total_value`` of each table; the value is null for a table without money."""
+
+    def totals(table: Table) -> DataFrame:
+        rows = lake.read(table)
+        money = next((F.col(name) for name in _MONEY if name in rows.columns), F.lit(None).cast("double"))
+        return rows.select(_name_of(table), F.count("*").alias("row_count"), F.sum(money).alias("total_value"))
+
+    return stack(map(totals, measured))
+
+
 def daily_totals(lake: Lakehouse) -> DataFrame:
     """Lines, orders and money of the cleaned table for each UTC order date."""
     order_date = utc_date("order_timestamp").alias("order_date")

@@ -17,7 +17,6 @@ from tiffin.storage.lakehouse import Lakehouse
 from tiffin.storage.scratch import materialize
 from tiffin.storage.tables import ORDERS_ENRICHED, ORDERS_RAW, ORDERS_SILVER, Table
 from tiffin.streaming.lines import append_enriched_lines
-from tiffin.streaming.runner import append
 from tiffin.streaming.totals import merge_gold
 
 
@@ -75,7 +74,8 @@ def ingest_with_receipt(lake: Lakehouse, topic: Feed) -> DataFrame:
     """Ingest the topic and report, per partition, the rows this run added and all that are stored."""
     is_first_run = not lake.has(ORDERS_RAW)
     before = None if is_first_run else _partition_extents(lake.read(ORDERS_RAW))
-    after = _partition_extents(append(lake, topic, ORDERS_RAW))
+    stages.ingest(lake, topic)
+    after = _partition_extents(lake.read(ORDERS_RAW))
     if is_first_run:
         before = after.limit(0)
     earlier = before.select("partition", F.col("rows_total").alias("rows_before"))

@@ -15,6 +15,7 @@ from tiffin.operators.messages import order_lines, rejected_messages
 from tiffin.operators.sentiment import Labeller, sentiment_by_restaurant
 from tiffin.plans.backfill import append_by_date
 from tiffin.sources.feeds import Feed
+from tiffin.sources.succession import raw_feed
 from tiffin.storage import tables
 from tiffin.storage.freshness import messages_in, record, row_count
 from tiffin.storage.lakehouse import Lakehouse
@@ -27,9 +28,12 @@ log = logging.getLogger(__name__)
 RowCounts = dict[str, int]
 
 
-def ingest(lake: Lakehouse, topic: Feed) -> RowCounts:
-    """Append the topic's new messages to the raw table, byte for byte."""
-    return _append(lake, tables.ORDERS_RAW, topic)
+def ingest(lake: Lakehouse, topic: Feed, inherited: Feed | None = None) -> RowCounts:
+    """Append the topic's new messages to the raw table, byte for byte.
+
+    An erasure also passes the messages ``inherited`` from the lakehouse's predecessor.
+    """
+    return _append(lake, tables.ORDERS_RAW, raw_feed(lake, topic, inherited))
 
 
 def clean(lake: Lakehouse, messages: Feed) -> RowCounts:

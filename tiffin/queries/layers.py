@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.operators import gold, history, messages
 from tiffin.operators.enrichment import DIMENSION_KEYS, enrich, one_row_per_key
+from tiffin.operators.erasure import lapsed_customers
 from tiffin.plans import inspection, jobs, stages
+from tiffin.plans.erasure import erase_customers
 from tiffin.sources.dataset import Dataset, Source, input_path
 from tiffin.sources.topic import FileTopic
 from tiffin.storage import tables
@@ -128,6 +130,37 @@ def layer_catalog(spark: SparkSession, source: Source) -> DataFrame:
         return inspection.describe_tables(lake)
 
 
+def customer_erasure(
+    spark: SparkSession, source: Source, active_since: datetime = datetime(2024, 3, 1, tzinfo=UTC)
+) -> DataFrame:
+    """Erase the customers past a retention limit from a copy of the layers, and show what each table keeps."""
+    data = Dataset(spark, source)
+    personal = {
+        tables.REVIEWS: data.reviews(),
+        tables.DIM_CUSTOMERS: data.customers(),
+        tables.DIM_CUSTOMERS_HISTORY: data.histories().customers,
+    }
+    impersonal = {tables.DIM_RESTAURANTS: data.restaurants(), tables.DIM_MENU_ITEMS: data.menu_items()}
+    topic, label = data.message_feed(), data.labeller()
+
+    def run_layers(lake: Lakehouse) -> None:
+        stored = Dataset(spark, lake)
+        jobs.run_layers(lake, topic, stored.dimensions(), stored.reviews(), label)
+
+    with Lakehouse.temporary(spark) as successor:
+        with Lakehouse.temporary(spark, keep_files=False) as lake:
+            for table, rows in (personal | impersonal).items():
+                lake.replace(table, rows)
+            run_layers(lake)
+            measured = [table for table in lake.stored_tables() if table not in impersonal]
+            before = materialize(inspection.table_totals(lake, measured).drop("total_value"))
+            lapsed = lapsed_customers(lake.read(tables.ORDERS_RAW), map(lake.read, personal), active_since)
+            erase_customers(lake, successor, lapsed, lambda _: topic, label)
+        run_layers(successor)
+        after = inspection.table_totals(successor, measured).toDF("table_name", "rows_after", "value_after")
+        return before.toDF("table_name", "rows_before").join(after, "table_name")
+
+
 def _gold_table(data: Dataset, table: tables.Table) -> DataFrame:
     """Build one gold table from an enriched table with just the columns of the lines that it needs."""
     with Lakehouse.temporary(data.spark) as lake:

@@ -17,6 +17,7 @@ from tiffin.operators.keys import newest_per_key
 from tiffin.operators.messages import LINE_COLUMNS, ORDER_COLUMNS, VERSION, current_orders, order_events, order_lines
 from tiffin.operators.sentiment import Labeller, current_reviews, lexicon_labeller
 from tiffin.sources.feeds import Feed, file_feed, table_feed
+from tiffin.sources.succession import admitted_rows
 from tiffin.storage import tables
 from tiffin.storage.freshness import pending_messages
 from tiffin.storage.keyed import KeyedTable
@@ -83,7 +84,8 @@ class Dataset:
     def review_feed(self) -> Feed:
         """The reviews as a stream."""
         if isinstance(self.source, Lakehouse):
-            return table_feed(self.source, tables.REVIEWS)
+            reviews = table_feed(self.source, tables.REVIEWS)
+            return reviews.with_rows(admitted_rows(self.source, reviews.rows))
         return file_feed(self.spark, tables.REVIEWS.name, input_path(self.source, tables.REVIEWS), schemas.REVIEWS)
 
     def lines(self, *columns: str) -> DataFrame:
@@ -150,5 +152,5 @@ class Dataset:
 
     def _read(self, table: tables.Table, schema: str) -> DataFrame:
         if isinstance(self.source, Lakehouse):
-            return self.source.read(table)
+            return admitted_rows(self.source, self.source.read(table))
         return self.spark.read.schema(schema).parquet(input_path(self.source, table))

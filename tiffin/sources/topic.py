@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 
 from tiffin import schemas
 from tiffin.sources.feeds import Feed, file_feed
+from tiffin.sources.succession import admitted_messages
 from tiffin.storage.lakehouse import Lakehouse
 from tiffin.streaming.runner import spool
 
@@ -86,7 +87,7 @@ class FileTopic:
         if not self.messages_per_batch:
             return files
         pieces_per_batch = min(_PIECES_PER_BATCH, self.messages_per_batch)
-        pieces = spool(lake, files, rows_per_file=self.messages_per_batch // pieces_per_batch)
+        pieces = spool(lake, admitted_messages(lake, files), rows_per_file=self.messages_per_batch // pieces_per_batch)
         return file_feed(lake.spark, f"pieces_{self.name}", pieces.uri, schemas.ENVELOPE, pieces_per_batch)
 
 

@@ -58,11 +58,11 @@ class Lakehouse:
 
     @classmethod
     @contextmanager
-    def temporary(cls, spark: SparkSession) -> Iterator["Lakehouse"]:
+    def temporary(cls, spark: SparkSession, keep_files: bool = True) -> Iterator["Lakehouse"]:
         """An empty lakehouse for a one-off run.
 
-        Its databases leave the catalog at the end of the ``with`` block. Its files last as long as the
-        application, so a table that was read inside the block can still be used after it.
+        Its databases leave the catalog at the end of the ``with`` block. With ``keep_files`` its files last
+        as long as the application, so a table that was read inside the block can still be used after it.
         """
         folder = scratch_folder(spark)
         lake = cls(spark, LakehouseConfig(folder.uri, **{layer: f"{folder.name}_{layer}" for layer in LAYERS}))
@@ -72,6 +72,8 @@ class Lakehouse:
         finally:
             for layer in LAYERS:
                 spark.sql(f"DROP DATABASE IF EXISTS {lake.database(layer)} CASCADE")
+            if not keep_files:
+                folder.discard()
 
     def set_up(self, database_root: Location | None = None) -> "Lakehouse":
         """Create the layers and the place for stream progress where they are absent."""

@@ -15,6 +15,9 @@ class Table(NamedTuple):
 ORDERS_RAW = Table(BRONZE, "orders_raw")
 REVIEWS = Table(BRONZE, "reviews")
 REVIEW_LABELS = Table(BRONZE, "review_labels")
+# What a lakehouse knows of the erasures that led to it.
+ERASED_CUSTOMERS = Table(BRONZE, "erased_customers")
+INHERITED_OFFSETS = Table(BRONZE, "inherited_offsets")
 
 DIM_CUSTOMERS = Table(SILVER, "dim_customers")
 DIM_RESTAURANTS = Table(SILVER, "dim_restaurants")
@@ -35,6 +38,7 @@ SENTIMENT_BY_RESTAURANT = Table(GOLD, "sentiment_by_restaurant")
 DIMENSION_TABLES = (DIM_CUSTOMERS, DIM_RESTAURANTS, DIM_MENU_ITEMS)
 # The dimensions' versions as they were handed over, and as the lakehouse continues them from the snapshots.
 HISTORY_TABLES = tuple(Table(SILVER, f"{table.name}_history") for table in DIMENSION_TABLES)
+DIM_CUSTOMERS_HISTORY = HISTORY_TABLES[0]
 MERGED_HISTORY_TABLES = tuple(Table(SILVER, f"{table.name}_merged") for table in HISTORY_TABLES)
 GOLD_TABLES = (REVENUE_BY_RESTAURANT, ORDERS_BY_HOUR, CUSTOMER_ORDER_PATTERNS)
 # The tables that other systems fill and the jobs only read.
