@@ -38,6 +38,13 @@ def test_empty_tables(spark, documents, items):
     assert_rows(found.drop("text_hash"), plain.overlaps(documents, items, 10))
 
 
+def test_a_window_that_recurs_in_items_and_documents_is_located_once(spark):
+    documents, items = [(1, "ab " * 300_000), (2, "ab cd")], [(item_id, "ab " * 1000) for item_id in range(10, 100)]
+    found = find_overlaps(frame(spark, documents), benchmark_of(spark, items))
+    quoted = [str(item_id) for item_id, _ in items]
+    assert_rows(found.drop("text_hash"), [(1, 300_000, [(0, 300_000)], quoted), (2, 2, [], [])])
+
+
 def test_passages_are_cut_out_or_their_documents_dropped(spark):
     rows = [(1, "Go: A b, c d! Then b c d."), (2, "x a b"), (3, "c d"), (None, "a b c"), (4, None), (1, "clean")]
     documents, benchmark = frame(spark, rows, partitions=1), benchmark_of(spark, [(1, "a b c d")])

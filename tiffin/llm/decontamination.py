@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.llm.kernels.arrays import LOW_HALF, merge_spans, owner_at, owners, ranges
+from tiffin.llm.kernels.arrays import LOW_HALF, merge_spans, owner_at, owners, ranges, tally
 from tiffin.llm.kernels.fm_index import FIRST_WORD, PhraseIndex, shard_symbols
 from tiffin.llm.kernels.texts import ALPHANUMERIC, Texts, Words
 from tiffin.llm.tasks import Columns, flat_spans, ids_and_texts, map_batches, map_blocks, span_lists
@@ -124,14 +124,20 @@ def _search_shard(shard: pa.RecordBatch, windows: _Windows) -> Columns:
 
     in_shard = pc.index_in(windows.vocabulary, vocabulary).fill_null(-1).to_numpy() + FIRST_WORD
     low, high = index.search(in_shard[windows.words], windows.starts, windows.ends)
-    hit_window = owners(high - low)
+    # Equal windows have the same first row and length. Each such phrase is located once, however many items have it.
+    found = np.flatnonzero(low < high)
+    lengths = (windows.ends - windows.starts)[found]
+    _, leaders, phrase_of_window = np.unique(low[found] << 32 | lengths, return_index=True, return_inverse=True)
+    low, high, lengths = low[found[leaders]], high[found[leaders]], lengths[leaders]
+
+    hit_phrase = owners(high - low)
     rows, hit_row = np.unique(ranges(low, high - low), return_inverse=True)
     positions = index.locate(rows)[hit_row]
     hit_text = owner_at(offsets, positions)
     hit_start = positions - offsets[hit_text]
 
-    span_text, starts, ends = merge_spans(hit_text, hit_start, hit_start + (windows.ends - windows.starts)[hit_window])
-    pairs = np.unique(hit_text << 32 | windows.items[hit_window])
+    span_text, starts, ends = merge_spans(hit_text, hit_start, hit_start + lengths[hit_phrase])
+    pairs = _compose(hit_text << 32 | hit_phrase, phrase_of_window << 32 | windows.items[found])
     pair_offsets = np.searchsorted(pairs >> 32, np.arange(len(shard) + 1))
     return {
         "doc_id": shard["doc_id"],
@@ -142,6 +148,13 @@ def _search_shard(shard: pa.RecordBatch, windows: _Windows) -> Columns:
     }
 
 
+def _compose(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Join the pairs ``a << 32 | b`` to the pairs ``b << 32 | c``: the distinct ``a << 32 | c``, ascending."""
+    left, right = tally(left)[0], tally(right)[0]
+    first, end = (np.searchsorted(right >> 32, left & LOW_HALF, side) for side in ("left", "right"))
+    return tally(np.repeat(left & ~LOW_HALF, end - first) | right[ranges(first, end - first)] & LOW_HALF)[0]
+
+
 def _hits(overlaps: DataFrame) -> DataFrame:
     """One row for each contaminated combination of id and text."""
     return overlaps.where(F.size("spans") > 0).drop("n_words").distinct()
