@@ -1,7 +1,6 @@
 """Suffix arrays and the common prefixes of their neighbouring rows."""
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 from tiffin.llm.kernels.arrays import offsets_of, ranges, runs
 
@@ -15,11 +14,8 @@ def two_stage_sort(data: np.ndarray, depth: int) -> np.ndarray:
     """
     run_starts, run_sizes = runs(data)
     smaller = np.repeat(np.append(data[run_starts[:-1]] < data[run_starts[1:]], False), run_sizes)
-
-    # Later suffixes go first, so that one that is cut short wins a tie with its padding.
-    compared = np.flatnonzero(smaller)[::-1]
-    prefixes = sliding_window_view(np.pad(data, (0, depth)), depth)[compared]
-    compared = compared[np.argsort(prefixes.view(f"S{depth}")[:, 0], kind="stable")]
+    compared = _direct_sort(data, np.flatnonzero(smaller), depth)
+    induces = np.append(False, ~smaller)
 
     buckets = offsets_of(np.bincount(data, minlength=256))
     tails = np.bincount(data[compared], minlength=256)
@@ -27,8 +23,9 @@ def two_stage_sort(data: np.ndarray, depth: int) -> np.ndarray:
     order[ranges(buckets[1:] - tails, tails)] = compared
 
     def induce_from(suffixes: np.ndarray) -> None:
-        induced = suffixes[suffixes > 0] - 1
-        induced = induced[~smaller[induced]]
+        induced = suffixes.compress(induces[suffixes]) - 1
+        if not len(induced):
+            return
         first_bytes = data[induced]
         arrivals = np.bincount(first_bytes, minlength=256)
         order[ranges(free, arrivals)] = induced[np.argsort(first_bytes, kind="stable")]
@@ -44,6 +41,20 @@ def two_stage_sort(data: np.ndarray, depth: int) -> np.ndarray:
     return order
 
 
+def _direct_sort(data: np.ndarray, suffixes: np.ndarray, depth: int) -> np.ndarray:
+    """The suffixes by their first ``depth`` bytes. Later ones go first, so one that is cut short wins a tie.
+
+    Sorting integers that hold the leading bytes is fast, and leaves the strings nearly in order for a merge sort.
+    """
+    bits = len(data).bit_length()
+    leading, place = min(depth, (64 - bits) // 8), np.uint64((1 << bits) - 1)
+    padded = np.pad(data, (0, depth + 8))
+    heads = np.ndarray(len(data), ">u8", padded, strides=(1,))[suffixes] >> 64 - 8 * leading
+    suffixes = (~np.sort(heads << bits | ~suffixes.view(np.uint64) & place) & place).view(np.int64)
+    prefixes = np.ndarray(len(data), f"V{depth}", padded, strides=(1,))[suffixes]
+    return suffixes[np.argsort(prefixes, kind="stable")]
+
+
 def doubling_sort(symbols: np.ndarray) -> np.ndarray:
     """The suffix array of small non-negative integers whose last one occurs nowhere else.
 
@@ -75,7 +86,7 @@ def common_prefixes(symbols: np.ndarray, order: np.ndarray, limit: int) -> np.nd
     """For each row of a suffix array, how many symbols, up to ``limit``, it shares with the row above.
 
     If two neighbours begin alike and their successors are neighbours too, they share one symbol more
-    than those. Only the pair at the end of each such chain is compared symbol by symbol.
+    than those. Only the pair at the end of each such chain is compared, eight bytes at a time.
     """
     size = len(symbols)
     above = np.empty(size, np.int64)
@@ -85,12 +96,17 @@ def common_prefixes(symbols: np.ndarray, order: np.ndarray, limit: int) -> np.nd
 
     reach, alive = chain_ends.copy(), np.arange(len(chain_ends))
     here, there = chain_ends, above[chain_ends]
-    padded = np.append(symbols.astype(np.int32), np.int32(-1))
-    for _ in range(limit):
-        same = np.flatnonzero(padded[here] == padded[there])
+    step = 8 // symbols.itemsize
+    eights = np.ndarray(size + limit + 1, "<u8", np.pad(symbols, (0, limit + step)), strides=(symbols.itemsize,)).copy()
+    for _ in range(0, limit, step):
+        difference = eights[here] ^ eights[there]
+        equal_bits = np.bitwise_count(~difference & difference - 1)
+        reach[alive] = here + equal_bits // (8 * symbols.itemsize)
+        same = np.flatnonzero(equal_bits == 64)
         if not len(same):
             break
-        alive, here, there = alive[same], here[same] + 1, there[same] + 1
-        reach[alive] = here
+        alive, here, there = alive[same], here[same] + step, there[same] + step
+    # The shorter suffix of a pair ends before the padding.
+    reach = np.minimum(reach, size - np.maximum(above[chain_ends] - chain_ends, 0))
     lengths = np.repeat(reach, np.diff(chain_ends, prepend=-1)) - np.arange(size)
     return np.minimum(lengths, limit).astype(np.min_scalar_type(limit))[order]
