@@ -83,6 +83,35 @@ def test_suggestions_depend_neither_on_later_orders_nor_on_hot_keys(spark, lake,
     assert tuples(recommendations.recommend_restaurants(lake, past, as_of)) == suggestions
 
 
+def test_the_readers_of_one_ranking_are_spread_over_the_tasks(spark, configure, monkeypatch):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.shuffle.partitions": "20",
+        }
+    )
+    joins, lookup = [], recommendations.lookup
+
+    def watched(*arguments, **options):
+        joins.append(lookup(*arguments, **options))
+        return joins[-1]
+
+    def loads(rows):
+        return Counter(task for (task,) in rows.select(F.spark_partition_id()).collect()).values()
+
+    monkeypatch.setattr(recommendations, "lookup", watched)
+    monkeypatch.setattr(recommendations, "_ENTRIES_PER_TASK", 200, raising=False)
+    customers = spark.range(1000).selectExpr("string(id) AS customer_id", "'R1' AS circle", "2L AS tried")
+    ranked = ("id AS rank", "concat('R', id) AS restaurant_id", "1 / id AS score", "50 - id AS patrons")
+    rankings = spark.range(1, 50).selectExpr("explode(array('R1', NULL)) AS circle", *ranked)
+
+    shortlists = recommendations._shortlists(customers, rankings, 5)
+    assert tuples(shortlists.groupBy("restaurant_id").count()) == [(f"R{rank}", 1000) for rank in range(1, 8)]
+    assert max(loads(joins[-1])) < 0.15 * 14_000
+    assert max(loads(shortlists)) <= 200
+
+
 def test_the_forecast_beats_repeating_last_week(spark, lake, medium):
     data = Dataset(spark, medium)
     hours = pd.DataFrame(records(forecast.forecast_demand(lake, data.orders(), data.restaurants(), at("2024-04-01"))))

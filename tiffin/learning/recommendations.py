@@ -10,6 +10,7 @@ sure to find their best k within the first t + k of a ranking.
 """
 
 import logging
+import math
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +30,7 @@ RECOMMENDATION_QUALITY = Table(GOLD, "recommendation_quality")
 
 _VISIT = ["customer_id", "restaurant_id"]
 _SHARDS_PER_SCORE = 4096
+_ENTRIES_PER_TASK = 250_000
 
 
 def recommend_restaurants(lake: Lakehouse, orders: DataFrame, as_of: datetime, count: int = 5) -> DataFrame:
@@ -88,16 +90,33 @@ def _ranked(entries: DataFrame) -> DataFrame:
 def _shortlists(customers: DataFrame, rankings: DataFrame, count: int) -> DataFrame:
     """For each customer, enough of the head of their circle's ranking and of the overall one.
 
+    The entries take far more memory than shuffled bytes, so their number decides how many tasks merge them.
+    """
+    circles = F.explode(F.array("circle", F.lit(None))).alias("circle")
+    readers = customers.select("customer_id", (F.col("tried") + count).alias("depth"), circles)
+    entries = readers.agg(F.sum("depth")).first()[0] or 0
+    tasks = max(customers.sparkSession.sparkContext.defaultParallelism, math.ceil(entries / _ENTRIES_PER_TASK))
+    fetched = _heads(readers, rankings).repartition(tasks, *_VISIT)
+    return fetched.groupBy(*_VISIT).agg(F.max("score").alias("score"), F.max("patrons").alias("patrons"))
+
+
+def _heads(readers: DataFrame, rankings: DataFrame) -> DataFrame:
+    """For each reader, the first ``depth`` entries of the ranking of their ``circle``.
+
     Rankings are fetched in blocks that double in length, which makes this an equality join that
-    reads at most twice the entries it keeps.
+    reads at most twice the entries it keeps. The readers of a crowded circle, above all that of
+    everybody, are dealt into lanes, and each lane gets a copy of the blocks that it asks for.
     """
-    depth = F.col("tried") + count
-    requests = customers.withColumn("circle", F.explode(F.array("circle", F.lit(None)))).withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.floor(F.log2(depth))))
-    )
+    demand = readers.groupBy("circle").agg(F.ceil(F.sum("depth") / _ENTRIES_PER_TASK).alias("lanes"))
+    crowded = materialize(demand.where(F.col("lanes") > 1))
+    lane = F.zeroifnull(F.pmod(F.xxhash64("customer_id"), F.col("lanes"))).alias("lane")
+    block = F.explode(F.sequence(F.lit(0), F.floor(F.log2("depth")))).alias("block")
+    requests = lookup(readers, crowded, ["circle"], match_nulls=True).select(*readers.columns, lane, block)
+
+    place = ["circle", "block", "lane"]
     blocks = rankings.withColumn("block", F.floor(F.log2("rank")))
-    fetched = lookup(requests, blocks, ["circle", "block"], "inner", match_nulls=True).where(F.col("rank") <= depth)
-    return fetched.groupBy(*_VISIT).agg(F.max("score").alias("score"), F.max("patrons").alias("patrons"))
+    copies = lookup(blocks, requests.select(*place).distinct(), ["circle", "block"], "inner", match_nulls=True)
+    return lookup(requests, copies, place, "inner", match_nulls=True).where(F.col("rank") <= F.col("depth"))
 
 
 def _report(lake: Lakehouse, discoveries: DataFrame, best: DataFrame, popular: DataFrame) -> None:
