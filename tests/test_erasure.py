@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import crash_before_commit, lexicon, local_path, message, order, records, review, tuples
-from tiffin.operators.erasure import offset_ranges
+from tiffin.operators.erasure import customer_digests, offset_ranges, without_stored_messages_of
 from tiffin.plans import jobs, stages
 from tiffin.plans.erasure import erase_customers
 from tiffin.sources.dataset import Dataset
@@ -126,3 +126,16 @@ def test_offset_ranges_end_at_gaps_and_blocks(inbox):
     assert tuples(offset_ranges(inbox.data.messages()), "partition", "first", "last") == [
         (0, 1, 2), (0, 4, 4), (1, 3, 3), (1, 2**40 - 1, 2**40 - 1), (1, 2**40, 2**40),
     ]
+
+
+@pytest.mark.parametrize("filter_words", [1, 16, 2**20])
+def test_stored_messages_are_sifted_exactly_without_a_shuffle(spark, inbox, monkeypatch, capsys, filter_words):
+    monkeypatch.setattr("tiffin.operators.erasure._FILTER_WORDS", filter_words)
+    named = [message(order(customer_id=f"C{number}"), offset=10 + number) for number in range(300)]
+    messages = inbox.deliver(order_messages=MESSAGES + named).data.messages()
+    erased = spark.range(0, 300, 2).selectExpr("concat('C', id) AS customer_id")
+
+    kept = without_stored_messages_of(messages, messages, customer_digests(erased).hint("merge"))
+    assert records(kept.orderBy("offset")) == MESSAGES + named[1::2]
+    kept.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out

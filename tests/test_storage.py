@@ -130,6 +130,15 @@ def test_batches_and_streams_store_times_as_microseconds(spark, inbox, lake, con
         assert pq.read_schema(local_path(file)).field("timestamp").type.unit == "us"
 
 
+@pytest.mark.parametrize(("chosen", "codec"), [(None, "ZSTD"), ("gzip", "GZIP")])
+def test_tables_are_compressed_densely_unless_the_session_names_a_codec(inbox, lake, configure, chosen, codec):
+    configure({"spark.sql.parquet.compression.codec": chosen})
+    streamed = append(lake, inbox.send(order()).data.message_feed(), ORDERS_RAW)
+    files = streamed.inputFiles() + lake.replace(NUMBERS, streamed).inputFiles()
+    footers = [pq.read_metadata(local_path(file)) for file in files]
+    assert {footer.row_group(0).column(1).compression for footer in footers if footer.num_rows} == {codec}
+
+
 def test_storage_settings_yield_to_the_session_and_leave_no_trace(spark, configure):
     chosen, *left_open = STORAGE_SETTINGS
     configure({chosen: "1m", **dict.fromkeys(left_open)})

@@ -5,6 +5,7 @@ The filters work on batches and streams alike. Erased customers are known only b
 
 from collections.abc import Iterable
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,9 +13,13 @@ from pyspark.sql import functions as F
 from tiffin.functions.nulls import present
 from tiffin.operators.keys import lookup, stack
 from tiffin.operators.messages import message_fields
+from tiffin.storage.scratch import materialize
 
 # Ranges of offsets end at multiples of two to this power, which spreads a large partition over many keys.
 _BLOCK_BITS = 16
+# The Bloom filter of erased customers has at most so many words of 64 bits, so it can always be broadcast.
+_FILTER_WORDS = 2**20
+_BITS_PER_DIGEST = 4
 
 
 def lapsed_customers(messages: DataFrame, others: Iterable[DataFrame], since: datetime) -> DataFrame:
@@ -37,9 +42,28 @@ def without_customers(rows: DataFrame, digests: DataFrame) -> DataFrame:
 
 def without_messages_of(messages: DataFrame, digests: DataFrame) -> DataFrame:
     """The messages, byte for byte, that are unreadable or name none of the customers."""
-    envelope = messages.withColumnRenamed("timestamp", "broker_timestamp").columns
-    kept = without_customers(message_fields(messages, "customer_id", *envelope), digests)
-    return kept.drop("customer_id").toDF(*messages.columns)
+    return without_customers(_with_customer(messages), digests).drop("customer_id").toDF(*messages.columns)
+
+
+def without_stored_messages_of(messages: DataFrame, stored: DataFrame, digests: DataFrame) -> DataFrame:
+    """Like ``without_messages_of`` for messages that the batch ``stored`` holds too, but it need not shuffle them.
+
+    A Bloom filter stands in for the digests, which may be too many to broadcast. The few customers of ``stored``
+    whom it suspects wrongly are found beforehand by an exact join and let through, so the result is exact.
+    """
+    word = F.pmod(F.xxhash64("customer_digest"), _FILTER_WORDS)
+    singles = (F.expr(f"shiftleft(1L, int(xxhash64(customer_digest, {bit}) & 63))") for bit in range(_BITS_PER_DIGEST))
+    bits = reduce(lambda left, right: left.bitwiseOR(right), singles)
+    bloom = F.broadcast(materialize(digests.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))))
+    is_suspect = present("customer_digest", "_bits") & (F.col("_bits").bitwiseAND(bits) == bits)
+
+    def screened(rows: DataFrame) -> DataFrame:
+        return _with_digest(_with_customer(rows)).join(bloom, word == F.col("_word"), "left")
+
+    suspects = screened(stored).where(is_suspect).select("customer_digest").distinct()
+    cleared = materialize(lookup(suspects, digests, ["customer_digest"], "left_anti").withColumn("_clear", F.lit(True)))
+    kept = lookup(screened(messages), cleared, ["customer_digest"]).where(~is_suspect | present("_clear"))
+    return kept.drop("customer_id", "customer_digest", "_word", "_bits", "_clear").toDF(*messages.columns)
 
 
 def offset_ranges(messages: DataFrame) -> DataFrame:
@@ -73,5 +97,10 @@ def _with_block(messages: DataFrame) -> DataFrame:
     return messages.withColumn("block", F.shiftright("offset", _BLOCK_BITS))
 
 
+def _with_customer(messages: DataFrame) -> DataFrame:
+    envelope = messages.withColumnRenamed("timestamp", "broker_timestamp").columns
+    return message_fields(messages, "customer_id", *envelope)
+
+
 def _with_digest(rows: DataFrame) -> DataFrame:
     return rows.withColumn("customer_digest", F.unhex(F.sha2(F.col("customer_id").cast("string"), 256)))

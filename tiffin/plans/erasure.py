@@ -13,8 +13,8 @@ from tiffin.operators.erasure import customer_digests, offset_ranges
 from tiffin.operators.sentiment import Labeller
 from tiffin.plans import jobs, stages
 from tiffin.sources.dataset import Dataset
-from tiffin.sources.feeds import Feed, table_feed
-from tiffin.sources.succession import admitted_rows, is_successor
+from tiffin.sources.feeds import Feed
+from tiffin.sources.succession import admitted_rows, inherited_messages, is_successor
 from tiffin.storage import tables
 from tiffin.storage.keyed import KeyedTable
 from tiffin.storage.lakehouse import Lakehouse
@@ -42,7 +42,7 @@ def erase_customers(
     for table in (*tables.INPUT_TABLES, *tables.MERGED_HISTORY_TABLES):
         if lake.folder(table).exists():
             successor.replace(table, admitted_rows(successor, lake.read(table)))
-    stages.ingest(successor, open_topic(successor), inherited=table_feed(lake, tables.ORDERS_RAW))
+    stages.ingest(successor, open_topic(successor), inherited=inherited_messages(successor, lake))
 
     data = Dataset(successor.spark, successor)
     if any(KeyedTable.exists(lake, rule) for rule in LIVE_GOLD):

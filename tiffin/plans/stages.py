@@ -31,7 +31,7 @@ RowCounts = dict[str, int]
 def ingest(lake: Lakehouse, topic: Feed, inherited: Feed | None = None) -> RowCounts:
     """Append the topic's new messages to the raw table, byte for byte.
 
-    An erasure also passes the messages ``inherited`` from the lakehouse's predecessor.
+    An erasure also passes the ``inherited_messages`` of the lakehouse's predecessor, which are taken as they are.
     """
     return _append(lake, tables.ORDERS_RAW, raw_feed(lake, topic, inherited))
 

@@ -23,6 +23,9 @@ STORAGE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Tables that stay are worth a denser codec than intermediate ones. It halves a table of JSON messages.
+_TABLE_SETTINGS = {**STORAGE_SETTINGS, "spark.sql.parquet.compression.codec": "zstd"}
+
 # For sessions that the library starts itself.
 SESSION_SETTINGS = {
     **STORAGE_SETTINGS,
@@ -59,8 +62,8 @@ def task_count(spark: SparkSession) -> int:
 
 
 def storage_settings(spark: SparkSession) -> AbstractContextManager[None]:
-    """The context for a write: it applies those ``STORAGE_SETTINGS`` that the session leaves open."""
-    return _where_open(spark, STORAGE_SETTINGS)
+    """The context for a write: it applies ``STORAGE_SETTINGS`` and a codec, where the session leaves them open."""
+    return _where_open(spark, _TABLE_SETTINGS)
 
 
 def scratch_settings(spark: SparkSession) -> AbstractContextManager[None]:
@@ -74,7 +77,7 @@ def stream_settings(spark: SparkSession) -> AbstractContextManager[None]:
     Every shuffle partition opens state stores of its own, so on a single machine their number
     defaults to that of the cores instead of 200.
     """
-    context, settings = spark.sparkContext, dict(STORAGE_SETTINGS)
+    context, settings = spark.sparkContext, dict(_TABLE_SETTINGS)
     if context.master.startswith("local"):
         settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
     return _where_open(spark, settings)

@@ -7,10 +7,16 @@ offsets come from the predecessor's raw table and all others from the topic, so
 from pyspark.sql import DataFrame
 
 from tiffin import schemas
-from tiffin.operators.erasure import inside_ranges, outside_ranges, without_customers, without_messages_of
-from tiffin.sources.feeds import Feed, file_feed
+from tiffin.operators.erasure import (
+    inside_ranges,
+    outside_ranges,
+    without_customers,
+    without_messages_of,
+    without_stored_messages_of,
+)
+from tiffin.sources.feeds import Feed, file_feed, table_feed
 from tiffin.storage.lakehouse import Lakehouse
-from tiffin.storage.tables import ERASED_CUSTOMERS, INHERITED_OFFSETS
+from tiffin.storage.tables import ERASED_CUSTOMERS, INHERITED_OFFSETS, ORDERS_RAW
 
 
 def is_successor(lake: Lakehouse) -> bool:
@@ -32,12 +38,17 @@ def admitted_messages(lake: Lakehouse, topic: Feed) -> Feed:
     return unseen.transform(without_messages_of, lake.read(ERASED_CUSTOMERS))
 
 
+def inherited_messages(lake: Lakehouse, predecessor: Lakehouse) -> Feed:
+    """The predecessor's messages at the inherited offsets, without those that name an erased customer."""
+    received = table_feed(predecessor, ORDERS_RAW).transform(inside_ranges, lake.read(INHERITED_OFFSETS))
+    return received.transform(without_stored_messages_of, predecessor.read(ORDERS_RAW), lake.read(ERASED_CUSTOMERS))
+
+
 def raw_feed(lake: Lakehouse, topic: Feed, inherited: Feed | None = None) -> Feed:
-    """What the raw table takes from the topic and, during an erasure, from the ``inherited`` messages."""
+    """What the raw table takes from the topic and, during an erasure, from the ``inherited_messages``."""
     if not is_successor(lake):
         return topic
     if inherited is None:
         # A checkpoint fixes the number of sources, so a pattern that matches nothing stands in for the predecessor.
         inherited = file_feed(lake.spark, "nothing", lake.progress("*", "nothing").uri, schemas.ENVELOPE)
-    kept = without_messages_of(inside_ranges(inherited.rows, lake.read(INHERITED_OFFSETS)), lake.read(ERASED_CUSTOMERS))
-    return topic.with_rows(kept.unionByName(admitted_messages(lake, topic).rows))
+    return topic.with_rows(inherited.rows.unionByName(admitted_messages(lake, topic).rows))
