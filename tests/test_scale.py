@@ -93,6 +93,13 @@ def test_messages_are_parsed_once_for_all_steps_of_a_report(spark, small, config
     assert not re.search("CartesianProduct|Broadcast|EvalPython|InPandas", "".join(plans))
 
 
+def test_the_tasks_that_join_lines_do_not_hold_their_orders(spark, small, plan_of):
+    plan = plan_of(QUERIES["diet_spice_preferences"](spark, small))
+    joining = plan[plan.rindex("Exchange hashpartitioning") :]
+    assert "Join" in joining and "Aggregate" not in joining
+    assert "_lookup_item_id" in re.findall("Join .*", joining)[-1]
+
+
 def test_only_the_fields_asked_for_are_read_and_parsed(inbox, plan_of):
     plan = plan_of(inbox.data.lines("restaurant_id", "subtotal"))
     assert "ReadSchema: struct<value:binary>" in plan

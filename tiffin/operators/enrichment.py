@@ -49,11 +49,16 @@ def enrich(lines: DataFrame, dimensions: Dimensions) -> DataFrame:
 
     A null or unknown key gives null attributes. A key that a dimension holds several times
     repeats the line once per match; pass ``one_row_per_key(dimensions)`` to rule that out.
+
+    The menu is joined first. It is the largest table to hold if it is broadcast and adds least to a line,
+    so it is done with before the lines are shuffled and sorted for their customers.
     """
-    for dimension, rows in dimensions.described():
+    customers, restaurants, menu_items = described = list(dimensions.described())
+    columns = [*lines.columns, *(name for dimension, _ in described for name in dimension.attributes.values())]
+    for dimension, rows in (menu_items, customers, restaurants):
         attributes = rows.select(*dimension.keys, *dimension.attributes)
         lines = lookup(lines, attributes.withColumnsRenamed(dimension.attributes), dimension.keys)
-    return keys_first(lines)
+    return keys_first(lines.select(*columns))
 
 
 def keys_first(lines: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Revenue net of repeats, over time, by place, by channel and by kind of dish."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from tiffin.functions.nulls import present
 from tiffin.functions.text import tidy_label
 from tiffin.functions.times import utc_date
 from tiffin.operators.keys import stack
+from tiffin.session import task_count
 
 # The columns of the drill-down, each with the name of the level that ends at it.
 _PLACE_LEVELS = {"country": "country", "restaurant_city": "city", "restaurant_id": "restaurant"}
@@ -88,12 +91,24 @@ def channel_payment_mix(orders: DataFrame) -> DataFrame:
 def diet_spice_preferences(enriched: DataFrame) -> DataFrame:
     """How each customer city's spend divides by vegetarian or not and by spice level."""
     city_revenue = F.sum("revenue").over(Window.partitionBy("customer_city"))
+    group = ("customer_city", "is_vegetarian", "spice_level")
     return (
-        enriched.groupBy("customer_city", "is_vegetarian", "spice_level")
+        _sums_per_order(enriched, group, "quantity", "subtotal")
+        .groupBy(*group)
         .agg(
-            F.count_distinct("order_id").alias("total_orders"),
+            F.count("order_id").alias("total_orders"),
             F.sum("quantity").alias("units"),
             F.sum("subtotal").alias("revenue"),
         )
         .withColumn("city_share", F.when(F.round(city_revenue, 2) != 0, F.col("revenue") / city_revenue))
     )
+
+
+def _sums_per_order(lines: DataFrame, group: Sequence[str], *measures: str) -> DataFrame:
+    """One row for each ``order_id`` in each group, with the sums of the measures.
+
+    There are nearly as many of these as lines. So the lines are dealt out first, or else the tasks that
+    join them, which are few and large, would also hold all their orders in memory.
+    """
+    dealt = lines.repartition(task_count(lines.sparkSession), "order_id")
+    return dealt.groupBy("order_id", *group).agg(*(F.sum(name).alias(name) for name in measures))
