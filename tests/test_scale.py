@@ -2,13 +2,15 @@
 
 import math
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import item, lexicon, order, review, tuples
+from tests.builders import at, item, lexicon, order, review, tuples
 from tests.compare import assert_as_stated
 from tiffin.operators import baskets
+from tiffin.operators.history import enrich_as_of
 from tiffin.operators.keys import lookup
 from tiffin.operators.ordered import HOT_KEY_SETTING
 from tiffin.queries.index import QUERIES
@@ -100,6 +102,30 @@ def test_the_tasks_that_join_lines_do_not_hold_their_orders(spark, small, plan_o
     assert "_lookup_item_id" in re.findall("Join .*", joining)[-1]
 
 
+def test_lines_find_their_versions_with_one_shuffle_per_dimension(inbox, plan_of):
+    days = [at("2024-01-01") + timedelta(days=number) for number in range(100)]
+    versions = [{"version_id": number, "valid_from": day} for number, day in enumerate(days)]
+    inbox.deliver(
+        dim_customers_history=[version | {"customer_id": "C1"} for version in versions[:10]],
+        dim_restaurants_history=[version | {"restaurant_id": "R1"} for version in versions],
+        dim_menu_items_history=[version | {"restaurant_id": "R1", "item_id": "I1"} for version in versions[:33]],
+    )
+    inbox.send(*(order(timestamp=day.isoformat()) for day in days))
+
+    enriched = enrich_as_of(inbox.data.lines(), inbox.data.histories())
+    steps_on_lines = plan_of(enriched).partition("from_json(")[0]
+    assert steps_on_lines.count("Exchange hashpartitioning") <= 3
+    assert tuples(enriched, "restaurant_version", "customer_version", "menu_version") == [
+        (number, min(number, 9), min(number, 32)) for number in range(100)
+    ]
+
+
+@pytest.mark.parametrize("long_time_line", [0, 2])
+def test_long_and_short_time_lines_give_the_same_versions(spark, awkward, monkeypatch, long_time_line):
+    monkeypatch.setattr("tiffin.operators.history._LONG_TIME_LINE", long_time_line)
+    assert_as_stated(QUERIES["orders_enriched_as_of"](spark, awkward), awkward, "orders_enriched_as_of")
+
+
 def test_only_the_fields_asked_for_are_read_and_parsed(inbox, plan_of):
     plan = plan_of(inbox.data.lines("restaurant_id", "subtotal"))
     assert "ReadSchema: struct<value:binary>" in plan

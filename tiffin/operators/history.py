@@ -24,6 +24,7 @@ VERSION_COLUMNS = ("customer_version", "restaurant_version", "menu_version")
 _PERIOD = ("valid_from", "valid_to")
 _PRECEDENCE = ("valid_from", "version_id")
 # A key with more periods than this has its time line cut into slots.
+_LONG_TIME_LINE = 32
 _PERIODS_PER_SLOT = 4
 
 
@@ -120,6 +121,31 @@ def _all_versions(histories: Dimensions) -> DataFrame:
 
 def _winning_periods(versions: DataFrame) -> DataFrame:
     """Each key's time line, cut wherever a version begins or ends, with the ``version_id`` that wins, if any."""
+    counts = versions.groupBy(*ANY_KEY).count()
+    long_keys = materialize(counts.where(F.col("count") > _LONG_TIME_LINE).select(*ANY_KEY))
+    short, long = (lookup(versions, long_keys, ANY_KEY, how, match_nulls=True) for how in ("left_anti", "left_semi"))
+    return _winners_of_few(short).unionByName(_winners_of_many(long))
+
+
+def _winners_of_few(versions: DataFrame) -> DataFrame:
+    """The winning periods of keys whose versions fit into one row, for a single shuffle."""
+    own, instant = F.collect_list(F.struct(*_PRECEDENCE, "valid_to")).alias("own"), F.col("instant")
+    cuts = F.sort_array(F.array_compact(F.array_union("own.valid_from", "own.valid_to")))
+    time_lines = versions.groupBy(*ANY_KEY).agg(own).withColumn("cuts", cuts)
+
+    def holds(version: Column) -> Column:
+        return (version.valid_from <= instant) & (version.valid_to.isNull() | (instant < version.valid_to))
+
+    return time_lines.select("*", F.posexplode("cuts").alias("index", "instant")).select(
+        *ANY_KEY,
+        F.array_max(F.filter("own", holds))["version_id"].alias("version_id"),
+        instant.alias("valid_from"),
+        F.get("cuts", F.col("index") + 1).alias("valid_to"),
+    )
+
+
+def _winners_of_many(versions: DataFrame) -> DataFrame:
+    """The winning periods of keys with any number of versions."""
     cuts = versions.select(*ANY_KEY, F.explode(F.array_compact(F.array(*_PERIOD))).alias("instant")).distinct()
     holding = _during(cuts, "instant", versions, ANY_KEY, "left")
     return _until_next(newest_per_key(holding, [*ANY_KEY, "instant"], _PRECEDENCE, [*ANY_KEY, "instant", "version_id"]))
@@ -137,11 +163,15 @@ def _during(rows: DataFrame, instant: str, periods: DataFrame, keys: Sequence[st
 
     By key alone, every line of a busy restaurant would be compared with its hundreds of versions. So a
     key's time line is cut into slots of a few periods each, and the slot becomes part of the join key.
+
+    Only long time lines are cut, and their grids are stored first. Spark then knows how few they are and
+    broadcasts them, where it would otherwise shuffle all rows once more just to tell them their slots.
     """
     first, last = F.min(F.unix_micros("valid_from")), F.max(F.unix_micros("valid_from"))
     slots = F.ceil(F.count("*") / _PERIODS_PER_SLOT)
     layout = F.struct(first.alias("origin"), ((last - first) / slots + 1).alias("width"), slots.alias("slots"))
-    grids, grid = periods.groupBy(*keys).agg(layout.alias("grid")).where(F.col("grid.slots") > 1), F.col("grid")
+    layouts = periods.groupBy(*keys).agg(F.when(F.count("*") > _LONG_TIME_LINE, layout).alias("grid"))
+    grids, grid = materialize(layouts.where(present("grid"))), F.col("grid")
 
     def slot(name: str) -> Column:
         """The first and the last slot are open-ended, and null is in the last."""
