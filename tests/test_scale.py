@@ -13,6 +13,7 @@ from tiffin.operators import baskets
 from tiffin.operators.history import enrich_as_of
 from tiffin.operators.keys import lookup
 from tiffin.operators.ordered import HOT_KEY_SETTING
+from tiffin.operators.revenue import revenue_rollup
 from tiffin.queries.index import QUERIES
 from tiffin.storage import scratch
 
@@ -126,6 +127,35 @@ def test_long_and_short_time_lines_give_the_same_versions(spark, awkward, monkey
     assert_as_stated(QUERIES["orders_enriched_as_of"](spark, awkward), awkward, "orders_enriched_as_of")
 
 
+def test_the_rollup_counts_exactly_without_repeating_orders_for_every_level(spark, plan_of):
+    lines = [
+        ("A", "X", "R1", "O1", "C1", 1.0),
+        ("A", "X", "R1", "O1", "C2", 2.0),
+        ("A", "X", "R2", "O1", "C1", 4.0),
+        ("A", None, "R3", "O2", "C1", 8.0),
+        ("B", "X", "R1", "O1", None, 16.0),
+        (None, None, None, None, "C2", None),
+    ]
+    ids = "country STRING, restaurant_city STRING, restaurant_id STRING, order_id STRING, customer_id STRING"
+    levels = revenue_rollup(spark.createDataFrame(lines, f"{ids}, subtotal DOUBLE"))
+    assert not re.search("Expand .*(order_id|customer_id)#", plan_of(levels))
+    assert tuples(levels) == [
+        ("all", None, None, None, 2, 2, 31.0),
+        ("city", None, None, None, 0, 1, None),
+        ("city", "A", None, None, 1, 1, 8.0),
+        ("city", "A", "X", None, 1, 2, 7.0),
+        ("city", "B", "X", None, 1, 0, 16.0),
+        ("country", None, None, None, 0, 1, None),
+        ("country", "A", None, None, 2, 2, 15.0),
+        ("country", "B", None, None, 1, 0, 16.0),
+        ("restaurant", None, None, None, 0, 1, None),
+        ("restaurant", "A", None, "R3", 1, 1, 8.0),
+        ("restaurant", "A", "X", "R1", 1, 2, 3.0),
+        ("restaurant", "A", "X", "R2", 1, 1, 4.0),
+        ("restaurant", "B", "X", "R1", 1, 0, 16.0),
+    ]
+
+
 def test_only_the_fields_asked_for_are_read_and_parsed(inbox, plan_of):
     plan = plan_of(inbox.data.lines("restaurant_id", "subtotal"))
     assert "ReadSchema: struct<value:binary>" in plan

@@ -56,16 +56,27 @@ def daily_revenue(orders: DataFrame) -> DataFrame:
 def revenue_rollup(enriched: DataFrame) -> DataFrame:
     """Orders, customers and revenue per restaurant, city and country, and overall.
 
-    ``level`` tells a subtotal from a group whose place is null in the data. Lines are reduced to
-    orders first, because the rollup repeats its input for every level and distinct count.
+    ``level`` tells a subtotal from a group whose place is null in the data. A rollup repeats its input
+    for every level and distinct count. So each order and customer is credited to just one restaurant
+    of each group instead, which gives counts that add up, and only the restaurants are rolled up.
     """
-    orders = enriched.groupBy(*_PLACE_LEVELS, "order_id", "customer_id").agg(F.sum("subtotal").alias("revenue"))
-    finest_first = (F.when(F.grouping(name) == 0, level) for name, level in reversed(_PLACE_LEVELS.items()))
-    levels = orders.rollup(*_PLACE_LEVELS).agg(
-        F.coalesce(*finest_first, F.lit("all")).alias("level"),
-        F.count_distinct("order_id").alias("total_orders"),
-        F.count_distinct("customer_id").alias("total_customers"),
-        F.sum("revenue").alias("total_revenue"),
+    places, depths = list(_PLACE_LEVELS), range(len(_PLACE_LEVELS) + 1)
+
+    def summed(rows: DataFrame, *group: str) -> DataFrame:
+        return rows.groupBy(*group).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in group))
+
+    def by_level(values: Sequence[Column]) -> Column:
+        finer = [F.when(F.grouping(name) == 0, value) for name, value in zip(places, values[1:])]
+        return F.coalesce(*reversed(finer), values[0])
+
+    orders = _sums_per_order(enriched, [*places, "customer_id"], "subtotal")
+    visits = summed(_credited(orders, "order_id"), *places, "customer_id")
+    restaurants = summed(_credited(visits, "customer_id"), *places)
+    levels = restaurants.rollup(*places).agg(
+        by_level([F.lit(level) for level in ("all", *_PLACE_LEVELS.values())]).alias("level"),
+        by_level([F.sum(f"order_id_{depth}") for depth in depths]).alias("total_orders"),
+        by_level([F.sum(f"customer_id_{depth}") for depth in depths]).alias("total_customers"),
+        F.sum("subtotal").alias("total_revenue"),
     )
     # A rollup of no rows has no overall row, so one that adds nothing is merged in.
     nothing = enriched.sparkSession.sql("SELECT 'all' AS level, 0L AS total_orders, 0L AS total_customers")
@@ -112,3 +123,16 @@ def _sums_per_order(lines: DataFrame, group: Sequence[str], *measures: str) -> D
     """
     dealt = lines.repartition(task_count(lines.sparkSession), "order_id")
     return dealt.groupBy("order_id", *group).agg(*(F.sum(name).alias(name) for name in measures))
+
+
+def _credited(rows: DataFrame, key: str) -> DataFrame:
+    """Replace ``key`` by columns ``<key>_<depth>`` whose sums count its distinct non-null values.
+
+    Of the rows that agree in the key and in the first ``depth`` columns of the place, one has 1 and the others 0.
+    """
+    by_place = Window.partitionBy(key).orderBy(*_PLACE_LEVELS)
+    firsts = [F.row_number().over(by_place) == 1]
+    for name in _PLACE_LEVELS:
+        firsts.append(firsts[-1] | ~F.lag(name).over(by_place).eqNullSafe(F.col(name)))
+    counts = {f"{key}_{depth}": (present(key) & first).cast("int") for depth, first in enumerate(firsts)}
+    return rows.withColumns(counts).drop(key)
